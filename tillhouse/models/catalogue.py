@@ -22,20 +22,15 @@ def product_category_suggestion(spark: SparkSession, source_dir: str) -> DataFra
     products = Source(spark, source_dir).products
     words = F.array_union(F.split(F.lower("name"), r"[^\p{L}\p{N}]+"), F.lit([_ANY_NAME]))
     uses = products.select("product_id", "category_id", F.explode(words).alias("word"))
-    own = (F.col("candidate") == F.col("category_id")).cast("int")
-    prior = (F.col("category_size") - own) / max(products.count() - 1, 1)
-    evidence = F.log1p((F.col("uses") - own) / (SMOOTHING * prior))
-    term = F.when(F.col("word") == _ANY_NAME, F.log(prior)).otherwise(evidence)
+    evidence = materialize(_evidence(_word_counts(uses), products.count()))
     # One row per category, so this window is small.
     best = F.max("score").over(Window.partitionBy("product_id"))
     suggestions = (
-        uses.join(materialize(_word_counts(uses)), "word")
+        uses.join(evidence, ["word", "category_id"])
         .repartition("product_id")
-        .select("product_id", "category_id", "word", F.inline("counts"))
-        .where(F.col("uses") > own)
+        .select("product_id", F.inline("terms"))
         .groupBy("product_id", "candidate")
-        # Summed as decimals, so that ties do not depend on the order of the words.
-        .agg(F.sum(term.cast("decimal(18,12)")).alias("score"))
+        .agg(F.sum("term").alias("score"))
         .withColumn("behind", best - F.col("score"))
         .groupBy("product_id")
         .agg(
@@ -48,7 +43,7 @@ def product_category_suggestion(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _word_counts(uses: DataFrame) -> DataFrame:
-    """For each word of several products: per category, its `uses` and the category's size."""
+    """For each word, its `counts`: per candidate category, its uses and the category's size."""
     counts = uses.groupBy("word", F.col("category_id").alias("candidate")).agg(
         F.count("*").alias("uses")
     )
@@ -58,10 +53,33 @@ def _word_counts(uses: DataFrame) -> DataFrame:
     return (
         counts.join(sizes, "candidate")
         .groupBy("word")
-        .agg(
-            F.collect_list(F.struct("candidate", "uses", "category_size")).alias("counts"),
-            F.sum("uses").alias("all_uses"),
-        )
-        .where(F.col("all_uses") > 1)
-        .drop("all_uses")
+        .agg(F.collect_list(F.struct("candidate", "uses", "category_size")).alias("counts"))
+    )
+
+
+def _evidence(word_counts: DataFrame, all_products: int) -> DataFrame:
+    """Per word and category_id, its log-odds `terms` once a product of that category is left out.
+
+    Brands and adjectives are spread over the categories by chance, which would add up to noise. So
+    a word is trusted only as far as its chi-square exceeds what chance explains (James-Stein).
+    """
+    own = (F.col("candidate") == F.col("category_id")).cast("int")
+    uses, prior, seen, trust = map(F.col, ("uses", "prior", "seen", "trust"))
+    word = Window.partitionBy("word", "category_id")
+    by_chance = word_counts.agg(F.max(F.size("counts")) - 1).scalar()
+    chi_square = F.sum(uses * (uses / prior)).over(word) / seen - seen
+    lift = F.log1p(trust * uses / (prior * (SMOOTHING + (1 - trust) * seen)))
+    # Kept as decimals, so that ties do not depend on the order in which words are summed.
+    term = F.when(F.col("word") == _ANY_NAME, F.log(prior)).otherwise(lift).cast("decimal(8,6)")
+    return (
+        word_counts.withColumn("category_id", F.explode("counts.candidate"))
+        .select("word", "category_id", F.inline("counts"))
+        .withColumn("uses", uses - own)
+        .where(uses > 0)
+        .withColumn("prior", (F.col("category_size") - own) / max(all_products - 1, 1))
+        .withColumn("seen", F.sum(uses).over(word))
+        .withColumn("chi_square", F.greatest(chi_square, F.lit(1.0)))
+        .withColumn("trust", F.greatest(1 - by_chance / F.col("chi_square"), F.lit(0.0)))
+        .groupBy("word", "category_id")
+        .agg(F.collect_list(F.struct("candidate", term.alias("term"))).alias("terms"))
     )

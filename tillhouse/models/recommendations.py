@@ -2,23 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.customers import CUTOFF
-from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.ordered import with_rank
 from tillhouse.plans.sales import sale_lines
 from tillhouse.scratch import materialize
-from tillhouse.session import run_together
 from tillhouse.sources.source import Source
 
-# One product is a companion of another if they share this many baskets, and its chance of being in
-# a basket rises by this much when the other is. Weaker ties are treated as chance.
-MIN_SHARED_BASKETS = 5
-MIN_UPLIFT = 0.05
+# Tastes are numbered from 1; 0 is for those who fit none.
+TASTES = 16
+REFINEMENTS = 3
 
-_PURCHASE = ["customer_id", "product_id"]
+# Each taste is treated as if it also had this many average customers.
+PRIOR_CUSTOMERS = 100
 
 
 def customer_product_recommendations(
@@ -26,84 +24,107 @@ def customer_product_recommendations(
 ) -> DataFrame:
     """The `top` products for each customer, learned from the sales before `cutoff`.
 
-    A product's score is the share of all customers who bought it, plus its uplift from the
-    products that this customer buys, weighted by how much of their shopping each makes up.
-
-    The list is the exact top of all products without scoring them all: a product with no uplift
-    can be on it only as one of the `top` most popular that the customer lacks.
+    Customers are grouped into tastes by what they buy, and a product's score is the share of the
+    customer's group who bought it. The list is the exact top of all products that they lack.
     """
-    lines = sale_lines(Source(spark, source_dir)).where(F.col("order_date") < cutoff)
-    lines = materialize(lines.select("order_id", *_PURCHASE))
-    bought, companions = run_together(
-        spark, [lambda: materialize(_purchases(lines)), lambda: materialize(_companions(lines))]
-    )
-    popularity = with_rank(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    uplifted = bought.join(companions, "product_id").select(
-        "customer_id",
-        F.col("companion").alias("product_id"),
-        (F.col("share") * F.col("uplift")).alias("uplift"),
-    )
-    customers = bought.agg(F.count_distinct("customer_id")).scalar()
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        uplifted.unionByName(_near_popular_gaps(bought, popularity, top), allowMissingColumns=True)
-        .unionByName(bought.select(*_PURCHASE, "share"), allowMissingColumns=True)
-        .groupBy(_PURCHASE)
-        .agg(F.zeroifnull(F.sum("uplift")).alias("uplift"), F.max("share").alias("share"))
-        .where(F.col("share").isNull())
-        .join(popularity, "product_id")
-        .withColumn("score", F.col("count") / customers + F.col("uplift"))
-        .select(
-            "customer_id", F.row_number().over(best_first).alias("list_position"), "product_id", "score"
-        )
-        .where(F.col("list_position") <= top)
+    bought = materialize(
+        sale_lines(Source(spark, source_dir))
+        .where(F.col("order_date") < cutoff)
+        .groupBy("customer_id", "product_id")
+        .agg(F.count("*").alias("lines"))
     )
+    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    customers = customer_tastes(bought, products)
+    return first_unbought(_rankings(bought, customers, products), bought, customers, top)
+
 
+def customer_tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Each customer's `taste`, and the number of products they bought (`links`).
 
-def _purchases(lines: DataFrame) -> DataFrame:
-    """Each customer's products, with their `share` of the `customer_lines`."""
-    customers = materialize(lines.groupBy("customer_id").agg(F.count("*").alias("customer_lines")))
-    share = F.col("count") / F.col("customer_lines")
-    purchases = lines.groupBy(_PURCHASE).count().join(customers, "customer_id")
-    return purchases.select(*_PURCHASE, "customer_lines", share.alias("share"))
+    Each of the best-selling products founds a taste. Then, in turn, customers join the taste whose
+    products they buy unusually often, and products the taste whose customers unusually often buy
+    them. Neither customers nor products are ever compared pairwise.
+    """
+    founders = products.orderBy(F.desc("buyers"), "product_id").limit(TASTES)
+    product_tastes = (
+        founders.agg(F.sort_array(F.collect_list("product_id")).alias("founders"))
+        .select(F.posexplode("founders").alias("position", "product_id"))
+        .withColumn("taste", F.col("position") + 1)
+    )
+    for _ in range(REFINEMENTS):
+        customers = _adopt_tastes(bought, product_tastes, "product_id", "customer_id", F.col("lines"))
+        # A customer votes once per product, so that the walk-in customer cannot claim them all.
+        product_tastes = _adopt_tastes(bought, customers, "customer_id", "product_id", F.lit(1))
+    return _adopt_tastes(bought, product_tastes, "product_id", "customer_id", F.col("lines"))
 
 
-def _companions(lines: DataFrame) -> DataFrame:
-    """Each product_id with every `companion` and the `uplift` that it gives that companion."""
-    counts = materialize(lines.groupBy("product_id").count())
-    all_baskets = lines.agg(F.count_distinct("order_id")).scalar()
-    directions = [
-        F.struct(F.col(first).alias("product_id"), F.col(second).alias("companion"))
-        for first, second in (("product_a", "product_b"), ("product_b", "product_a"))
+def _adopt_tastes(
+    bought: DataFrame, tastes: DataFrame, voter: str, member: str, weight: Column
+) -> DataFrame:
+    """Give each `member` the taste whose votes exceed its overall share most significantly."""
+    names = {taste: f"votes_{taste}" for taste in range(1, TASTES + 1)}
+    votes = materialize(
+        bought.join(tastes.select(voter, "taste"), voter, "left")
+        .groupBy(member)
+        .agg(
+            F.count("*").alias("links"),
+            *[F.sum(F.when(F.col("taste") == n, weight)).alias(name) for n, name in names.items()],
+        )
+    )
+    totals = votes.selectExpr([f"coalesce(sum({name}), 0)" for name in names.values()]).first()
+    shares = {n: total / sum(totals) for n, total in zip(names, totals) if total}
+    own_votes = " + ".join(f"coalesce({name}, 0)" for name in names.values())
+    bids = ["struct(double('-inf') AS excess, 0 AS taste)"] + [
+        f"struct(({names[n]} - own_votes * {share}D) / sqrt({share}D) AS excess, {n} AS taste)"
+        for n, share in shares.items()
     ]
-    uplift = F.col("baskets") / F.col("count") - F.col("companion_baskets") / all_baskets
-    return (
-        Baskets(lines)
-        .pairs(MIN_SHARED_BASKETS)
-        .select(F.inline(F.array(directions)), "baskets")
-        .join(counts, "product_id")
-        .join(counts.toDF("companion", "companion_baskets"), "companion")
-        .select("product_id", "companion", uplift.alias("uplift"))
-        .where(F.col("uplift") >= MIN_UPLIFT)
+    return votes.withColumn("own_votes", F.expr(own_votes)).selectExpr(
+        member, "links", f"array_max(array({', '.join(bids)})).taste AS taste"
     )
 
 
-def _near_popular_gaps(bought: DataFrame, popularity: DataFrame, top: int) -> DataFrame:
-    """Products per customer that include the `top` most popular ones they have not bought.
+def _rankings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """For every taste, all products with their `score` and their `place` from 1."""
+    sizes = dict(customers.groupBy("taste").count().collect())
+    size = F.lit([sizes.get(taste, 0) for taste in range(TASTES + 1)])[F.col("taste")]
+    prior_buyers = F.col("buyers") * (PRIOR_CUSTOMERS / max(sum(sizes.values()), 1))
+    taste_buyers = bought.join(customers, "customer_id").groupBy("taste", "product_id").count()
+    scored = (
+        products.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(TASTES))))
+        .join(taste_buyers, ["taste", "product_id"], "left")
+        .withColumn("score", (F.zeroifnull("count") + prior_buyers) / (size + PRIOR_CUSTOMERS))
+        .select("taste", "product_id", "score")
+    )
+    # Every taste lists every product, so each takes up an equal stretch of the overall ranking.
+    place = F.expr(f"rank - taste * (ranked DIV {TASTES + 1})")
+    ranked = with_rank(scored, ["taste", F.desc("score"), "product_id"])
+    return ranked.select(*scored.columns, place.alias("place"))
 
-    Each of those lies within `top` places of the head of the ranking or of a product they did buy,
-    and that product cannot rank lower than the customer's number of lines plus `top`.
+
+def first_unbought(
+    rankings: DataFrame, bought: DataFrame, customers: DataFrame, top: int
+) -> DataFrame:
+    """The first `top` places of each customer's ranking that they have not bought.
+
+    Each lies at most `top` places behind the ranking's head or a product that they did buy, and no
+    lower than their number of products plus `top`. So only those places need looking at.
     """
-    heads = bought.select("customer_id", F.lit(0).alias("rank")).distinct()
-    popular_buys = (
-        bought.join(popularity, "product_id")
-        .where(F.col("rank") < F.col("customer_lines") + top)
-        .select("customer_id", "rank")
+    taken = (
+        bought.join(customers, "customer_id")
+        .join(rankings, ["taste", "product_id"])
+        .where(F.col("place") <= F.col("links") + top)
+        .select("customer_id", "taste", "place")
+        .unionByName(customers.select("customer_id", "taste", F.lit(0).alias("place")))
     )
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + top))
+    following = F.posexplode(F.sequence("place", F.col("place") + top)).alias("behind", "place")
+    best_first = Window.partitionBy("customer_id").orderBy("place")
     return (
-        heads.unionByName(popular_buys)
-        .withColumn("rank", following)
-        .join(popularity, "rank")
-        .select(_PURCHASE)
+        taken.select("customer_id", "taste", following)
+        .groupBy("customer_id", "taste", "place")
+        .agg(F.min("behind").alias("behind"))
+        .where(F.col("behind") > 0)
+        .withColumn("list_position", F.row_number().over(best_first))
+        .where(F.col("list_position") <= top)
+        .join(rankings, ["taste", "place"])
+        .select("customer_id", "list_position", "product_id", "score")
     )

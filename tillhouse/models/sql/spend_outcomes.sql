@@ -1,7 +1,5 @@
--- What the customer predictions are measured against.
+-- What the spend prediction is measured against.
 SELECT customer_id,
-       (DATE '2024-10-01' - max(order_date) FILTER (order_date < '2024-10-01'))::INT AS recency_days,
-       bool_or(order_date BETWEEN '2024-10-01' AND '2024-12-31') AS bought_again,
        sum(if(order_date BETWEEN '2024-07-01' AND '2024-09-30', amount, 0))::DECIMAL(20, 2)
            AS previous_revenue,
        sum(if(order_date BETWEEN '2024-10-01' AND '2024-12-31', amount, 0))::DECIMAL(20, 2)

@@ -36,12 +36,12 @@ def category_revenue_pivot(
 ) -> DataFrame:
     """Monthly revenue with a column per category, null where it sold nothing.
 
-    Columns take the lower-case category name, numbered if that is taken. With `categories=None`,
-    every category that has sales gets one.
+    Columns take the lower-case category name, numbered if that is taken. If `categories` is None
+    or empty, every category that has sales gets one.
     """
     star = open_star(spark, folder)
     months = answers.category_months(star.lines(), star.dimension("product"), "product_key")
-    if categories is None:
+    if not categories:
         months = materialize(months)
         categories = _sold_categories(months)
     period = month_label(F.col("year"), F.col("month")).alias("period")
