@@ -85,10 +85,7 @@ class _Generator(random.Random):
                 (branch, self.choice(TEXTS), self.choice([1, 1, 2, 3, 99]))
                 for branch in self.branches
             ],
-            "retail_employees": [
-                (rep, self.choice(TEXTS[:8]), "Lee", f"{rep}@staff.example", self._any(self.branches))
-                for rep in self.employees
-            ],
+            "retail_employees": [self._employee(rep) for rep in self.employees],
             "retail_products": [
                 (product, self._filled(self.categories), self.choice(TEXTS), self._price())
                 for product in self.products
@@ -120,9 +117,12 @@ class _Generator(random.Random):
     def _price(self) -> str:
         return self._mostly(self.choice(["1.00", "2.50", "0.10"]), "0.00", "-1.00", "0.30")
 
+    def _employee(self, rep: int) -> tuple:
+        return rep, self.choice(TEXTS[:8]), "Lee", f"{rep}@staff.example", self._any(self.branches)
+
     def _contact(self) -> tuple[str, str, str | None]:
-        number = self.randrange(70)
-        phone = self.choice([f"999 00{number:02}", f"(999) 00-{number:02}", "000-0000", "n/a 123456"])
+        digits = f"{self.randrange(70):02}"
+        phone = self.choice([f"999 00{digits}", f"(999) 00-{digits}", "000-0000", "n/a 123456"])
         number = self.randrange(70)
         email = self.choice([f"é{number}@home.example", f" É{number}@HOME.example", "", " "])
         return phone, email, self.choice([None, None, *TEXTS])

@@ -7,20 +7,12 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_source
-from tillhouse.session import build_session
+from tillhouse.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "tillhouse-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session(cores=8)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -65,11 +65,14 @@ def test_decile_bounds(spark, folder):
 
 
 def test_weekly_quantiles(spark, folder):
-    weekly = "SELECT date_trunc('week', order_date)::DATE, list(amount) FROM $sold_orders GROUP BY 1"
+    weekly = """SELECT date_trunc('week', order_date)::DATE, list(amount)
+                FROM $sold_orders GROUP BY 1"""
     weeks = dict(exact(folder, weekly))
     quantiles = rows_of(estimates.approx_weekly_order_quantiles(spark, folder))
     assert [row[:3] for row in quantiles] == [
-        (week, percentile, len(weeks[week])) for week in sorted(weeks) for percentile in (50, 90, 99)
+        (week, percentile, len(values))
+        for week, values in sorted(weeks.items())
+        for percentile in (50, 90, 99)
     ]
     for week, percentile, _, estimate in quantiles:
         assert_quantile(weeks[week], percentile, estimate)

@@ -4,13 +4,20 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import SHOP, assert_same_rows, rows_of, run_sql, write_shop, write_source
+from tillhouse.intake.products import product_insert_ignore
 from tillhouse.plans import dashboard, questions
 from tillhouse.sources.store import Draft, Snapshot
 from tillhouse.sql_specs import sql_spec
 from tillhouse.warehouse.dimensions import dim_customer_load, dim_time_load
-from tillhouse.warehouse.increments import dim_customer_upsert, fact_incremental_append
+from tillhouse.warehouse.increments import (
+    dim_customer_upsert,
+    dim_product_add_new,
+    fact_incremental_append,
+)
+from tillhouse.warehouse.integrity import warehouse_integrity_check
 from tillhouse.warehouse.load import WAREHOUSE_TABLES, warehouse_load
 from tillhouse.warehouse.reports import DASHBOARD_REPORTS, category_sales_refresh, dashboard_refresh
 
@@ -67,7 +74,7 @@ def test_a_second_load_changes_nothing(spark, small_data, loaded):
     assert Snapshot(spark, loaded).version == before.version
 
 
-def test_the_dashboard_of_a_warehouse_equals_that_of_its_source(spark, small_data, loaded, tmp_path):
+def test_a_warehouse_gives_the_same_dashboard_as_its_source(spark, small_data, loaded, tmp_path):
     dashboard_refresh(spark, loaded, str(tmp_path))
     reports = Snapshot(spark, str(tmp_path))
     assert reports.version == 1
@@ -123,7 +130,8 @@ def test_a_resumed_load_binds_to_the_keys_that_are_stored(spark, tmp_path, wareh
     source = write_shop(tmp_path / "source")
     stopped = Draft(spark, warehouse)
     customers = dim_customer_load(spark, source)
-    stopped.replace("dim_customer", customers.withColumn("customer_key", 900 - customers.customer_id))
+    unusual_key = 900 - F.col("customer_id")
+    stopped.replace("dim_customer", customers.withColumn("customer_key", unusual_key))
     stopped.publish()
     stopped.replace("fact_retail", spark.range(5))
 
@@ -208,3 +216,53 @@ def test_a_report_refresh_writes_only_changed_months_and_only_once(spark, tmp_pa
     last_write = Snapshot(spark, folder).tables["category_sales"].folders[-1]
     assert set(rows_of(spark.read.parquet(last_write), "year", "month")) == {(2025, 1)}
     assert rows_of(category_sales_refresh(spark, source, folder)) == first
+
+
+def test_a_new_product_can_be_sold_once_it_is_in_source_and_dimension(spark, tmp_path, warehouse):
+    source = write_shop(
+        tmp_path / "source",
+        product_updates=[
+            (1, 32, 3, None, "Atlas", None, SENT),
+            (2, 32, None, None, None, "9.00", SENT),
+            (3, 33, 3, None, "Atlas", "8.00", SENT),
+            (4, 34, 2, None, "Hammer", "8.00", SENT),
+            (5, 35, 2, None, "Unpriced saw", None, SENT),
+        ],
+        incoming_orders=[(3, 40, SENT, 10, 20, False, SENT)],
+        incoming_order_items=[(1, 3, 32, 1, "9.00", SENT)],
+    )
+    copy = str(tmp_path / "copy")
+    assert fact_incremental_append(spark, source, warehouse).isEmpty()
+    product_insert_ignore(spark, source, copy)
+    assert rows_of(dim_product_add_new(spark, copy, warehouse), "product_id") == [(32,)]
+    assert dim_product_add_new(spark, copy, warehouse).isEmpty()
+    assert rows_of(fact_incremental_append(spark, copy, warehouse), "product_id") == [(32,)]
+    assert warehouse_integrity_check(spark, warehouse).where("bad_rows > 0").isEmpty()
+
+
+def test_a_fresh_load_breaks_no_constraint(spark, small_data):
+    findings = rows_of(warehouse_integrity_check(spark, small_data), "table_name", "bad_rows")
+    assert set(findings) == {(table, 0) for table in WAREHOUSE_TABLES}
+
+
+def test_each_kind_of_damage_to_a_warehouse_is_counted(spark, tmp_path, warehouse):
+    warehouse_load(spark, write_shop(tmp_path / "source"), warehouse)
+    damaged = Draft(spark, warehouse)
+
+    def add_altered_row(table: str, **values) -> None:
+        altered = {name: F.lit(value) for name, value in values.items()}
+        damaged.append(table, damaged.read(table).limit(1).withColumns(altered))
+
+    add_altered_row("dim_product", product_key=77, price=0)
+    add_altered_row("dim_customer", customer_key=77, customer_id=77, phone="9" * 31, email=None)
+    add_altered_row("fact_retail", order_id=77, branch_key=77, line_total=77)
+    damaged.publish()
+    assert rows_of(warehouse_integrity_check(spark, warehouse).where("bad_rows > 0")) == [
+        ("dim_customer", "email", "missing", 1),
+        ("dim_customer", "phone", "too_long", 1),
+        ("dim_product", "price", "not_positive", 1),
+        ("dim_product", "valid_to", "broken_history", 1),
+        ("fact_retail", "branch_key", "no_parent", 1),
+        ("fact_retail", "fact_key", "repeated", 1),
+        ("fact_retail", "line_total", "miscalculated", 1),
+    ]

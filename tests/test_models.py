@@ -58,8 +58,8 @@ def test_predicted_spend_beats_repeating_the_last_quarter(spark, medium_data):
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_data):
     result = demand.category_units_forecast(spark, medium_data)
-    actual, last_year, forecast = columns(result, "actual_units", "last_year_units", "forecast_units")
-    assert abs(forecast - actual).sum() < abs(last_year - actual).sum()
+    actual, naive, forecast = columns(result, "actual_units", "last_year_units", "forecast_units")
+    assert abs(forecast - actual).sum() < abs(naive - actual).sum()
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,7 @@ def test_predictions_are_finite_and_ignore_the_future(
 
 def test_most_names_give_their_category_away(spark, medium_data):
     result = product_category_suggestion(spark, medium_data)
-    filed, suggested, confidence = columns(result, "category_id", "suggested_category_id", "confidence")
+    _, filed, suggested, confidence = columns(result, *result.columns)
     assert (filed == suggested).mean() >= 0.75
     assert ((confidence > 0) & (confidence <= 1)).all()
 
@@ -148,7 +148,8 @@ def test_the_shortcut_to_the_best_unbought_products_equals_scoring_them_all(spar
 def test_recommendation_lists_are_full_new_and_in_order(spark, request, data):
     folder = request.getfixturevalue(data)
     earlier, lists = purchases(folder, "<"), defaultdict(list)
-    for customer, position, product, score in rows_of(customer_product_recommendations(spark, folder)):
+    recommendations = rows_of(customer_product_recommendations(spark, folder))
+    for customer, position, product, score in recommendations:
         lists[customer].append((score, product))
         assert position == len(lists[customer])
         assert product not in earlier[customer]

@@ -93,12 +93,14 @@ def test_missing_pairs_complement_the_seen_ones(frame, partners_per_block):
         frame(seen, "row", "partner"),
         partners_per_block,
     )
-    assert rows_of(missing, "row", "partner") == sorted(set(product(range(5), range(7))) - set(seen))
+    every_pair = set(product(range(5), range(7)))
+    assert rows_of(missing, "row", "partner") == sorted(every_pair - set(seen))
 
 
 def test_components_span_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(5).sample(range(300), 300)
-    edges = [*pairwise(chain), *[(1000, n) for n in range(1001, 1200)], (-1, -2), (-2, -3), (-3, -1)]
+    hub = [(1000, node) for node in range(1001, 1200)]
+    edges = [*pairwise(chain), *hub, (-1, -2), (-2, -3), (-3, -1)]
     labelled = connected_components(spark.createDataFrame(edges, "a long, b long"))
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows_of(members, "nodes") == [
@@ -143,7 +145,9 @@ def test_rank_through_long_baskets_equals_rank_over_all_pairs(frame):
 
 
 def test_giant_baskets_are_not_expanded_into_pairs(spark):
-    giants = spark.range(200_000).selectExpr("explode(array(1L, 2L)) AS order_id", "id AS product_id")
+    giants = spark.sql(
+        "SELECT explode(array(1L, 2L)) AS order_id, id AS product_id FROM range(200000)"
+    )
     baskets = Baskets(giants.union(spark.sql("VALUES (3L, 0L), (3L, 1L)")))
     assert rows_of(baskets.pairs(3)) == [(0, 1, 3)]
     assert rows_of(baskets.partner_counts().groupBy("partners").count()) == [(199_999, 200_000)]

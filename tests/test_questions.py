@@ -50,7 +50,10 @@ def test_a_rep_name_selects_every_employee_of_that_name(spark, tmp_path):
     source = write_shop(
         tmp_path,
         # Employees made up for the test.
-        retail_employees=[(21, "Ada", "Stone", "a@x.example", 11), (22, "Ab", "Ng", "b@x.example", 11)],
+        retail_employees=[
+            (21, "Ada", "Stone", "ada2@staff.example", 11),
+            (22, "Ab", "Ng", "ab@staff.example", 11),
+        ],
         retail_orders=[(order, 40, "2024-05-02 09:00", 11, order) for order in (21, 22)],
         retail_order_items=[(order, 30, 1, "4.00") for order in (21, 22)],
     )

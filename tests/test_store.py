@@ -1,5 +1,6 @@
 """Publishing: all or nothing, isolated from later runs, and never destructive."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tillhouse.commands import list_unused_folders
 from tillhouse.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tillhouse.sources import store
 from tillhouse.sources.store import Draft, PublishConflict, Snapshot
@@ -75,6 +77,27 @@ def test_routing_leaves_a_table_without_rows_empty(spark, tmp_path):
     assert not draft.has_rows("bare")
 
 
+def test_a_copied_folder_reads_its_own_files(spark, tmp_path):
+    draft = Draft(spark, str(tmp_path / "original"))
+    draft.replace("numbers", spark.range(2))
+    draft.publish()
+    shutil.copytree(tmp_path / "original", tmp_path / "backup")
+    files = Snapshot(spark, str(tmp_path / "backup")).read("numbers").inputFiles()
+    assert files and all("/backup/" in file for file in files)
+
+
+def test_replaced_and_abandoned_writes_are_listed_as_unused(spark, tmp_path):
+    draft = Draft(spark, str(tmp_path))
+    draft.replace("numbers", spark.range(1))
+    [replaced] = draft.tables["numbers"].folders
+    draft.replace_routed(values(spark, "(1, 'numbers')"), "label", {"numbers": ["id"]})
+    draft.replace("others", spark.range(1))
+    draft.publish()
+    draft.replace("others", spark.range(2))
+    [abandoned] = draft.tables["others"].folders
+    assert rows_of(list_unused_folders(spark, str(tmp_path))) == [(replaced,), (abandoned,)]
+
+
 def test_a_scope_removes_its_own_tables_only(spark):
     outside = materialize(spark.range(2))
     with scratch_scope(spark):

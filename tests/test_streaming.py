@@ -108,14 +108,16 @@ def test_a_line_waits_for_its_header_and_yields_to_a_lower_line_id(spark, tmp_pa
         return rows_of(orders.stream_fact_append(spark, feeds.source, feeds.output), "quantity")
 
     assert quantities() == []
-    feeds.deliver("incoming_order_items", [(8, 3, 30, 8, "4.00", NOON), (9, 3, 99, 1, "4.00", NOON)])
+    faulty = (9, 3, 99, 1, "4.00", NOON)
+    feeds.deliver("incoming_order_items", [(8, 3, 30, 8, "4.00", NOON), faulty])
     assert quantities() == []
     feeds.deliver("incoming_orders", [(3, 40, NOON, 10, 20, False, NOON)])
     assert quantities() == [(8,)]
-    feeds.deliver("incoming_order_items", [(7, 3, 30, 7, "4.00", NOON), (9, 3, 99, 1, "4.00", NOON)])
+    feeds.deliver("incoming_order_items", [(7, 3, 30, 7, "4.00", NOON), faulty])
     assert quantities() == [(7,)]
     tables = Snapshot(spark, feeds.output)
-    assert rows_of(tables.read("quarantined_lines"), "line_id", "reason") == [(9, "unknown_product")]
+    quarantine = tables.read("quarantined_lines")
+    assert rows_of(quarantine, "line_id", "reason") == [(9, "unknown_product")]
     assert not tables.has_rows("waiting_lines")
 
 

@@ -1,3 +1,3 @@
-"""A retail warehouse on PySpark: source intake, star schema, product history and sales analytics."""
+"""A retail warehouse on PySpark: intake, star schema, product history and sales analytics."""
 
 __version__ = "0.1.0"

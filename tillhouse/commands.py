@@ -66,3 +66,12 @@ def compact_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     tables.compact(table)
     tables.publish()
     return tables.read(table).agg(F.count("*").alias("row_count"))
+
+
+def list_unused_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """List the data folders that the latest publication in `folder` does not need.
+
+    No job removes them, because a reader, a running job or a working copy may still use them.
+    """
+    unused = F.lit(Snapshot(spark, folder).unused_folders()).cast("array<string>")
+    return spark.tvf.explode(unused).toDF("folder")

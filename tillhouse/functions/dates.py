@@ -18,11 +18,7 @@ def date_key(day: Column | str) -> Column:
 
 def date_of_key(key: Column) -> Column:
     """The date that a YYYYMMDD integer stands for."""
-    return F.make_date(
-        F.floor(key / 10_000).cast("int"),
-        F.floor(F.pmod(key, 10_000) / 100).cast("int"),
-        F.pmod(key, 100),
-    )
+    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
 def month_start(day: Column | str) -> Column:

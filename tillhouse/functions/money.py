@@ -1,6 +1,11 @@
-"""Exact money arithmetic. Amounts stay decimal; only ratios and means are floating point."""
+"""Exact money arithmetic. Only ratios and means are floating point.
 
-from pyspark.sql import Column
+Spark sums wide decimals through Java objects, which makes a typical sales query half as slow again.
+So between the items and a result, money travels in a column named `tally`: whole units and cents as
+two 64-bit integers. One count of cents would not do, since a single line can overflow it.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STORED_AMOUNT = "decimal(10,2)"
@@ -9,22 +14,51 @@ TOTAL = "decimal(20,2)"
 # The smallest amount that no longer fits a stored price or line total.
 AMOUNT_LIMIT = 100_000_000
 
+_SUMMED_TALLY = "struct(sum(tally.whole) AS whole, sum(tally.cents) AS cents)"
+
 
 def line_amount() -> Column:
-    """quantity x unit_price, wide enough for any values of the two."""
+    """quantity x unit_price as a decimal that is wide enough for any values of the two."""
     return F.col("quantity") * F.col("unit_price")
 
 
-def total(amount: Column | str) -> Column:
-    """Sum of `amount` as a reportable total."""
-    return F.sum(amount).cast(TOTAL)
+def with_tally(items: DataFrame) -> DataFrame:
+    """Add quantity x unit_price as `tally`."""
+    # A price has at most 12 digits and a double holds 15, so rounding restores its cents exactly.
+    cents = "bigint(rint(double(unit_price) * 100))"
+    tally = f"struct(quantity * ({cents} DIV 100) AS whole, quantity * ({cents} % 100) AS cents)"
+    return items.withColumn("tally", F.expr(tally))
+
+
+def subtotal() -> Column:
+    """Sum of `tally`, as a `tally` to be summed further."""
+    return F.expr(_SUMMED_TALLY).alias("tally")
+
+
+def total() -> Column:
+    """Sum of `tally`, as a decimal."""
+    return _as_decimal(_SUMMED_TALLY)
 
 
-def or_zero(amount: Column | str) -> Column:
-    """`amount` as a reportable total, 0 where it is null."""
-    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
+def amount() -> Column:
+    """The row's own `tally`, as a decimal."""
+    return _as_decimal("tally")
+
+
+def sum_of(amounts: Column | str) -> Column:
+    """Sum of decimal `amounts`."""
+    return F.sum(amounts).cast(TOTAL)
+
+
+def or_zero(decimal: Column | str) -> Column:
+    """A decimal amount, 0 where it is null."""
+    return F.coalesce(decimal, F.lit(0)).cast(TOTAL)
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:
     """Unrounded quotient; null if either side is null or the divisor is 0."""
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+
+
+def _as_decimal(tally: str) -> Column:
+    return F.expr(f"{tally}.whole + {tally}.cents * 0.01BD").cast(TOTAL)

@@ -40,7 +40,7 @@ def order_delete_cascade(
 def employee_delete_set_null(
     spark: SparkSession, source_dir: str, copy_dir: str | None = None
 ) -> DataFrame:
-    """Delete the employees who have no branch any more. Returns the orders, theirs without a rep."""
+    """Delete the employees who have no branch. Returns all orders, theirs now without a rep."""
     copy = WorkingCopy(spark, source_dir, copy_dir)
     has_left = F.col("branch_id").isNull()
     _publish(

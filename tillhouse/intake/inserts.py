@@ -7,7 +7,7 @@ the new rows, and publishes them together with its quarantine. Running it again
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import STORED_AMOUNT, or_zero
+from tillhouse.functions.money import STORED_AMOUNT, amount, or_zero
 from tillhouse.functions.rules import count_or_zero, first_that_applies
 from tillhouse.intake import screening
 from tillhouse.intake.screening import append_once, failed, passed
@@ -38,9 +38,7 @@ def customer_insert_ignore(
     added = copy.store.append("retail_customers", new)
     append_once(copy.store, "quarantined_customers", failed(records), "record_id")
     copy.store.publish()
-    return stored.withColumn(INSERTED, F.lit(False)).unionByName(
-        added.withColumn(INSERTED, F.lit(True))
-    )
+    return marking_inserted(stored, added)
 
 
 def order_items_insert_ignore(
@@ -71,7 +69,7 @@ def order_intake(spark: SparkSession, source_dir: str, copy_dir: str | None = No
     lines = materialize(screening.screen_items(copy.incoming_order_items, copy.products))
     orders = materialize(_with_status(screening.screen_headers(copy.incoming_orders, copy), lines))
     accepted = orders.where(F.col("status") == INSERTED)
-    items = new_items(only_known(lines, accepted, "order_id"), copy.order_items)
+    items = only_known(new_items(passed(lines), copy.order_items), accepted, "order_id")
     taken_in_before = store.read_or_empty("orders_taken_in", like=accepted.select("order_id"))
     stored_items, *_ = run_together(
         spark,
@@ -87,7 +85,7 @@ def order_intake(spark: SparkSession, source_dir: str, copy_dir: str | None = No
         "order_id",
         "status",
         count_or_zero("lines").alias("lines_stored"),
-        or_zero("revenue").alias("amount_stored"),
+        or_zero(amount()).alias("amount_stored"),
     )
 
 
@@ -113,6 +111,13 @@ def new_items(valid_lines: DataFrame, stored: DataFrame) -> DataFrame:
     return new.withColumn("unit_price", F.col("unit_price").cast(STORED_AMOUNT))
 
 
+def marking_inserted(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """A table after an insert, with `inserted` true for the added rows."""
+    return stored.withColumn(INSERTED, F.lit(False)).unionByName(
+        added.withColumn(INSERTED, F.lit(True))
+    )
+
+
 def _with_status(headers: DataFrame, lines: DataFrame) -> DataFrame:
     spoiled = failed(lines).select("order_id").distinct()
     status = first_that_applies(

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import count_or_zero, first_that_applies
+from tillhouse.intake.inserts import marking_inserted
 from tillhouse.intake.screening import append_once, failed, passed, screen_product_updates
 from tillhouse.operators.asof import as_of_join
+from tillhouse.operators.conflicts import insert_ignore
 from tillhouse.plans.sales import dated
 from tillhouse.scratch import materialize
 from tillhouse.sources.source import Source, WorkingCopy
@@ -37,8 +39,22 @@ def product_updates_apply(
     return products
 
 
+def product_insert_ignore(
+    spark: SparkSession, source_dir: str, copy_dir: str | None = None
+) -> DataFrame:
+    """Add the new products that the feed describes in full, unless their name is taken.
+
+    Returns all products of the working copy afterwards, with `inserted` marking the new ones.
+    """
+    copy = WorkingCopy(spark, source_dir, copy_dir)
+    stored = copy.products
+    added = copy.store.append("retail_products", new_products(copy))
+    copy.store.publish()
+    return marking_inserted(stored, added)
+
+
 def order_price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The list price of each incoming line at the moment of its order, and whether it was charged."""
+    """Each incoming line's list price at the moment of its order, and whether that was charged."""
     source = Source(spark, source_dir)
     repricings = valid_updates(source).dropna(subset=["product_id", "price"])
     lines = dated_incoming_lines(source).join(
@@ -108,6 +124,13 @@ def apply_updates(products: DataFrame, updates: DataFrame, add_new: bool = False
     )
 
 
+def new_products(source: Source) -> DataFrame:
+    """Unknown products whose updates set every field. Of several with one name, the lowest id."""
+    described = net_updates(valid_updates(source), ["product_id"]).drop("updates").dropna()
+    unknown = materialize(described.join(source.products, "product_id", "left_anti"))
+    return insert_ignore(unknown, source.products, ["name"], ["product_id"])
+
+
 def dated_incoming_lines(source: Source) -> DataFrame:
     """Each incoming line once, if its order came in with an `order_timestamp`."""
     orders = dated(source.incoming_orders).select("order_id", "order_timestamp").distinct()

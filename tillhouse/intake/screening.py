@@ -27,7 +27,8 @@ def screen_customers(records: DataFrame) -> DataFrame:
 def screen_product_updates(updates: DataFrame, categories: DataFrame) -> DataFrame:
     """A null field means "unchanged", so only the fields that are filled in can be at fault."""
     faults = {"unknown_category": dangling("category_id")} | _broken(rules.product_rules())
-    return _with_reason(look_up(updates.distinct(), category_id=categories), updates.columns, faults)
+    checked = look_up(updates.distinct(), category_id=categories)
+    return _with_reason(checked, updates.columns, faults)
 
 
 def screen_headers(headers: DataFrame, source: Source) -> DataFrame:
@@ -93,7 +94,7 @@ def append_once(store: Draft, table: str, rows: DataFrame, *key: str) -> DataFra
 
 
 def _missing(columns: Sequence[str]) -> dict[str, Column]:
-    return {f"{name}_missing": F.col(name).isNull() for name in columns}
+    return _broken([rules.filled(name) for name in columns])
 
 
 def _broken(value_rules: Sequence[rules.ValueRule]) -> dict[str, Column]:

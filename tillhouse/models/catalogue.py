@@ -22,7 +22,7 @@ def product_category_suggestion(spark: SparkSession, source_dir: str) -> DataFra
     products = Source(spark, source_dir).products
     words = F.array_union(F.split(F.lower("name"), r"[^\p{L}\p{N}]+"), F.lit([_ANY_NAME]))
     uses = products.select("product_id", "category_id", F.explode(words).alias("word"))
-    evidence = materialize(_evidence(_word_counts(uses), products.count()))
+    evidence = materialize(_evidence(materialize(_word_counts(uses)), products.count()))
     # One row per category, so this window is small.
     best = F.max("score").over(Window.partitionBy("product_id"))
     suggestions = (
@@ -66,14 +66,15 @@ def _evidence(word_counts: DataFrame, all_products: int) -> DataFrame:
     own = (F.col("candidate") == F.col("category_id")).cast("int")
     uses, prior, seen, trust = map(F.col, ("uses", "prior", "seen", "trust"))
     word = Window.partitionBy("word", "category_id")
-    by_chance = word_counts.agg(F.max(F.size("counts")) - 1).scalar()
+    categories = word_counts.agg(F.max(F.size("counts"))).scalar()
+    by_chance = categories - (F.col("own_size") == 1).cast("int") - 1
     chi_square = F.sum(uses * (uses / prior)).over(word) / seen - seen
     lift = F.log1p(trust * uses / (prior * (SMOOTHING + (1 - trust) * seen)))
     # Kept as decimals, so that ties do not depend on the order in which words are summed.
     term = F.when(F.col("word") == _ANY_NAME, F.log(prior)).otherwise(lift).cast("decimal(8,6)")
     return (
-        word_counts.withColumn("category_id", F.explode("counts.candidate"))
-        .select("word", "category_id", F.inline("counts"))
+        word_counts.select("*", F.inline("counts").alias("category_id", "own_uses", "own_size"))
+        .select("word", "category_id", "own_size", F.inline("counts"))
         .withColumn("uses", uses - own)
         .where(uses > 0)
         .withColumn("prior", (F.col("category_size") - own) / max(all_products - 1, 1))

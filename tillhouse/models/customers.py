@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
+from tillhouse.functions.money import amount, or_zero
 from tillhouse.models.linear import fit_linear, log_scale
 from tillhouse.plans.customers import buying_habits
 from tillhouse.plans.sales import sold_orders
@@ -21,6 +21,7 @@ CUTOFF = date(2024, 10, 1)
 
 HABITS = ("recency_days", "orders", "revenue")
 GRID_CELLS_PER_DEVIATION = 16
+MIN_CELLS = 100
 KMEANS_STARTS = 4
 
 # ln of an amount beyond any total; it keeps a wild extrapolation finite.
@@ -35,13 +36,12 @@ def customer_segments(spark: SparkSession, source_dir: str, segments: int = 5) -
     """
     habits = buying_habits(Source(spark, source_dir))
     point = _standardised(habits, [log_scale(name) for name in HABITS])
-    cells = materialize(
-        habits.groupBy([F.floor(axis * GRID_CELLS_PER_DEVIATION) for axis in point])
-        .agg(F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
-    )
-    if cells.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
+    cells = _pooled(habits, point, [F.floor(axis * GRID_CELLS_PER_DEVIATION) for axis in point])
+    if cells.count() < MIN_CELLS:
+        # Outliers have squeezed everyone else into a few cells: cluster the exact points.
+        cells = _pooled(habits, point, point)
+        if cells.isEmpty():
+            return habits.withColumn("segment", F.lit(0))
     starts = [
         KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.005)
         for seed in range(KMEANS_STARTS)
@@ -101,6 +101,7 @@ def _histories(source: Source, cutoff: date) -> tuple[DataFrame, DataFrame]:
     earlier = day < seen_on
     histories = materialize(
         sold_orders(source)
+        .withColumn("revenue", amount())
         .withColumn("seen_on", F.explode(F.array(F.add_months(F.lit(cutoff), -3), F.lit(cutoff))))
         .groupBy("customer_id", "seen_on")
         .agg(
@@ -130,6 +131,13 @@ def _history_features() -> list[Column]:
     ]
 
 
+def _pooled(rows: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
+    """The mean `point` of each `cell` as `features`, with its number of rows as `weight`."""
+    mean = array_to_vector(F.array([F.avg(axis) for axis in point]))
+    cells = rows.groupBy(cell).agg(mean.alias("features"), F.count("*").alias("weight"))
+    return materialize(cells.select("features", "weight"))
+
+
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
     """Each axis at mean 0 and variance 1 over `rows`; 0 if it is constant."""
     moments = rows.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()

@@ -25,7 +25,9 @@ PRIOR_UNITS = 10.0
 _SERIES = ["branch_id", "category_id"]
 
 
-def category_units_forecast(spark: SparkSession, source_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def category_units_forecast(
+    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Units per branch and category for three months from the first of `cutoff`'s month.
 
     A single series is mostly noise, so the forecast blends its own past with the category's season
@@ -76,12 +78,13 @@ def category_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def unsold_pair_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The units that a branch could expect, over the span of the data, of each product it never sold.
+    """The units that a branch could expect of each product that it has never sold.
 
-    It tells a range planner which gaps are worth filling.
+    The figure is for the whole span of the data, and tells which gaps are worth filling.
     """
     source = Source(spark, source_dir)
-    sold = sale_lines(source).groupBy("product_id", "branch_id").agg(F.sum("quantity").alias("units"))
+    units = F.sum("quantity").alias("units")
+    sold = sale_lines(source).groupBy("product_id", "branch_id").agg(units)
     return predict_unsold_units(sold, source.products, source.branches)
 
 
@@ -108,11 +111,10 @@ def predict_unsold_units(sold: DataFrame, products: DataFrame, branches: DataFra
         .select(*products.columns, F.coalesce("appeal", "typical", overall).alias("appeal"))
     )
     branch_pull = pull.groupBy("branch_id").agg(F.max("branch_pull").alias("branch_pull"))
+    branches = branches.join(branch_pull, "branch_id", "left")
     units = F.col("appeal") * F.coalesce("pull", "branch_pull", F.lit(1.0))
     return (
-        missing_pairs(
-            catalogue, "product_id", branches.join(branch_pull, "branch_id", "left"), "branch_id", sold
-        )
+        missing_pairs(catalogue, "product_id", branches, "branch_id", sold)
         .join(pull.drop("branch_pull"), _SERIES, "left")
         .select("product_id", "branch_id", units.alias("predicted_units"))
     )
@@ -125,7 +127,8 @@ def _appeal(pulled: DataFrame) -> DataFrame:
 def _pull(expected: DataFrame) -> DataFrame:
     branch = Window.partitionBy("branch_id")
     units, appeal = F.col("units"), F.col("appeal")
-    branch_pull = (F.sum(units).over(branch) + PRIOR_UNITS) / (F.sum(appeal).over(branch) + PRIOR_UNITS)
+    branch_units, branch_appeal = F.sum(units).over(branch), F.sum(appeal).over(branch)
+    branch_pull = (branch_units + PRIOR_UNITS) / (branch_appeal + PRIOR_UNITS)
     return (
         expected.groupBy(_SERIES)
         .agg(F.sum(units).alias("units"), F.sum(appeal).alias("appeal"))

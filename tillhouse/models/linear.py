@@ -25,7 +25,7 @@ def fit_linear(
     Without examples it is `untrained`, and if all labels are equal it is that label.
     """
     training = examples.select(
-        array_to_vector(F.array([feature.cast("double") for feature in features])).alias("features"),
+        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         label.cast("double").alias("label"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     )

@@ -51,36 +51,33 @@ def customer_tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
         .select(F.posexplode("founders").alias("position", "product_id"))
         .withColumn("taste", F.col("position") + 1)
     )
+    # A product votes once per purchase. A customer votes once per product, so that the walk-in
+    # customer cannot claim them all.
+    per_purchase, once = F.col("lines"), F.lit(1)
     for _ in range(REFINEMENTS):
-        customers = _adopt_tastes(bought, product_tastes, "product_id", "customer_id", F.col("lines"))
-        # A customer votes once per product, so that the walk-in customer cannot claim them all.
-        product_tastes = _adopt_tastes(bought, customers, "customer_id", "product_id", F.lit(1))
-    return _adopt_tastes(bought, product_tastes, "product_id", "customer_id", F.col("lines"))
+        customers = _adopt_tastes(bought, product_tastes, "product_id", "customer_id", per_purchase)
+        product_tastes = _adopt_tastes(bought, customers, "customer_id", "product_id", once)
+    return _adopt_tastes(bought, product_tastes, "product_id", "customer_id", per_purchase)
 
 
 def _adopt_tastes(
     bought: DataFrame, tastes: DataFrame, voter: str, member: str, weight: Column
 ) -> DataFrame:
     """Give each `member` the taste whose votes exceed its overall share most significantly."""
-    names = {taste: f"votes_{taste}" for taste in range(1, TASTES + 1)}
-    votes = materialize(
+    ballots = [F.sum(F.when(F.col("taste") == taste, weight)) for taste in range(1, TASTES + 1)]
+    members = materialize(
         bought.join(tastes.select(voter, "taste"), voter, "left")
         .groupBy(member)
-        .agg(
-            F.count("*").alias("links"),
-            *[F.sum(F.when(F.col("taste") == n, weight)).alias(name) for n, name in names.items()],
-        )
+        .agg(F.count("*").alias("links"), F.array(ballots).alias("votes"))
+        .withColumn("voted", F.expr("aggregate(votes, 0L, (sum, n) -> sum + zeroifnull(n))"))
     )
-    totals = votes.selectExpr([f"coalesce(sum({name}), 0)" for name in names.values()]).first()
-    shares = {n: total / sum(totals) for n, total in zip(names, totals) if total}
-    own_votes = " + ".join(f"coalesce({name}, 0)" for name in names.values())
-    bids = ["struct(double('-inf') AS excess, 0 AS taste)"] + [
-        f"struct(({names[n]} - own_votes * {share}D) / sqrt({share}D) AS excess, {n} AS taste)"
-        for n, share in shares.items()
-    ]
-    return votes.withColumn("own_votes", F.expr(own_votes)).selectExpr(
-        member, "links", f"array_max(array({', '.join(bids)})).taste AS taste"
+    overall = [F.sum(F.col("votes")[index]) / F.sum("voted") for index in range(TASTES)]
+    shares = F.lit(list(members.agg(*overall).first())).cast("array<double>")
+    excess = F.zip_with(
+        "votes", shares, lambda votes, share: (votes - F.col("voted") * share) / F.sqrt(share)
     )
+    taste = F.zeroifnull(F.array_position("excess", F.array_max("excess"))).cast("int")
+    return members.withColumn("excess", excess).select(member, "links", taste.alias("taste"))
 
 
 def _rankings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

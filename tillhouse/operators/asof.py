@@ -22,12 +22,12 @@ def as_of_join(
     times. The values are null where no change came before. Both sides are merged into one timeline
     instead of being paired, so the work is linear even if one key has most rows and most changes.
     """
+    position = ["_time", "_is_row", "_tie"]
 
     def on_timeline(side: DataFrame, order: tuple[str, str], is_row: bool) -> DataFrame:
         time, tie = order
-        return side.withColumns({"_time": F.col(time), "_is_row": F.lit(is_row), "_tie": F.col(tie)})
+        return side.withColumns(dict(zip(position, [F.col(time), F.lit(is_row), F.col(tie)])))
 
-    position = ["_time", "_is_row", "_tie"]
     states = on_timeline(changes, change_order, False).select(
         on, *position, F.struct(*values).alias("_state")
     )

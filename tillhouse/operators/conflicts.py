@@ -42,6 +42,19 @@ def insert_ignore(
     return not_yet_stored(first_per_key(batch, key, order), stored, key)
 
 
+def ahead_of_stored(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The rows of `batch` that have a new `key`, or come before its stored row in `order`."""
+    position = F.struct(*order)
+    held = stored_matches(stored, batch, key).select(*key, position.alias("_held"))
+    return (
+        batch.join(held, list(key), "left")
+        .where(F.col("_held").isNull() | (position < F.col("_held")))
+        .select(batch.columns)
+    )
+
+
 def added_to_stored(additions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of the keys in `additions`, whose other columns add to the stored ones."""
     sums = [field for field in stored.schema if field.name not in key]

@@ -39,9 +39,9 @@ def tile(tiles: int) -> Column:
     """SQL's NTILE from the columns of `with_rank`: the first tiles take the remainder."""
     before, ranked = F.col("rank") - 1, F.col("ranked")
     size, larger_tiles = _quotient(ranked, F.lit(tiles)), ranked % tiles
-    tiles_before = F.when(before < larger_tiles * (size + 1), _quotient(before, size + 1)).otherwise(
-        _quotient(before - larger_tiles, F.greatest(size, F.lit(1)))
-    )
+    among_larger = _quotient(before, size + 1)
+    among_smaller = _quotient(before - larger_tiles, F.greatest(size, F.lit(1)))
+    tiles_before = F.when(among_larger < larger_tiles, among_larger).otherwise(among_smaller)
     return (tiles_before + 1).cast("int")
 
 

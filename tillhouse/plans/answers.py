@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, week_label
-from tillhouse.functions.money import ratio, total
+from tillhouse.functions.money import ratio, subtotal, sum_of, total
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.ordered import tile, with_rank
 from tillhouse.operators.references import only_known
@@ -21,7 +21,7 @@ def category_months(lines: DataFrame, products: DataFrame, on: str) -> DataFrame
     """`units_sold`, `total_revenue` and `lines` per calendar month and category name."""
     per_product = lines.groupBy(on, *calendar_parts("order_date", "year", "month")).agg(
         F.sum("quantity").alias("units"),
-        total("revenue").alias("revenue"),
+        subtotal(),
         F.count("*").alias("lines"),
     )
     return (
@@ -29,7 +29,7 @@ def category_months(lines: DataFrame, products: DataFrame, on: str) -> DataFrame
         .groupBy(CATEGORY_MONTH)
         .agg(
             F.sum("units").alias("units_sold"),
-            total("revenue").alias("total_revenue"),
+            total().alias("total_revenue"),
             F.sum("lines").alias("lines"),
         )
     )
@@ -42,7 +42,7 @@ def monthly_category_sales(star: Star) -> DataFrame:
 
 def selling_branches(star: Star) -> DataFrame:
     """The dimension row of each branch that has sales, with its `revenue`."""
-    revenue = star.takings().groupBy("branch_key").agg(total("revenue").alias("revenue"))
+    revenue = star.takings().groupBy("branch_key").agg(total().alias("revenue"))
     return revenue.join(star.dimension("branch"), "branch_key")
 
 
@@ -52,13 +52,13 @@ def branch_revenue(star: Star) -> DataFrame:
 
 
 def region_revenue(star: Star) -> DataFrame:
-    regions = selling_branches(star).groupBy("region_name").agg(total("revenue").alias("revenue"))
+    regions = selling_branches(star).groupBy("region_name").agg(sum_of("revenue").alias("revenue"))
     return regions.orderBy(F.desc("revenue"), "region_name")
 
 
 def ranked_customers(star: Star, *details: str) -> DataFrame:
     """Known buyers with `details`, `total_purchase`, its `rank` (ties by id) and its `decile`."""
-    spent = star.takings().groupBy("customer_key").agg(total("revenue").alias("total_purchase"))
+    spent = star.takings().groupBy("customer_key").agg(total().alias("total_purchase"))
     customers = star.dimension("customer").select("customer_key", "customer_id", *details)
     buyers = spent.join(customers, "customer_key")
     ranked = with_rank(buyers, [F.desc("total_purchase"), "customer_id"])
@@ -70,18 +70,18 @@ def top_decile_categories(star: Star) -> DataFrame:
     per_product = (
         only_known(star.lines(), segment, "customer_key")
         .groupBy("product_key")
-        .agg(total("revenue").alias("revenue"), F.sum("quantity").alias("units"))
+        .agg(subtotal(), F.sum("quantity").alias("units"))
     )
     return (
         per_product.join(star.dimension("product"), "product_key")
         .groupBy("category_name")
-        .agg(total("revenue").alias("total_revenue"), F.sum("units").alias("total_units"))
+        .agg(total().alias("total_revenue"), F.sum("units").alias("total_units"))
         .orderBy(F.desc("total_revenue"), "category_name")
     )
 
 
 def weekly_order_value(star: Star) -> DataFrame:
-    mean = ratio(F.sum("revenue"), F.count_distinct("order_id"))
+    mean = ratio(total(), F.count_distinct("order_id"))
     return (
         star.takings()
         .groupBy(calendar_parts("order_date", "year", "week"))
@@ -107,15 +107,19 @@ def unsold_pairs(star: Star, branch_id: int | None = None, current_only: bool =
     return unsold.select(*products.columns, *branches.columns)
 
 
-def quarterly_rep_revenue(star: Star) -> DataFrame:
+def rep_quarters(star: Star) -> DataFrame:
+    """`revenue` per rep and quarter. Sales without a known rep share a row of nulls."""
     per_key = (
         star.takings()
         .groupBy("employee_key", *calendar_parts("order_date", "year", "quarter"))
-        .agg(total("revenue").alias("revenue"))
+        .agg(subtotal())
     )
     return (
         per_key.join(star.dimension("employee"), "employee_key", "left")
         .groupBy("employee_id", "first_name", "last_name", "year", "quarter")
-        .agg(total("revenue").alias("revenue"))
-        .orderBy(F.asc_nulls_last("employee_id"), F.desc("year"), "quarter")
+        .agg(total().alias("revenue"))
     )
+
+
+def quarterly_rep_revenue(star: Star) -> DataFrame:
+    return rep_quarters(star).orderBy(F.asc_nulls_last("employee_id"), F.desc("year"), "quarter")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts
-from tillhouse.functions.money import ratio, total
+from tillhouse.functions.money import ratio, subtotal, total
 from tillhouse.operators.references import null_if_unknown
 from tillhouse.plans.sales import sale_lines, sold_orders
 from tillhouse.sources.source import Source
@@ -32,13 +32,13 @@ def rep_rank_in_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     per_id = (
         sold_orders(source)
         .groupBy("branch_id", *calendar_parts("order_date", "year", "quarter"), "employee_id")
-        .agg(total("revenue").alias("revenue"))
+        .agg(subtotal())
     )
     # Unknown reps fold into one row, which counts towards the branch's total and is ranked last.
     per_rep = (
         null_if_unknown(per_id, source.employees, "employee_id")
         .groupBy(*_BRANCH_QUARTER, "employee_id")
-        .agg(total("revenue").alias("revenue"))
+        .agg(total().alias("revenue"))
     )
     branch = Window.partitionBy(_BRANCH_QUARTER)
     no_rep = F.col("employee_id").isNull()
@@ -57,7 +57,7 @@ def top_products_per_branch(spark: SparkSession, source_dir: str, top: int = 10)
     return (
         sale_lines(source)
         .groupBy("branch_id", *calendar_parts("order_date", "year", "quarter"), "product_id")
-        .agg(F.sum("quantity").alias("units"), total("revenue").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), total().alias("revenue"))
         .join(source.products, "product_id")
         .select(
             *_BRANCH_QUARTER,
@@ -79,10 +79,10 @@ def assortment_gaps(spark: SparkSession, source_dir: str, top: int = 20) -> Data
     regional = (
         sale_lines(source)
         .groupBy("product_id", "branch_id")
-        .agg(total("revenue").alias("revenue"))
+        .agg(subtotal())
         .join(source.branches, "branch_id")
         .groupBy("product_id", "region_id")
-        .agg(total("revenue").alias("region_revenue"), F.collect_list("branch_id").alias("sellers"))
+        .agg(total().alias("region_revenue"), F.collect_list("branch_id").alias("sellers"))
     )
     best_first = Window.partitionBy("branch_id").orderBy(F.desc("region_revenue"), "product_id")
     return (

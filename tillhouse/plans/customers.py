@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import TOTAL, or_zero, total
+from tillhouse.functions.money import TOTAL, amount, or_zero, subtotal, total
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.operators.ordered import tile, with_preceding, with_rank
 from tillhouse.plans.sales import order_sums, sold_orders
@@ -26,7 +26,7 @@ def customer_accounts(source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.max("order_timestamp").alias("last_order_at"),
-            F.sum("revenue").alias("amount"),
+            total().alias("amount"),
         )
     )
     return source.customers.join(trade, "customer_id", "left").withColumns(
@@ -42,7 +42,7 @@ def buying_habits(source: Source) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_date"),
             F.count("*").alias("orders"),
-            total("revenue").alias("revenue"),
+            total().alias("revenue"),
         )
     )
     latest = F.lit(buyers.agg(F.max("last_date")).first()[0]).cast("date")
@@ -74,10 +74,10 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return (
         sold_orders(Source(spark, source_dir))
         .groupBy("customer_id", month_start("order_date").alias("month"))
-        .agg(total("revenue").alias("revenue"))
+        .agg(subtotal())
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), total().alias("revenue"))
         .select(
             "cohort_month",
             "months_since",
@@ -89,11 +89,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def customer_running_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every order with its number for the customer, their value so far and the days since the last."""
+    """Every order with its number for the customer, their value so far and the gap before it."""
     orders = sold_orders(Source(spark, source_dir))
     order_date = F.col("order_timestamp").cast("date")
     return with_preceding(
-        orders.select("order_id", "customer_id", "order_timestamp", "revenue"),
+        orders.select("order_id", "customer_id", "order_timestamp", amount().alias("revenue")),
         by=["customer_id"],
         order=["order_timestamp", "order_id"],
         sums={"earlier_orders": F.lit(1), "earlier_value": F.col("revenue")},
@@ -121,7 +121,7 @@ def customer_decile_migration(
         sold_orders(Source(spark, source_dir))
         .where(year.isin(from_year, to_year))
         .groupBy("customer_id", year.alias("year"))
-        .agg(total("revenue").alias("revenue"))
+        .agg(total().alias("revenue"))
     )
 
     def deciles(side: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, quarter_label
 from tillhouse.functions.rules import count_or_zero
+from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.references import only_known
 from tillhouse.plans import answers
 from tillhouse.plans.sales import sold_orders
@@ -45,7 +46,8 @@ def category_revenue_pivot(
         months = materialize(months)
         categories = _sold_categories(months)
     period = month_label(F.col("year"), F.col("month")).alias("period")
-    pivot = months.groupBy(period).pivot("category_name", list(categories)).agg(F.max("total_revenue"))
+    cells = months.groupBy(period).pivot("category_name", list(categories))
+    pivot = cells.agg(F.max("total_revenue"))
     return pivot.toDF(*_distinct_names(["period", *categories])).orderBy("period")
 
 
@@ -59,20 +61,18 @@ def unsold_counts_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     sold_pairs = star.lines().select("product_key", "branch_key").distinct()
     sold = only_known(sold_pairs, products, "product_key").groupBy("branch_key").count()
     catalogue_size = products.agg(F.count("*")).scalar()
-    # One row per branch is left by now, so a single window partition is small.
-    by_id = Window.orderBy("branch_id")
-    everywhere = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    with_gaps = (
         star.dimension("branch")
         .join(sold, "branch_key", "left")
-        .withColumn("unsold_products", catalogue_size - count_or_zero("count"))
+        .select("branch_id", (catalogue_size - count_or_zero("count")).alias("unsold_products"))
         .where(F.col("unsold_products") > 0)
-        .select(
-            "branch_id",
-            F.row_number().over(by_id).alias("list_position"),
-            "unsold_products",
-            F.sum("unsold_products").over(everywhere).alias("all_unsold_pairs"),
-        )
+    )
+    listed = with_rank(with_gaps, ["branch_id"])
+    return listed.select(
+        "branch_id",
+        F.col("rank").cast("int").alias("list_position"),
+        "unsold_products",
+        listed.agg(F.sum("unsold_products")).scalar().alias("all_unsold_pairs"),
     )
 
 
@@ -81,21 +81,21 @@ def rep_quarter_series(spark: SparkSession, folder: str, rep: str | None = None)
 
     `rep` keeps only the employees of that full name; their list position stays as it is.
     """
-    # One row per member of staff and quarter is left by now, however many sales there are.
-    by_name = Window.orderBy("rep")
-    series = (
-        answers.quarterly_rep_revenue(open_star(spark, folder))
+    series = materialize(
+        answers.rep_quarters(open_star(spark, folder))
         .where(F.col("employee_id").isNotNull())
         .withColumn("rep", F.concat("first_name", F.lit(" "), "last_name"))
-        .select(
-            "employee_id",
-            quarter_label(F.col("year"), F.col("quarter")).alias("period"),
-            "rep",
-            F.dense_rank().over(by_name).alias("list_position"),
-            "revenue",
-        )
     )
-    return series if rep is None else series.where(F.col("rep") == rep)
+    names = with_rank(series.select("rep").distinct(), ["rep"])
+    if rep is not None:
+        names = names.where(F.col("rep") == rep)
+    return series.join(names, "rep").select(
+        "employee_id",
+        quarter_label(F.col("year"), F.col("quarter")).alias("period"),
+        "rep",
+        F.col("rank").cast("int").alias("list_position"),
+        "revenue",
+    )
 
 
 def warehouse_at_a_glance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, week_start
-from tillhouse.functions.money import total
+from tillhouse.functions.money import amount, total
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.plans.sales import dated, sold_orders
 from tillhouse.scratch import scratch_folder
@@ -25,7 +25,9 @@ def buyer_sketches(source: Source) -> DataFrame:
         dated(source.orders)
         .join(source.branches, "branch_id")
         .groupBy("region_id", month_start("order_date").alias("month_start"))
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("buyers")
+        )
     )
 
 
@@ -56,9 +58,9 @@ def approx_distinct_customers(
 
 
 def approx_value_decile_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lifetime values at which one decile of buyers ends and the next begins, without a sort."""
+    """The lifetime values that separate the deciles of buyers, found without a sort."""
     orders = sold_orders(Source(spark, source_dir))
-    buyers = orders.groupBy("customer_id").agg(total("revenue").alias("revenue"))
+    buyers = orders.groupBy("customer_id").agg(total().alias("revenue"))
     return _revenue_quantiles(buyers, [], range(10, 100, 10), "customers")
 
 
@@ -67,7 +69,7 @@ def approx_weekly_order_quantiles(
 ) -> DataFrame:
     """The typical and the large order values of each week, which its mean blurs together."""
     orders = sold_orders(Source(spark, source_dir))
-    weekly = orders.withColumn("week_start", week_start("order_date"))
+    weekly = orders.select(week_start("order_date").alias("week_start"), amount().alias("revenue"))
     return _revenue_quantiles(weekly, ["week_start"], percentiles, "orders")
 
 

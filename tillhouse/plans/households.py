@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import or_zero, subtotal, total
 from tillhouse.operators.components import connected_components
 from tillhouse.plans.sales import sold_orders
 from tillhouse.scratch import materialize
@@ -19,22 +19,22 @@ def customer_account_linking(spark: SparkSession, source_dir: str) -> DataFrame:
     limit, and a household is named after its lowest customer id.
     """
     source = Source(spark, source_dir)
-    linked = connected_components(account_links(source.customers))
-    spent = sold_orders(source).groupBy("customer_id").agg(total("revenue").alias("revenue"))
+    linked = connected_components(account_links(source.customers)).toDF("customer_id", "component")
+    spent = sold_orders(source).groupBy("customer_id").agg(subtotal())
     members = materialize(
-        source.customers.join(linked.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        source.customers.join(linked, "customer_id", "left")
         .join(spent, "customer_id", "left")
-        .select("customer_id", F.coalesce("component", "customer_id").alias("component"), "revenue")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("component"), "tally")
     )
     # Stored, because Spark splits a skewed join only if neither side is still being aggregated.
     households = materialize(
         members.groupBy("component").agg(
             F.min("customer_id").alias("household_id"),
             F.count("*").alias("accounts"),
-            or_zero(F.sum("revenue")).alias("household_value"),
+            or_zero(total()).alias("household_value"),
         )
     )
-    return members.join(households, "component").drop("component", "revenue")
+    return members.join(households, "component").drop("component", "tally")
 
 
 def account_links(customers: DataFrame) -> DataFrame:

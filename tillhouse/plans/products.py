@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, line_amount, or_zero, total
+from tillhouse.functions.money import TOTAL, or_zero, sum_of, total
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.ordered import with_preceding
-from tillhouse.operators.references import only_known
-from tillhouse.plans.sales import dated, sale_lines
+from tillhouse.plans.sales import sale_lines
 from tillhouse.scratch import materialize
 from tillhouse.sources.source import Source
 
@@ -18,11 +17,7 @@ CLASS_PERCENTAGES = {"A": 80, "B": 95}
 def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue ranked by revenue, in class A (the first 80%), B (up to 95%) or C."""
     source = Source(spark, source_dir)
-    earned = (
-        only_known(source.order_items, dated(source.orders), "order_id")
-        .groupBy("product_id")
-        .agg(total(line_amount()).alias("revenue"))
-    )
+    earned = sale_lines(source).groupBy("product_id").agg(total().alias("revenue"))
     catalogue = materialize(
         source.products.join(earned, "product_id", "left").select(
             "product_id", or_zero("revenue").alias("revenue")
@@ -33,7 +28,7 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
         by=[],
         order=[F.desc("revenue"), "product_id"],
         sums={"better_products": F.lit(1), "better_revenue": F.col("revenue")},
-    ).withColumn("all_revenue", catalogue.agg(total("revenue")).scalar())
+    ).withColumn("all_revenue", catalogue.agg(sum_of("revenue")).scalar())
     better_revenue = F.col("better_revenue")
     classes = {
         name: better_revenue * 100 < F.col("all_revenue") * percentage

@@ -7,7 +7,7 @@ start from `sold_orders`, which sums the items before the join and so shuffles a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_amount, total
+from tillhouse.functions.money import subtotal, with_tally
 from tillhouse.sources.source import Source
 
 
@@ -18,8 +18,8 @@ def dated(orders: DataFrame) -> DataFrame:
 
 
 def with_dated_order(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each item of a dated order, with the order's columns and the line's `revenue`."""
-    return items.join(dated(orders), "order_id").withColumn("revenue", line_amount())
+    """Each item of a dated order, with the order's columns and the line's `tally`."""
+    return with_tally(items.join(dated(orders), "order_id"))
 
 
 def sale_lines(source: Source) -> DataFrame:
@@ -27,12 +27,9 @@ def sale_lines(source: Source) -> DataFrame:
 
 
 def order_sums(items: DataFrame) -> DataFrame:
-    """`lines`, `units` and `revenue` per order id."""
-    return items.groupBy("order_id").agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("units"),
-        total(line_amount()).alias("revenue"),
-    )
+    """`lines`, `units` and `tally` per order id."""
+    sums = [F.count("*").alias("lines"), F.sum("quantity").alias("units"), subtotal()]
+    return with_tally(items).groupBy("order_id").agg(*sums)
 
 
 def sold_orders(source: Source) -> DataFrame:

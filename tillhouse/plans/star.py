@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key
+from tillhouse.functions.money import with_tally
 from tillhouse.plans.sales import sale_lines, sold_orders, with_category, with_region
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Snapshot
@@ -35,15 +36,14 @@ class Star(ABC):
 
 
 class WarehouseStar(Star):
-    """One published state of a warehouse. Sales stay with the product version they were bound to."""
+    """One published state of a warehouse. Sales stay with the product version of their load."""
 
     def __init__(self, warehouse: Snapshot):
         self._warehouse = warehouse
 
     def lines(self) -> DataFrame:
-        return self._warehouse.read("fact_retail").withColumns(
-            {"order_date": date_of_key(F.col("date_key")), "revenue": F.col("line_total")}
-        )
+        fact = with_tally(self._warehouse.read("fact_retail"))
+        return fact.withColumn("order_date", date_of_key(F.col("date_key")))
 
     def takings(self) -> DataFrame:
         return self.lines()

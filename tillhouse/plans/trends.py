@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, iso_week_label, month_start, week_start
-from tillhouse.functions.money import TOTAL, or_zero, ratio, total
+from tillhouse.functions.money import TOTAL, amount, or_zero, ratio, subtotal, total
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.plans.sales import dated, sale_lines, sold_orders
 from tillhouse.scratch import materialize
@@ -23,7 +23,7 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         *calendar_parts("order_date", "year", "week"),
         "lines",
         "units",
-        F.col("revenue").alias("total_revenue"),
+        amount().alias("total_revenue"),
     )
 
 
@@ -37,7 +37,7 @@ def weekly_order_value_trend(spark: SparkSession, source_dir: str, weeks: int =
         .groupBy(week_start("order_date").alias("week_start"))
         .agg(
             F.count("*").alias("orders"),
-            ratio(F.sum("revenue"), F.count("*")).alias("avg_order_value"),
+            ratio(total(), F.count("*")).alias("avg_order_value"),
         )
     )
     last = F.max("week_start")
@@ -69,10 +69,10 @@ def category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     monthly = materialize(
         sale_lines(source)
         .groupBy("product_id", month_start("order_date").alias("month_start"))
-        .agg(total("revenue").alias("revenue"))
+        .agg(subtotal())
         .join(source.products, "product_id")
         .groupBy("category_id", "month_start")
-        .agg(total("revenue").alias("revenue"))
+        .agg(total().alias("revenue"))
     )
     categories = monthly.select("category_id").distinct()
     revenue = F.col("revenue")
@@ -97,7 +97,7 @@ def branch_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each branch's revenue on every day of trade, over the last 28 days and in the year so far."""
     source = Source(spark, source_dir)
     full_date = F.col("order_date").alias("full_date")
-    daily = sold_orders(source).groupBy("branch_id", full_date).agg(total("revenue").alias("revenue"))
+    daily = sold_orders(source).groupBy("branch_id", full_date).agg(total().alias("revenue"))
     days = dated(source.orders).select(full_date)
     four_weeks = Window.partitionBy("branch_id").orderBy("full_date").rowsBetween(-27, 0)
     this_year = Window.partitionBy("branch_id", F.year("full_date")).orderBy("full_date")
@@ -122,8 +122,7 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     the distinct customers counted without shuffling the expanded rows.
     """
     source = Source(spark, source_dir)
-    sums = [total("revenue").alias("revenue"), F.sum("units").alias("units")]
-    orders = F.sum("orders").alias("orders")
+    units, orders = F.sum("units").alias("units"), F.sum("orders").alias("orders")
     levels = [_rollup_level(place, time) for place in PLACE_LEVELS for time in TIME_LEVELS]
     group = ["place_level", "time_level", *_ROLLUP_COLUMNS]
     return (
@@ -135,13 +134,13 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
             "branch_id",
             *calendar_parts("order_date", "year", "quarter"),
         )
-        .agg(*sums, F.count("*").alias("orders"))
+        .agg(subtotal(), units, F.count("*").alias("orders"))
         .repartition("customer_id")
-        .select("customer_id", "revenue", "units", "orders", F.inline(F.array(*levels)))
+        .select("customer_id", "tally", "units", "orders", F.inline(F.array(*levels)))
         .groupBy("customer_id", *group)
-        .agg(*sums, orders)
+        .agg(subtotal(), units, orders)
         .groupBy(group)
-        .agg(*sums, orders, F.count("*").alias("customers"))
+        .agg(total().alias("revenue"), units, orders, F.count("*").alias("customers"))
     )
 
 

@@ -1,6 +1,6 @@
 """Report where the tables and feeds break the source schema's constraints."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import any_of, count_or_zero, first_that_applies
 from tillhouse.operators.stack import stack
 from tillhouse.quality import rules
-from tillhouse.sources.schemas import PRIMARY_KEYS, required_columns
+from tillhouse.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS, required_columns
 from tillhouse.sources.source import Source
 
+TableReader = Callable[[str], DataFrame]
+
 
 def required_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each required column is null, from one scan per table."""
@@ -43,19 +45,52 @@ def value_limit_check(spark: SparkSession, source_dir: str) -> DataFrame:
     ).distinct()
 
 
-def foreign_key_check(
-    spark: SparkSession, source_dir: str, keys: Sequence[rules.ForeignKey] = rules.FOREIGN_KEYS
+def foreign_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each foreign key of the tables and feeds, how many rows and values have no parent."""
+    return orphan_counts(Source(spark, source_dir).table, rules.FOREIGN_KEYS)
+
+
+def source_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold a copy of the eight source tables to every constraint of the database they came from."""
+    return violation_counts(
+        Source(spark, source_dir).table,
+        {table: rules.source_rules(table) for table in SOURCE_SCHEMAS},
+        [key for key in rules.FOREIGN_KEYS if key.table in SOURCE_SCHEMAS],
+    )
+
+
+def violation_counts(
+    read: TableReader, tables: Mapping[str, rules.TableRules], keys: Sequence[rules.ForeignKey]
 ) -> DataFrame:
-    """For each foreign key, how many rows and distinct values have no parent.
+    """One row per constraint: `table_name`, `columns`, `rule` and the number of `bad_rows`."""
+    findings = [
+        orphan_counts(read, keys).selectExpr(
+            "table_name", "column_name AS columns", "'no_parent' AS rule", "orphan_rows AS bad_rows"
+        )
+    ]
+    for table, (value_rules, unique) in tables.items():
+        rows = read(table)
+        counts = [
+            _row(columns=F.lit(column), rule=F.lit(rule), bad_rows=F.count_if(broken))
+            for column, rule, broken in value_rules
+        ]
+        repeats = stack(key_repeats(rows.select(key), key) for key in unique).selectExpr(
+            "key_columns AS columns", "'repeated' AS rule", "surplus_rows AS bad_rows"
+        )
+        findings.append(_for_table(table, _in_one_scan(rows, counts).unionByName(repeats)))
+    return stack(findings)
+
+
+def orphan_counts(read: TableReader, keys: Sequence[rules.ForeignKey]) -> DataFrame:
+    """`rows_checked`, `orphan_rows` and `orphan_values` for each foreign key.
 
     Every table is scanned once and emits its ids, as child or as parent, for all keys it takes part
     in. One aggregation then replaces a join per key, and hot ids collapse before its shuffle.
     """
-    source = Source(spark, source_dir)
     tables = dict.fromkeys(table for key in keys for table in (key.table, *key.parents))
     orphaned = ~F.col("has_parent")
     counts = (
-        stack(_ids_by_key(source, table, keys) for table in tables)
+        stack(_ids_by_key(read, table, keys) for table in tables)
         .groupBy("key", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent"))
         .groupBy("key")
@@ -70,7 +105,7 @@ def foreign_key_check(
         for number, key in enumerate(keys)
     ]
     return (
-        spark.tvf.inline(F.array(names))
+        counts.sparkSession.tvf.inline(F.array(names))
         .join(counts, "key", "left")
         .withColumns({name: count_or_zero(name) for name in counts.columns[1:]})
         .drop("key")
@@ -103,7 +138,7 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         _row(column_name=F.lit(name), rows_checked=checked, null_rows=checked - F.count(name))
         for name in columns
     ]
-    return rows.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
+    return _in_one_scan(rows, counts)
 
 
 def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -145,14 +180,18 @@ def broken_values(rows: DataFrame, value_rules: Sequence[rules.ValueRule]) -> Da
     )
 
 
-def _ids_by_key(source: Source, table: str, keys: Sequence[rules.ForeignKey]) -> DataFrame:
+def _ids_by_key(read: TableReader, table: str, keys: Sequence[rules.ForeignKey]) -> DataFrame:
     roles = [
         _row(key=F.lit(number), value=F.col(key.column), is_parent=F.lit(is_parent))
         for number, key in enumerate(keys)
         for is_parent, tables in ((False, [key.table]), (True, key.parents))
         if table in tables
     ]
-    return source.table(table).select(F.inline(F.array(roles))).dropna(subset="value")
+    return read(table).select(F.inline(F.array(roles))).dropna(subset="value")
+
+
+def _in_one_scan(rows: DataFrame, counts: list[Column]) -> DataFrame:
+    return rows.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
 
 
 def _for_table(table: str, findings: DataFrame) -> DataFrame:

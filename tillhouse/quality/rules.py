@@ -1,5 +1,6 @@
 """The constraints of the source database, declared once for the checks and the intake jobs."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import AMOUNT_LIMIT, line_amount
 from tillhouse.sources.schemas import (
-    CUSTOMER_TEXT_LIMITS,
     ITEM_KEY,
-    PRODUCT_NAME_LIMIT,
+    PRIMARY_KEYS,
+    SCHEMAS,
+    TEXT_LIMITS,
+    UNIQUE_COLUMNS,
     required_columns,
 )
 
@@ -31,6 +34,8 @@ UNIQUE_KEYS = [
     ("incoming_order_items", ITEM_KEY),
 ]
 
+_POSITIVE_COLUMNS = ("price", "quantity", "unit_price")
+
 
 class ForeignKey(NamedTuple):
     """A non-null `column` of `table` must occur under the same name in one of the `parents`."""
@@ -59,25 +64,40 @@ FOREIGN_KEYS = [
 
 
 class ValueRule(NamedTuple):
-    """`broken` is true where `column` breaks `rule`, and null, which passes, for a null value."""
+    """`broken` is true where `column` breaks `rule`. If it is null, the row passes."""
 
     column: str
     rule: str
     broken: Column
 
 
+class TableRules(NamedTuple):
+    """The rules for each row of a table, and its unique keys."""
+
+    values: list[ValueRule]
+    unique: list[list[str]]
+
+
+def source_rules(table: str) -> TableRules:
+    """All constraints within one source table."""
+    values = [*map(filled, required_columns(table)), *_text_limits(table)]
+    values += [positive(name) for name in SCHEMAS[table].names if name in _POSITIVE_COLUMNS]
+    also_unique = [[UNIQUE_COLUMNS[table]]] if table in UNIQUE_COLUMNS else []
+    return TableRules(values, [PRIMARY_KEYS[table], *also_unique])
+
+
 def customer_rules() -> list[ValueRule]:
-    return [_within_length(column, limit) for column, limit in CUSTOMER_TEXT_LIMITS.items()]
+    return _text_limits("retail_customers")
 
 
 def product_rules() -> list[ValueRule]:
-    return [_positive("price"), _within_length("name", PRODUCT_NAME_LIMIT)]
+    return [positive("price"), *_text_limits("retail_products")]
 
 
 def item_rules() -> list[ValueRule]:
     return [
-        _positive("quantity"),
-        _positive("unit_price"),
+        positive("quantity"),
+        positive("unit_price"),
         ValueRule("unit_price", "out_of_range", F.col("unit_price") >= AMOUNT_LIMIT),
     ]
 
@@ -88,9 +108,17 @@ def fact_line_rules() -> list[ValueRule]:
     return [*item_rules(), ValueRule("line_total", "out_of_range", too_large)]
 
 
-def _positive(column: str) -> ValueRule:
+def filled(column: str) -> ValueRule:
+    return ValueRule(column, "missing", F.col(column).isNull())
+
+
+def positive(column: str) -> ValueRule:
     return ValueRule(column, "not_positive", F.col(column) <= 0)
 
 
-def _within_length(column: str, limit: int) -> ValueRule:
-    return ValueRule(column, "too_long", F.length(column) > limit)
+def length_limits(limits: Mapping[str, int]) -> list[ValueRule]:
+    return [ValueRule(name, "too_long", F.length(name) > limit) for name, limit in limits.items()]
+
+
+def _text_limits(table: str) -> list[ValueRule]:
+    return length_limits(TEXT_LIMITS.get(table, {}))

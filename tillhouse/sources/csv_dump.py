@@ -76,7 +76,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
-        # Only text can hold line breaks. The large tables have none, and their files stay splittable.
+        # Only text can hold line breaks. The large tables have none, so their files can be split.
         multiLine=any(isinstance(field.dataType, StringType) for field in schema),
         # Any field equal to nullValue is read as null too, so it must be a text that never occurs.
         nullValue=uuid.uuid4().hex,

@@ -26,6 +26,11 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -117,17 +117,32 @@ PRIMARY_KEYS = {name: schema.names[:1] for name, schema in SOURCE_SCHEMAS.items(
     "retail_order_items": ITEM_KEY
 }
 
+# Beside its primary key, the column that no two rows of a table may share.
+UNIQUE_COLUMNS = {
+    "retail_regions": "name",
+    "retail_categories": "category_name",
+    "retail_employees": "email",
+    "retail_products": "name",
+    "retail_customers": "email",
+}
+
 CUSTOMER_DETAILS = ["first_name", "last_name", "phone", "email", "address"]
 
 # Longest text that the source database stores, in characters.
-CUSTOMER_TEXT_LIMITS = {
-    "first_name": 255,
-    "last_name": 255,
-    "phone": 30,
-    "email": 100,
-    "address": 255,
+TEXT_LIMITS = {
+    "retail_regions": {"name": 100},
+    "retail_categories": {"category_name": 100},
+    "retail_branches": {"city": 100},
+    "retail_employees": {"first_name": 255, "last_name": 255, "email": 100},
+    "retail_products": {"name": 255},
+    "retail_customers": {
+        "first_name": 255,
+        "last_name": 255,
+        "phone": 30,
+        "email": 100,
+        "address": 255,
+    },
 }
-PRODUCT_NAME_LIMIT = 255
 
 
 def required_columns(table: str) -> list[str]:

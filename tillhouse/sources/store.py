@@ -4,14 +4,15 @@ Every write goes to a new folder, and a small numbered manifest, written last, s
 make up each table. Readers follow the newest manifest, so they never see a half-finished or stopped
 run, and a table can be rewritten from itself. Nothing is overwritten or removed.
 
-    <root>/<table>/<write id>/*.parquet
+    <root>/<table>/write-<id>/*.parquet
     <root>/_manifests/0000000001.json
 """
 
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillhouse.operators.stack import stack
 from tillhouse.sources.files import FileSystem
 
 MANIFEST_FOLDER = "_manifests"
+WRITE_PREFIX = "write-"
 
 # Upserts are kept as layers of changed rows; beyond this many, they are folded into one.
 MAX_LAYERS = 16
@@ -38,6 +40,14 @@ class StoredTable:
     folders: Sequence[str]
     key: Sequence[str] = ()
 
+    def moved(self, old_root: str, new_root: str) -> Self:
+        """The same table after its root folder was moved or copied."""
+        folders = [
+            new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path
+            for path in self.folders
+        ]
+        return replace(self, folders=folders)
+
 
 class Snapshot:
     """The tables last published under `root`. Later publications do not change a snapshot."""
@@ -54,7 +64,10 @@ class Snapshot:
         if names:
             manifest = json.loads(self._files.read_text(f"{manifests}/{max(names)}"))
             self.version, self.notes = manifest["version"], manifest["notes"]
-            self.tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+            self.tables = {
+                name: StoredTable(**table).moved(manifest["root"], self.root)
+                for name, table in manifest["tables"].items()
+            }
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -76,6 +89,12 @@ class Snapshot:
         """The table, or no rows with the columns of `like` if it was never written."""
         return self.read(name) if name in self else no_rows(self.spark, like.schema)
 
+    def unused_folders(self) -> list[str]:
+        """Written folders that this state does not need: earlier versions and stopped runs."""
+        used = {folder for table in self.tables.values() for folder in table.folders}
+        used |= {folder.rpartition("/")[0] for folder in used}
+        return sorted(set(self._files.matching(f"{self.root}/*/{WRITE_PREFIX}*")) - used)
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
@@ -131,6 +150,7 @@ class Draft(Snapshot):
             tables = Snapshot(self.spark, self.root).tables | {name: tables[name] for name in only}
         version = self.version + 1
         manifest = {
+            "root": self.root,
             "version": version,
             "notes": self.notes,
             "tables": {name: asdict(table) for name, table in sorted(tables.items())},
@@ -144,7 +164,7 @@ class Draft(Snapshot):
         self.version = version
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+        return f"{self.root}/{name}/{WRITE_PREFIX}{uuid.uuid4().hex}"
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)

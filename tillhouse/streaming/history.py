@@ -41,15 +41,20 @@ def stream_product_scd2(
         append_once(tables, "quarantined_product_updates", failed(updates), "update_id")
         assigned = passed(updates).select("product_id", "category_id", *UPDATE_ORDER).dropna()
         new = append_once(tables, ASSIGNMENTS, assigned, "update_id")
-        touched = stored_matches(tables.read(HISTORY).where("version = 1"), new, ["product_id"])
+        first_versions = tables.read(HISTORY).where("version = 1")
+        touched = materialize(stored_matches(first_versions, new, ["product_id"]))
         assignments = only_known(tables.read(ASSIGNMENTS), touched, "product_id")
-        tables.upsert(HISTORY, category_versions(touched, assignments, load_date), ["product_id"])
+        # One more update never makes a history shorter, so no stored version is left over.
+        versions = category_versions(touched, assignments, load_date)
+        tables.upsert(HISTORY, versions, ["product_id", "version"])
 
     stream = read_stream(source, "product_updates", pace)
     return run_stream(stream, output_dir, "product_history", merge, pace).read(HISTORY)
 
 
-def category_versions(first_versions: DataFrame, assignments: DataFrame, load_date: date) -> DataFrame:
+def category_versions(
+    first_versions: DataFrame, assignments: DataFrame, load_date: date
+) -> DataFrame:
     """All versions of the products, from their first category and the categories assigned later."""
     # A first version has no changed_at, and so sorts before all of its product's updates.
     events = first_versions.select("product_id", "category_id").unionByName(

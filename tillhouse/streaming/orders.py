@@ -18,7 +18,7 @@ from tillhouse.intake.screening import (
     screen_headers,
     screen_sale_lines,
 )
-from tillhouse.operators.conflicts import not_yet_stored, stored_matches
+from tillhouse.operators.conflicts import ahead_of_stored, not_yet_stored, stored_matches
 from tillhouse.operators.references import known, look_up, null_if_unknown
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.session import run_together
@@ -80,13 +80,14 @@ def stream_fact_append(
             _hold_back_strangers(screen_sale_lines(lines, their_headers, source.products), source)
         )
         waits = F.col("reason") == NO_ORDER
+        waiting, faulty = screened.where(waits).select(lines.columns), screened.where(~waits)
         sales = _new_sales(passed(screened), source, tables)
         run_together(
             spark,
             [
                 lambda: tables.upsert("fact_lines", sales, ITEM_KEY),
-                lambda: tables.replace("waiting_lines", screened.where(waits).select(lines.columns)),
-                lambda: append_once(tables, "quarantined_lines", screened.where(~waits), "line_id"),
+                lambda: tables.replace("waiting_lines", waiting),
+                lambda: append_once(tables, "quarantined_lines", faulty, "line_id"),
             ],
         )
 
@@ -147,12 +148,9 @@ def _new_sales(valid_lines: DataFrame, source: Source, tables: Snapshot) -> Data
     """Fact lines for new pairs, and for pairs so far written from a higher line_id."""
     lines = with_measures(new_items(valid_lines, source.order_items))
     sales = null_if_unknown(lines, source.employees, "employee_id").select(*SALE_COLUMNS, "line_id")
-    written = stored_matches(tables.read_or_empty("fact_lines", like=sales), valid_lines, ITEM_KEY)
-    return (
-        sales.join(written.select(*ITEM_KEY, F.col("line_id").alias("written")), ITEM_KEY, "left")
-        .where(F.col("written").isNull() | (F.col("line_id") < F.col("written")))
-        .drop("written")
-    )
+    if "fact_lines" not in tables:
+        return sales
+    return ahead_of_stored(materialize(sales), tables.read("fact_lines"), ITEM_KEY, ["line_id"])
 
 
 def _line_times(lines: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def _line_times(lines: DataFrame) -> DataFrame:
 
 
 def _without_timely_line(orders: DataFrame, line_times: DataFrame) -> DataFrame:
-    times = stored_matches(line_times, orders, ["order_id"]).withColumnRenamed("order_id", "of_order")
+    times = stored_matches(line_times, orders, ["order_id"]).toDF("of_order", "first", "last")
     span = F.col("sent_at") - seconds(_HOUR), F.col("sent_at") + seconds(_HOUR)
     timely = F.col("first").between(*span) | F.col("last").between(*span)
     return orders.join(times, (F.col("order_id") == F.col("of_order")) & timely, "left_anti")

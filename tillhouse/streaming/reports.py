@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, hour_start, seconds
-from tillhouse.functions.money import line_amount, ratio, total
-from tillhouse.operators.conflicts import added_to_stored, not_yet_stored
+from tillhouse.functions.money import ratio, total, with_tally
+from tillhouse.operators.conflicts import (
+    added_to_stored,
+    ahead_of_stored,
+    first_per_key,
+    not_yet_stored,
+)
 from tillhouse.operators.references import only_known
 from tillhouse.plans.answers import CATEGORY_MONTH, category_months
 from tillhouse.plans.sales import dated, sale_lines, with_category, with_dated_order
@@ -58,7 +63,7 @@ def stream_customer_lifetime_value(
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("lines"),
-            total("revenue").alias("total_purchase"),
+            total().alias("total_purchase"),
             F.min("order_timestamp").alias("first_order_at"),
             F.max("order_timestamp").alias("last_order_at"),
         )
@@ -77,11 +82,11 @@ def stream_weekly_avg_order_value(
     items = read_stream(source, "retail_order_items", pace)
     new_orders = first_deliveries(items.select("order_id"), "order_id")
     weeks = (
-        items.select("order_id", line_amount().alias("revenue"))
+        with_tally(items)
         .unionByName(new_orders.withColumn("opens_order", F.lit(True)), allowMissingColumns=True)
         .join(dated(source.orders), "order_id")
         .groupBy(calendar_parts("order_date", "year", "week"))
-        .agg(F.count("opens_order").alias("orders"), total("revenue").alias("revenue"))
+        .agg(F.count("opens_order").alias("orders"), total().alias("revenue"))
         .withColumn("avg_order_value", ratio(F.col("revenue"), F.col("orders")))
     )
     return _upsert_stream(weeks, output_dir, "weekly_order_value", ["year", "week"], pace)
@@ -96,13 +101,14 @@ def stream_branch_hourly_orders(
     """
     headers = read_stream(Source(spark, source_dir), "incoming_orders", pace)
     sold_at = F.col("order_timestamp")
+    late = F.col("sent_at") > sold_at + seconds(LATE_AFTER_SECONDS)
     hours = (
         first_deliveries(headers.dropna(subset=["branch_id", "order_timestamp"]), "order_id")
         .groupBy("branch_id", hour_start(sold_at).alias("hour_start"))
         .agg(
             F.count("*").alias("orders"),
             F.count_if(F.col("employee_id").isNull()).alias("without_rep"),
-            F.count_if(F.col("sent_at") > sold_at + seconds(LATE_AFTER_SECONDS)).alias("late_orders"),
+            F.count_if(late).alias("late_orders"),
         )
     )
     key = ["branch_id", "hour_start"]
@@ -118,25 +124,31 @@ def stream_first_branch_sales(
     """
     source = Source(spark, source_dir)
     output_dir = output_dir or scratch_folder(spark, "stream")
-    pair = ["product_id", "branch_id"]
+    pair, moment = ["product_id", "branch_id"], ["first_sold_at", "order_id"]
     # Worked out once, so that no batch has to go through all past sales again.
     sold_before = materialize(sale_lines(source).select(pair).distinct())
-    orders = dated(source.incoming_orders).select("order_id", "branch_id", "order_timestamp")
-    sale = F.struct(F.col("order_timestamp").alias("first_sold_at"), "order_id")
-    earliest = (
-        read_stream(source, "incoming_order_items", pace)
-        .where(F.col("quantity") > 0)
-        .join(only_known(orders.distinct(), source.branches, "branch_id"), "order_id")
-        .groupBy(pair)
-        .agg(F.min(sale).alias("sale"))
-        .select(*pair, "sale.*")
-    )
 
-    def record(tables: Draft, changed: DataFrame) -> None:
-        new = not_yet_stored(only_known(changed, source.products, "product_id"), sold_before, pair)
-        tables.upsert("first_sales", new, pair)
+    def record(tables: Draft, lines: DataFrame) -> None:
+        stored = Source(spark, source_dir)
+        orders = dated(stored.incoming_orders).select(
+            "order_id", "branch_id", F.col("order_timestamp").alias("first_sold_at")
+        )
+        sales = (
+            lines.where(F.col("quantity") > 0)
+            .select("order_id", "product_id")
+            .distinct()
+            .join(only_known(orders.distinct(), stored.branches, "branch_id"), "order_id")
+            .select(*pair, *moment)
+        )
+        earliest = materialize(
+            only_known(first_per_key(sales, pair, moment), stored.products, "product_id")
+        )
+        new = not_yet_stored(earliest, sold_before, pair)
+        recorded = tables.read_or_empty("first_sales", like=new)
+        tables.upsert("first_sales", ahead_of_stored(new, recorded, pair, moment), pair)
 
-    return run_stream(earliest, output_dir, "first_sales", record, pace).read("first_sales")
+    stream = read_stream(source, "incoming_order_items", pace)
+    return run_stream(stream, output_dir, "first_sales", record, pace).read("first_sales")
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -157,4 +169,4 @@ def _upsert_stream(
     def upsert(tables: Draft, changed: DataFrame) -> None:
         tables.upsert(table, changed, key)
 
-    return run_stream(changes, output_dir, table, upsert, pace).read(table)
+    return run_stream(changes, output_dir, table, upsert, pace, stateful=True).read(table)

@@ -68,23 +68,25 @@ def run_stream(
     job: str,
     apply_batch: Callable[[Draft, DataFrame], object],
     pace: Pace,
+    stateful: bool = False,
 ) -> Snapshot:
     """Let `apply_batch` change the tables in `output_dir` for each batch; return the final tables.
 
     A batch's writes are published together with its number. After a stop, Spark repeats the batch
     that it had not committed, which is then applied if it was not published and skipped if it was.
+
+    Spark commits streaming state as a batch is read, so the batch of a `stateful` stream is read
+    exactly once, into a scratch table, even if it is then skipped.
     """
     spark = stream.sparkSession
-    note = f"{job}_batch"
+    tables, note = Draft(spark, output_dir), f"{job}_batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        tables = Draft(spark, output_dir)
         published = tables.notes.get(note)
         if published is not None and number < published:
             raise RuntimeError(f"{output_dir} is ahead of its checkpoint; use a new output folder")
         with scratch_scope(spark):
-            # Stored even if it is skipped: Spark commits streaming state only as a batch is read.
-            rows = materialize(batch, read_with=spark)
+            rows = materialize(batch, read_with=spark) if stateful else batch
             if number == published:
                 log.info("%s: batch %d is published already", job, number)
                 return
@@ -104,7 +106,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if note not in Snapshot(spark, output_dir).notes:
+    if note not in tables.notes:
         # No file has arrived yet: an empty batch creates the job's tables.
         apply_once(no_rows(spark, stream.schema), -1)
     return Snapshot(spark, output_dir)

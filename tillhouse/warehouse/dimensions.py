@@ -25,7 +25,9 @@ DIMENSION_TABLES = ("dim_time", "dim_employee", "dim_branch", "dim_customer", "d
 _CALENDAR_PARTS = ("week", "month", "year", "quarter")
 
 
-def dim_time_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_time_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The calendar: every day from the first order to the last, whether or not it had trade."""
     return _load(spark, source_dir, warehouse_dir, "dim_time")
 

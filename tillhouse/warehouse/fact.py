@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.money import STORED_AMOUNT, line_amount, or_zero
+from tillhouse.functions.money import STORED_AMOUNT, line_amount, or_zero, total, with_tally
 from tillhouse.functions.rules import any_of, count_or_zero, first_that_applies
 from tillhouse.operators.keys import with_new_keys
 from tillhouse.plans.star import ORDER_DIMENSIONS, SourceStar, Star
@@ -45,9 +45,6 @@ SALE_COLUMNS = [
     "line_total",
 ]
 
-# Files are sorted by date, so that Parquet statistics let a date filter skip most of each.
-FACT_ORDER = ["date_key", *ITEM_KEY]
-
 # Why an item is not in the fact: either it is no sale, or it is a sale that cannot be stored.
 NOT_A_SALE = ("no_order", "undated")
 REJECTED = ("no_dimension", "bad_value")
@@ -61,12 +58,12 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     source = Source(spark, source_dir)
     sums = (
-        bind_items(source, SourceStar(source), ("branch", "customer"))
+        with_tally(bind_items(source, SourceStar(source), ("branch", "customer")))
         .groupBy(F.coalesce("reason", F.lit(LOADED)).alias("outcome"))
         .agg(
             F.count("*").alias("lines"),
             F.sum("quantity").alias("units"),
-            F.sum(line_amount()).alias("amount"),
+            total().alias("amount"),
         )
     )
     outcomes = spark.tvf.explode(F.lit([*NOT_A_SALE, *REJECTED, LOADED])).toDF("outcome")
@@ -127,7 +124,11 @@ def as_fact_lines(keyed: DataFrame) -> DataFrame:
 
 
 def write_fact(warehouse: Draft, bound: DataFrame) -> None:
-    """Write the fact and the items set aside afresh, from a single pass over the bound items."""
+    """Write the fact and the items set aside afresh, from a single pass over the bound items.
+
+    Each file is sorted by order, so order totals combine before any shuffle and, since ids mostly
+    follow time, Parquet statistics let a filter on order or date skip most of the file.
+    """
     table = F.when(F.col("reason").isNull(), FACT).otherwise(SET_ASIDE)
     routed = bound.select(*FACT_COLUMNS[1:], "reason", table.alias("table"))
     columns = {
@@ -135,5 +136,5 @@ def write_fact(warehouse: Draft, bound: DataFrame) -> None:
         SET_ASIDE: [*SOURCE_SCHEMAS["retail_order_items"].names, "reason"],
     }
     warehouse.replace_routed(
-        with_new_keys(routed, "fact_key", ["table", *FACT_ORDER]), "table", columns
+        with_new_keys(routed, "fact_key", ["table", *ITEM_KEY]), "table", columns
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.intake.inserts import new_items
+from tillhouse.intake.products import new_products
 from tillhouse.intake.screening import (
     append_once,
     failed,
@@ -17,21 +18,22 @@ from tillhouse.intake.screening import (
 )
 from tillhouse.operators.conflicts import last_per_key, stored_matches
 from tillhouse.operators.keys import highest_key, with_new_keys
+from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import ORDER_DIMENSIONS, WarehouseStar
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import CUSTOMER_DETAILS, ITEM_KEY
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft
-from tillhouse.warehouse.dimensions import LOAD_DATE, calendar, ensure_dimension, open_warehouse
-from tillhouse.warehouse.fact import (
-    FACT,
-    FACT_COLUMNS,
-    FACT_ORDER,
-    SALE_COLUMNS,
-    as_fact_lines,
-    with_keys,
+from tillhouse.warehouse.dimensions import (
+    LOAD_DATE,
+    as_current_versions,
+    calendar,
+    ensure_dimension,
+    open_warehouse,
 )
+from tillhouse.warehouse.fact import FACT, FACT_COLUMNS, SALE_COLUMNS, as_fact_lines, with_keys
+from tillhouse.warehouse.history import MERGE_DATE, PRODUCTS
 from tillhouse.warehouse.load import fill_with_loadable_rows
 
 CUSTOMERS = "dim_customer"
@@ -60,7 +62,7 @@ def fact_incremental_append(
     stored_pairs = source.order_items.select(ITEM_KEY).unionByName(fact.select(ITEM_KEY))
     keyed = with_keys(new_items(passed(feed), stored_pairs), WarehouseStar(warehouse), *_DIMENSIONS)
     lines = materialize(as_fact_lines(keyed))
-    new = with_new_keys(passed(lines), "fact_key", FACT_ORDER, highest_key(fact, "fact_key"))
+    new = with_new_keys(passed(lines), "fact_key", ITEM_KEY, highest_key(fact, "fact_key"))
     appended = warehouse.append(FACT, new.select(FACT_COLUMNS))
     _extend_calendar(warehouse, appended)
     left_out = failed(feed).unionByName(failed(lines).select(feed.columns))
@@ -91,6 +93,28 @@ def dim_customer_upsert(
     )
 
 
+def dim_product_add_new(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    valid_from: date = MERGE_DATE,
+) -> DataFrame:
+    """Give a first version to each product that appeared since the load, and return those.
+
+    The history merge skips such products, so without this their sales would be held back for good.
+    """
+    source, warehouse = Source(spark, source_dir), open_warehouse(spark, warehouse_dir)
+    stored = ensure_dimension(warehouse, source, PRODUCTS)
+    catalogue = with_category(source.products.unionByName(new_products(source)), source.categories)
+    versions = as_current_versions(catalogue.join(stored, "product_id", "left_anti"), valid_from)
+    above = highest_key(stored, "product_key")
+    added = warehouse.append(
+        PRODUCTS, with_new_keys(versions, "product_key", ["product_id"], above)
+    )
+    warehouse.publish()
+    return added
+
+
 def _customer_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     details = F.struct(*CUSTOMER_DETAILS)
     old = stored_matches(stored, records, ["customer_id"]).select(

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, total
+from tillhouse.functions.money import TOTAL, sum_of
 from tillhouse.operators.conflicts import repeated_keys
 from tillhouse.operators.stack import stack
 from tillhouse.plans.star import ORDER_DIMENSIONS, WarehouseStar
@@ -38,8 +38,8 @@ def warehouse_load(
 ) -> DataFrame:
     """Load the star schema into `warehouse_dir` (scratch space by default), all or nothing.
 
-    Returns each table's `status` with the `row_count`, and for the fact the `revenue`, that a reader
-    finds afterwards. See `fill_empty_tables` for the statuses.
+    Returns each table's `status` with the `row_count`, and for the fact the `revenue`, that a
+    reader finds afterwards. See `fill_empty_tables` for the statuses.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     statuses = fill_empty_tables(warehouse, Source(spark, source_dir), load_date)
@@ -69,10 +69,8 @@ def fill_empty_tables(warehouse: Draft, source: Source, load_date: date) -> dict
     """
     empty = _empty_tables(warehouse)
     if empty:
-        breaches, _ = run_together(
-            source.spark,
-            [partial(_source_problems, source), partial(_write, warehouse, source, empty, load_date)],
-        )
+        write = partial(_write, warehouse, source, empty, load_date)
+        breaches, _ = run_together(source.spark, [partial(_source_problems, source), write])
         problems = [*breaches, *_warehouse_problems(warehouse, empty)]
         warehouse.notes["load_problems"] = problems
         if problems:
@@ -94,7 +92,7 @@ def load_report(published: Snapshot, statuses: dict[str, str]) -> DataFrame:
     def summary(table: str) -> DataFrame:
         stored = table in published
         rows = published.read(table) if stored else published.spark.range(0)
-        revenue = total("line_total") if stored and table == FACT else F.lit(None).cast(TOTAL)
+        revenue = sum_of("line_total") if stored and table == FACT else F.lit(None).cast(TOTAL)
         return rows.agg(
             F.lit(table).alias("table_name"),
             F.lit(statuses[table]).alias("status"),
@@ -113,7 +111,8 @@ def _write(warehouse: Draft, source: Source, tables: Sequence[str], load_date: d
     def write_dimension(table: str) -> None:
         warehouse.replace(table, build_dimension(source, table, load_date))
 
-    run_together(source.spark, [partial(write_dimension, table) for table in tables if table != FACT])
+    dimensions = [table for table in tables if table != FACT]
+    run_together(source.spark, [partial(write_dimension, table) for table in dimensions])
     if FACT in tables:
         write_fact(warehouse, bind_items(source, WarehouseStar(warehouse)))
 

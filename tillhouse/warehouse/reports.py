@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, line_amount, total
+from tillhouse.functions.money import TOTAL, sum_of, with_tally
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.screening import passed, screen_sale_lines
 from tillhouse.operators.conflicts import added_to_stored
@@ -76,7 +76,7 @@ def category_sales_refresh(
     merged_before = reports.read_or_empty(MERGED_LINES, like=feed)
     counted = source.order_items.select(ITEM_KEY).unionByName(merged_before.select(ITEM_KEY))
     lines = dated(reports.append(MERGED_LINES, new_items(feed, counted)))
-    additions = category_months(lines.withColumn("revenue", line_amount()), products, "product_id")
+    additions = category_months(with_tally(lines), products, "product_id")
     changed = added_to_stored(
         additions.withColumnRenamed("lines", "added_lines"),
         reports.read(CATEGORY_SALES),
@@ -99,7 +99,7 @@ def _loaded_star(spark: SparkSession, folder: str) -> Star:
 
 def _summary(name: str, report: DataFrame) -> DataFrame:
     amounts = [column for column in report.columns if column in ("revenue", "total_revenue")]
-    revenue = total(amounts[0]) if amounts else F.lit(None).cast(TOTAL)
+    revenue = sum_of(amounts[0]) if amounts else F.lit(None).cast(TOTAL)
     return report.agg(
         F.lit(name).alias("report"), F.count("*").alias("row_count"), revenue.alias("revenue")
     )

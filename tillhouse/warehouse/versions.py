@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.money import subtotal, total
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.intake.products import (
     PRODUCT_FIELDS,
@@ -43,10 +43,8 @@ def product_history_replay(
         .join(stored.select(*identity, "product_key"), identity, "left")
     )
     keyed = with_new_keys(versions, "new_key", identity, highest_key(stored, "product_key"))
-    history = warehouse.replace(
-        PRODUCTS,
-        keyed.withColumn("product_key", F.coalesce("product_key", "new_key")).select(stored.columns),
-    )
+    keyed = keyed.withColumn("product_key", F.coalesce("product_key", "new_key"))
+    history = warehouse.replace(PRODUCTS, keyed.select(stored.columns))
     lost = stored.join(history, "product_key", "left_anti")
     if fault := broken_versions(history).unionByName(lost).first():
         raise ValueError(f"the replay does not fit the history of product {fault.product_id}")
@@ -86,13 +84,13 @@ def category_sales_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         sale_lines(source)
         .groupBy("product_id", F.year("order_date").alias("year"))
-        .agg(F.sum("quantity").alias("units"), total("revenue").alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), subtotal())
         .join(_loaded_and_current_categories(source), "product_id")
         .groupBy("year", "loaded_category_id", "current_category_id")
         .agg(
             F.count("*").alias("products"),
             F.sum("units").alias("units"),
-            total("revenue").alias("revenue"),
+            total().alias("revenue"),
         )
     )
 
