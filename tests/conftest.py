@@ -8,6 +8,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import write_source
 from tillhouse.session import local_session
+from tillhouse.warehouse.load import warehouse_load
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,13 @@ def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def small_warehouse(spark, small_data, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    warehouse_load(spark, small_data, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -78,7 +78,9 @@ def test_weekly_quantiles(spark, folder):
         assert_quantile(weeks[week], percentile, estimate)
 
 
-def test_bestsellers(spark, folder):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_bestsellers(request, session, folder):
+    spark = request.getfixturevalue(session)
     counts = exact(folder, "SELECT product_id, count(*) FROM retail_order_items GROUP BY 1")
     lines = sum(count for _, count in counts)
     expected = sorted((product, count, lines) for product, count in counts if count * 500 >= lines)
@@ -90,3 +92,15 @@ def test_an_early_bestseller_survives_a_long_tail(spark, tmp_path):
     tail = [(0, product, 1, "1.00") for product in range(9_980)]
     source = write_source(tmp_path, retail_order_items=early + tail)
     assert rows_of(estimates.approx_bestsellers(spark, source)) == [(-1, 20, 10_000)]
+
+
+def test_bestsellers_among_far_more_products_than_the_sketch_tracks(spark, tmp_path):
+    lines = 400_000
+    product = "CASE WHEN id < 800 THEN -1 WHEN id % 10 = 0 THEN -2 WHEN id % 1200 = 1 THEN -3 END"
+    items = spark.range(lines).selectExpr("id AS order_id", f"nvl({product}, id) AS product_id")
+    items.write.parquet(str(tmp_path / "retail_order_items.parquet"))
+    counts = dict(rows_of(items.where("product_id IN (-1, -2)").groupBy("product_id").count()))
+    found = rows_of(estimates.approx_bestsellers(spark, str(tmp_path)))
+    assert [product for product, _, _ in found] == [-2, -1]
+    for product, estimate, _ in found:
+        assert 0 <= estimate - counts[product] <= lines / 500 / 7

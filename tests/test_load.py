@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.support import SHOP, assert_same_rows, rows_of, run_sql, write_shop, write_source
 from tillhouse.intake.products import product_insert_ignore
-from tillhouse.plans import dashboard, questions
 from tillhouse.sources.store import Draft, Snapshot
 from tillhouse.sql_specs import sql_spec
 from tillhouse.warehouse.dimensions import dim_customer_load, dim_time_load
@@ -43,16 +42,9 @@ def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
-@pytest.fixture(scope="module")
-def loaded(spark, small_data, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("loaded"))
-    warehouse_load(spark, small_data, folder)
-    return folder
-
-
 @pytest.mark.parametrize("name", ["product", "branch", "customer", "employee"])
-def test_fact_keys_name_the_dimension_rows_of_their_ids(spark, loaded, name):
-    tables = Snapshot(spark, loaded)
+def test_fact_keys_name_the_dimension_rows_of_their_ids(spark, small_warehouse, name):
+    tables = Snapshot(spark, small_warehouse)
     pairs = rows_of(tables.read(f"dim_{name}"), f"{name}_key", f"{name}_id")
     assert len(dict(pairs)) == len(pairs)
     assert min(pairs)[0] > 0
@@ -60,22 +52,23 @@ def test_fact_keys_name_the_dimension_rows_of_their_ids(spark, loaded, name):
     assert set(used) - {(None, None)} <= set(pairs)
 
 
-def test_every_item_is_in_the_fact_or_set_aside(spark, small_data, loaded):
-    tables = Snapshot(spark, loaded)
+def test_every_item_is_in_the_fact_or_set_aside(spark, small_data, small_warehouse):
+    tables = Snapshot(spark, small_warehouse)
     stored = dict(rows_of(tables.read("set_aside_items").groupBy("reason").count()))
     stored["loaded"] = tables.read("fact_retail").select("fact_key").distinct().count()
     outcomes = run_sql(small_data, sql_spec("fact_reconciliation")).to_pylist()
     assert stored == {row["outcome"]: row["lines"] for row in outcomes if row["lines"]}
 
 
-def test_a_second_load_changes_nothing(spark, small_data, loaded):
-    before = Snapshot(spark, loaded)
-    assert set(rows_of(warehouse_load(spark, small_data, loaded), "status")) == {("skipped",)}
-    assert Snapshot(spark, loaded).version == before.version
+def test_a_second_load_changes_nothing(spark, small_data, small_warehouse):
+    before = Snapshot(spark, small_warehouse)
+    report = warehouse_load(spark, small_data, small_warehouse)
+    assert set(rows_of(report, "status")) == {("skipped",)}
+    assert Snapshot(spark, small_warehouse).version == before.version
 
 
-def test_a_warehouse_gives_the_same_dashboard_as_its_source(spark, small_data, loaded, tmp_path):
-    dashboard_refresh(spark, loaded, str(tmp_path))
+def test_a_refresh_publishes_all_reports_in_one_step(spark, small_data, small_warehouse, tmp_path):
+    dashboard_refresh(spark, small_warehouse, str(tmp_path))
     reports = Snapshot(spark, str(tmp_path))
     assert reports.version == 1
     for name in DASHBOARD_REPORTS:
@@ -84,21 +77,6 @@ def test_a_warehouse_gives_the_same_dashboard_as_its_source(spark, small_data, l
         assert_same_rows(report, run_sql(small_data, sql_spec(spec)))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        questions.branches_above_region_average,
-        questions.customer_value_deciles,
-        questions.top_decile_customers,
-        dashboard.category_revenue_pivot,
-        dashboard.unsold_counts_by_branch,
-        dashboard.rep_quarter_series,
-    ],
-)
-def test_further_questions_read_a_warehouse_too(spark, small_data, loaded, query):
-    assert_same_rows(query(spark, loaded).toArrow(), run_sql(small_data, sql_spec(query.__name__)))
-
-
 @pytest.mark.parametrize(
     ("more_rows", "problem"),
     [

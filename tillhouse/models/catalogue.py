@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 # Each word is treated as if seen on this many more products, spread like the catalogue.
 SMOOTHING = 4.0
@@ -13,13 +13,13 @@ SMOOTHING = 4.0
 _ANY_NAME = ""
 
 
-def product_category_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     """The likeliest category for each product's name under naive Bayes, with its probability.
 
     The model is nothing but counts, so each product is taken out of them before it is scored. That
     gives exact leave-one-out predictions in one pass: no product votes for its own category.
     """
-    products = Source(spark, source_dir).products
+    products = open_star(spark, folder).known("product")
     words = F.array_union(F.split(F.lower("name"), r"[^\p{L}\p{N}]+"), F.lit([_ANY_NAME]))
     uses = products.select("product_id", "category_id", F.explode(words).alias("word"))
     evidence = materialize(_evidence(materialize(_word_counts(uses)), products.count()))

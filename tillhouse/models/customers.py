@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import amount, or_zero
 from tillhouse.models.linear import fit_linear, log_scale
 from tillhouse.plans.customers import buying_habits
-from tillhouse.plans.sales import sold_orders
+from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
-from tillhouse.sources.source import Source
 
 # Predictions are made on this day, and compared with the quarter that follows it.
 CUTOFF = date(2024, 10, 1)
@@ -28,13 +27,13 @@ KMEANS_STARTS = 4
 _LOG_SPEND_CEILING = 42.0
 
 
-def customer_segments(spark: SparkSession, source_dir: str, segments: int = 5) -> DataFrame:
+def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
     """Cluster buyers by their standardised log recency, frequency and value, with k-means.
 
     Customers are first pooled on a fine grid and the weighted cells are clustered. That takes one
     pass over the customers, and makes it cheap to keep the best of several starts.
     """
-    habits = buying_habits(Source(spark, source_dir))
+    habits = buying_habits(open_star(spark, folder))
     point = _standardised(habits, [log_scale(name) for name in HABITS])
     cells = _pooled(habits, point, [F.floor(axis * GRID_CELLS_PER_DEVIATION) for axis in point])
     if cells.count() < MIN_CELLS:
@@ -53,10 +52,10 @@ def customer_segments(spark: SparkSession, source_dir: str, segments: int = 5) -
 
 
 def customer_repeat_prediction(
-    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Each earlier buyer's chance of buying in the quarter from `cutoff`, beside what they did."""
-    past, present = _histories(Source(spark, source_dir), cutoff)
+    past, present = _histories(open_star(spark, folder), cutoff)
     probability = fit_linear(
         past, _history_features(), F.col("bought_again"), untrained=F.lit(0.5), logistic=True
     )
@@ -66,13 +65,13 @@ def customer_repeat_prediction(
 
 
 def customer_value_prediction(
-    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Each earlier buyer's likely spend in the quarter from `cutoff`, beside the real one.
 
     The fit is on a log scale, so it aims at typical spend and the walk-in customer cannot bend it.
     """
-    past, present = _histories(Source(spark, source_dir), cutoff)
+    past, present = _histories(open_star(spark, folder), cutoff)
     log_spend = fit_linear(
         past,
         _history_features(),
@@ -85,7 +84,7 @@ def customer_value_prediction(
     )
 
 
-def _histories(source: Source, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _histories(star: Star, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Customers as seen a quarter before `cutoff` and at `cutoff`, each with their next quarter.
 
     Models learn from the first, whose outcomes all lie before `cutoff`, and score the second.
@@ -100,7 +99,7 @@ def _histories(source: Source, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
     earlier = day < seen_on
     histories = materialize(
-        sold_orders(source)
+        star.orders()
         .withColumn("revenue", amount())
         .withColumn("seen_on", F.explode(F.array(F.add_months(F.lit(cutoff), -3), F.lit(cutoff))))
         .groupBy("customer_id", "seen_on")

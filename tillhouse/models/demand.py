@@ -12,9 +12,8 @@ from tillhouse.models.customers import CUTOFF
 from tillhouse.models.linear import fit_linear
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.references import only_known
-from tillhouse.plans.sales import sale_lines
+from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 FORECAST_MONTHS = 3
 FITTING_PASSES = 3
@@ -26,7 +25,7 @@ _SERIES = ["branch_id", "category_id"]
 
 
 def category_units_forecast(
-    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Units per branch and category for three months from the first of `cutoff`'s month.
 
@@ -35,7 +34,7 @@ def category_units_forecast(
     the two quarters before. Real and last year's units are returned for comparison.
     """
     first_month = cutoff.replace(day=1)
-    cases = materialize(_forecast_cases(Source(spark, source_dir), first_month))
+    cases = materialize(_forecast_cases(open_star(spark, folder), first_month))
     by_branch = F.col("by_branch_share")
     forecast = fit_linear(
         cases.where((F.col("origin") < first_month) & (by_branch > 0)),
@@ -55,18 +54,18 @@ def category_units_forecast(
     )
 
 
-def category_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, the least-squares line of ln(quantity) over ln(price paid / list price).
 
     Its slope is the `elasticity`. There is no line if the category always sold at one price ratio.
     """
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     # Whole cents are exact in a double, so equal ratios give the very same quotient.
     paid = F.log(ratio(F.col("unit_price") * 100, F.col("price") * 100))
     bought = F.log("quantity")
     varies = F.min(paid) < F.max(paid)
     return (
-        source.order_items.join(source.products, "product_id")
+        star.items().join(star.known("product"), "product_id")
         .where(all_of(F.col(name) > 0 for name in ("quantity", "unit_price", "price")))
         .groupBy("category_id")
         .agg(
@@ -77,15 +76,15 @@ def category_price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def unsold_pair_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+def unsold_pair_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The units that a branch could expect of each product that it has never sold.
 
     The figure is for the whole span of the data, and tells which gaps are worth filling.
     """
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     units = F.sum("quantity").alias("units")
-    sold = sale_lines(source).groupBy("product_id", "branch_id").agg(units)
-    return predict_unsold_units(sold, source.products, source.branches)
+    sold = star.lines().groupBy("product_id", "branch_id").agg(units)
+    return predict_unsold_units(sold, star.known("product"), star.known("branch"))
 
 
 def predict_unsold_units(sold: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
@@ -140,13 +139,13 @@ def _pull(expected: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_cases(source: Source, first_month: date) -> DataFrame:
+def _forecast_cases(star: Star, first_month: date) -> DataFrame:
     """Per series, forecast `origin` and `month`: the real units, and estimates from before then."""
     series = (
-        sale_lines(source)
+        star.lines()
         .groupBy("branch_id", "product_id", month_start("order_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
-        .join(source.products, "product_id")
+        .join(star.known("product"), "product_id")
         .groupBy(*_SERIES, "month")
         .agg(F.sum("units").alias("units"))
         .groupBy(_SERIES)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.customers import CUTOFF
 from tillhouse.operators.ordered import with_rank
-from tillhouse.plans.sales import sale_lines
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 # Tastes are numbered from 1; 0 is for those who fit none.
 TASTES = 16
@@ -20,7 +19,7 @@ PRIOR_CUSTOMERS = 100
 
 
 def customer_product_recommendations(
-    spark: SparkSession, source_dir: str, cutoff: date = CUTOFF, top: int = 5
+    spark: SparkSession, folder: str, cutoff: date = CUTOFF, top: int = 5
 ) -> DataFrame:
     """The `top` products for each customer, learned from the sales before `cutoff`.
 
@@ -28,7 +27,8 @@ def customer_product_recommendations(
     customer's group who bought it. The list is the exact top of all products that they lack.
     """
     bought = materialize(
-        sale_lines(Source(spark, source_dir))
+        open_star(spark, folder)
+        .lines()
         .where(F.col("order_date") < cutoff)
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("lines"))

@@ -55,19 +55,32 @@ def ahead_of_stored(
     )
 
 
-def added_to_stored(additions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys in `additions`, whose other columns add to the stored ones."""
-    sums = [field for field in stored.schema if field.name not in key]
-    before = stored.select(*key, F.struct([field.name for field in sums]).alias("_before"))
-    return additions.join(before, list(key), "left").select(
-        *key,
-        *[
-            (F.col(field.name) + F.zeroifnull(F.col("_before")[field.name]))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in sums
-        ],
-    )
+def added_to_stored(
+    additions: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    **combine: Callable[[str], Column],
+) -> DataFrame:
+    """The new rows for the keys in `additions`, each combined with its stored row if there is one.
+
+    Columns are summed unless `combine` names another aggregate for them.
+    """
+    combined = [
+        combine.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
+        for field in additions.schema
+        if field.name not in key
+    ]
+    before = stored_matches(stored, additions, key).select(additions.columns)
+    return additions.unionByName(before).groupBy(*key).agg(*combined)
+
+
+def within_id_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of `stored` from the lowest to the highest `column` in `batch`.
+
+    New rows tend to have recent ids, so Parquet statistics let the scan skip most older files.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(lowest, highest))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

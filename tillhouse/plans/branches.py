@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts
 from tillhouse.functions.money import ratio, subtotal, total
 from tillhouse.operators.references import null_if_unknown
-from tillhouse.plans.sales import sale_lines, sold_orders
+from tillhouse.plans.star import open_star
 from tillhouse.sources.source import Source
 
 _BRANCH_QUARTER = ["branch_id", "year", "quarter"]
@@ -26,17 +26,17 @@ def branch_roster(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rep_rank_in_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+def rep_rank_in_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Each rep's place and share in the branch where they sold, per quarter. Ties share a place."""
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     per_id = (
-        sold_orders(source)
+        star.takings()
         .groupBy("branch_id", *calendar_parts("order_date", "year", "quarter"), "employee_id")
         .agg(subtotal())
     )
     # Unknown reps fold into one row, which counts towards the branch's total and is ranked last.
     per_rep = (
-        null_if_unknown(per_id, source.employees, "employee_id")
+        null_if_unknown(per_id, star.known("employee"), "employee_id")
         .groupBy(*_BRANCH_QUARTER, "employee_id")
         .agg(total().alias("revenue"))
     )
@@ -50,15 +50,15 @@ def rep_rank_in_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where(~no_rep)
 
 
-def top_products_per_branch(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
+def top_products_per_branch(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The `top` products by revenue in each branch and quarter."""
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     best_first = Window.partitionBy(_BRANCH_QUARTER).orderBy(F.desc("revenue"), "product_id")
     return (
-        sale_lines(source)
+        star.lines()
         .groupBy("branch_id", *calendar_parts("order_date", "year", "quarter"), "product_id")
         .agg(F.sum("quantity").alias("units"), total().alias("revenue"))
-        .join(source.products, "product_id")
+        .join(star.known("product"), "product_id")
         .select(
             *_BRANCH_QUARTER,
             F.row_number().over(best_first).alias("revenue_rank"),
@@ -71,16 +71,17 @@ def top_products_per_branch(spark: SparkSession, source_dir: str, top: int = 10)
     )
 
 
-def assortment_gaps(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
+def assortment_gaps(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """For each branch, the `top` earners of its region that it has never sold itself."""
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
+    branches = star.known("branch")
     # Both lists hold at most the branches of one region.
-    regions = source.branches.groupBy("region_id").agg(F.collect_list("branch_id").alias("members"))
+    regions = branches.groupBy("region_id").agg(F.collect_list("branch_id").alias("members"))
     regional = (
-        sale_lines(source)
+        star.lines()
         .groupBy("product_id", "branch_id")
         .agg(subtotal())
-        .join(source.branches, "branch_id")
+        .join(branches, "branch_id")
         .groupBy("product_id", "region_id")
         .agg(total().alias("region_revenue"), F.collect_list("branch_id").alias("sellers"))
     )

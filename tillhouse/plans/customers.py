@@ -11,6 +11,7 @@ from tillhouse.functions.money import TOTAL, amount, or_zero, subtotal, total
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.operators.ordered import tile, with_preceding, with_rank
 from tillhouse.plans.sales import order_sums, sold_orders
+from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.source import Source
@@ -34,10 +35,10 @@ def customer_accounts(source: Source) -> DataFrame:
     )
 
 
-def buying_habits(source: Source) -> DataFrame:
+def buying_habits(star: Star) -> DataFrame:
     """Each buyer's `recency_days` (up to the day after the last sale), `orders` and `revenue`."""
     buyers = materialize(
-        sold_orders(source)
+        star.orders()
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_date"),
@@ -50,9 +51,9 @@ def buying_habits(source: Source) -> DataFrame:
     return buyers.select("customer_id", recency.alias("recency_days"), "orders", "revenue")
 
 
-def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and value of every buyer, each scored 1 to 5 by the share who do worse."""
-    habits = buying_habits(Source(spark, source_dir))
+    habits = buying_habits(open_star(spark, folder))
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("orders"),
@@ -64,7 +65,7 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return habits.withColumns(scores)
 
 
-def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """For the customers who first bought in each month: how many return later, and their spend."""
     # A customer has one row per month by now, so the calendar bounds this window.
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
@@ -72,7 +73,8 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     months_since = F.months_between("month", "cohort_month").cast("int")
     return (
-        sold_orders(Source(spark, source_dir))
+        open_star(spark, folder)
+        .takings()
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(subtotal())
         .withColumn("cohort_month", first_month)
@@ -90,7 +92,8 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_running_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order with its number for the customer, their value so far and the gap before it."""
-    orders = sold_orders(Source(spark, source_dir))
+    source = Source(spark, source_dir)
+    orders = sold_orders(source.order_items, source.orders)
     order_date = F.col("order_timestamp").cast("date")
     return with_preceding(
         orders.select("order_id", "customer_id", "order_timestamp", amount().alias("revenue")),
@@ -109,7 +112,7 @@ def customer_running_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_decile_migration(
-    spark: SparkSession, source_dir: str, from_year: int = 2023, to_year: int = 2024
+    spark: SparkSession, folder: str, from_year: int = 2023, to_year: int = 2024
 ) -> DataFrame:
     """How many customers went from each value decile in one year to each in another.
 
@@ -118,7 +121,8 @@ def customer_decile_migration(
     years = {"from": from_year, "to": to_year}
     year = F.year("order_date")
     yearly = materialize(
-        sold_orders(Source(spark, source_dir))
+        open_star(spark, folder)
+        .takings()
         .where(year.isin(from_year, to_year))
         .groupBy("customer_id", year.alias("year"))
         .agg(total().alias("revenue"))

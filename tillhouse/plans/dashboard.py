@@ -10,10 +10,8 @@ from tillhouse.functions.rules import count_or_zero
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.references import only_known
 from tillhouse.plans import answers
-from tillhouse.plans.sales import sold_orders
 from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 # The categories of the trend chart.
 CHART_CATEGORIES = (
@@ -98,10 +96,10 @@ def rep_quarter_series(spark: SparkSession, folder: str, rep: str | None = None)
     )
 
 
-def warehouse_at_a_glance(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_at_a_glance(spark: SparkSession, folder: str) -> DataFrame:
     """One row of headline counts, with the first and last day of sales."""
-    source = Source(spark, source_dir)
-    sales = sold_orders(source).agg(
+    star = open_star(spark, folder)
+    sales = star.orders().agg(
         F.count("*").alias("orders"),
         count_or_zero(F.sum("lines")).alias("order_lines"),
         F.min("order_date").alias("first_date"),
@@ -110,8 +108,8 @@ def warehouse_at_a_glance(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.select(
         "orders",
         "order_lines",
-        source.products.agg(F.count("*")).scalar().alias("products"),
-        source.branches.agg(F.count("*")).scalar().alias("branches"),
+        star.known("product").agg(F.count("*")).scalar().alias("products"),
+        star.known("branch").agg(F.count("*")).scalar().alias("branches"),
         "first_date",
         "last_date",
     )

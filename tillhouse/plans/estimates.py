@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start, week_start
 from tillhouse.functions.money import amount, total
 from tillhouse.functions.rules import count_or_zero
-from tillhouse.plans.sales import dated, sold_orders
+from tillhouse.plans.sales import dated
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft
@@ -17,6 +18,8 @@ from tillhouse.sources.store import Draft
 HLL_BITS = 14
 # Quantiles are off by at most 1 / 2,000 of the rows in rank.
 QUANTILE_ACCURACY = 2_000
+# The sketches of all input splits are merged into this many before they are merged into one.
+SKETCH_MERGERS = 1_024
 
 
 def buyer_sketches(source: Source) -> DataFrame:
@@ -57,35 +60,45 @@ def approx_distinct_customers(
     return estimates
 
 
-def approx_value_decile_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_value_decile_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The lifetime values that separate the deciles of buyers, found without a sort."""
-    orders = sold_orders(Source(spark, source_dir))
+    orders = open_star(spark, folder).takings()
     buyers = orders.groupBy("customer_id").agg(total().alias("revenue"))
     return _revenue_quantiles(buyers, [], range(10, 100, 10), "customers")
 
 
 def approx_weekly_order_quantiles(
-    spark: SparkSession, source_dir: str, percentiles: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, folder: str, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """The typical and the large order values of each week, which its mean blurs together."""
-    orders = sold_orders(Source(spark, source_dir))
+    orders = open_star(spark, folder).orders()
     weekly = orders.select(week_start("order_date").alias("week_start"), amount().alias("revenue"))
     return _revenue_quantiles(weekly, ["week_start"], percentiles, "orders")
 
 
-def approx_bestsellers(spark: SparkSession, source_dir: str, one_in: int = 500) -> DataFrame:
+def approx_bestsellers(spark: SparkSession, folder: str, one_in: int = 500) -> DataFrame:
     """The products on at least one order line in `one_in`, without shuffling the catalogue.
 
-    A heavy-hitter sketch names at most 2 x `one_in` candidates and misses none. A second scan
-    counts only those, which weeds out the false ones and leaves no error in `approx_lines`.
+    One scan fills frequent-item sketches, which are merged in two steps. `approx_lines` is never
+    too low, so no such product is missed, and too high by at most a seventh of the threshold.
     """
-    sold = Source(spark, source_dir).order_items.select("product_id")
-    candidates = sold.freqItems(["product_id"], support=0.5 / one_in).first()[0]
+    tracked = 20 * one_in
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
-        sold.where(f"product_id IN ({', '.join(map(str, candidates)) or 'NULL'})")
-        .groupBy("product_id")
-        .agg(F.count("*").alias("approx_lines"))
-        .withColumn("all_lines", sold.agg(F.count("*")).scalar())
+        open_star(spark, folder)
+        .items()
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
+            F.count("*").alias("lines"),
+        )
+        # Without a grouping key Spark would start a merge in empty partitions too, which fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {2 * one_in})").alias("frequent"),
+            F.sum("lines").alias("all_lines"),
+        )
+        .select(F.inline("frequent").alias("product_id", "approx_lines"), "all_lines")
         .where(F.col("approx_lines") * one_in >= F.col("all_lines"))
     )
 

@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, subtotal, total
 from tillhouse.operators.components import connected_components
-from tillhouse.plans.sales import sold_orders
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 MIN_PHONE_DIGITS = 7
 
 
-def customer_account_linking(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_account_linking(spark: SparkSession, folder: str) -> DataFrame:
     """Join accounts into households through shared emails and phones, and value each household.
 
     Emails match whatever their case and outer spaces, phones by their digits. Links chain without
     limit, and a household is named after its lowest customer id.
     """
-    source = Source(spark, source_dir)
-    linked = connected_components(account_links(source.customers)).toDF("customer_id", "component")
-    spent = sold_orders(source).groupBy("customer_id").agg(subtotal())
+    star = open_star(spark, folder)
+    customers = star.known("customer")
+    linked = connected_components(account_links(customers)).toDF("customer_id", "component")
+    spent = star.takings().groupBy("customer_id").agg(subtotal())
     members = materialize(
-        source.customers.join(linked, "customer_id", "left")
+        customers.join(linked, "customer_id", "left")
         .join(spent, "customer_id", "left")
         .select("customer_id", F.coalesce("component", "customer_id").alias("component"), "tally")
     )

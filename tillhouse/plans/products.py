@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, or_zero, sum_of, total
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.ordered import with_preceding
-from tillhouse.plans.sales import sale_lines
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 # A product is in the first class whose percentage of revenue the better products leave unfilled.
 CLASS_PERCENTAGES = {"A": 80, "B": 95}
 
 
-def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue ranked by revenue, in class A (the first 80%), B (up to 95%) or C."""
-    source = Source(spark, source_dir)
-    earned = sale_lines(source).groupBy("product_id").agg(total().alias("revenue"))
+    star = open_star(spark, folder)
+    earned = star.lines().groupBy("product_id").agg(total().alias("revenue"))
     catalogue = materialize(
-        source.products.join(earned, "product_id", "left").select(
+        star.known("product").join(earned, "product_id", "left").select(
             "product_id", or_zero("revenue").alias("revenue")
         )
     )
@@ -43,14 +42,15 @@ def product_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def product_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_price_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The price history that the sales reveal: runs of selling days with the same usual price.
 
     A day's usual price is the one on most of its lines, the higher one in a tie. The windows run
     over one row per product and day, so the calendar bounds them, not the product's sales.
     """
     days = (
-        sale_lines(Source(spark, source_dir))
+        open_star(spark, folder)
+        .lines()
         .groupBy("product_id", "order_date", "unit_price")
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
         .groupBy("product_id", "order_date")

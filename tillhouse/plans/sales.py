@@ -26,15 +26,15 @@ def sale_lines(source: Source) -> DataFrame:
     return with_dated_order(source.order_items, source.orders)
 
 
-def order_sums(items: DataFrame) -> DataFrame:
-    """`lines`, `units` and `tally` per order id."""
+def order_sums(items: DataFrame, *header: str) -> DataFrame:
+    """`lines`, `units` and `tally` per order id, keeping the order's `header` columns."""
     sums = [F.count("*").alias("lines"), F.sum("quantity").alias("units"), subtotal()]
-    return with_tally(items).groupBy("order_id").agg(*sums)
+    return with_tally(items).groupBy("order_id", *header).agg(*sums)
 
 
-def sold_orders(source: Source) -> DataFrame:
+def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each dated order that has items, with their sums."""
-    return order_sums(source.order_items).join(dated(source.orders), "order_id")
+    return order_sums(items).join(dated(orders), "order_id")
 
 
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:

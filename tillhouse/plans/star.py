@@ -1,4 +1,8 @@
-"""The star schema that the business questions read: a loaded warehouse, or a view of the source."""
+"""The star schema that the sales plans read: a loaded warehouse, or a view of the source.
+
+A job that takes a `folder` accepts either. A plan that joins products by key counts a sale under
+the version it was loaded with; one that joins by id counts it under the product as it is now.
+"""
 
 from abc import ABC, abstractmethod
 
@@ -7,50 +11,95 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.money import with_tally
-from tillhouse.plans.sales import sale_lines, sold_orders, with_category, with_region
+from tillhouse.plans.sales import (
+    dated,
+    order_sums,
+    sale_lines,
+    sold_orders,
+    with_category,
+    with_region,
+)
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Snapshot
 
 ORDER_DIMENSIONS = ("branch", "customer", "employee")
 
+_SOURCE_TABLES = {
+    "product": "retail_products",
+    "branch": "retail_branches",
+    "customer": "retail_customers",
+    "employee": "retail_employees",
+}
+
 
 class Star(ABC):
-    """Sales that refer to four dimensions by `<dimension>_key`."""
+    """Sales that refer to four dimensions, each by `<dimension>_key` and by `<dimension>_id`.
+
+    The dimensions are named product, branch, customer and employee.
+    """
+
+    @abstractmethod
+    def items(self) -> DataFrame:
+        """All order items at hand, for plans that need nothing of their orders."""
 
     @abstractmethod
     def lines(self) -> DataFrame:
-        """Sale lines: order_id, order_date, the four keys, quantity and revenue."""
+        """Sale lines: order_id, order_date, keys and ids, quantity, unit_price and tally."""
+
+    @abstractmethod
+    def orders(self) -> DataFrame:
+        """The sale lines summed per order, to `lines`, `units` and `tally`."""
 
     @abstractmethod
     def takings(self) -> DataFrame:
-        """The same revenue without product detail, per line or per order, whichever is cheaper."""
+        """`lines` or `orders`, whichever is cheaper, for plans that only sum the tally."""
+
+    @abstractmethod
+    def days(self) -> DataFrame:
+        """Values of `full_date` that reach from the first order to the last, with items or not."""
 
     @abstractmethod
     def dimension(self, name: str) -> DataFrame:
-        """The product, branch, customer or employee dimension."""
+        """A dimension with its keys, in all versions."""
+
+    @abstractmethod
+    def known(self, name: str) -> DataFrame:
+        """One row per known id, even if its category or region is unknown."""
 
     def current(self, name: str) -> DataFrame:
-        """The dimension without expired versions."""
+        """A dimension without its expired versions."""
         rows = self.dimension(name)
         return rows.where("is_current") if "is_current" in rows.columns else rows
 
 
 class WarehouseStar(Star):
-    """One published state of a warehouse. Sales stay with the product version of their load."""
+    """One published state of a warehouse, where items need no join with their orders."""
 
     def __init__(self, warehouse: Snapshot):
         self._warehouse = warehouse
 
+    def items(self) -> DataFrame:
+        return self._warehouse.read("fact_retail")
+
     def lines(self) -> DataFrame:
-        fact = with_tally(self._warehouse.read("fact_retail"))
-        return fact.withColumn("order_date", date_of_key(F.col("date_key")))
+        return _with_order_date(with_tally(self.items()))
+
+    def orders(self) -> DataFrame:
+        header = [f"{name}_{kind}" for name in ORDER_DIMENSIONS for kind in ("key", "id")]
+        return _with_order_date(order_sums(self.items(), "date_key", *header))
 
     def takings(self) -> DataFrame:
         return self.lines()
 
+    def days(self) -> DataFrame:
+        return self._warehouse.read("dim_time")
+
     def dimension(self, name: str) -> DataFrame:
         return self._warehouse.read(f"dim_{name}")
 
+    def known(self, name: str) -> DataFrame:
+        return self.current(name).drop(f"{name}_key")
+
 
 class SourceStar(Star):
     """The source tables seen as a star without loading them: natural ids serve as keys."""
@@ -58,15 +107,27 @@ class SourceStar(Star):
     def __init__(self, source: Source):
         self._source = source
 
+    def items(self) -> DataFrame:
+        return self._source.order_items
+
     def lines(self) -> DataFrame:
         return _ids_as_keys(sale_lines(self._source), "product", *ORDER_DIMENSIONS)
 
+    def orders(self) -> DataFrame:
+        return _ids_as_keys(sold_orders(self.items(), self._source.orders), *ORDER_DIMENSIONS)
+
     def takings(self) -> DataFrame:
-        return _ids_as_keys(sold_orders(self._source), *ORDER_DIMENSIONS)
+        return self.orders()
+
+    def days(self) -> DataFrame:
+        return dated(self._source.orders).select(F.col("order_date").alias("full_date"))
 
     def dimension(self, name: str) -> DataFrame:
         return _ids_as_keys(dimension_members(self._source, name), name)
 
+    def known(self, name: str) -> DataFrame:
+        return self._source.table(_SOURCE_TABLES[name])
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The warehouse published in `folder`, or else a view of the source tables in it."""
@@ -91,5 +152,9 @@ def dimension_members(source: Source, name: str) -> DataFrame:
     raise ValueError(f"unknown dimension {name!r}")
 
 
+def _with_order_date(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("order_date", date_of_key(F.col("date_key")))
+
+
 def _ids_as_keys(rows: DataFrame, *dimensions: str) -> DataFrame:
     return rows.withColumns({f"{name}_key": F.col(f"{name}_id") for name in dimensions})

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts, iso_week_label, month_start, week_start
 from tillhouse.functions.money import TOTAL, amount, or_zero, ratio, subtotal, total
 from tillhouse.functions.rules import count_or_zero
-from tillhouse.plans.sales import dated, sale_lines, sold_orders
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
-from tillhouse.sources.source import Source
 
 # The levels of the roll-up, each with the columns that it keeps.
 PLACE_LEVELS = {"branch": ["region_id", "branch_id"], "region": ["region_id"], "chain": []}
@@ -16,9 +15,9 @@ TIME_LEVELS = {"quarter": ["year", "quarter"], "year": ["year"], "all": []}
 _ROLLUP_COLUMNS = [*PLACE_LEVELS["branch"], *TIME_LEVELS["quarter"]]
 
 
-def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and revenue of each dated order, with its calendar year and ISO week."""
-    return sold_orders(Source(spark, source_dir)).select(
+    return open_star(spark, folder).orders().select(
         "order_id",
         *calendar_parts("order_date", "year", "week"),
         "lines",
@@ -27,13 +26,14 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def weekly_order_value_trend(spark: SparkSession, source_dir: str, weeks: int = 52) -> DataFrame:
+def weekly_order_value_trend(spark: SparkSession, folder: str, weeks: int = 52) -> DataFrame:
     """Mean order value in each of the last `weeks` weeks of trade, against the week before.
 
     Weeks run from Monday to Sunday, and those without orders are listed too.
     """
     weekly = materialize(
-        sold_orders(Source(spark, source_dir))
+        open_star(spark, folder)
+        .orders()
         .groupBy(week_start("order_date").alias("week_start"))
         .agg(
             F.count("*").alias("orders"),
@@ -60,17 +60,17 @@ def weekly_order_value_trend(spark: SparkSession, source_dir: str, weeks: int =
     )
 
 
-def category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly revenue, its share of the month, and its monthly and yearly growth.
 
     Months without sales count as 0, so "a year earlier" is always twelve rows back.
     """
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     monthly = materialize(
-        sale_lines(source)
+        star.lines()
         .groupBy("product_id", month_start("order_date").alias("month_start"))
         .agg(subtotal())
-        .join(source.products, "product_id")
+        .join(star.known("product"), "product_id")
         .groupBy("category_id", "month_start")
         .agg(total().alias("revenue"))
     )
@@ -93,16 +93,15 @@ def category_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def branch_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def branch_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch's revenue on every day of trade, over the last 28 days and in the year so far."""
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     full_date = F.col("order_date").alias("full_date")
-    daily = sold_orders(source).groupBy("branch_id", full_date).agg(total().alias("revenue"))
-    days = dated(source.orders).select(full_date)
+    daily = star.takings().groupBy("branch_id", full_date).agg(total().alias("revenue"))
     four_weeks = Window.partitionBy("branch_id").orderBy("full_date").rowsBetween(-27, 0)
     this_year = Window.partitionBy("branch_id", F.year("full_date")).orderBy("full_date")
     return (
-        _over_span(source.branches.select("branch_id"), days, "full_date", "1 DAY")
+        _over_span(star.known("branch").select("branch_id"), star.days(), "full_date", "1 DAY")
         .join(daily, ["branch_id", "full_date"], "left")
         .withColumn("revenue", or_zero("revenue"))
         .withColumns(
@@ -114,20 +113,20 @@ def branch_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by branch, region and chain, each by quarter, year and all time, with exact buyers.
 
     Orders are first summed per customer, branch and quarter, which leaves even the walk-in customer
     a few hundred rows. With each customer in one partition, the nine levels are then expanded and
     the distinct customers counted without shuffling the expanded rows.
     """
-    source = Source(spark, source_dir)
+    star = open_star(spark, folder)
     units, orders = F.sum("units").alias("units"), F.sum("orders").alias("orders")
     levels = [_rollup_level(place, time) for place in PLACE_LEVELS for time in TIME_LEVELS]
     group = ["place_level", "time_level", *_ROLLUP_COLUMNS]
     return (
-        sold_orders(source)
-        .join(source.branches, "branch_id")
+        star.orders()
+        .join(star.known("branch"), "branch_id")
         .groupBy(
             "customer_id",
             "region_id",

@@ -27,12 +27,13 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, tables of a few megabytes should still be worked on by all cores.
+# On one machine: use all cores even for tables of a few megabytes, and keep fixed costs low.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -48,7 +48,7 @@ def stream_product_scd2(
         versions = category_versions(touched, assignments, load_date)
         tables.upsert(HISTORY, versions, ["product_id", "version"])
 
-    stream = read_stream(source, "product_updates", pace)
+    stream = read_stream(spark, source_dir, "product_updates", pace)
     return run_stream(stream, output_dir, "product_history", merge, pace).read(HISTORY)
 
 

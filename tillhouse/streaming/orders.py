@@ -20,7 +20,7 @@ from tillhouse.intake.screening import (
 )
 from tillhouse.operators.conflicts import ahead_of_stored, not_yet_stored, stored_matches
 from tillhouse.operators.references import known, look_up, null_if_unknown
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import ITEM_KEY
 from tillhouse.sources.source import Source
@@ -45,7 +45,6 @@ def stream_order_intake(
 
     An order is judged once, when it first arrives. Returns every order so far with its `status`.
     """
-    output_dir = output_dir or scratch_folder(spark, "stream")
 
     def route(tables: Draft, headers: DataFrame) -> None:
         if "accepted_orders" in tables:
@@ -54,7 +53,7 @@ def stream_order_intake(
         tables.append("accepted_orders", passed(judged))
         tables.append("quarantined_orders", failed(judged).withColumnRenamed("reason", "status"))
 
-    stream = read_stream(Source(spark, source_dir), "incoming_orders", pace)
+    stream = read_stream(spark, source_dir, "incoming_orders", pace)
     tables = run_stream(stream, output_dir, "order_intake", route, pace)
     return _judged_orders(tables).select("order_id", "order_timestamp", "sent_at", "status")
 
@@ -68,7 +67,6 @@ def stream_fact_append(
     unknown customer or branch, go to `quarantined_lines`. Of several lines for one product of an
     order the lowest line_id counts, even if it comes last. Returns the fact lines so far.
     """
-    output_dir = output_dir or scratch_folder(spark, "stream")
 
     def meet(tables: Draft, batch: DataFrame) -> None:
         source = Source(spark, source_dir)
@@ -91,7 +89,7 @@ def stream_fact_append(
             ],
         )
 
-    stream = read_till_streams(Source(spark, source_dir), pace)
+    stream = read_till_streams(spark, source_dir, pace)
     tables = run_stream(stream, output_dir, "fact_append", meet, pace)
     return tables.read("fact_lines").drop("line_id")
 
@@ -104,7 +102,6 @@ def stream_orders_without_items(
     An order stays in `waiting_orders` until the line feed has passed the end of its hour, or the
     job has caught up. An alert is withdrawn if a line sent in time is delivered after all.
     """
-    output_dir = output_dir or scratch_folder(spark, "stream")
 
     def judge(tables: Draft, batch: DataFrame) -> None:
         headers, lines = headers_and_lines(batch)
@@ -121,9 +118,9 @@ def stream_orders_without_items(
             routed, "table", {"alerts": orders.columns, "waiting_orders": orders.columns}
         )
 
-    stream = read_till_streams(Source(spark, source_dir), pace)
-    run_stream(stream, output_dir, "orders_without_items", judge, pace)
-    tables = Draft(spark, output_dir)
+    stream = read_till_streams(spark, source_dir, pace)
+    caught_up = run_stream(stream, output_dir, "orders_without_items", judge, pace)
+    tables = Draft(spark, caught_up.root)
     if tables.has_rows("waiting_orders"):
         waiting = tables.append("alerts", tables.read("waiting_orders"))
         tables.replace("waiting_orders", waiting.limit(0))

@@ -2,25 +2,28 @@
 
 Each job upserts only the rows that a batch changed into a table of `output_dir` (scratch space by
 default), and returns the whole table once it has caught up.
-"""
 
-from collections.abc import Sequence
+Joins with stored tables are made per batch, not in the stream. There, lines can be summed before
+the join, a skewed partition can be split, and the scan of the orders can be narrowed to the batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, hour_start, seconds
-from tillhouse.functions.money import ratio, total, with_tally
+from tillhouse.functions.money import ratio, total
+from tillhouse.intake.screening import append_once
 from tillhouse.operators.conflicts import (
     added_to_stored,
     ahead_of_stored,
     first_per_key,
     not_yet_stored,
+    within_id_range,
 )
 from tillhouse.operators.references import only_known
 from tillhouse.plans.answers import CATEGORY_MONTH, category_months
-from tillhouse.plans.sales import dated, sale_lines, with_category, with_dated_order
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.plans.sales import dated, sale_lines, sold_orders, with_category, with_dated_order
+from tillhouse.scratch import materialize
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft
 from tillhouse.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -31,44 +34,45 @@ LATE_AFTER_SECONDS = 24 * 3600
 def stream_category_sales(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Units and revenue per category and month, in `category_sales`.
-
-    The report is its own state: each batch goes through the batch report's plan, which sums a hot
-    product before looking it up, and is added to the stored rows.
-    """
-    output_dir = output_dir or scratch_folder(spark, "stream")
+    """Units and revenue per category and month, in `category_sales`."""
+    report = "category_sales"
 
     def add(tables: Draft, items: DataFrame) -> None:
         source = Source(spark, source_dir)
-        additions = category_months(
-            with_dated_order(items, source.orders),
-            with_category(source.products, source.categories),
-            "product_id",
-        ).drop("lines")
-        stored = tables.read_or_empty("category_sales", like=additions)
-        changed = added_to_stored(additions, stored, CATEGORY_MONTH)
-        tables.upsert("category_sales", changed, CATEGORY_MONTH)
+        lines = with_dated_order(items, within_id_range(source.orders, items, "order_id"))
+        products = with_category(source.products, source.categories)
+        months = materialize(category_months(lines, products, "product_id").drop("lines"))
+        stored = tables.read_or_empty(report, like=months)
+        tables.upsert(report, added_to_stored(months, stored, CATEGORY_MONTH), CATEGORY_MONTH)
 
-    items = read_stream(Source(spark, source_dir), "retail_order_items", pace)
-    return run_stream(items, output_dir, "category_sales", add, pace).read("category_sales")
+    stream = read_stream(spark, source_dir, "retail_order_items", pace)
+    return run_stream(stream, output_dir, report, add, pace).read(report)
 
 
 def stream_customer_lifetime_value(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Each customer's lines, spend, and first and last order time, in `customer_lifetime_value`."""
-    source = Source(spark, source_dir)
-    customers = (
-        with_dated_order(read_stream(source, "retail_order_items", pace), source.orders)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("lines"),
-            total().alias("total_purchase"),
-            F.min("order_timestamp").alias("first_order_at"),
-            F.max("order_timestamp").alias("last_order_at"),
+    report, key = "customer_lifetime_value", ["customer_id"]
+
+    def add(tables: Draft, items: DataFrame) -> None:
+        orders = within_id_range(Source(spark, source_dir).orders, items, "order_id")
+        buyers = materialize(
+            sold_orders(items, orders)
+            .groupBy(key)
+            .agg(
+                F.sum("lines").alias("lines"),
+                total().alias("total_purchase"),
+                F.min("order_timestamp").alias("first_order_at"),
+                F.max("order_timestamp").alias("last_order_at"),
+            )
         )
-    )
-    return _upsert_stream(customers, output_dir, "customer_lifetime_value", ["customer_id"], pace)
+        stored = tables.read_or_empty(report, like=buyers)
+        changed = added_to_stored(buyers, stored, key, first_order_at=F.min, last_order_at=F.max)
+        tables.upsert(report, changed, key)
+
+    stream = read_stream(spark, source_dir, "retail_order_items", pace)
+    return run_stream(stream, output_dir, report, add, pace).read(report)
 
 
 def stream_weekly_avg_order_value(
@@ -76,20 +80,28 @@ def stream_weekly_avg_order_value(
 ) -> DataFrame:
     """Orders, revenue and mean order value per year and ISO week, in `weekly_order_value`.
 
-    Every line adds revenue, but only the first one seen of an order adds to the number of orders.
+    Every line adds revenue. An order is counted in the first batch that has a line of it, and is
+    remembered in `counted_orders`.
     """
-    source = Source(spark, source_dir)
-    items = read_stream(source, "retail_order_items", pace)
-    new_orders = first_deliveries(items.select("order_id"), "order_id")
-    weeks = (
-        with_tally(items)
-        .unionByName(new_orders.withColumn("opens_order", F.lit(True)), allowMissingColumns=True)
-        .join(dated(source.orders), "order_id")
-        .groupBy(calendar_parts("order_date", "year", "week"))
-        .agg(F.count("opens_order").alias("orders"), total().alias("revenue"))
-        .withColumn("avg_order_value", ratio(F.col("revenue"), F.col("orders")))
-    )
-    return _upsert_stream(weeks, output_dir, "weekly_order_value", ["year", "week"], pace)
+    report, key = "weekly_order_value", ["year", "week"]
+
+    def add(tables: Draft, items: DataFrame) -> None:
+        orders = within_id_range(Source(spark, source_dir).orders, items, "order_id")
+        week = calendar_parts("order_date", *key)
+        sold = materialize(sold_orders(items, orders).select("order_id", *week, "tally"))
+        first_seen = append_once(tables, "counted_orders", sold.drop("tally"), "order_id")
+        weeks = materialize(
+            sold.drop("order_id")
+            .unionByName(first_seen, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(F.count("order_id").alias("orders"), total().alias("revenue"))
+        )
+        changed = added_to_stored(weeks, tables.read_or_empty(report, like=weeks), key)
+        mean = ratio(F.col("revenue"), F.col("orders"))
+        tables.upsert(report, changed.withColumn("avg_order_value", mean), key)
+
+    stream = read_stream(spark, source_dir, "retail_order_items", pace)
+    return run_stream(stream, output_dir, report, add, pace).read(report)
 
 
 def stream_branch_hourly_orders(
@@ -98,8 +110,10 @@ def stream_branch_hourly_orders(
     """Orders per branch and hour of sale, in `branch_hourly_orders`.
 
     Also counts those without a rep, and those that the till sent more than a day after the sale.
+    It needs no stored table, so the orders seen and the counts stay in Spark's state store.
     """
-    headers = read_stream(Source(spark, source_dir), "incoming_orders", pace)
+    report = "branch_hourly_orders"
+    headers = read_stream(spark, source_dir, "incoming_orders", pace)
     sold_at = F.col("order_timestamp")
     late = F.col("sent_at") > sold_at + seconds(LATE_AFTER_SECONDS)
     hours = (
@@ -111,8 +125,11 @@ def stream_branch_hourly_orders(
             F.count_if(late).alias("late_orders"),
         )
     )
-    key = ["branch_id", "hour_start"]
-    return _upsert_stream(hours, output_dir, "branch_hourly_orders", key, pace)
+
+    def upsert(tables: Draft, changed: DataFrame) -> None:
+        tables.upsert(report, changed, ["branch_id", "hour_start"])
+
+    return run_stream(hours, output_dir, report, upsert, pace, stateful=True).read(report)
 
 
 def stream_first_branch_sales(
@@ -120,35 +137,34 @@ def stream_first_branch_sales(
 ) -> DataFrame:
     """The first incoming sale of each product at a branch that never sold it, in `first_sales`.
 
-    A line of an earlier order that arrives late moves the first sale back.
+    A line of an earlier order that arrives late moves the first sale back. A line's header must be
+    in `incoming_orders` by the time that the line arrives.
     """
-    source = Source(spark, source_dir)
-    output_dir = output_dir or scratch_folder(spark, "stream")
-    pair, moment = ["product_id", "branch_id"], ["first_sold_at", "order_id"]
+    report, pair, moment = "first_sales", ["product_id", "branch_id"], ["first_sold_at", "order_id"]
     # Worked out once, so that no batch has to go through all past sales again.
-    sold_before = materialize(sale_lines(source).select(pair).distinct())
+    sold_before = materialize(sale_lines(Source(spark, source_dir)).select(pair).distinct())
 
     def record(tables: Draft, lines: DataFrame) -> None:
-        stored = Source(spark, source_dir)
-        orders = dated(stored.incoming_orders).select(
+        source = Source(spark, source_dir)
+        orders = dated(source.incoming_orders).select(
             "order_id", "branch_id", F.col("order_timestamp").alias("first_sold_at")
         )
         sales = (
             lines.where(F.col("quantity") > 0)
             .select("order_id", "product_id")
             .distinct()
-            .join(only_known(orders.distinct(), stored.branches, "branch_id"), "order_id")
+            .join(only_known(orders.distinct(), source.branches, "branch_id"), "order_id")
             .select(*pair, *moment)
         )
         earliest = materialize(
-            only_known(first_per_key(sales, pair, moment), stored.products, "product_id")
+            only_known(first_per_key(sales, pair, moment), source.products, "product_id")
         )
         new = not_yet_stored(earliest, sold_before, pair)
-        recorded = tables.read_or_empty("first_sales", like=new)
-        tables.upsert("first_sales", ahead_of_stored(new, recorded, pair, moment), pair)
+        recorded = tables.read_or_empty(report, like=new)
+        tables.upsert(report, ahead_of_stored(new, recorded, pair, moment), pair)
 
-    stream = read_stream(source, "incoming_order_items", pace)
-    return run_stream(stream, output_dir, "first_sales", record, pace).read("first_sales")
+    stream = read_stream(spark, source_dir, "incoming_order_items", pace)
+    return run_stream(stream, output_dir, report, record, pace).read(report)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -159,14 +175,3 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """
     thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
     return thinned.drop("_salt").dropDuplicates([key])
-
-
-def _upsert_stream(
-    changes: DataFrame, output_dir: str | None, table: str, key: Sequence[str], pace: Pace
-) -> DataFrame:
-    output_dir = output_dir or scratch_folder(changes.sparkSession, "stream")
-
-    def upsert(tables: Draft, changed: DataFrame) -> None:
-        tables.upsert(table, changed, key)
-
-    return run_stream(changes, output_dir, table, upsert, pace, stateful=True).read(table)

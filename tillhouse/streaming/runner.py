@@ -7,13 +7,12 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize, scratch_scope
+from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SCHEMAS
-from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft, Snapshot, no_rows
 
 log = logging.getLogger(__name__)
@@ -23,11 +22,11 @@ log = logging.getLogger(__name__)
 class Pace:
     """How much a micro-batch takes in, and how long the job runs.
 
-    By default a job works off what has arrived and stops. With `every`, such as "1 minute", it
-    keeps looking for new files until it is stopped. `max_files` takes the place of `max_bytes`.
+    By default a job takes all that has arrived as one batch and stops. With `every`, such as
+    "1 minute", it keeps looking for new files. Either `max_bytes` or `max_files` limits a batch.
     """
 
-    max_bytes: int = 64 << 30
+    max_bytes: int | None = None
     max_files: int | None = None
     every: str | None = None
 
@@ -35,24 +34,22 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(source: Source, table: str, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, table: str, pace: Pace) -> DataFrame:
     """`<table>.parquet` of the source folder, a file or a folder that files arrive in."""
-    root = source.store.root
-    if not FileSystem(source.spark, root).exists(f"{root}/{table}.parquet"):
-        raise FileNotFoundError(f"{root} has no {table}.parquet to stream from")
-    reader = source.spark.readStream.schema(SCHEMAS[table])
-    if pace.max_files is None:
-        reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
-    else:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
+    if not FileSystem(spark, source_dir).exists(f"{source_dir}/{table}.parquet"):
+        raise FileNotFoundError(f"{source_dir} has no {table}.parquet to stream from")
+    limits = {"maxBytesPerTrigger": pace.max_bytes, "maxFilesPerTrigger": pace.max_files}
+    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{root}/{{{table}.parquet}}")
+    return reader.schema(SCHEMAS[table]).parquet(f"{source_dir}/{{{table}.parquet}}")
 
 
-def read_till_streams(source: Source, pace: Pace) -> DataFrame:
+def read_till_streams(spark: SparkSession, source_dir: str, pace: Pace) -> DataFrame:
     """Order headers and order lines, two streams whose batches are committed together."""
-    headers = read_stream(source, "incoming_orders", pace).select(F.struct("*").alias("header"))
-    lines = read_stream(source, "incoming_order_items", pace).select(F.struct("*").alias("line"))
+    headers, lines = (
+        read_stream(spark, source_dir, table, pace).select(F.struct("*").alias(half))
+        for half, table in (("header", "incoming_orders"), ("line", "incoming_order_items"))
+    )
     return headers.unionByName(lines, allowMissingColumns=True)
 
 
@@ -64,7 +61,7 @@ def headers_and_lines(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_stream(
     stream: DataFrame,
-    output_dir: str,
+    output_dir: str | None,
     job: str,
     apply_batch: Callable[[Draft, DataFrame], object],
     pace: Pace,
@@ -79,6 +76,7 @@ def run_stream(
     exactly once, into a scratch table, even if it is then skipped.
     """
     spark = stream.sparkSession
+    output_dir = output_dir or scratch_folder(spark, "stream")
     tables, note = Draft(spark, output_dir), f"{job}_batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:

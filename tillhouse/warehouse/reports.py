@@ -78,7 +78,7 @@ def category_sales_refresh(
     lines = dated(reports.append(MERGED_LINES, new_items(feed, counted)))
     additions = category_months(with_tally(lines), products, "product_id")
     changed = added_to_stored(
-        additions.withColumnRenamed("lines", "added_lines"),
+        materialize(additions.withColumnRenamed("lines", "added_lines")),
         reports.read(CATEGORY_SALES),
         CATEGORY_MONTH,
     )
