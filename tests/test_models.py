@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_source
+from tests.support import assert_same_rows, rows_of, run_sql, write_shop, write_source
 from tillhouse.models import customers, demand
 from tillhouse.models.catalogue import product_category_suggestion
 from tillhouse.models.recommendations import customer_product_recommendations, first_unbought
@@ -41,6 +41,25 @@ def test_segments_are_five_tight_clusters(spark, request, data):
     assert within <= 0.35 * (points**2).sum()
 
 
+@pytest.mark.parametrize(
+    ("model", "rows"),
+    [
+        (customers.customer_segments, 2),
+        (customers.customer_repeat_prediction, 2),
+        (customers.customer_value_prediction, 2),
+        (demand.category_units_forecast, 3),
+    ],
+)
+def test_two_look_alike_customers_are_enough_to_fit(spark, tmp_path, model, rows):
+    spring, summer = "2024-05-01 10:00", "2024-08-01 10:00"
+    source = write_shop(
+        tmp_path,
+        retail_orders=[(3, 40, spring, 10, 20), (4, 41, spring, 10, 20), (5, 41, summer, 10, 20)],
+        retail_order_items=[(order, 30, 1, "4.00") for order in (3, 4, 5)],
+    )
+    assert len(rows_of(model(spark, source).dropna())) == rows
+
+
 def test_repeat_probabilities_rank_well_and_beat_a_constant(spark, medium_data):
     result = customers.customer_repeat_prediction(spark, medium_data)
     recency, bought, probability = columns(result, "recency_days", "bought_again", "probability")

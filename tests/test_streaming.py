@@ -1,6 +1,8 @@
 """Streams give the batch answer however their input is split, and wherever they are stopped."""
 
 import random
+import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -46,7 +48,8 @@ class Feeds:
 
     def deliver(self, table: str, rows: list[tuple]) -> None:
         folder = Path(self.source, f"{table}.parquet")
-        write_table(folder / f"{len(list(folder.iterdir()))}.parquet", table, rows)
+        write_table(folder / "_arriving", table, rows)
+        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def _run_with_stops(spark, job, folder: Path, stops: dict) -> tuple:
@@ -137,6 +140,38 @@ def test_an_alert_is_withdrawn_only_for_a_line_that_was_sent_in_time(spark, tmp_
     assert alerts() == [(4,)]
 
 
+def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, tmp_path):
+    feeds = Feeds(tmp_path, SHOP, [])
+    reports.stream_category_sales(spark, feeds.source, feeds.output)
+    restored = tmp_path / "restored"
+    shutil.copytree(feeds.output, restored, ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="count twice"):
+        reports.stream_category_sales(spark, feeds.source, str(restored))
+
+
+def test_a_running_stream_holds_an_alert_back_until_its_hour_has_passed(spark, tmp_path):
+    feeds, session = Feeds(tmp_path, SHOP, TILLS), spark.newSession()
+
+    def alerts_after(batches: int) -> list[tuple]:
+        deadline = time.monotonic() + 120
+        while (tables := Snapshot(spark, feeds.output)).version < batches:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+        return rows_of(tables.read("alerts"), "order_id")
+
+    feeds.deliver("incoming_orders", [(3, 40, NOON, 10, 20, False, NOON)])
+    job, pace = orders.stream_orders_without_items, Pace(every="1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, session, feeds.source, feeds.output, pace)
+        try:
+            assert alerts_after(batches=1) == []
+            feeds.deliver("incoming_order_items", [(1, 4, 30, 1, "4.00", "2025-01-03 14:00")])
+            assert alerts_after(batches=2) == [(3,)]
+        finally:
+            for query in session.streams.active:
+                query.stop()
+
+
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="incoming_orders"):
         orders.stream_order_intake(spark, str(tmp_path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import STORED_AMOUNT, amount, or_zero
 from tillhouse.functions.rules import count_or_zero, first_that_applies
 from tillhouse.intake import screening
-from tillhouse.intake.screening import append_once, failed, passed
+from tillhouse.intake.screening import failed, passed
 from tillhouse.operators.conflicts import insert_ignore, not_yet_stored
 from tillhouse.operators.references import known, look_up, only_known
 from tillhouse.plans.sales import order_sums
@@ -36,7 +36,7 @@ def customer_insert_ignore(
     sign_ups = materialize(insert_ignore(passed(records), stored, ["customer_id"], ["record_id"]))
     new = insert_ignore(sign_ups, stored, ["email"], ["record_id"])
     added = copy.store.append("retail_customers", new)
-    append_once(copy.store, "quarantined_customers", failed(records), "record_id")
+    copy.store.append_new("quarantined_customers", failed(records), "record_id")
     copy.store.publish()
     return marking_inserted(stored, added)
 
@@ -53,7 +53,7 @@ def order_items_insert_ignore(
     lines = materialize(screening.screen_items(copy.incoming_order_items))
     new = materialize(new_items(passed(lines), stored).select(*stored.columns, "line_id"))
     copy.store.append("retail_order_items", new)
-    append_once(copy.store, "quarantined_items", failed(lines), "line_id")
+    copy.store.append_new("quarantined_items", failed(lines), "line_id")
     copy.store.publish()
     return stored.unionByName(new, allowMissingColumns=True)
 
@@ -147,5 +147,5 @@ def _quarantine_refused(
         "reason", F.lit(screening.NO_ORDER)
     )
     explained = refused.withColumn("reason", F.coalesce("reason", "status"))
-    append_once(store, "quarantined_orders", explained, "order_id")
-    append_once(store, "quarantined_items", their_lines.unionByName(strays), "line_id")
+    store.append_new("quarantined_orders", explained, "order_id")
+    store.append_new("quarantined_items", their_lines.unionByName(strays), "line_id")

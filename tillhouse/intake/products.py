@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import count_or_zero, first_that_applies
 from tillhouse.intake.inserts import marking_inserted
-from tillhouse.intake.screening import append_once, failed, passed, screen_product_updates
+from tillhouse.intake.screening import failed, passed, screen_product_updates
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.conflicts import insert_ignore
 from tillhouse.plans.sales import dated
@@ -34,7 +34,7 @@ def product_updates_apply(
     updates = materialize(screen_product_updates(copy.product_updates, copy.categories))
     products = materialize(apply_updates(copy.products, passed(updates)))
     copy.store.replace("retail_products", products.drop("updates_applied"))
-    append_once(copy.store, "quarantined_product_updates", failed(updates), "update_id")
+    copy.store.append_new("quarantined_product_updates", failed(updates), "update_id")
     copy.store.publish()
     return products
 

@@ -37,12 +37,13 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
     point = _standardised(habits, [log_scale(name) for name in HABITS])
     cells = _pooled(habits, point, [F.floor(axis * GRID_CELLS_PER_DEVIATION) for axis in point])
     if cells.count() < MIN_CELLS:
-        # Outliers have squeezed everyone else into a few cells: cluster the exact points.
+        # Customers are few, or outliers squeeze the rest together: cluster the exact points.
         cells = _pooled(habits, point, point)
-        if cells.isEmpty():
-            return habits.withColumn("segment", F.lit(0))
+        segments = min(segments, cells.count())
+    if segments < 2:
+        return habits.withColumn("segment", F.lit(0))
     starts = [
-        KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.005)
+        KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.005, solver="row")
         for seed in range(KMEANS_STARTS)
     ]
     models = run_together(spark, [partial(start.fit, cells) for start in starts])

@@ -24,9 +24,7 @@ PRIOR_UNITS = 10.0
 _SERIES = ["branch_id", "category_id"]
 
 
-def category_units_forecast(
-    spark: SparkSession, folder: str, cutoff: date = CUTOFF
-) -> DataFrame:
+def category_units_forecast(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Units per branch and category for three months from the first of `cutoff`'s month.
 
     A single series is mostly noise, so the forecast blends its own past with the category's season
@@ -65,7 +63,8 @@ def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     bought = F.log("quantity")
     varies = F.min(paid) < F.max(paid)
     return (
-        star.items().join(star.known("product"), "product_id")
+        star.items()
+        .join(star.known("product"), "product_id")
         .where(all_of(F.col(name) > 0 for name in ("quantity", "unit_price", "price")))
         .groupBy("category_id")
         .agg(
@@ -160,6 +159,7 @@ def _forecast_cases(star: Star, first_month: date) -> DataFrame:
         return F.greatest(sum(units("origin", -back) for back in range(first, last + 1)), F.lit(0))
 
     def summed(value: str, *by: str) -> Column:
+        """Over at most one row per branch and category."""
         return F.sum(value).over(Window.partitionBy("origin", "month", *by))
 
     def share(part: Column, whole: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The dashboard's business questions as plans over a star.
+"""The dashboard's business questions as plans over a star; `questions` says what each is for.
 
 Sales are summed per dimension key before they meet the dimension, so a customer, product or branch
 that holds much of the trade arrives at the join as a few rows.

@@ -24,13 +24,14 @@ SKETCH_MERGERS = 1_024
 
 def buyer_sketches(source: Source) -> DataFrame:
     """Per region and month, the number of dated orders and a sketch of who placed them."""
+    sketch = F.hll_sketch_agg("customer_id", HLL_BITS)
     return (
         dated(source.orders)
+        .groupBy("branch_id", month_start("order_date").alias("month_start"))
+        .agg(F.count("*").alias("orders"), sketch.alias("buyers"))
         .join(source.branches, "branch_id")
-        .groupBy("region_id", month_start("order_date").alias("month_start"))
-        .agg(
-            F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("buyers")
-        )
+        .groupBy("region_id", "month_start")
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("buyers").alias("buyers"))
     )
 
 
@@ -62,8 +63,8 @@ def approx_distinct_customers(
 
 def approx_value_decile_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The lifetime values that separate the deciles of buyers, found without a sort."""
-    orders = open_star(spark, folder).takings()
-    buyers = orders.groupBy("customer_id").agg(total().alias("revenue"))
+    sales = open_star(spark, folder).takings()
+    buyers = sales.groupBy("customer_id").agg(total().alias("revenue"))
     return _revenue_quantiles(buyers, [], range(10, 100, 10), "customers")
 
 

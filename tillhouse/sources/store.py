@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.conflicts import not_yet_stored
 from tillhouse.operators.stack import stack
 from tillhouse.sources.files import FileSystem
 
@@ -114,6 +115,12 @@ class Draft(Snapshot):
         rows = self._conform(name, rows)
         return self._extend(name, rows.schema, [self._write(name, rows)])
 
+    def append_new(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """Append only the rows whose `key` is not stored yet, so that a repeated run adds none."""
+        if name in self:
+            rows = not_yet_stored(rows, self.read(name), key)
+        return self.append(name, rows)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let `rows` take the place of the stored rows of equal `key`, writing only the change."""
         rows = self._conform(name, rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.intake.products import UPDATE_ORDER
-from tillhouse.intake.screening import append_once, failed, passed, screen_product_updates
+from tillhouse.intake.screening import failed, passed, screen_product_updates
 from tillhouse.operators.conflicts import stored_matches
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.references import only_known
@@ -38,9 +38,9 @@ def stream_product_scd2(
 
     def merge(tables: Draft, batch: DataFrame) -> None:
         updates = materialize(screen_product_updates(batch, source.categories))
-        append_once(tables, "quarantined_product_updates", failed(updates), "update_id")
+        tables.append_new("quarantined_product_updates", failed(updates), "update_id")
         assigned = passed(updates).select("product_id", "category_id", *UPDATE_ORDER).dropna()
-        new = append_once(tables, ASSIGNMENTS, assigned, "update_id")
+        new = tables.append_new(ASSIGNMENTS, assigned, "update_id")
         first_versions = tables.read(HISTORY).where("version = 1")
         touched = materialize(stored_matches(first_versions, new, ["product_id"]))
         assignments = only_known(tables.read(ASSIGNMENTS), touched, "product_id")

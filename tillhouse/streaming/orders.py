@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import hour_start, seconds
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.intake.inserts import new_items
-from tillhouse.intake.screening import (
-    NO_ORDER,
-    append_once,
-    failed,
-    passed,
-    screen_headers,
-    screen_sale_lines,
-)
+from tillhouse.intake.screening import NO_ORDER, failed, passed, screen_headers, screen_sale_lines
 from tillhouse.operators.conflicts import ahead_of_stored, not_yet_stored, stored_matches
 from tillhouse.operators.references import known, look_up, null_if_unknown
 from tillhouse.scratch import materialize
@@ -71,7 +64,7 @@ def stream_fact_append(
     def meet(tables: Draft, batch: DataFrame) -> None:
         source = Source(spark, source_dir)
         headers, lines = headers_and_lines(batch)
-        append_once(tables, "order_headers", headers.distinct(), "order_id")
+        tables.append_new("order_headers", headers.distinct(), "order_id")
         lines = lines.unionByName(tables.read_or_empty("waiting_lines", like=lines))
         their_headers = stored_matches(tables.read("order_headers"), lines, ["order_id"])
         screened = materialize(
@@ -85,7 +78,7 @@ def stream_fact_append(
             [
                 lambda: tables.upsert("fact_lines", sales, ITEM_KEY),
                 lambda: tables.replace("waiting_lines", waiting),
-                lambda: append_once(tables, "quarantined_lines", faulty, "line_id"),
+                lambda: tables.append_new("quarantined_lines", faulty, "line_id"),
             ],
         )
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, hour_start, seconds
 from tillhouse.functions.money import ratio, total
-from tillhouse.intake.screening import append_once
 from tillhouse.operators.conflicts import (
     added_to_stored,
     ahead_of_stored,
@@ -83,13 +82,17 @@ def stream_weekly_avg_order_value(
     Every line adds revenue. An order is counted in the first batch that has a line of it, and is
     remembered in `counted_orders`.
     """
-    report, key = "weekly_order_value", ["year", "week"]
+    report, counted, key = "weekly_order_value", "counted_orders", ["year", "week"]
 
     def add(tables: Draft, items: DataFrame) -> None:
         orders = within_id_range(Source(spark, source_dir).orders, items, "order_id")
         week = calendar_parts("order_date", *key)
         sold = materialize(sold_orders(items, orders).select("order_id", *week, "tally"))
-        first_seen = append_once(tables, "counted_orders", sold.drop("tally"), "order_id")
+        new = sold.drop("tally")
+        if counted in tables:
+            seen = within_id_range(tables.read(counted), sold, "order_id")
+            new = not_yet_stored(new, seen, ["order_id"])
+        first_seen = tables.append(counted, new)
         weeks = materialize(
             sold.drop("order_id")
             .unionByName(first_seen, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 The feeds promise no limit on lateness, so no job sets a watermark, which would drop late rows.
 """
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,11 +23,12 @@ log = logging.getLogger(__name__)
 class Pace:
     """How much a micro-batch takes in, and how long the job runs.
 
-    By default a job takes all that has arrived as one batch and stops. With `every`, such as
-    "1 minute", it keeps looking for new files. Either `max_bytes` or `max_files` limits a batch.
+    By default a job works off what has arrived and stops. With `every`, such as "1 minute", it
+    keeps looking for new files. `max_files` takes the place of `max_bytes`, whose default is large
+    because every batch also has to consult the stored tables.
     """
 
-    max_bytes: int | None = None
+    max_bytes: int = 1 << 40
     max_files: int | None = None
     every: str | None = None
 
@@ -38,8 +40,10 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, pace: Pace) ->
     """`<table>.parquet` of the source folder, a file or a folder that files arrive in."""
     if not FileSystem(spark, source_dir).exists(f"{source_dir}/{table}.parquet"):
         raise FileNotFoundError(f"{source_dir} has no {table}.parquet to stream from")
-    limits = {"maxBytesPerTrigger": pace.max_bytes, "maxFilesPerTrigger": pace.max_files}
-    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
+    if pace.max_files is None:
+        reader = spark.readStream.option("maxBytesPerTrigger", pace.max_bytes)
+    else:
+        reader = spark.readStream.option("maxFilesPerTrigger", pace.max_files)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.schema(SCHEMAS[table]).parquet(f"{source_dir}/{{{table}.parquet}}")
 
@@ -77,25 +81,26 @@ def run_stream(
     """
     spark = stream.sparkSession
     output_dir = output_dir or scratch_folder(spark, "stream")
-    tables, note = Draft(spark, output_dir), f"{job}_batch"
+    tables, checkpoint = Draft(spark, output_dir), f"{output_dir}/_checkpoints/{job}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        published = tables.notes.get(note)
-        if published is not None and number < published:
-            raise RuntimeError(f"{output_dir} is ahead of its checkpoint; use a new output folder")
+        progress = {"stream": _stream_id(spark, checkpoint), "batch": number}
+        published = tables.notes.get(job)
+        if published and published["stream"] != progress["stream"]:
+            raise RuntimeError(f"{checkpoint} was reset, so rows would count twice in {output_dir}")
         with scratch_scope(spark):
             rows = materialize(batch, read_with=spark) if stateful else batch
-            if number == published:
+            if published == progress:
                 log.info("%s: batch %d is published already", job, number)
                 return
             apply_batch(tables, rows)
-            tables.notes[note] = number
+            tables.notes[job] = progress
             tables.publish()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/_checkpoints/{job}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()
@@ -104,7 +109,13 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if note not in tables.notes:
+    if job not in tables.notes:
         # No file has arrived yet: an empty batch creates the job's tables.
-        apply_once(no_rows(spark, stream.schema), -1)
+        apply_batch(tables, no_rows(spark, stream.schema))
+        tables.publish()
     return Snapshot(spark, output_dir)
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream, which lasts as long as its checkpoint."""
+    return json.loads(FileSystem(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]

@@ -9,13 +9,7 @@ from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.products import new_products
-from tillhouse.intake.screening import (
-    append_once,
-    failed,
-    passed,
-    screen_customers,
-    screen_sale_lines,
-)
+from tillhouse.intake.screening import failed, passed, screen_customers, screen_sale_lines
 from tillhouse.operators.conflicts import last_per_key, stored_matches
 from tillhouse.operators.keys import highest_key, with_new_keys
 from tillhouse.plans.sales import with_category
@@ -66,7 +60,7 @@ def fact_incremental_append(
     appended = warehouse.append(FACT, new.select(FACT_COLUMNS))
     _extend_calendar(warehouse, appended)
     left_out = failed(feed).unionByName(failed(lines).select(feed.columns))
-    append_once(warehouse, "set_aside_feed_lines", left_out, "line_id")
+    warehouse.append_new("set_aside_feed_lines", left_out, "line_id")
     warehouse.publish()
     return appended.select("fact_key", *SALE_COLUMNS)
 
@@ -84,7 +78,7 @@ def dim_customer_upsert(
     changes = materialize(_customer_changes(stored, passed(records)))
     if not changes.isEmpty():
         warehouse.upsert(CUSTOMERS, changes, ["customer_id"])
-    append_once(warehouse, "quarantined_customers", failed(records), "record_id")
+    warehouse.append_new("quarantined_customers", failed(records), "record_id")
     warehouse.publish()
     return (
         warehouse.read(CUSTOMERS)
@@ -136,4 +130,4 @@ def _customer_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
 def _extend_calendar(warehouse: Draft, lines: DataFrame) -> None:
     keys = warehouse.read("dim_time").select("date_key").unionByName(lines.select("date_key"))
     days = calendar(keys.select(date_of_key(F.col("date_key")).alias("day")), "day")
-    append_once(warehouse, "dim_time", days, "date_key")
+    warehouse.append_new("dim_time", days, "date_key")
