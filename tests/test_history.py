@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, write_shop
+from tillhouse.intake.products import product_updates_apply
 from tillhouse.plans.questions import category_sales_by_month, unsold_products_by_branch
 from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.sources.store import Draft, Snapshot
@@ -18,6 +19,7 @@ from tillhouse.warehouse.history import (
     product_scd2_merge,
     reclassify_product,
 )
+from tillhouse.warehouse.increments import dim_product_add_new
 from tillhouse.warehouse.load import warehouse_load
 from tillhouse.warehouse.versions import broken_versions, product_history_replay
 
@@ -99,6 +101,36 @@ def test_reclassifying_changes_the_copy_and_the_dimension(spark, source, tmp_pat
     assert rows_of(versions.where("is_current"), *filing) == [(30, 1), (31, 3)]
 
 
+def test_an_applied_update_does_not_undo_a_later_move_by_hand(spark, source, tmp_path):
+    copy, warehouse = str(tmp_path / "copy"), str(tmp_path / "warehouse")
+    product_updates_apply(spark, source, copy)
+    reclassify_product(WorkingCopy(spark, source, copy), Draft(spark, warehouse), MERGE_DATE, 30, 2)
+    product_updates_apply(spark, source, copy)
+    current = product_scd2_merge(spark, copy, warehouse).where("is_current")
+    assert rows_of(current, "product_id", "category_id") == [(30, 2), (31, 2)]
+
+
+def test_an_older_update_in_a_later_run_sets_only_what_newer_ones_left(spark, source, tmp_path):
+    product_updates_apply(spark, source, str(tmp_path / "copy"))
+    late = (4, 30, None, None, "Jade tea", "4.50", "2025-01-15 09:00")
+    later_source = write_shop(tmp_path / "later", product_updates=[*UPDATES, late])
+    products = product_updates_apply(spark, later_source, str(tmp_path / "copy"))
+    assert rows_of(products)[0] == (30, 3, "Jade tea", Decimal("5.00"), 1)
+
+
+def test_a_replay_starts_from_the_warehouse_even_if_the_source_moved_on(spark, source, tmp_path):
+    copy, warehouse = str(tmp_path / "copy"), str(tmp_path / "warehouse")
+    dim_product_add_new(spark, source, warehouse)
+    product_updates_apply(spark, source, copy)
+    replayed = product_history_replay(spark, copy, warehouse)
+    assert rows_of(replayed, "product_id", "category_id", "valid_from") == [
+        (30, 1, LOAD_DATE),
+        (30, 3, date(2025, 2, 2)),
+        (31, 2, LOAD_DATE),
+        (32, 1, MERGE_DATE),
+    ]
+
+
 def test_a_replay_keeps_the_keys_that_the_fact_uses(spark, source, tmp_path):
     warehouse_load(spark, source, str(tmp_path))
     report = rows_of(category_sales_by_month(spark, str(tmp_path)))

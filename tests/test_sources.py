@@ -1,12 +1,14 @@
 """Getting the source tables in: from CSV dumps and from a database."""
 
 import uuid
+from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import rows_of, write_shop
+from tests.support import rows_of, write_shop, write_source
 from tillhouse.sources.csv_dump import LandingError, land_dump, read_csv, write_dump
 from tillhouse.sources.database import Database, connect, extract_source, pinned_state
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
@@ -30,6 +32,20 @@ def test_every_value_survives_a_dump(shuffling_spark, tmp_path, request, data):
     assert_same_source(landed, Source(shuffling_spark, folder))
 
 
+def test_every_short_string_of_special_characters_survives_a_dump(spark, tmp_path):
+    # Deliberately garbled names and addresses, made up for the test.
+    special = ['"', ",", "\\", "\n", "\r", " ", "\0", "#", "\ufeff", "a"]
+    texts = ["".join(text) for length in range(5) for text in product(special, repeat=length)]
+    source = write_source(
+        tmp_path / "source",
+        retail_customers=[(n, text, "", texts[-n], "", text) for n, text in enumerate(texts)],
+        retail_orders=[(1, 1, datetime.min, 1, None), (2, 1, datetime.max, 1, None)],
+    )
+    write_dump(spark, source, str(tmp_path / "dump"))
+    landed = land_dump(spark, str(tmp_path / "dump"), str(tmp_path / "landed"))
+    assert_same_source(landed, Source(spark, source))
+
+
 def test_an_empty_field_is_null_and_a_quoted_one_is_text(spark, tmp_path):
     # Customers made up for the test.
     (tmp_path / "part.csv").write_text(

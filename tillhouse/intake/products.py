@@ -7,7 +7,7 @@ arrived. A null field leaves the product's value as it is, and a faulty update i
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import count_or_zero, first_that_applies
@@ -15,6 +15,7 @@ from tillhouse.intake.inserts import marking_inserted
 from tillhouse.intake.screening import failed, passed, screen_product_updates
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.conflicts import insert_ignore
+from tillhouse.operators.references import known, look_up, only_known
 from tillhouse.plans.sales import dated
 from tillhouse.scratch import materialize
 from tillhouse.sources.source import Source, WorkingCopy
@@ -22,18 +23,23 @@ from tillhouse.sources.source import Source, WorkingCopy
 PRODUCT_FIELDS = ["category_id", "name", "price"]
 UPDATE_ORDER = ("changed_at", "update_id")
 
+# The ids of the updates that a working copy's products already reflect.
+APPLIED = "applied_product_updates"
+
 
 def product_updates_apply(
     spark: SparkSession, source_dir: str, copy_dir: str | None = None
 ) -> DataFrame:
     """Apply the feed to a working copy of the products, and quarantine the faulty updates.
 
-    Returns the products afterwards, each with the number of `updates_applied`.
+    Returns the products afterwards, each with the number of `updates_applied` by this run.
     """
     copy = WorkingCopy(spark, source_dir, copy_dir)
     updates = materialize(screen_product_updates(copy.product_updates, copy.categories))
-    products = materialize(apply_updates(copy.products, passed(updates)))
+    products = materialize(updated_products(copy, passed(updates)))
     copy.store.replace("retail_products", products.drop("updates_applied"))
+    matched = only_known(passed(updates), products, "product_id")
+    copy.store.append_new(APPLIED, matched.select("update_id"), "update_id")
     copy.store.append_new("quarantined_product_updates", failed(updates), "update_id")
     copy.store.publish()
     return products
@@ -100,24 +106,35 @@ def valid_updates(source: Source, changed_before: date | None = None) -> DataFra
     return passed(screen_product_updates(updates, source.categories))
 
 
-def net_updates(updates: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fold the updates of each group into one: per field, the last value that was set."""
-    position = F.struct(*UPDATE_ORDER)
-    return updates.groupBy(*by).agg(
-        *[
-            F.max_by(name, F.when(F.col(name).isNotNull(), position)).alias(name)
-            for name in PRODUCT_FIELDS
-        ],
-        F.count("*").alias("updates"),
-    )
+def net_updates(updates: DataFrame, by: Sequence[str], pending: Column | None = None) -> DataFrame:
+    """Fold the updates of each group into one: per field, the last value that was set.
+
+    With `pending`, a field stays null if the update that last set it is not pending, and only the
+    pending `updates` are counted.
+    """
+    pending = F.lit(True) if pending is None else pending
 
+    def last_set(field: Column) -> Column:
+        return F.max_by(F.when(pending, field), F.when(field.isNotNull(), F.struct(*UPDATE_ORDER)))
 
-def apply_updates(products: DataFrame, updates: DataFrame, add_new: bool = False) -> DataFrame:
-    """The products after valid `updates`. With `add_new`, an unknown id becomes a new product."""
-    net = net_updates(updates.dropna(subset="product_id"), ["product_id"]).withColumnsRenamed(
+    fields = [last_set(F.col(name)).alias(name) for name in PRODUCT_FIELDS]
+    return updates.groupBy(*by).agg(*fields, F.count_if(pending).alias("updates"))
+
+
+def updated_products(source: Source, updates: DataFrame, add_new: bool = False) -> DataFrame:
+    """The products after valid `updates`. With `add_new`, an unknown id becomes a new product.
+
+    An update that was applied before is not applied again, so it cannot undo a later change by
+    hand. It still overrules an older update that arrives late.
+    """
+    updates, pending = updates.dropna(subset="product_id"), None
+    if APPLIED in source.store:
+        updates = look_up(updates, update_id=source.store.read(APPLIED))
+        pending = ~known("update_id")
+    net = net_updates(updates, ["product_id"], pending).withColumnsRenamed(
         {name: f"new_{name}" for name in PRODUCT_FIELDS}
     )
-    return products.join(net, "product_id", "full" if add_new else "left").select(
+    return source.products.join(net, "product_id", "full" if add_new else "left").select(
         "product_id",
         *[F.coalesce(f"new_{name}", name).alias(name) for name in PRODUCT_FIELDS],
         count_or_zero("updates").alias("updates_applied"),

@@ -1,7 +1,7 @@
 """Text dumps of the source database: one folder of UTF-8 CSV files with headers per table.
 
-The dialect is RFC 4180 as databases export it: a quote is doubled, a backslash means nothing, an
-empty field is null and a quoted empty field is empty text.
+The dialect is the one that databases export: records end in a line feed, a quote is doubled, a
+backslash means nothing, an empty field is null and a quoted empty field is empty text.
 """
 
 import uuid
@@ -23,6 +23,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, the parser takes NUL for this and drops it beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class FileSystem:
     """The Hadoop file system that holds `location`: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -65,6 +66,9 @@ class FileSystem:
         finally:
             self._system.delete(self._path(made), True)
 
+    def _path(self, path: str) -> JavaObject:
+        return self._path_class(str(path))
+
     def _make_new_folder(self, parent: str, prefix: str) -> str:
         made = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(made))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_that_applies
-from tillhouse.intake.products import PRODUCT_FIELDS, apply_updates, valid_updates
+from tillhouse.intake.products import PRODUCT_FIELDS, updated_products, valid_updates
 from tillhouse.operators.keys import highest_key, with_new_keys
 from tillhouse.operators.references import known, look_up
 from tillhouse.plans.sales import with_category
@@ -77,7 +77,7 @@ def product_change_detection(
         }
     )
     return (
-        apply_updates(source.products, valid_updates(source), add_new=True)
+        updated_products(source, valid_updates(source), add_new=True)
         .join(old, "product_id", "left")
         .select(
             "product_id",
@@ -93,12 +93,12 @@ def product_change_detection(
 
 def updated_catalogue(source: Source, changed_before: date | None = None) -> DataFrame:
     """The source products after the valid updates, with their category's name."""
-    products = apply_updates(source.products, valid_updates(source, changed_before))
+    products = updated_products(source, valid_updates(source, changed_before))
     return with_category(products, source.categories)
 
 
-def write_merge(warehouse: Draft, catalogue: DataFrame, merge_date: date) -> int:
-    """Write the merged dimension without publishing it. Returns the number of new versions.
+def write_merge(warehouse: Draft, catalogue: DataFrame, merge_date: date) -> None:
+    """Write the merged dimension without publishing it.
 
     Expiries and new versions both derive from the dimension as it was, and form one table, so
     neither can be seen or applied without the other.
@@ -122,7 +122,6 @@ def write_merge(warehouse: Draft, catalogue: DataFrame, merge_date: date) -> int
         warehouse.replace(PRODUCTS, merged.unionByName(new_versions.select(stored.columns)))
     warehouse.notes["last_product_merge"] = {"date": merge_date.isoformat(), "reclassified": count}
     log.info("merge of %s reclassifies %d products", merge_date, count)
-    return count
 
 
 def reclassify_product(

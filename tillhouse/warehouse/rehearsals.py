@@ -41,13 +41,14 @@ def product_scd2_restart(
 
     def run(number: int, on: date, changed_before: date | None, stops: bool = False) -> DataFrame:
         warehouse = Draft(spark, folder)
-        written = write_merge(warehouse, updated_catalogue(source, changed_before), on)
+        versions_before = warehouse.read(PRODUCTS).count()
+        write_merge(warehouse, updated_catalogue(source, changed_before), on)
         if not stops:
             warehouse.publish()
         published = Snapshot(spark, folder).read(PRODUCTS)
         return published.agg(
             F.lit(number).alias("run"),
-            F.lit(0 if stops else written).cast("bigint").alias("reclassified"),
+            (F.count("*") - versions_before).alias("reclassified"),
             F.count("*").alias("versions"),
             F.count_if("is_current").alias("current_versions"),
         )

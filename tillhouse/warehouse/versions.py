@@ -14,12 +14,19 @@ from tillhouse.intake.products import (
     valid_updates,
 )
 from tillhouse.operators.asof import as_of_join
+from tillhouse.operators.conflicts import first_per_key
 from tillhouse.operators.keys import highest_key, with_new_keys
 from tillhouse.operators.references import only_known
 from tillhouse.plans.sales import sale_lines
+from tillhouse.plans.star import dimension_members
 from tillhouse.scratch import materialize
 from tillhouse.sources.source import Source
-from tillhouse.warehouse.dimensions import LOAD_DATE, ensure_dimension, open_warehouse
+from tillhouse.warehouse.dimensions import (
+    LOAD_DATE,
+    as_current_versions,
+    ensure_dimension,
+    open_warehouse,
+)
 from tillhouse.warehouse.history import PRODUCTS
 
 
@@ -37,8 +44,9 @@ def product_history_replay(
     source, warehouse = Source(spark, source_dir), open_warehouse(spark, warehouse_dir)
     stored = ensure_dimension(warehouse, source, PRODUCTS, load_date)
     identity = ["product_id", "valid_from", "category_id"]
+    first_versions = first_per_key(stored, ["product_id"], ["product_key"])
     versions = (
-        daily_versions(source, load_date)
+        daily_versions(first_versions, valid_updates(source), load_date)
         .join(source.categories, "category_id")
         .join(stored.select(*identity, "product_key"), identity, "left")
     )
@@ -67,9 +75,10 @@ def lines_as_of_product_version(
         order_date.alias("order_date"),
         F.greatest(order_date, F.lit(load_date)).alias("as_of"),
     )
+    first_versions = as_current_versions(dimension_members(source, "product"), load_date)
     bound = as_of_join(
         lines,
-        daily_versions(source, load_date),
+        daily_versions(first_versions, valid_updates(source), load_date),
         on="product_id",
         row_order=("as_of", "line_id"),
         change_order=("valid_from", "product_id"),
@@ -124,22 +133,24 @@ def unsold_versions_after_merge(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def daily_versions(source: Source, load_date: date) -> DataFrame:
+def daily_versions(first_versions: DataFrame, updates: DataFrame, load_date: date) -> DataFrame:
     """The versions that daily merges would make, in one pass instead of one merge per day.
 
     A merge sees the updates of earlier days. They are netted per product and day first, so the
     calendar bounds each window, however many updates a product gets.
     """
-    loaded = only_known(source.products, source.categories, "category_id")
     merged_on = F.date_add(F.greatest(F.col("changed_at").cast("date"), F.lit(load_date)), 1)
-    daily = net_updates(
-        valid_updates(source).withColumn("valid_from", merged_on), ["product_id", "valid_from"]
+    columns = ["product_id", *PRODUCT_FIELDS, "valid_from"]
+    daily = (
+        net_updates(updates.withColumn("valid_from", merged_on), ["product_id", "valid_from"])
+        .join(first_versions.select("product_id", F.col("valid_from").alias("since")), "product_id")
+        .where(F.col("valid_from") > F.col("since"))
     )
     days = Window.partitionBy("product_id").orderBy("valid_from")
     category = F.col("category_id")
     return (
-        loaded.withColumn("valid_from", F.lit(load_date))
-        .unionByName(only_known(daily.drop("updates"), loaded, "product_id"))
+        first_versions.select(columns)
+        .unionByName(daily.select(columns))
         .withColumns({name: F.last(name, ignorenulls=True).over(days) for name in PRODUCT_FIELDS})
         .withColumn("starts_version", ~category.eqNullSafe(F.lag(category).over(days)))
         .where("starts_version")
