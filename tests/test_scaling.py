@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SHOP, rows_of, write_table
+from tests.support import SHOP, rows_of, write_shop, write_table
 from tillhouse.operators.ordered import with_rank
+from tillhouse.operators.sizing import fits_in_broadcast
 from tillhouse.plans import branches, questions, trends
+from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source
@@ -40,6 +42,16 @@ def test_top_lists_are_cut_before_the_shuffle(shuffling_spark, small_data, query
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_a_catalogue_is_broadcast_only_while_its_files_are_small(spark, tmp_path):
+    session = spark.newSession()
+    source = Source(session, write_shop(tmp_path / "a folder at 100%"))
+    catalogue = with_category(source.products, source.categories)
+    assert fits_in_broadcast(catalogue)
+    assert not fits_in_broadcast(session.range(10**12))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert not fits_in_broadcast(catalogue)
+
+
 def test_a_single_group_is_spread_evenly_over_the_slices(shuffling_spark):
     rows = shuffling_spark.range(8_000).withColumn("group", F.lit(1))
     sliced = with_rank(rows, ["group", "id"])

@@ -12,6 +12,7 @@ from tillhouse.models.customers import CUTOFF
 from tillhouse.models.linear import fit_linear
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.references import only_known
+from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
 
@@ -140,13 +141,10 @@ def _pull(expected: DataFrame) -> DataFrame:
 
 def _forecast_cases(star: Star, first_month: date) -> DataFrame:
     """Per series, forecast `origin` and `month`: the real units, and estimates from before then."""
+    categories = star.known("product").select("product_id", "category_id")
+    month = month_start("order_date").alias("month")
     series = (
-        star.lines()
-        .groupBy("branch_id", "product_id", month_start("order_date").alias("month"))
-        .agg(F.sum("quantity").alias("units"))
-        .join(star.known("product"), "product_id")
-        .groupBy(*_SERIES, "month")
-        .agg(F.sum("units").alias("units"))
+        product_group_sums(star.lines(), categories, "branch_id", month)
         .groupBy(_SERIES)
         # One entry per calendar month.
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("units"))

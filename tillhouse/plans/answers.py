@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, week_label
-from tillhouse.functions.money import ratio, subtotal, sum_of, total
+from tillhouse.functions.money import amount, ratio, subtotal, sum_of, total
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.ordered import tile, with_rank
 from tillhouse.operators.references import only_known
+from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import Star
 
 CATEGORY_MONTH = ["year", "month", "category_name"]
@@ -19,19 +20,12 @@ CATEGORY_MONTH = ["year", "month", "category_name"]
 
 def category_months(lines: DataFrame, products: DataFrame, on: str) -> DataFrame:
     """`units_sold`, `total_revenue` and `lines` per calendar month and category name."""
-    per_product = lines.groupBy(on, *calendar_parts("order_date", "year", "month")).agg(
-        F.sum("quantity").alias("units"),
-        subtotal(),
-        F.count("*").alias("lines"),
-    )
-    return (
-        per_product.join(products, on)
-        .groupBy(CATEGORY_MONTH)
-        .agg(
-            F.sum("units").alias("units_sold"),
-            total().alias("total_revenue"),
-            F.sum("lines").alias("lines"),
-        )
+    month = calendar_parts("order_date", "year", "month")
+    return product_group_sums(lines, products.select(on, "category_name"), *month).select(
+        *CATEGORY_MONTH,
+        F.col("units").alias("units_sold"),
+        amount().alias("total_revenue"),
+        "lines",
     )
 
 
@@ -67,15 +61,12 @@ def ranked_customers(star: Star, *details: str) -> DataFrame:
 
 def top_decile_categories(star: Star) -> DataFrame:
     segment = ranked_customers(star).where(F.col("decile") == 1)
-    per_product = (
-        only_known(star.lines(), segment, "customer_key")
-        .groupBy("product_key")
-        .agg(subtotal(), F.sum("quantity").alias("units"))
-    )
+    categories = star.dimension("product").select("product_key", "category_name")
     return (
-        per_product.join(star.dimension("product"), "product_key")
-        .groupBy("category_name")
-        .agg(total().alias("total_revenue"), F.sum("units").alias("total_units"))
+        product_group_sums(only_known(star.lines(), segment, "customer_key"), categories)
+        .select(
+            "category_name", amount().alias("total_revenue"), F.col("units").alias("total_units")
+        )
         .orderBy(F.desc("total_revenue"), "category_name")
     )
 

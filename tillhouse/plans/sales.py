@@ -4,10 +4,11 @@ A sale is an order item whose order is stored and has a timestamp. Plans that ne
 start from `sold_orders`, which sums the items before the join and so shuffles a row per order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import subtotal, with_tally
+from tillhouse.operators.sizing import fits_in_broadcast
 from tillhouse.sources.source import Source
 
 
@@ -37,6 +38,26 @@ def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return order_sums(items).join(dated(orders), "order_id")
 
 
+def product_group_sums(lines: DataFrame, groups: DataFrame, *by: Column | str) -> DataFrame:
+    """`lines`, `units` and `tally` of sale lines per `by` and group of products.
+
+    `groups` has two columns: the product id or key that `lines` has too, and its group. A small
+    catalogue is broadcast. For a large one the lines are first summed per product, so that a
+    bestseller arrives at the join as a few rows.
+    """
+    product, group = groups.columns
+    sums = [F.sum("lines").alias("lines"), F.sum("units").alias("units"), subtotal()]
+    sales = lines.select(
+        *by, product, F.lit(1).alias("lines"), F.col("quantity").alias("units"), "tally"
+    )
+    names = sales.columns[: len(by)]
+    if fits_in_broadcast(groups):
+        groups = F.broadcast(groups)
+    else:
+        sales = sales.groupBy(product, *names).agg(*sums)
+    return sales.join(groups, product).groupBy(*names, group).agg(*sums)
+
+
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The products of known categories, with the category's name."""
     return products.join(categories, "category_id").select(

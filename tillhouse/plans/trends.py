@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts, iso_week_label, month_start, week_start
 from tillhouse.functions.money import TOTAL, amount, or_zero, ratio, subtotal, total
 from tillhouse.functions.rules import count_or_zero
+from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
 
@@ -66,14 +67,12 @@ def category_growth(spark: SparkSession, folder: str) -> DataFrame:
     Months without sales count as 0, so "a year earlier" is always twelve rows back.
     """
     star = open_star(spark, folder)
-    monthly = materialize(
-        star.lines()
-        .groupBy("product_id", month_start("order_date").alias("month_start"))
-        .agg(subtotal())
-        .join(star.known("product"), "product_id")
-        .groupBy("category_id", "month_start")
-        .agg(total().alias("revenue"))
+    sums = product_group_sums(
+        star.lines(),
+        star.known("product").select("product_id", "category_id"),
+        month_start("order_date").alias("month_start"),
     )
+    monthly = materialize(sums.select("category_id", "month_start", amount().alias("revenue")))
     categories = monthly.select("category_id").distinct()
     revenue = F.col("revenue")
     history = Window.partitionBy("category_id").orderBy("month_start")
