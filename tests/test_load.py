@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from tests.support import SHOP, assert_same_rows, rows_of, run_sql, write_shop, write_source
 from tillhouse.intake.products import product_insert_ignore
+from tillhouse.plans.star import DIMENSIONS
+from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft, Snapshot
 from tillhouse.sql_specs import sql_spec
-from tillhouse.warehouse.dimensions import dim_customer_load, dim_time_load
+from tillhouse.warehouse.catch_up import warehouse_catch_up
+from tillhouse.warehouse.dimensions import LOAD_DATE, dim_customer_load, dim_time_load
 from tillhouse.warehouse.increments import (
     dim_customer_upsert,
     dim_product_add_new,
     fact_incremental_append,
 )
 from tillhouse.warehouse.integrity import warehouse_integrity_check
-from tillhouse.warehouse.load import WAREHOUSE_TABLES, warehouse_load
+from tillhouse.warehouse.load import WAREHOUSE_TABLES, fill_with_loadable_rows, warehouse_load
 from tillhouse.warehouse.reports import DASHBOARD_REPORTS, category_sales_refresh, dashboard_refresh
 
 SENT = "2025-01-03 12:00"
@@ -244,3 +247,18 @@ def test_each_kind_of_damage_to_a_warehouse_is_counted(spark, tmp_path, warehous
         ("fact_retail", "fact_key", "repeated", 1),
         ("fact_retail", "line_total", "miscalculated", 1),
     ]
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_catching_up_equals_loading_the_changed_source(spark, request, tmp_path, warehouse, data):
+    source, copy = request.getfixturevalue(data), str(tmp_path / "copy")
+    added = dict(rows_of(warehouse_catch_up(spark, source, copy, warehouse, run_date=LOAD_DATE)))
+    assert added["fact_retail"] > 0 and added["dim_customer"] > 0
+
+    caught_up, reloaded = Snapshot(spark, warehouse), Draft(spark, str(tmp_path / "reloaded"))
+    fill_with_loadable_rows(reloaded, Source(spark, copy), LOAD_DATE)
+    keys = [f"{name}_key" for name in ("fact", *DIMENSIONS)]
+    for table in WAREHOUSE_TABLES:
+        expected = rows_of(reloaded.read(table).drop(*keys))
+        assert rows_of(caught_up.read(table).drop(*keys)) == expected, table
+    assert set(rows_of(warehouse_catch_up(spark, source, copy, warehouse), "rows_added")) == {(0,)}

@@ -12,6 +12,8 @@ from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_shop, write_source
 from tillhouse.models import customers, demand
 from tillhouse.models.catalogue import product_category_suggestion
+from tillhouse.models.elasticity import category_price_elasticity
+from tillhouse.models.forecast import category_units_forecast
 from tillhouse.models.recommendations import customer_product_recommendations, first_unbought
 from tillhouse.plans.sales import sale_lines
 from tillhouse.sources.source import Source
@@ -47,7 +49,7 @@ def test_segments_are_five_tight_clusters(spark, request, data):
         (customers.customer_segments, 2),
         (customers.customer_repeat_prediction, 2),
         (customers.customer_value_prediction, 2),
-        (demand.category_units_forecast, 3),
+        (category_units_forecast, 3),
     ],
 )
 def test_two_look_alike_customers_are_enough_to_fit(spark, tmp_path, model, rows):
@@ -76,7 +78,7 @@ def test_predicted_spend_beats_repeating_the_last_quarter(spark, medium_data):
 
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_data):
-    result = demand.category_units_forecast(spark, medium_data)
+    result = category_units_forecast(spark, medium_data)
     actual, naive, forecast = columns(result, "actual_units", "last_year_units", "forecast_units")
     assert abs(forecast - actual).sum() < abs(naive - actual).sum()
 
@@ -94,7 +96,7 @@ def without_future(tmp_path_factory) -> str:
     [
         (customers.customer_repeat_prediction, "bought_again", "probability"),
         (customers.customer_value_prediction, "actual_revenue", "predicted_revenue"),
-        (demand.category_units_forecast, "actual_units", "forecast_units"),
+        (category_units_forecast, "actual_units", "forecast_units"),
         (customer_product_recommendations, "", "score"),
     ],
 )
@@ -106,6 +108,23 @@ def test_predictions_are_finite_and_ignore_the_future(
     assert_same_rows(with_future, model(spark, without_future).drop(outcome).toArrow())
 
 
+def test_elasticity_needs_more_than_one_price_ratio(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        retail_products=[(1, 1, "a", "0.30"), (2, 1, "b", "2.10"), (3, 2, "c", "8.00")],
+        retail_order_items=[
+            (1, 1, 5, "0.10"),
+            (1, 2, 1, "0.70"),
+            (1, 3, 1, "8.00"),
+            (2, 3, 4, "4.00"),
+        ],
+    )
+    assert rows_of(category_price_elasticity(spark, source)) == [
+        (1, 2, None, None),
+        (2, 2, pytest.approx(0), pytest.approx(-2)),
+    ]
+
+
 def test_most_names_give_their_category_away(spark, medium_data):
     result = product_category_suggestion(spark, medium_data)
     _, filed, suggested, confidence = columns(result, *result.columns)

@@ -88,6 +88,6 @@ def test_the_fact_load_splits_a_hot_customer_order_and_product(spark, tmp_path):
         else:
             write_table(path, table, SHOP[table])
     source = Source(session, str(tmp_path))
-    plan = executed_plan(bind_items(source, SourceStar(source)))
+    plan = executed_plan(bind_items(source.order_items, source.orders, SourceStar(source)))
     split = set(re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan))
     assert split >= {"customer_id", "branch_id", "order_id", "product_id"}

@@ -22,6 +22,9 @@ from tillhouse.sources.store import Draft
 
 INSERTED = "inserted"
 
+# The ids of all orders that `order_intake` has stored in a working copy.
+ORDERS_TAKEN_IN = "orders_taken_in"
+
 
 def customer_insert_ignore(
     spark: SparkSession, source_dir: str, copy_dir: str | None = None
@@ -70,13 +73,13 @@ def order_intake(spark: SparkSession, source_dir: str, copy_dir: str | None = No
     orders = materialize(_with_status(screening.screen_headers(copy.incoming_orders, copy), lines))
     accepted = orders.where(F.col("status") == INSERTED)
     items = only_known(new_items(passed(lines), copy.order_items), accepted, "order_id")
-    taken_in_before = store.read_or_empty("orders_taken_in", like=accepted.select("order_id"))
+    taken_in_before = store.read_or_empty(ORDERS_TAKEN_IN, like=accepted.select("order_id"))
     stored_items, *_ = run_together(
         spark,
         [
             lambda: store.append("retail_order_items", items),
             lambda: store.append("retail_orders", accepted),
-            lambda: store.append("orders_taken_in", accepted.select("order_id")),
+            lambda: store.append(ORDERS_TAKEN_IN, accepted.select("order_id")),
             lambda: _quarantine_refused(store, orders, lines, taken_in_before),
         ],
     )

@@ -1,79 +1,19 @@
-"""Demand: next quarter's units, the response to price, and what an unsold product would sell."""
+"""What a product would sell at a branch that has never sold it."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import ratio
-from tillhouse.functions.rules import all_of, count_or_zero
-from tillhouse.models.customers import CUTOFF
-from tillhouse.models.linear import fit_linear
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.references import only_known
-from tillhouse.plans.sales import product_group_sums
-from tillhouse.plans.star import Star, open_star
+from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
 
-FORECAST_MONTHS = 3
 FITTING_PASSES = 3
 
 # An estimate from little trade is drawn towards the wider average with the weight of these units.
 PRIOR_UNITS = 10.0
 
-_SERIES = ["branch_id", "category_id"]
-
-
-def category_units_forecast(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Units per branch and category for three months from the first of `cutoff`'s month.
-
-    A single series is mostly noise, so the forecast blends its own past with the category's season
-    across the chain and the branch's recent share of trade. The blend is learned by forecasting
-    the two quarters before. Real and last year's units are returned for comparison.
-    """
-    first_month = cutoff.replace(day=1)
-    cases = materialize(_forecast_cases(open_star(spark, folder), first_month))
-    by_branch = F.col("by_branch_share")
-    forecast = fit_linear(
-        cases.where((F.col("origin") < first_month) & (by_branch > 0)),
-        [by_branch, F.col("by_series_share"), F.col("last_year_units")],
-        F.col("actual_units"),
-        untrained=by_branch,
-        intercept=False,
-        # The variance of a count grows with its mean.
-        weight=1 / (by_branch + PRIOR_UNITS),
-    )
-    return cases.where(F.col("origin") == first_month).select(
-        *_SERIES,
-        F.month("month").alias("month"),
-        "actual_units",
-        "last_year_units",
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
-    )
-
-
-def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per category, the least-squares line of ln(quantity) over ln(price paid / list price).
-
-    Its slope is the `elasticity`. There is no line if the category always sold at one price ratio.
-    """
-    star = open_star(spark, folder)
-    # Whole cents are exact in a double, so equal ratios give the very same quotient.
-    paid = F.log(ratio(F.col("unit_price") * 100, F.col("price") * 100))
-    bought = F.log("quantity")
-    varies = F.min(paid) < F.max(paid)
-    return (
-        star.items()
-        .join(star.known("product"), "product_id")
-        .where(all_of(F.col(name) > 0 for name in ("quantity", "unit_price", "price")))
-        .groupBy("category_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.when(varies, F.regr_intercept(bought, paid)).alias("intercept"),
-            F.when(varies, F.regr_slope(bought, paid)).alias("elasticity"),
-        )
-    )
+_DEPARTMENT = ["branch_id", "category_id"]
 
 
 def unsold_pair_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +42,7 @@ def predict_unsold_units(sold: DataFrame, products: DataFrame, branches: DataFra
     for _ in range(FITTING_PASSES):
         appeal = _appeal(pulled)
         pull = materialize(_pull(sold.join(appeal, "product_id")))
-        pulled = sold.join(pull, _SERIES)
+        pulled = sold.join(pull, _DEPARTMENT)
     overall = F.coalesce(sold.agg(F.avg("units")).scalar(), F.lit(0.0))
     catalogue = (
         products.join(_appeal(pulled), "product_id", "left")
@@ -114,7 +54,7 @@ def predict_unsold_units(sold: DataFrame, products: DataFrame, branches: DataFra
     units = F.col("appeal") * F.coalesce("pull", "branch_pull", F.lit(1.0))
     return (
         missing_pairs(catalogue, "product_id", branches, "branch_id", sold)
-        .join(pull.drop("branch_pull"), _SERIES, "left")
+        .join(pull.drop("branch_pull"), _DEPARTMENT, "left")
         .select("product_id", "branch_id", units.alias("predicted_units"))
     )
 
@@ -129,69 +69,11 @@ def _pull(expected: DataFrame) -> DataFrame:
     branch_units, branch_appeal = F.sum(units).over(branch), F.sum(appeal).over(branch)
     branch_pull = (branch_units + PRIOR_UNITS) / (branch_appeal + PRIOR_UNITS)
     return (
-        expected.groupBy(_SERIES)
+        expected.groupBy(_DEPARTMENT)
         .agg(F.sum(units).alias("units"), F.sum(appeal).alias("appeal"))
         .select(
-            *_SERIES,
+            *_DEPARTMENT,
             branch_pull.alias("branch_pull"),
             ((units + PRIOR_UNITS * branch_pull) / (appeal + PRIOR_UNITS)).alias("pull"),
         )
     )
-
-
-def _forecast_cases(star: Star, first_month: date) -> DataFrame:
-    """Per series, forecast `origin` and `month`: the real units, and estimates from before then."""
-    categories = star.known("product").select("product_id", "category_id")
-    month = month_start("order_date").alias("month")
-    series = (
-        product_group_sums(star.lines(), categories, "branch_id", month)
-        .groupBy(_SERIES)
-        # One entry per calendar month.
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("units"))
-    )
-
-    def units(start: str, months: int) -> Column:
-        return count_or_zero(F.try_element_at("units", F.add_months(start, months)))
-
-    def before_origin(first: int, last: int) -> Column:
-        return F.greatest(sum(units("origin", -back) for back in range(first, last + 1)), F.lit(0))
-
-    def summed(value: str, *by: str) -> Column:
-        """Over at most one row per branch and category."""
-        return F.sum(value).over(Window.partitionBy("origin", "month", *by))
-
-    def share(part: Column, whole: Column) -> Column:
-        return F.zeroifnull(ratio(part, whole))
-
-    origins = [F.add_months(F.lit(first_month), -FORECAST_MONTHS * back) for back in range(3)]
-    months = [F.add_months("origin", ahead) for ahead in range(FORECAST_MONTHS)]
-    # The category's month a year ago, grown like the chain; without that year, its recent level.
-    category_units = F.coalesce(
-        summed("last_year_units", "category_id") * ratio(summed("quarter"), summed("year_earlier")),
-        summed("quarter", "category_id") / 3,
-    )
-    branch_share = share(summed("quarter", "branch_id"), summed("quarter"))
-    series_share = share(F.col("year"), summed("year", "category_id"))
-    return (
-        series.withColumn("origin", F.explode(F.array(origins)))
-        .where(F.array_min(F.map_keys("units")) < F.col("origin"))
-        .withColumn("month", F.explode(F.array(months)))
-        .withColumns(
-            {
-                "actual_units": units("month", 0),
-                "last_year_units": units("month", -12),
-                "quarter": before_origin(1, 3),
-                "year_earlier": before_origin(13, 15),
-                "year": before_origin(1, 12),
-            }
-        )
-        .select(
-            *_SERIES,
-            "origin",
-            "month",
-            "actual_units",
-            "last_year_units",
-            (category_units * branch_share).alias("by_branch_share"),
-            (category_units * series_share).alias("by_series_share"),
-        )
-    )

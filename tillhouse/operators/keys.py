@@ -17,6 +17,12 @@ def with_new_keys(rows: DataFrame, key: str, order: Sequence[str], above: int =
     return rows.sortWithinPartitions(*order).select(new_key.alias(key), "*")
 
 
+def with_missing_keys(rows: DataFrame, key: str, order: Sequence[str], above: int) -> DataFrame:
+    """Like `with_new_keys`, for rows of which some have a `key` already and keep it."""
+    keyed = with_new_keys(rows, "_new_key", order, above)
+    return keyed.withColumn(key, F.coalesce(key, "_new_key")).drop("_new_key")
+
+
 def highest_key(rows: DataFrame, key: str) -> int:
     """The greatest `key` in use, 0 if there is none."""
     return rows.agg(F.max(key)).first()[0] or 0

@@ -23,6 +23,7 @@ from tillhouse.sources.source import Source
 from tillhouse.sources.store import Snapshot
 
 ORDER_DIMENSIONS = ("branch", "customer", "employee")
+DIMENSIONS = ("product", *ORDER_DIMENSIONS)
 
 _SOURCE_TABLES = {
     "product": "retail_products",
@@ -111,7 +112,7 @@ class SourceStar(Star):
         return self._source.order_items
 
     def lines(self) -> DataFrame:
-        return _ids_as_keys(sale_lines(self._source), "product", *ORDER_DIMENSIONS)
+        return _ids_as_keys(sale_lines(self._source), *DIMENSIONS)
 
     def orders(self) -> DataFrame:
         return _ids_as_keys(sold_orders(self.items(), self._source.orders), *ORDER_DIMENSIONS)

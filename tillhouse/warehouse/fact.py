@@ -58,7 +58,7 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     source = Source(spark, source_dir)
     sums = (
-        with_tally(bind_items(source, SourceStar(source), ("branch", "customer")))
+        with_tally(bind_items(source.order_items, source.orders, SourceStar(source)))
         .groupBy(F.coalesce("reason", F.lit(LOADED)).alias("outcome"))
         .agg(
             F.count("*").alias("lines"),
@@ -75,15 +75,13 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def bind_items(
-    source: Source, star: Star, order_dimensions: tuple[str, ...] = ORDER_DIMENSIONS
-) -> DataFrame:
-    """Every source item with its keys in `star`, and the `reason` if it cannot be a fact line.
+def bind_items(items: DataFrame, orders: DataFrame, star: Star) -> DataFrame:
+    """Every item with its keys in `star`, and the `reason` if it cannot be a fact line.
 
     The order's keys are looked up before the items join, once per order instead of once per line.
     """
-    orders = with_keys(source.orders, star, *order_dimensions).withColumn("has_order", F.lit(True))
-    lines = with_keys(source.order_items.join(orders, "order_id", "left"), star, "product")
+    orders = with_keys(orders, star, *ORDER_DIMENSIONS).withColumn("has_order", F.lit(True))
+    lines = with_keys(items.join(orders, "order_id", "left"), star, "product")
     no_order = F.when(F.col("has_order").isNull(), "no_order")
     return as_fact_lines(lines).withColumn("reason", F.coalesce(no_order, "reason"))
 

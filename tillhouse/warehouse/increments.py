@@ -11,9 +11,9 @@ from tillhouse.intake.inserts import new_items
 from tillhouse.intake.products import new_products
 from tillhouse.intake.screening import failed, passed, screen_customers, screen_sale_lines
 from tillhouse.operators.conflicts import last_per_key, stored_matches
-from tillhouse.operators.keys import highest_key, with_new_keys
+from tillhouse.operators.keys import highest_key, with_missing_keys, with_new_keys
 from tillhouse.plans.sales import with_category
-from tillhouse.plans.star import ORDER_DIMENSIONS, WarehouseStar
+from tillhouse.plans.star import DIMENSIONS, WarehouseStar
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import CUSTOMER_DETAILS, ITEM_KEY
@@ -32,8 +32,6 @@ from tillhouse.warehouse.load import fill_with_loadable_rows
 
 CUSTOMERS = "dim_customer"
 
-_DIMENSIONS = ("product", *ORDER_DIMENSIONS)
-
 
 def fact_incremental_append(
     spark: SparkSession,
@@ -54,11 +52,10 @@ def fact_incremental_append(
     )
     fact = warehouse.read(FACT)
     stored_pairs = source.order_items.select(ITEM_KEY).unionByName(fact.select(ITEM_KEY))
-    keyed = with_keys(new_items(passed(feed), stored_pairs), WarehouseStar(warehouse), *_DIMENSIONS)
+    keyed = with_keys(new_items(passed(feed), stored_pairs), WarehouseStar(warehouse), *DIMENSIONS)
     lines = materialize(as_fact_lines(keyed))
-    new = with_new_keys(passed(lines), "fact_key", ITEM_KEY, highest_key(fact, "fact_key"))
-    appended = warehouse.append(FACT, new.select(FACT_COLUMNS))
-    _extend_calendar(warehouse, appended)
+    appended = append_fact_lines(warehouse, passed(lines))
+    extend_calendar(warehouse, appended)
     left_out = failed(feed).unionByName(failed(lines).select(feed.columns))
     warehouse.append_new("set_aside_feed_lines", left_out, "line_id")
     warehouse.publish()
@@ -98,17 +95,35 @@ def dim_product_add_new(
     The history merge skips such products, so without this their sales would be held back for good.
     """
     source, warehouse = Source(spark, source_dir), open_warehouse(spark, warehouse_dir)
-    stored = ensure_dimension(warehouse, source, PRODUCTS)
+    ensure_dimension(warehouse, source, PRODUCTS)
     catalogue = with_category(source.products.unionByName(new_products(source)), source.categories)
-    versions = as_current_versions(catalogue.join(stored, "product_id", "left_anti"), valid_from)
-    above = highest_key(stored, "product_key")
-    added = warehouse.append(
-        PRODUCTS, with_new_keys(versions, "product_key", ["product_id"], above)
-    )
+    added = append_members(warehouse, "product", as_current_versions(catalogue, valid_from))
     warehouse.publish()
     return added
 
 
+def append_members(warehouse: Draft, dimension: str, members: DataFrame) -> DataFrame:
+    """Add the `members` whose id the dimension lacks, under unused keys, and return them."""
+    table, key, member_id = f"dim_{dimension}", f"{dimension}_key", f"{dimension}_id"
+    stored = warehouse.read(table)
+    new = members.join(stored, member_id, "left_anti")
+    return warehouse.append(table, with_new_keys(new, key, [member_id], highest_key(stored, key)))
+
+
+def append_fact_lines(warehouse: Draft, lines: DataFrame) -> DataFrame:
+    """Add bound lines to the fact under unused keys, and return them."""
+    above = highest_key(warehouse.read(FACT), "fact_key")
+    keyed = with_new_keys(lines.select(FACT_COLUMNS[1:]), "fact_key", ITEM_KEY, above)
+    return warehouse.append(FACT, keyed)
+
+
+def extend_calendar(warehouse: Draft, rows: DataFrame) -> DataFrame:
+    """Stretch dim_time, without gaps, over the `date_key` of `rows`. Returns the added days."""
+    keys = warehouse.read("dim_time").select("date_key").unionByName(rows.select("date_key"))
+    days = calendar(keys.select(date_of_key(F.col("date_key")).alias("day")), "day")
+    return warehouse.append_new("dim_time", days, "date_key")
+
+
 def _customer_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
     details = F.struct(*CUSTOMER_DETAILS)
     old = stored_matches(stored, records, ["customer_id"]).select(
@@ -123,11 +138,5 @@ def _customer_changes(stored: DataFrame, records: DataFrame) -> DataFrame:
         .select(*stored.columns, action.alias("action"))
         .dropna(subset="action")
     )
-    keyed = with_new_keys(changes, "new_key", ["customer_id"], highest_key(stored, "customer_key"))
-    return keyed.withColumn("customer_key", F.coalesce("customer_key", "new_key")).drop("new_key")
-
-
-def _extend_calendar(warehouse: Draft, lines: DataFrame) -> None:
-    keys = warehouse.read("dim_time").select("date_key").unionByName(lines.select("date_key"))
-    days = calendar(keys.select(date_of_key(F.col("date_key")).alias("day")), "day")
-    warehouse.append_new("dim_time", days, "date_key")
+    above = highest_key(stored, "customer_key")
+    return with_missing_keys(changes, "customer_key", ["customer_id"], above)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, sum_of
 from tillhouse.operators.conflicts import repeated_keys
 from tillhouse.operators.stack import stack
-from tillhouse.plans.star import ORDER_DIMENSIONS, WarehouseStar
+from tillhouse.plans.star import DIMENSIONS, WarehouseStar
 from tillhouse.quality.constraints import schema_breaches
 from tillhouse.session import run_together
 from tillhouse.sources.source import Source
@@ -114,7 +114,8 @@ def _write(warehouse: Draft, source: Source, tables: Sequence[str], load_date: d
     dimensions = [table for table in tables if table != FACT]
     run_together(source.spark, [partial(write_dimension, table) for table in dimensions])
     if FACT in tables:
-        write_fact(warehouse, bind_items(source, WarehouseStar(warehouse)))
+        bound = bind_items(source.order_items, source.orders, WarehouseStar(warehouse))
+        write_fact(warehouse, bound)
 
 
 def _source_problems(source: Source) -> list[str]:
@@ -129,7 +130,7 @@ def _warehouse_problems(warehouse: Draft, written: Sequence[str]) -> list[str]:
             F.lit(f"dim_{name}: id with several current rows").alias("problem"),
             F.col(f"{name}_id").alias("id"),
         )
-        for name in ("product", *ORDER_DIMENSIONS)
+        for name in DIMENSIONS
     )
     findings = [repeated_keys(ambiguous, ["problem", "id"]).select("problem")]
     if FACT in written:

@@ -15,7 +15,7 @@ from tillhouse.intake.products import (
 )
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.conflicts import first_per_key
-from tillhouse.operators.keys import highest_key, with_new_keys
+from tillhouse.operators.keys import highest_key, with_missing_keys
 from tillhouse.operators.references import only_known
 from tillhouse.plans.sales import sale_lines
 from tillhouse.plans.star import dimension_members
@@ -50,8 +50,8 @@ def product_history_replay(
         .join(source.categories, "category_id")
         .join(stored.select(*identity, "product_key"), identity, "left")
     )
-    keyed = with_new_keys(versions, "new_key", identity, highest_key(stored, "product_key"))
-    keyed = keyed.withColumn("product_key", F.coalesce("product_key", "new_key"))
+    above = highest_key(stored, "product_key")
+    keyed = with_missing_keys(versions, "product_key", identity, above)
     history = warehouse.replace(PRODUCTS, keyed.select(stored.columns))
     lost = stored.join(history, "product_key", "left_anti")
     if fault := broken_versions(history).unionByName(lost).first():
