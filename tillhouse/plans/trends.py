@@ -18,7 +18,8 @@ _ROLLUP_COLUMNS = [*PLACE_LEVELS["branch"], *TIME_LEVELS["quarter"]]
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and revenue of each dated order, with its calendar year and ISO week."""
-    return open_star(spark, folder).orders().select(
+    orders = open_star(spark, folder).orders()
+    return orders.select(
         "order_id",
         *calendar_parts("order_date", "year", "week"),
         "lines",
