@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import rows_of, run_sql, write_source
 from tillhouse.plans import estimates
+from tillhouse.sources.source import Source
 from tillhouse.sources.store import Snapshot
-from tillhouse.sql_specs import expand
+from tillhouse.sql_specs import sql_spec
 
 RANK_ERROR = 0.005
 
@@ -17,8 +18,8 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(folder: str, statement: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(folder, expand(statement)).to_pylist()]
+def exact(folder: str, spec: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(folder, sql_spec(spec)).to_pylist()]
 
 
 def assert_quantile(values: list[Decimal], percentile: int, estimate: Decimal) -> None:
@@ -29,15 +30,7 @@ def assert_quantile(values: list[Decimal], percentile: int, estimate: Decimal) -
 
 
 def test_distinct_buyers_at_every_level(spark, folder):
-    expected = exact(
-        folder,
-        """SELECT region_id, month, count(*), count(DISTINCT customer_id)
-           FROM (SELECT *, date_trunc('month', order_timestamp)::DATE AS month FROM retail_orders)
-           JOIN retail_branches USING (branch_id)
-           WHERE month IS NOT NULL
-           GROUP BY CUBE (region_id, month)
-           ORDER BY ALL NULLS FIRST""",
-    )
+    expected = exact(folder, "distinct_buyers")
     actual = rows_of(estimates.approx_distinct_customers(spark, folder))
     assert [row[:3] for row in actual] == [row[:3] for row in expected]
     for (*_, estimate), (*_, buyers) in zip(actual, expected):
@@ -48,16 +41,13 @@ def test_stored_sketches_answer_a_total_that_was_not_asked_for(spark, medium_dat
     estimates.approx_distinct_customers(spark, medium_data, str(tmp_path))
     sketches = Snapshot(spark, str(tmp_path)).read("buyer_sketches")
     year = estimates.combine_buyer_sketches(sketches.where("year(month_start) = 2023"), []).first()
-    [(buyers,)] = exact(
-        medium_data,
-        "SELECT count(DISTINCT customer_id) FROM retail_orders WHERE year(order_timestamp) = 2023",
-    )
+    orders = Source(spark, medium_data).orders.where("year(order_timestamp) = 2023")
+    buyers = orders.select("customer_id").distinct().count()
     assert year.approx_customers == pytest.approx(buyers, rel=0.05)
 
 
 def test_decile_bounds(spark, folder):
-    spent = exact(folder, "SELECT sum(amount) FROM $sale_lines GROUP BY customer_id")
-    values = [value for (value,) in spent]
+    values = [revenue for *_, revenue in exact(folder, "buying_habits")]
     bounds = rows_of(estimates.approx_value_decile_bounds(spark, folder))
     assert [row[:2] for row in bounds] == [(p, len(values)) for p in range(10, 100, 10) if values]
     for percentile, _, estimate in bounds:
@@ -65,9 +55,7 @@ def test_decile_bounds(spark, folder):
 
 
 def test_weekly_quantiles(spark, folder):
-    weekly = """SELECT date_trunc('week', order_date)::DATE, list(amount)
-                FROM $sold_orders GROUP BY 1"""
-    weeks = dict(exact(folder, weekly))
+    weeks = dict(exact(folder, "weekly_order_values"))
     quantiles = rows_of(estimates.approx_weekly_order_quantiles(spark, folder))
     assert [row[:3] for row in quantiles] == [
         (week, percentile, len(values))
@@ -81,7 +69,7 @@ def test_weekly_quantiles(spark, folder):
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_bestsellers(request, session, folder):
     spark = request.getfixturevalue(session)
-    counts = exact(folder, "SELECT product_id, count(*) FROM retail_order_items GROUP BY 1")
+    counts = exact(folder, "product_line_counts")
     lines = sum(count for _, count in counts)
     expected = sorted((product, count, lines) for product, count in counts if count * 500 >= lines)
     assert rows_of(estimates.approx_bestsellers(spark, folder)) == expected

@@ -17,7 +17,7 @@ from tillhouse.models.forecast import category_units_forecast
 from tillhouse.models.recommendations import customer_product_recommendations, first_unbought
 from tillhouse.plans.sales import sale_lines
 from tillhouse.sources.source import Source
-from tillhouse.sql_specs import expand
+from tillhouse.sql_specs import sql_spec
 
 
 def columns(result, *names: str) -> np.ndarray:
@@ -149,11 +149,11 @@ def test_the_only_product_gets_no_suggestion(spark, tmp_path):
     assert rows_of(product_category_suggestion(spark, source)) == [(1, 1, None, 0.0)]
 
 
-def purchases(folder: str, comparison: str) -> dict[int, set[int]]:
-    statement = f"SELECT * FROM $sale_lines WHERE order_date {comparison} '{customers.CUTOFF}'"
+def purchases(folder: str, before_cutoff: bool) -> dict[int, set[int]]:
     bought = defaultdict(set)
-    for line in run_sql(folder, expand(statement)).to_pylist():
-        bought[line["customer_id"]].add(line["product_id"])
+    for line in run_sql(folder, sql_spec("sale_lines")).to_pylist():
+        if (line["order_date"] < customers.CUTOFF) == before_cutoff:
+            bought[line["customer_id"]].add(line["product_id"])
     return bought
 
 
@@ -185,7 +185,7 @@ def test_the_shortcut_to_the_best_unbought_products_equals_scoring_them_all(spar
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_recommendation_lists_are_full_new_and_in_order(spark, request, data):
     folder = request.getfixturevalue(data)
-    earlier, lists = purchases(folder, "<"), defaultdict(list)
+    earlier, lists = purchases(folder, before_cutoff=True), defaultdict(list)
     recommendations = rows_of(customer_product_recommendations(spark, folder))
     for customer, position, product, score in recommendations:
         lists[customer].append((score, product))
@@ -198,10 +198,10 @@ def test_recommendation_lists_are_full_new_and_in_order(spark, request, data):
 
 
 def test_recommendations_are_bought_more_often_than_bestsellers(spark, medium_data):
-    later = purchases(medium_data, ">=")
+    later = purchases(medium_data, before_cutoff=False)
     result = customer_product_recommendations(spark, medium_data)
     hits = sum(item in later[buyer] for buyer, item in rows_of(result, "customer_id", "product_id"))
-    popular = most_popular_unbought(purchases(medium_data, "<"))
+    popular = most_popular_unbought(purchases(medium_data, before_cutoff=True))
     assert hits > sum(item in later[buyer] for buyer in popular for item in popular[buyer])
 
 
@@ -222,8 +222,7 @@ def test_demand_of_hidden_pairs_is_predicted_better_than_by_the_products_mean(sp
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
 def test_every_unsold_pair_gets_a_demand(spark, request, data):
     folder = request.getfixturevalue(data)
-    unsold = """SELECT product_id, branch_id FROM retail_products, retail_branches
-                EXCEPT SELECT product_id, branch_id FROM $sale_lines"""
+    unsold = run_sql(folder, sql_spec("never_sold_pairs"))
     result = demand.unsold_pair_demand(spark, folder).toArrow()
-    assert_same_rows(result, run_sql(folder, expand(unsold)), ignoring=["predicted_units"])
+    assert_same_rows(result, unsold, ignoring=["predicted_units"])
     assert all(0 <= units < float("inf") for units in result["predicted_units"].to_pylist())

@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -122,6 +123,16 @@ def test_nobody_can_write_while_the_state_is_pinned(spark, database):
     add_region()
 
 
+def test_postgresql_tasks_are_told_to_adopt_the_exported_snapshot(spark):
+    # A stand-in connection and snapshot id, made up for the test.
+    with patch("tillhouse.sources.database.connect") as connecting:
+        statement = connecting.return_value.__enter__.return_value.createStatement.return_value
+        statement.executeQuery.return_value.getString.return_value = "0003-001B-1"
+        with pinned_state(spark, Database("jdbc:postgresql://db.example/shop")) as options:
+            assert options["sessionInitStatement"].endswith("SNAPSHOT '0003-001B-1'")
+    assert not any("LOCK" in call.args[0] for call in statement.execute.call_args_list)
+
+
 def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
     shop = Source(spark, write_shop(tmp_path / "shop"))
     shop.orders.repartition(2).write.parquet(str(Path(tmp_path, "split", "retail_orders.parquet")))

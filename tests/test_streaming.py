@@ -1,9 +1,11 @@
 """Streams give the batch answer however their input is split, and wherever they are stopped."""
 
+import os
 import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -46,10 +48,33 @@ class Feeds:
             else:
                 write_table(path, table, tables.get(table, []))
 
-    def deliver(self, table: str, rows: list[tuple]) -> None:
+    def deliver(self, table: str, rows: list[tuple], age_days: int = 0) -> None:
         folder = Path(self.source, f"{table}.parquet")
-        write_table(folder / "_arriving", table, rows)
-        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+        arriving, written_at = folder / "_arriving", time.time() - age_days * 86_400
+        write_table(arriving, table, rows)
+        os.utime(arriving, (written_at, written_at))
+        arriving.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+@contextmanager
+def running(spark, job, feeds: Feeds):
+    """Keep `job` running. Yields a function that waits for a number of published batches."""
+    session = spark.newSession()
+
+    def after_batches(batches: int) -> Snapshot:
+        deadline = time.monotonic() + 60
+        while (tables := Snapshot(spark, feeds.output)).version < batches:
+            assert time.monotonic() < deadline and not stream.done()
+            time.sleep(0.2)
+        return tables
+
+    with ThreadPoolExecutor() as pool:
+        stream = pool.submit(job, session, feeds.source, feeds.output, Pace(every="1 second"))
+        try:
+            yield after_batches
+        finally:
+            for query in session.streams.active:
+                query.stop()
 
 
 def _run_with_stops(spark, job, folder: Path, stops: dict) -> tuple:
@@ -140,6 +165,15 @@ def test_an_alert_is_withdrawn_only_for_a_line_that_was_sent_in_time(spark, tmp_
     assert alerts() == [(4,)]
 
 
+def test_a_running_stream_takes_a_file_written_long_before_it_arrived(spark, tmp_path):
+    feeds = Feeds(tmp_path, SHOP, ["incoming_orders"])
+    feeds.deliver("incoming_orders", [(3, 40, NOON, 10, 20, False, NOON)])
+    with running(spark, orders.stream_order_intake, feeds) as after_batches:
+        after_batches(1)
+        feeds.deliver("incoming_orders", [(4, 40, NOON, 10, 20, False, NOON)], age_days=365)
+        assert rows_of(after_batches(2).read("accepted_orders"), "order_id") == [(3,), (4,)]
+
+
 def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, tmp_path):
     feeds = Feeds(tmp_path, SHOP, [])
     reports.stream_category_sales(spark, feeds.source, feeds.output)
@@ -150,26 +184,12 @@ def test_a_stream_refuses_to_start_over_on_tables_that_it_has_filled(spark, tmp_
 
 
 def test_a_running_stream_holds_an_alert_back_until_its_hour_has_passed(spark, tmp_path):
-    feeds, session = Feeds(tmp_path, SHOP, TILLS), spark.newSession()
-
-    def alerts_after(batches: int) -> list[tuple]:
-        deadline = time.monotonic() + 120
-        while (tables := Snapshot(spark, feeds.output)).version < batches:
-            assert time.monotonic() < deadline and not running.done()
-            time.sleep(0.2)
-        return rows_of(tables.read("alerts"), "order_id")
-
+    feeds = Feeds(tmp_path, SHOP, TILLS)
     feeds.deliver("incoming_orders", [(3, 40, NOON, 10, 20, False, NOON)])
-    job, pace = orders.stream_orders_without_items, Pace(every="1 second")
-    with ThreadPoolExecutor() as pool:
-        running = pool.submit(job, session, feeds.source, feeds.output, pace)
-        try:
-            assert alerts_after(batches=1) == []
-            feeds.deliver("incoming_order_items", [(1, 4, 30, 1, "4.00", "2025-01-03 14:00")])
-            assert alerts_after(batches=2) == [(3,)]
-        finally:
-            for query in session.streams.active:
-                query.stop()
+    with running(spark, orders.stream_orders_without_items, feeds) as after_batches:
+        assert not after_batches(1).has_rows("alerts")
+        feeds.deliver("incoming_order_items", [(1, 4, 30, 1, "4.00", "2025-01-03 14:00")])
+        assert rows_of(after_batches(2).read("alerts"), "order_id") == [(3,)]
 
 
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):

@@ -10,6 +10,7 @@ WITH RECURSIVE holders AS (
     WHERE holding >= 20
       AND holding * 10000 >= (SELECT count(DISTINCT order_id) FROM retail_order_items)
 )
-SELECT DISTINCT array_to_string(products, ',') AS product_ids, len(products)::INT AS set_size, baskets
+SELECT DISTINCT array_to_string(products, ',') AS product_ids,
+       len(products)::INT AS set_size, baskets
 FROM holders
 WHERE len(products) > 1

@@ -3,7 +3,8 @@ WITH lines AS (
     FROM $sale_lines
     JOIN retail_branches USING (branch_id)
 )
-SELECT CASE grouping(region_id, branch_id) WHEN 0 THEN 'branch' WHEN 1 THEN 'region' ELSE 'chain' END
+SELECT CASE grouping(region_id, branch_id) WHEN 0 THEN 'branch' WHEN 1
+    THEN 'region' ELSE 'chain' END
            AS place_level,
        CASE grouping(year, quarter) WHEN 0 THEN 'quarter' WHEN 1 THEN 'year' ELSE 'all' END
            AS time_level,

@@ -12,7 +12,8 @@ WITH children(table_name, column_name, ids) AS (
     UNION ALL SELECT 'retail_order_items', 'order_id', list(order_id) FROM retail_order_items
     UNION ALL SELECT 'retail_order_items', 'product_id', list(product_id) FROM retail_order_items
     UNION ALL SELECT 'incoming_order_items', 'order_id', list(order_id) FROM incoming_order_items
-    UNION ALL SELECT 'incoming_order_items', 'product_id', list(product_id) FROM incoming_order_items
+    UNION ALL SELECT 'incoming_order_items', 'product_id', list(product_id)
+              FROM incoming_order_items
 ), parents(column_name, id) AS (
     SELECT 'region_id', region_id FROM retail_regions
     UNION ALL SELECT 'category_id', category_id FROM retail_categories

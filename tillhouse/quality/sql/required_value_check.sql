@@ -11,7 +11,8 @@ WITH cells AS (
     FROM incoming_orders
     UNION ALL
     SELECT 'incoming_order_items', unnest(['order_id', 'product_id', 'quantity', 'unit_price']),
-           count(*), unnest([count(order_id), count(product_id), count(quantity), count(unit_price)])
+           count(*),
+           unnest([count(order_id), count(product_id), count(quantity), count(unit_price)])
     FROM incoming_order_items
     UNION ALL
     SELECT 'retail_orders', 'order_timestamp', count(*), count(order_timestamp) FROM retail_orders

@@ -36,7 +36,8 @@ WITH findings(table_name, finding) AS (
         ('employee_id', 'repeated', count(employee_id) - count(DISTINCT employee_id)),
         ('email', 'repeated', count(email) - count(DISTINCT email)),
         ('branch_id', 'no_parent',
-         (SELECT count(branch_id) FROM retail_employees ANTI JOIN retail_branches USING (branch_id)))
+         (SELECT count(branch_id) FROM retail_employees
+          ANTI JOIN retail_branches USING (branch_id)))
     ]) FROM retail_employees
     UNION ALL
     SELECT 'retail_products', unnest([
@@ -49,7 +50,8 @@ WITH findings(table_name, finding) AS (
         ('product_id', 'repeated', count(product_id) - count(DISTINCT product_id)),
         ('name', 'repeated', count(name) - count(DISTINCT name)),
         ('category_id', 'no_parent',
-         (SELECT count(category_id) FROM retail_products ANTI JOIN retail_categories USING (category_id)))
+         (SELECT count(category_id) FROM retail_products
+          ANTI JOIN retail_categories USING (category_id)))
     ]) FROM retail_products
     UNION ALL
     SELECT 'retail_customers', unnest([
@@ -73,11 +75,13 @@ WITH findings(table_name, finding) AS (
         ('branch_id', 'missing', count(*) - count(branch_id)),
         ('order_id', 'repeated', count(order_id) - count(DISTINCT order_id)),
         ('customer_id', 'no_parent',
-         (SELECT count(customer_id) FROM retail_orders ANTI JOIN retail_customers USING (customer_id))),
+         (SELECT count(customer_id) FROM retail_orders
+          ANTI JOIN retail_customers USING (customer_id))),
         ('branch_id', 'no_parent',
          (SELECT count(branch_id) FROM retail_orders ANTI JOIN retail_branches USING (branch_id))),
         ('employee_id', 'no_parent',
-         (SELECT count(employee_id) FROM retail_orders ANTI JOIN retail_employees USING (employee_id)))
+         (SELECT count(employee_id) FROM retail_orders
+          ANTI JOIN retail_employees USING (employee_id)))
     ]) FROM retail_orders
     UNION ALL
     SELECT 'retail_order_items', unnest([
@@ -91,7 +95,8 @@ WITH findings(table_name, finding) AS (
         ('order_id', 'no_parent',
          (SELECT count(order_id) FROM retail_order_items ANTI JOIN retail_orders USING (order_id))),
         ('product_id', 'no_parent',
-         (SELECT count(product_id) FROM retail_order_items ANTI JOIN retail_products USING (product_id)))
+         (SELECT count(product_id) FROM retail_order_items
+          ANTI JOIN retail_products USING (product_id)))
     ]) FROM retail_order_items
 )
 SELECT table_name, finding[1] AS columns, finding[2] AS rule, finding[3] AS bad_rows

@@ -40,10 +40,12 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, pace: Pace) ->
     """`<table>.parquet` of the source folder, a file or a folder that files arrive in."""
     if not FileSystem(spark, source_dir).exists(f"{source_dir}/{table}.parquet"):
         raise FileNotFoundError(f"{source_dir} has no {table}.parquet to stream from")
+    # By default Spark ignores a file that was written over a week before the newest one it saw.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if pace.max_files is None:
-        reader = spark.readStream.option("maxBytesPerTrigger", pace.max_bytes)
+        reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
     else:
-        reader = spark.readStream.option("maxFilesPerTrigger", pace.max_files)
+        reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.schema(SCHEMAS[table]).parquet(f"{source_dir}/{{{table}.parquet}}")
 

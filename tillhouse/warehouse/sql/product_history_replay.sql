@@ -8,7 +8,8 @@ WITH dated AS (
 ), versions AS (
     SELECT product_id, category_id, name, price, valid_from
     FROM seen
-    QUALIFY category_id IS DISTINCT FROM lag(category_id) OVER (PARTITION BY product_id ORDER BY step)
+    QUALIFY category_id
+            IS DISTINCT FROM lag(category_id) OVER (PARTITION BY product_id ORDER BY step)
 )
 SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to,
        valid_to IS NULL AS is_current
