@@ -16,7 +16,7 @@ from tillhouse.models.elasticity import category_price_elasticity
 from tillhouse.models.forecast import category_units_forecast
 from tillhouse.models.recommendations import customer_product_recommendations, first_unbought
 from tillhouse.plans.sales import sale_lines
-from tillhouse.sources.source import Source
+from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.sql_specs import sql_spec
 
 
@@ -83,6 +83,23 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_data):
     assert abs(forecast - actual).sum() < abs(naive - actual).sum()
 
 
+@pytest.mark.parametrize("month", ["2024-05", "2024-09"])
+def test_one_wholesale_order_does_not_derail_the_forecast(spark, medium_data, tmp_path, month):
+    copy = WorkingCopy(spark, medium_data, str(tmp_path / "copy"))
+    branch, product = copy.branches.first().branch_id, copy.products.first().product_id
+    wholesale = write_source(
+        tmp_path / "wholesale",
+        retail_orders=[(-1, 1, f"{month}-15 10:00", branch, None)],
+        retail_order_items=[(-1, product, 1_000_000, "0.40")],
+    )
+    for table in ("retail_orders", "retail_order_items"):
+        copy.store.append(table, Source(spark, wholesale).table(table))
+    copy.store.publish()
+    result = category_units_forecast(spark, copy.store.root)
+    actual, naive, forecast = columns(result, "actual_units", "last_year_units", "forecast_units")
+    assert abs(forecast - actual).sum() < abs(naive - actual).sum()
+
+
 @pytest.fixture(scope="module")
 def without_future(tmp_path_factory) -> str:
     tables = awkward_tables(seed=1)

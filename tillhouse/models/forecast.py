@@ -19,6 +19,9 @@ FORECAST_MONTHS = 3
 # Even a series that hardly sells is taken to vary like one that sells this many units a month.
 NOISE_FLOOR_UNITS = 10.0
 
+# Beyond this multiple of a series' second-best month, units are a one-off that teaches nothing.
+SPIKE_FACTOR = 3
+
 _SERIES = ["branch_id", "category_id"]
 
 
@@ -34,8 +37,8 @@ def category_units_forecast(spark: SparkSession, folder: str, cutoff: date = CUT
     by_branch = F.col("by_branch_share")
     forecast = fit_linear(
         cases.where((F.col("origin") < first_month) & (by_branch > 0)),
-        [by_branch, F.col("by_series_share"), F.col("last_year_units")],
-        F.col("actual_units"),
+        [by_branch, F.col("by_series_share"), F.col("usual_last_year")],
+        F.col("usual_units"),
         untrained=by_branch,
         intercept=False,
         # The variance of a count grows with its mean.
@@ -64,8 +67,11 @@ def _forecast_cases(star: Star, first_month: date) -> DataFrame:
     def units(start: str, months: int) -> Column:
         return count_or_zero(F.try_element_at("units", F.add_months(start, months)))
 
+    def usual(start: str, months: int) -> Column:
+        return F.greatest(F.least(units(start, months), F.col("ceiling")), F.lit(0))
+
     def before_origin(first: int, last: int) -> Column:
-        return F.greatest(sum(units("origin", -back) for back in range(first, last + 1)), F.lit(0))
+        return sum(usual("origin", -back) for back in range(first, last + 1))
 
     def summed(value: str, *by: str) -> Column:
         """Over at most one row per branch and category."""
@@ -76,9 +82,11 @@ def _forecast_cases(star: Star, first_month: date) -> DataFrame:
 
     origins = [F.add_months(F.lit(first_month), -FORECAST_MONTHS * back) for back in range(3)]
     months = [F.add_months("origin", ahead) for ahead in range(FORECAST_MONTHS)]
+    earlier = F.map_values(F.map_filter("units", lambda month, _: month < F.col("origin")))
+    second_best_month = F.get(F.sort_array(earlier, asc=False), 1)
     # The category's month a year ago, grown like the chain; without that year, its recent level.
     category_units = F.coalesce(
-        summed("last_year_units", "category_id") * ratio(summed("quarter"), summed("year_earlier")),
+        summed("usual_last_year", "category_id") * ratio(summed("quarter"), summed("year_earlier")),
         summed("quarter", "category_id") / 3,
     )
     branch_share = share(summed("quarter", "branch_id"), summed("quarter"))
@@ -86,11 +94,14 @@ def _forecast_cases(star: Star, first_month: date) -> DataFrame:
     return (
         series.withColumn("origin", F.explode(F.array(origins)))
         .where(F.array_min(F.map_keys("units")) < F.col("origin"))
+        .withColumn("ceiling", SPIKE_FACTOR * (second_best_month + NOISE_FLOOR_UNITS))
         .withColumn("month", F.explode(F.array(months)))
         .withColumns(
             {
                 "actual_units": units("month", 0),
                 "last_year_units": units("month", -12),
+                "usual_units": usual("month", 0),
+                "usual_last_year": usual("month", -12),
                 "quarter": before_origin(1, 3),
                 "year_earlier": before_origin(13, 15),
                 "year": before_origin(1, 12),
@@ -102,6 +113,8 @@ def _forecast_cases(star: Star, first_month: date) -> DataFrame:
             "month",
             "actual_units",
             "last_year_units",
+            "usual_units",
+            "usual_last_year",
             (category_units * branch_share).alias("by_branch_share"),
             (category_units * series_share).alias("by_series_share"),
         )
