@@ -1,11 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import FileSystem
@@ -52,5 +53,5 @@ def _shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return spark.sparkContext.getCheckpointDir()
+    # A local session is one process, so Spark's own working folder serves, and goes with it.
+    return f"file:{Path(SparkFiles.getRootDirectory()).parent}"

@@ -43,17 +43,24 @@ class FileSystem:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
+        self.create(folder, name, text.encode("utf-8"))
+
+    def create(self, folder: str, name: str, content: bytes) -> None:
         """Make the file appear whole or not at all. Raises FileExistsError if it is there."""
         pending = self._path(f"{folder}/.{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         path = f"{folder}/{name}"
         if self.exists(path) or not self._system.rename(pending, self._path(path)):
             raise FileExistsError(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a new folder in `parent` that is removed when the application ends."""
         made = self._make_new_folder(parent, prefix)
