@@ -56,11 +56,8 @@ def remove_duplicate_lines(
     lines = stored(occurrences.groupBy(_LINE).agg(first, members))
 
     variants = _later_variants(docs, lines, max_distance, min_similarity)
-    repeated = stored(
-        lines.join(variants.withColumn("is_variant", F.lit(True)), "place", "left").where(
-            F.col("is_variant") | (F.col("members") > 1)
-        )
-    )
+    variants = variants.withColumn("is_variant", F.lit(True))
+    repeated = stored(lines.where(F.col("members") > 1).join(variants, lines.columns, "full"))
     removed = stored(
         join_groups(occurrences, repeated, _LINE, spread_by=[_place()])
         .where(F.col("is_variant") | (_place() != F.col("place")))
@@ -70,7 +67,9 @@ def remove_duplicate_lines(
     text, numbers = F.col("row.text"), F.col("removed")
     text = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
     row = F.col("row").withField("text", text).withField(report_as, F.coalesce(numbers, F.array()))
-    return wrapped(docs).join(removed, IDENTITY, "left").select(row.alias("row")).select("row.*")
+    # Hashing the narrow side spares the texts a sort.
+    joined = wrapped(docs).join(removed.hint("shuffle_hash"), IDENTITY, "left")
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def fingerprint_lines(texts: pa.Array) -> pa.Array:
@@ -116,8 +115,15 @@ def _simhashes(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _later_variants(
     docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
-    """The `place` of each of the distinct `lines` that is connected to an earlier one."""
-    proposed = stored(_proposed_pairs(lines, max_distance))
+    """Those of the distinct `lines` that are connected to an earlier one."""
+    fingerprints = stored(lines.groupBy("fingerprint").count())
+    close = stored(spanning_links(fingerprints, block_masks(max_distance), max_distance))
+    # Most lines have no other near them, and take no further part.
+    accompanied = close.select(F.explode(F.array("a", "b")).alias("fingerprint")).union(
+        fingerprints.where(F.col("count") > 1).select("fingerprint")
+    )
+    lines = stored(lines.join(accompanied.hint("shuffle_hash"), "fingerprint", "left_semi"))
+    proposed = stored(_proposed_pairs(lines, close))
     texts = stored(_texts_of(docs, proposed))
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -129,11 +135,12 @@ def _later_variants(
     if not rejected.isEmpty():
         groups = _bridge_gaps(groups, rejected, lines, max_distance, verify)
     firsts = groups.groupBy("component").agg(F.min("node").alias("node"))
-    return groups.join(firsts, "node", "left_anti").select(F.col("node").alias("place"))
+    later = groups.join(firsts, "node", "left_anti").select(F.col("node").alias("place"))
+    return lines.join(later, "place", "left_semi")
 
 
-def _proposed_pairs(lines: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of places (a, b) with close fingerprints, enough to connect all that are close."""
+def _proposed_pairs(lines: DataFrame, close: DataFrame) -> DataFrame:
+    """Pairs of places (a, b) that connect the lines of equal and of `close` fingerprints."""
     leaders = stored(
         lines.groupBy("fingerprint").agg(F.min("place").alias("a"), F.count("*").alias("members"))
     )
@@ -143,7 +150,6 @@ def _proposed_pairs(lines: DataFrame, max_distance: int) -> DataFrame:
         ["fingerprint"],
         spread_by=["b"],
     )
-    close = stored(spanning_links(leaders, block_masks(max_distance), max_distance))
     for end in "ab":
         places = leaders.select("fingerprint", F.col("a").alias(end))
         close = close.withColumnRenamed(end, "fingerprint").join(places, "fingerprint")
@@ -166,7 +172,7 @@ def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     return (
         docs.select(*identity(), whole_text().alias("text"))
-        .join(stored(wanted), IDENTITY)
+        .join(stored(wanted).hint("shuffle_hash"), IDENTITY)
         .dropDuplicates(IDENTITY)
         .select(*IDENTITY, F.inline(fetched))
         .select(_place().alias("place"), "members", "text")
