@@ -2,11 +2,11 @@
 
 import hashlib
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib import metadata
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from tillhouse.llm import arrays
 
 # A worker remembers the ids of so many short words. The others are encoded whenever they come.
 REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 32
-_SLICE_BYTES, _ENCODE_BYTES = 4 << 20, 1 << 16
+_SLICE_BYTES, _ENCODE_BYTES = 4 << 20, 1 << 12
 
 _IS_VISIBLE_ASCII = np.isin(np.arange(256), range(0x21, 0x7F))
 # ASCII letters, and the first bytes of U+00C0 to U+07FF, none of which is white space.
@@ -26,6 +26,9 @@ _STARTS_WORD = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B),
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
+# The ids of several texts end to end, and how many each of them has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -39,9 +42,9 @@ class Tokenizer:
     def load(cls, name: str, folder: str | None = None, wordwise: bool = False) -> "Tokenizer":
         """Read a `.json` or `.model` file from `folder`, by default $TOKENIZER_DIR.
 
-        Set `wordwise` if the tokenizer never looks across the space before a word, as in byte-level
-        BPE with the usual split pattern and BPE with word ends. Each distinct word is then encoded
-        only once, which gives the same ids several times faster.
+        Set `wordwise` if a `.json` tokenizer never looks across the space before a word, as in
+        byte-level BPE with the usual split pattern and BPE with word ends. Each distinct word is
+        then encoded only once, which gives the same ids several times faster.
         """
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         if path.suffix not in _LIBRARIES:
@@ -54,28 +57,25 @@ class Tokenizer:
         release = f"{self.library} {metadata.version(self.library)} {self.wordwise}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all non-null `texts` end to end, and how many each of them has."""
-        encoder = _encoder(self.library, self.content)
-        method = encoder.word_by_word if self.wordwise else encoder.whole
-        ids, counts = zip(*map(method, arrays.in_slices(texts, _SLICE_BYTES)))
-        return np.concatenate(ids), np.concatenate(counts)
+        return _in_parts(_encoder(self), texts, _SLICE_BYTES)
 
 
-class _Encoder:
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
+class _JsonEncoder:
+    def __init__(self, content: bytes):
+        # Spark gives every core a task, so the library must start no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._model = tokenizers.Tokenizer.from_buffer(content)
+        self._model.no_truncation()
+        self._model.no_padding()
         self._known: dict[bytes, bytes] = {}
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for part in arrays.in_slices(texts.cast(pa.large_binary()), _ENCODE_BYTES):
-            encoded = self._encode([text.decode(errors="replace") for text in _as_list(part)])
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            counts.extend(map(len, encoded))
-        return np.concatenate(ids), np.array(counts, np.int64)
+    def one_by_one(self, texts: pa.Array) -> Encoded:
+        rows = self._model.encode_batch_fast(_as_strings(texts), add_special_tokens=False)
+        return _flattened([row.ids for row in rows])
 
-    def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def word_by_word(self, texts: pa.Array) -> Encoded:
         data, offsets = arrays.flat_bytes(texts)
         spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
         # Inside a run of white space the split pattern looks ahead, so no cut is made there.
@@ -88,31 +88,46 @@ class _Encoder:
         return ids.view("<u4"), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        found = np.array(list(map(self._known.get, _as_list(words))), object)
+        keys = words.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, keys), object, len(keys))
         unknown = np.flatnonzero(np.equal(found, None))
-        words = words.take(unknown)
-        ids, counts = self.whole(words)
-        found[unknown] = arrays.binaries(ids, arrays.offsets_of(counts)).to_numpy(False)
-        learnt = zip(_as_list(words), found[unknown])
-        short = (entry for entry in learnt if len(entry[0]) <= _REMEMBERED_BYTES)
-        self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
+        data, offsets = arrays.flat_bytes(words.take(unknown))
+        first, second = (data.take(offsets[:-1] + at, mode="clip") for at in (0, 1))
+        is_plain = (np.diff(offsets) > 1) & (first == ord(" ")) & _STARTS_WORD[second]
+        for chosen, encode in ((is_plain, self._as_one_text), (~is_plain, self.one_by_one)):
+            ids, counts = _in_parts(encode, words.take(unknown[chosen]), _ENCODE_BYTES)
+            found[unknown[chosen]] = arrays.binaries(ids, arrays.offsets_of(counts)).to_numpy(False)
+        short = unknown[np.diff(offsets) <= _REMEMBERED_BYTES][: REMEMBERED_WORDS - len(self._known)]
+        self._known.update(zip(keys[short], found[short]))
         return pa.array(found, pa.large_binary())
 
+    def _as_one_text(self, words: pa.Array) -> Encoded:
+        """Words that start with a space and a letter can be joined, which halves their cost."""
+        words = _as_strings(words)
+        joined = self._model.encode("".join(words), add_special_tokens=False)
+        token_ends = [end for _, end in joined.offsets]
+        word_ends = arrays.offsets_of(list(map(len, words)))
+        return np.array(joined.ids, "<u4"), np.diff(np.searchsorted(token_ends, word_ends, "right"))
+
 
 @lru_cache(maxsize=1)
-def _encoder(library: str, content: bytes) -> _Encoder:
-    if library == "sentencepiece":
-        processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-        return _Encoder(lambda texts: processor.encode(texts, num_threads=1))
-    # Spark gives every core a task, so the library must start no threads of its own.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model = tokenizers.Tokenizer.from_buffer(content)
-    model.no_truncation()
-    model.no_padding()
-    return _Encoder(
-        lambda texts: [row.ids for row in model.encode_batch_fast(texts, add_special_tokens=False)]
-    )
-
-
-def _as_list(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Encoded]:
+    if tokenizer.library == "sentencepiece":
+        model = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content)
+        return lambda texts: _flattened(model.encode(_as_strings(texts), num_threads=1))
+    encoder = _JsonEncoder(tokenizer.content)
+    return encoder.word_by_word if tokenizer.wordwise else encoder.one_by_one
+
+
+def _in_parts(encode: Callable[[pa.Array], Encoded], texts: pa.Array, limit: int) -> Encoded:
+    ids, counts = zip(*map(encode, arrays.in_slices(texts, limit)))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
+def _flattened(rows: Sequence[list[int]]) -> Encoded:
+    return np.fromiter(chain.from_iterable(rows), "<u4"), np.fromiter(map(len, rows), np.int64)
+
+
+def _as_strings(texts: pa.Array) -> list[str]:
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in raw]
