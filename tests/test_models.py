@@ -1,7 +1,9 @@
 """The models beat simple rules on data that they have not seen, and never see the future."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product as every_combination
 
 import numpy as np
 import pytest
@@ -100,6 +102,23 @@ def test_one_wholesale_order_does_not_derail_the_forecast(spark, medium_data, tm
     assert abs(forecast - actual).sum() < abs(naive - actual).sum()
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_tenfold_december_is_forecast_as_a_season(spark, tmp_path, seed):
+    draw, orders, items = random.Random(seed), [], []
+    for order, (branch, month) in enumerate(every_combination(range(8), range(24))):
+        orders.append((order, 1, f"{2023 + month // 12}-{month % 12 + 1:02}-15 10:00", branch, None))
+        for category in range(3):
+            usual = 3000 if (category, month % 12) == (0, 11) else 300
+            items.append((order, category, round(usual * draw.uniform(0.85, 1.15)), "1.00"))
+    products = [(category, category, f"Product {category}", "1.00") for category in range(3)]
+    source = write_source(
+        tmp_path, retail_products=products, retail_orders=orders, retail_order_items=items
+    )
+    result = category_units_forecast(spark, source)
+    actual, naive, forecast = columns(result, "actual_units", "last_year_units", "forecast_units")
+    assert abs(forecast - actual).sum() < abs(naive - actual).sum()
+
+
 @pytest.fixture(scope="module")
 def without_future(tmp_path_factory) -> str:
     tables = awkward_tables(seed=1)
@@ -243,3 +262,16 @@ def test_every_unsold_pair_gets_a_demand(spark, request, data):
     result = demand.unsold_pair_demand(spark, folder).toArrow()
     assert_same_rows(result, unsold, ignoring=["predicted_units"])
     assert all(0 <= units < float("inf") for units in result["predicted_units"].to_pylist())
+
+
+def test_a_product_that_sold_nowhere_scores_below_all_others_of_its_category(spark, medium_data):
+    source = Source(spark, medium_data)
+    sold = sale_lines(source).select("product_id", F.lit(True).alias("sold")).distinct()
+    predicted = demand.unsold_pair_demand(spark, medium_data).join(source.products, "product_id")
+    departments = predicted.join(sold, "product_id", "left").groupBy("branch_id", "category_id")
+    extremes = departments.agg(
+        F.expr("max(predicted_units) FILTER (WHERE sold IS NULL)").alias("best_unsold"),
+        F.expr("min(predicted_units) FILTER (WHERE sold)").alias("worst_sold"),
+    )
+    best_unsold, worst_sold = columns(extremes.dropna(), "best_unsold", "worst_sold")
+    assert len(best_unsold) and (best_unsold < worst_sold).all()

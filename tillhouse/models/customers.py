@@ -19,8 +19,6 @@ from tillhouse.session import run_together
 CUTOFF = date(2024, 10, 1)
 
 HABITS = ("recency_days", "orders", "revenue")
-GRID_CELLS_PER_DEVIATION = 16
-MIN_CELLS = 100
 KMEANS_STARTS = 4
 
 # ln of an amount beyond any total; it keeps a wild extrapolation finite.
@@ -30,23 +28,21 @@ _LOG_SPEND_CEILING = 42.0
 def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
     """Cluster buyers by their standardised log recency, frequency and value, with k-means.
 
-    Customers are first pooled on a fine grid and the weighted cells are clustered. That takes one
-    pass over the customers, and makes it cheap to keep the best of several starts.
+    Equal points are clustered as one, with their number as its weight. The best of several starts
+    is kept.
     """
     habits = buying_habits(open_star(spark, folder))
     point = _standardised(habits, [log_scale(name) for name in HABITS])
-    cells = _pooled(habits, point, [F.floor(axis * GRID_CELLS_PER_DEVIATION) for axis in point])
-    if cells.count() < MIN_CELLS:
-        # Customers are few, or outliers squeeze the rest together: cluster the exact points.
-        cells = _pooled(habits, point, point)
-        segments = min(segments, cells.count())
+    distinct = habits.groupBy(F.array(point).alias("point")).agg(F.count("*").alias("weight"))
+    points = materialize(distinct.select(array_to_vector("point").alias("features"), "weight"))
+    segments = min(segments, points.count())
     if segments < 2:
         return habits.withColumn("segment", F.lit(0))
     starts = [
         KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.005, solver="row")
         for seed in range(KMEANS_STARTS)
     ]
-    models = run_together(spark, [partial(start.fit, cells) for start in starts])
+    models = run_together(spark, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     placed = best.transform(habits.withColumn("features", array_to_vector(F.array(point))))
     return placed.select(*habits.columns, F.col("prediction").alias("segment"))
@@ -131,13 +127,6 @@ def _history_features() -> list[Column]:
     ]
 
 
-def _pooled(rows: DataFrame, point: list[Column], cell: list[Column]) -> DataFrame:
-    """The mean `point` of each `cell` as `features`, with its number of rows as `weight`."""
-    mean = array_to_vector(F.array([F.avg(axis) for axis in point]))
-    cells = rows.groupBy(cell).agg(mean.alias("features"), F.count("*").alias("weight"))
-    return materialize(cells.select("features", "weight"))
-
-
 def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
     """Each axis at mean 0 and variance 1 over `rows`; 0 if it is constant."""
     moments = rows.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()

@@ -12,6 +12,8 @@ FITTING_PASSES = 3
 
 # An estimate from little trade is drawn towards the wider average with the weight of these units.
 PRIOR_UNITS = 10.0
+# What a count of zero is taken for, as under the Jeffreys prior of a Poisson rate.
+UNSEEN_UNITS = 0.5
 
 _DEPARTMENT = ["branch_id", "category_id"]
 
@@ -31,23 +33,27 @@ def predict_unsold_units(sold: DataFrame, products: DataFrame, branches: DataFra
     """`predicted_units` for each product and branch that `sold` has no `units` for.
 
     Units are modelled as the product's appeal times the branch's pull in its category. The two are
-    fitted in turn to the pairs that did sell, as in a Poisson model. A product that never sold gets
-    its category's mean appeal, and a branch that never sold an average pull.
+    fitted in turn to the pairs that did sell, as in a Poisson model. A branch that never sold gets
+    an average pull.
+
+    A product that sold nowhere has had its chance in every branch that sells its category. It gets
+    half a unit over all that pull, which is less than any product that sold a single unit.
     """
     products, branches = products.select("product_id", "category_id"), branches.select("branch_id")
     sold = only_known(sold, branches, "branch_id").join(products, "product_id")
     sold = materialize(sold.withColumn("units", F.greatest("units", F.lit(0))))
-    typical = sold.groupBy("category_id").agg(F.avg("units").alias("typical"))
     pulled = sold.withColumn("pull", F.lit(1.0))
     for _ in range(FITTING_PASSES):
         appeal = _appeal(pulled)
         pull = materialize(_pull(sold.join(appeal, "product_id")))
         pulled = sold.join(pull, _DEPARTMENT)
-    overall = F.coalesce(sold.agg(F.avg("units")).scalar(), F.lit(0.0))
+    exposure = pull.groupBy("category_id").agg(F.sum("pull").alias("exposure"))
+    whole_chain = exposure.agg(F.max("exposure")).scalar()
+    unproven = UNSEEN_UNITS / F.coalesce("exposure", whole_chain, F.lit(1.0))
     catalogue = (
         products.join(_appeal(pulled), "product_id", "left")
-        .join(typical, "category_id", "left")
-        .select(*products.columns, F.coalesce("appeal", "typical", overall).alias("appeal"))
+        .join(exposure, "category_id", "left")
+        .select(*products.columns, F.coalesce("appeal", unproven).alias("appeal"))
     )
     branch_pull = pull.groupBy("branch_id").agg(F.max("branch_pull").alias("branch_pull"))
     branches = branches.join(branch_pull, "branch_id", "left")

@@ -1,5 +1,10 @@
-"""Next quarter's units per branch and category."""
+"""Next quarter's units per branch and category.
 
+No month is clipped. A season shows in all branches and a one-off order in one, so levels are
+estimated across branches, and every estimate uses Huber weights, under which an outlier counts less.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,13 +20,11 @@ from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
 
 FORECAST_MONTHS = 3
+HUBER_PASSES = 3
 
 # Even a series that hardly sells is taken to vary like one that sells this many units a month.
 NOISE_FLOOR_UNITS = 10.0
 
-# Beyond this multiple of a series' second-best month, units are a one-off that teaches nothing.
-SPIKE_FACTOR = 3
-
 _SERIES = ["branch_id", "category_id"]
 
 
@@ -33,17 +36,19 @@ def category_units_forecast(spark: SparkSession, folder: str, cutoff: date = CUT
     the two quarters before. Real and last year's units are returned for comparison.
     """
     first_month = cutoff.replace(day=1)
-    cases = materialize(_forecast_cases(open_star(spark, folder), first_month))
-    by_branch = F.col("by_branch_share")
-    forecast = fit_linear(
-        cases.where((F.col("origin") < first_month) & (by_branch > 0)),
-        [by_branch, F.col("by_series_share"), F.col("usual_last_year")],
-        F.col("usual_units"),
-        untrained=by_branch,
-        intercept=False,
-        # The variance of a count grows with its mean.
-        weight=1 / (by_branch + NOISE_FLOOR_UNITS),
-    )
+    cases = materialize(_forecast_cases(_past_months(open_star(spark, folder), first_month)))
+    forecast = by_branch = F.col("by_branch_share")
+    # The variance of a count grows with its mean.
+    variance = by_branch + NOISE_FLOOR_UNITS
+    for _ in range(HUBER_PASSES):
+        forecast = fit_linear(
+            cases.where((F.col("origin") < first_month) & (by_branch > 0)),
+            [by_branch, F.col("by_series_share"), F.col("last_year_units")],
+            F.col("actual_units"),
+            untrained=by_branch,
+            intercept=False,
+            weight=_huber_weight(F.col("actual_units") - forecast, F.sqrt(variance)) / variance,
+        )
     return cases.where(F.col("origin") == first_month).select(
         *_SERIES,
         F.month("month").alias("month"),
@@ -53,69 +58,82 @@ def category_units_forecast(spark: SparkSession, folder: str, cutoff: date = CUT
     )
 
 
-def _forecast_cases(star: Star, first_month: date) -> DataFrame:
-    """Per series, forecast `origin` and `month`: the real units, and estimates from before then."""
+def _past_months(star: Star, first_month: date) -> DataFrame:
+    """Per series, forecast `origin` and each of the 15 months `back` from it: the units `sold`, the
+    branch's `share` of trade, the category's `level` in the chain, and the series' `affinity`."""
     categories = star.known("product").select("product_id", "category_id")
     month = month_start("order_date").alias("month")
-    series = (
+    origins = [F.add_months(F.lit(first_month), -FORECAST_MONTHS * back) for back in range(3)]
+    past = (
         product_group_sums(star.lines(), categories, "branch_id", month)
         .groupBy(_SERIES)
         # One entry per calendar month.
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("units"))
+        .withColumn("origin", F.explode(F.array(origins)))
+        .where(F.array_min(F.map_keys("units")) < F.col("origin"))
+        .withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(15))))
+        .withColumn("sold", F.greatest(_units(F.add_months("origin", -F.col("back"))), F.lit(0)))
+    )
+    of_branch, of_chain = _within("back", "branch_id"), _within("back")
+    in_month = ratio(F.sum("sold").over(of_branch), F.sum("sold").over(of_chain))
+    in_quarter = F.median("share").over(_within(F.ceil(F.col("back") / 3), "branch_id"))
+    all_shares = F.sum(F.col("share") / F.col("categories")).over(of_chain)
+    past = (
+        past.withColumns({"share": in_month, "categories": F.count("*").over(of_branch)})
+        .withColumn("share", in_quarter)
+        .withColumn("share", F.zeroifnull(ratio(F.col("share"), all_shares)))
     )
+    past = _with_rate(past, "level", F.col("share"), ["back", "category_id"])
+    return _with_rate(past, "affinity", F.col("share") * F.col("level"), _SERIES)
 
-    def units(start: str, months: int) -> Column:
-        return count_or_zero(F.try_element_at("units", F.add_months(start, months)))
 
-    def usual(start: str, months: int) -> Column:
-        return F.greatest(F.least(units(start, months), F.col("ceiling")), F.lit(0))
+def _with_rate(past: DataFrame, name: str, exposure: Column, by: Sequence[str]) -> DataFrame:
+    """Add the units `sold` per `exposure` within `by`, weighted around the median rate."""
+    group, sold = _within(*by), F.col("sold")
+    median = F.percentile(ratio(sold, exposure), 0.5, F.ceil(1000 * F.sqrt(exposure))).over(group)
+    usual = F.zeroifnull(name) * exposure
+    weight = F.when(exposure > 0, _huber_weight(sold - usual, usual + NOISE_FLOOR_UNITS))
+    rate = ratio(F.sum(weight * sold).over(group), F.sum(weight * exposure).over(group))
+    return past.withColumn(name, median).withColumn(name, F.zeroifnull(rate))
 
-    def before_origin(first: int, last: int) -> Column:
-        return sum(usual("origin", -back) for back in range(first, last + 1))
 
-    def summed(value: str, *by: str) -> Column:
-        """Over at most one row per branch and category."""
-        return F.sum(value).over(Window.partitionBy("origin", "month", *by))
+def _forecast_cases(past: DataFrame) -> DataFrame:
+    """Per series, `origin` and forecast `month`: the real units, and estimates from before then."""
+    back, series = F.col("back"), _within(*_SERIES)
 
-    def share(part: Column, whole: Column) -> Column:
-        return F.zeroifnull(ratio(part, whole))
+    def chain_units(first: int, last: int) -> Column:
+        expected = F.when(back.between(first, last), F.col("share") * F.col("level"))
+        return F.sum(expected).over(_within())
+
+    def recent(name: str) -> Column:
+        return F.avg(F.when(back <= 3, F.col(name))).over(series)
 
-    origins = [F.add_months(F.lit(first_month), -FORECAST_MONTHS * back) for back in range(3)]
-    months = [F.add_months("origin", ahead) for ahead in range(FORECAST_MONTHS)]
-    earlier = F.map_values(F.map_filter("units", lambda month, _: month < F.col("origin")))
-    second_best_month = F.get(F.sort_array(earlier, asc=False), 1)
     # The category's month a year ago, grown like the chain; without that year, its recent level.
-    category_units = F.coalesce(
-        summed("usual_last_year", "category_id") * ratio(summed("quarter"), summed("year_earlier")),
-        summed("quarter", "category_id") / 3,
-    )
-    branch_share = share(summed("quarter", "branch_id"), summed("quarter"))
-    series_share = share(F.col("year"), summed("year", "category_id"))
+    grown = F.col("level") * ratio(chain_units(1, 3), chain_units(13, 15))
+    by_branch = F.coalesce(grown, recent("level")) * recent("share")
     return (
-        series.withColumn("origin", F.explode(F.array(origins)))
-        .where(F.array_min(F.map_keys("units")) < F.col("origin"))
-        .withColumn("ceiling", SPIKE_FACTOR * (second_best_month + NOISE_FLOOR_UNITS))
-        .withColumn("month", F.explode(F.array(months)))
-        .withColumns(
-            {
-                "actual_units": units("month", 0),
-                "last_year_units": units("month", -12),
-                "usual_units": usual("month", 0),
-                "usual_last_year": usual("month", -12),
-                "quarter": before_origin(1, 3),
-                "year_earlier": before_origin(13, 15),
-                "year": before_origin(1, 12),
-            }
-        )
+        past.withColumns({"by_branch_share": by_branch, "month": F.add_months("origin", 12 - back)})
+        .where(back.between(13 - FORECAST_MONTHS, 12))
         .select(
             *_SERIES,
             "origin",
             "month",
-            "actual_units",
-            "last_year_units",
-            "usual_units",
-            "usual_last_year",
-            (category_units * branch_share).alias("by_branch_share"),
-            (category_units * series_share).alias("by_series_share"),
+            _units(F.col("month")).alias("actual_units"),
+            _units(F.add_months("month", -12)).alias("last_year_units"),
+            "by_branch_share",
+            (F.col("by_branch_share") * F.col("affinity")).alias("by_series_share"),
         )
     )
+
+
+def _units(month: Column) -> Column:
+    return count_or_zero(F.try_element_at("units", month))
+
+
+def _within(*by: Column | str):
+    """At most 15 rows per branch and category, however many sales there are."""
+    return Window.partitionBy("origin", *by)
+
+
+def _huber_weight(residual: Column, tolerance: Column) -> Column:
+    return tolerance / F.greatest(F.abs(residual), tolerance)
