@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import Baskets
-from tillhouse.operators.references import only_known
+from tillhouse.operators.cooccurrence import common_lines, frequent_pairs
 from tillhouse.operators.stack import stack
 from tillhouse.scratch import materialize
 
@@ -16,9 +15,8 @@ def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     product of a candidate, and candidates come from the frequent sets one size smaller. Sets list
     their rarest product first, so the many baskets of a bestseller have nothing to be asked.
     """
-    common = materialize(lines.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-    lines = materialize(only_known(lines.select("order_id", "product_id"), common, "product_id"))
-    levels = [materialize(_rarest_first(Baskets(lines).pairs(min_baskets), common))]
+    lines, common = common_lines(lines, min_baskets)
+    levels = [materialize(_rarest_first(frequent_pairs(lines, min_baskets), common))]
     holders = None
     while not (candidates := materialize(_candidates(levels[-1]))).isEmpty():
         if holders is None:
