@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import SHOP, rows_of, write_shop, write_table
+from tests.support import SHOP, write_shop, write_table
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
-from tillhouse.plans import branches, questions, trends
+from tillhouse.plans import branches, customers, questions, trends
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
@@ -21,6 +22,42 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the tables that are written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "query", [trends.weekly_order_value_trend, customers.customer_decile_migration]
+)
+def test_periods_reach_the_scan(spark, small_data, small_warehouse, written_plans, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "500")
+    for folder, column in ((small_data, "order_timestamp"), (small_warehouse, "date_key")):
+        written_plans.clear()
+        query(session, folder)
+        assert f"GreaterThanOrEqual({column}," in written_plans[0]
+        assert f"LessThan({column}," in written_plans[0]
+
+
+def test_the_top_decile_reads_the_fact_once_and_joins_only_sums(
+    shuffling_spark, small_warehouse, written_plans
+):
+    result = questions.top_decile_customer_categories(shuffling_spark, small_warehouse)
+    [plan] = written_plans
+    assert not any("fact_retail" in file for file in result.inputFiles())
+    assert len(re.findall(r"FileScan parquet \[[^]]*quantity", plan)) == 1
+    assert re.search(r"Join \[customer_key.*\n.*Sort.*\n.*Aggregate\(keys=\[customer_key#\w+\]", plan)
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_data):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "500")
@@ -55,9 +92,9 @@ def test_a_catalogue_is_broadcast_only_while_its_files_are_small(spark, tmp_path
 def test_a_single_group_is_spread_evenly_over_the_slices(shuffling_spark):
     rows = shuffling_spark.range(8_000).withColumn("group", F.lit(1))
     sliced = with_rank(rows, ["group", "id"])
-    sizes = rows_of(sliced.groupBy(F.input_file_name()).count(), "count")
+    sizes = [shuffling_spark.read.parquet(file).count() for file in sliced.inputFiles()]
     assert len(sizes) == 4
-    assert max(sizes) < (3_000,)
+    assert max(sizes) < 3_000
 
 
 def test_the_fact_load_splits_a_hot_customer_order_and_product(spark, tmp_path):

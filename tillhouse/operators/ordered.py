@@ -10,27 +10,28 @@ The sort columns must tell any two rows apart.
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
 
-_SLICE, _PLACE, _GROUP = "_slice", "_place", "_group"
+_SLICE, _PLACE, _GROUP, _SHIFT = "_slice", "_place", "_group", "_shift"
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `rank`, the position in `order` from 1, and `ranked`, the number of rows."""
     sliced = _in_slices(rows, order)
     slices = sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect()
-    shifts = [0] * (max((number for number, _, _ in slices), default=0) + 1)
-    ranked = 0
+    shifts, ranked = [], 0
     for number, first_place, size in sorted(slices):
-        shifts[number] = ranked + 1 - first_place
+        shifts.append({_SLICE: number, _SHIFT: ranked + 1 - first_place})
         ranked += size
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})")[F.col(_SLICE)]
-    return sliced.select(
+    # One row per shuffle partition, so this broadcast does not grow with the data.
+    shifts = pa.Table.from_pylist(shifts, pa.schema({_SLICE: pa.int32(), _SHIFT: pa.int64()}))
+    return sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), _SLICE).select(
         *rows.columns,
-        (F.col(_PLACE) + shift).alias("rank"),
+        (F.col(_PLACE) + F.col(_SHIFT)).alias("rank"),
         F.lit(ranked).cast("bigint").alias("ranked"),
     )
 

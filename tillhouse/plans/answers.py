@@ -11,9 +11,10 @@ from tillhouse.functions.dates import calendar_parts, week_label
 from tillhouse.functions.money import amount, ratio, subtotal, sum_of, total
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.ordered import tile, with_rank
-from tillhouse.operators.references import only_known
+from tillhouse.operators.selection import first_tile
 from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import Star
+from tillhouse.scratch import materialize
 
 CATEGORY_MONTH = ["year", "month", "category_name"]
 
@@ -60,13 +61,23 @@ def ranked_customers(star: Star, *details: str) -> DataFrame:
 
 
 def top_decile_categories(star: Star) -> DataFrame:
-    segment = ranked_customers(star).where(F.col("decile") == 1)
+    """The sales are read once, into a row per buyer that lists their sums per category."""
     categories = star.dimension("product").select("product_key", "category_name")
+    spent = product_group_sums(star.lines(), categories, "customer_key", how="left")
+    by_category = F.collect_list(F.struct("category_name", "units", "tally")).alias("categories")
+    buyers = materialize(
+        spent.groupBy("customer_key")
+        .agg(total().alias("total_purchase"), by_category)
+        .join(star.dimension("customer").select("customer_key", "customer_id"), "customer_key")
+    )
     return (
-        product_group_sums(only_known(star.lines(), segment, "customer_key"), categories)
-        .select(
-            "category_name", amount().alias("total_revenue"), F.col("units").alias("total_units")
-        )
+        first_tile(buyers, [-F.col("total_purchase"), F.col("customer_id")], tiles=10)
+        .select(F.inline("categories"))
+        .where(F.col("category_name").isNotNull())
+        .groupBy("category_name")
+        .agg(total().alias("total_revenue"), F.sum("units").alias("total_units"))
+        # A row per category needs no range partitioning to be sorted.
+        .coalesce(1)
         .orderBy(F.desc("total_revenue"), "category_name")
     )
 
@@ -90,11 +101,13 @@ def weekly_order_value(star: Star) -> DataFrame:
 def unsold_pairs(star: Star, branch_id: int | None = None, current_only: bool = False) -> DataFrame:
     products = star.current("product") if current_only else star.dimension("product")
     branches = star.dimension("branch").select("branch_key", "branch_id", "region_name")
+    lines = star.lines()
     if branch_id is not None:
-        branches = branches.where(F.col("branch_id") == branch_id)
+        chosen = F.col("branch_id") == branch_id
+        branches, lines = branches.where(chosen), lines.where(chosen)
     products = products.select("product_key", "product_id", F.col("name").alias("product_name"))
     product = "product_id" if current_only else "product_key"
-    unsold = missing_pairs(products, product, branches, "branch_key", star.lines())
+    unsold = missing_pairs(products, product, branches, "branch_key", lines)
     return unsold.select(*products.columns, *branches.columns)
 
 

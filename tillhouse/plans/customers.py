@@ -1,6 +1,7 @@
 """Customer value: scores, cohorts, running totals and movement between deciles."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -122,6 +123,7 @@ def customer_decile_migration(
     year = F.year("order_date")
     yearly = materialize(
         open_star(spark, folder)
+        .during(date(min(from_year, to_year), 1, 1), date(max(from_year, to_year) + 1, 1, 1))
         .takings()
         .where(year.isin(from_year, to_year))
         .groupBy("customer_id", year.alias("year"))

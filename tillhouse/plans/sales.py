@@ -27,10 +27,10 @@ def sale_lines(source: Source) -> DataFrame:
     return with_dated_order(source.order_items, source.orders)
 
 
-def order_sums(items: DataFrame, *header: str) -> DataFrame:
-    """`lines`, `units` and `tally` per order id, keeping the order's `header` columns."""
+def order_sums(items: DataFrame, *header: Column) -> DataFrame:
+    """`lines`, `units` and `tally` per order id, after the aggregates in `header`."""
     sums = [F.count("*").alias("lines"), F.sum("quantity").alias("units"), subtotal()]
-    return with_tally(items).groupBy("order_id", *header).agg(*sums)
+    return with_tally(items).groupBy("order_id").agg(*header, *sums)
 
 
 def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -38,12 +38,15 @@ def sold_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return order_sums(items).join(dated(orders), "order_id")
 
 
-def product_group_sums(lines: DataFrame, groups: DataFrame, *by: Column | str) -> DataFrame:
+def product_group_sums(
+    lines: DataFrame, groups: DataFrame, *by: Column | str, how: str = "inner"
+) -> DataFrame:
     """`lines`, `units` and `tally` of sale lines per `by` and group of products.
 
     `groups` has two columns: the product id or key that `lines` has too, and its group. A small
     catalogue is broadcast. For a large one the lines are first summed per product, so that a
-    bestseller arrives at the join as a few rows.
+    bestseller arrives at the join as a few rows. With `how` "left", the lines of products that
+    `groups` lacks form a null group.
     """
     product, group = groups.columns
     sums = [F.sum("lines").alias("lines"), F.sum("units").alias("units"), subtotal()]
@@ -55,7 +58,7 @@ def product_group_sums(lines: DataFrame, groups: DataFrame, *by: Column | str) -
         groups = F.broadcast(groups)
     else:
         sales = sales.groupBy(product, *names).agg(*sums)
-    return sales.join(groups, product).groupBy(*names, group).agg(*sums)
+    return sales.join(groups, product, how).groupBy(*names, group).agg(*sums)
 
 
 def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ the version it was loaded with; one that joins by id counts it under the product
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_of_key
+from tillhouse.functions.dates import date_key, date_of_key
 from tillhouse.functions.money import with_tally
 from tillhouse.plans.sales import (
     dated,
     order_sums,
-    sale_lines,
     sold_orders,
     with_category,
+    with_dated_order,
     with_region,
 )
+from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Snapshot
 
@@ -41,7 +43,11 @@ class Star(ABC):
 
     @abstractmethod
     def items(self) -> DataFrame:
-        """All order items at hand, for plans that need nothing of their orders."""
+        """All order items, sold or not, for plans that need nothing of their orders."""
+
+    @abstractmethod
+    def during(self, start: date, end: date) -> "Star":
+        """The same star with only the sales from `start` and before `end`, filtered in the scan."""
 
     @abstractmethod
     def lines(self) -> DataFrame:
@@ -76,18 +82,27 @@ class Star(ABC):
 class WarehouseStar(Star):
     """One published state of a warehouse, where items need no join with their orders."""
 
-    def __init__(self, warehouse: Snapshot):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Snapshot, facts: DataFrame | None = None):
+        self._warehouse, self._chosen_facts = warehouse, facts
 
     def items(self) -> DataFrame:
-        return self._warehouse.read("fact_retail")
+        columns = SOURCE_SCHEMAS["retail_order_items"].names
+        sold, set_aside = map(self._warehouse.read, ("fact_retail", "set_aside_items"))
+        return sold.select(columns).union(set_aside.select(columns))
+
+    def during(self, start: date, end: date) -> Star:
+        day = F.col("date_key")
+        inside = (day >= date_key(F.lit(start))) & (day < date_key(F.lit(end)))
+        return WarehouseStar(self._warehouse, self._facts().where(inside))
 
     def lines(self) -> DataFrame:
-        return _with_order_date(with_tally(self.items()))
+        return _with_order_date(with_tally(self._facts()))
 
     def orders(self) -> DataFrame:
-        header = [f"{name}_{kind}" for name in ORDER_DIMENSIONS for kind in ("key", "id")]
-        return _with_order_date(order_sums(self.items(), "date_key", *header))
+        # An order may have been sent again with another header. The one stored first counts.
+        names = [f"{name}_{kind}" for name in ORDER_DIMENSIONS for kind in ("key", "id")]
+        header = [F.min_by(name, "fact_key").alias(name) for name in ("date_key", *names)]
+        return _with_order_date(order_sums(self._facts(), *header))
 
     def takings(self) -> DataFrame:
         return self.lines()
@@ -101,21 +116,31 @@ class WarehouseStar(Star):
     def known(self, name: str) -> DataFrame:
         return self.current(name).drop(f"{name}_key")
 
+    def _facts(self) -> DataFrame:
+        chosen = self._chosen_facts
+        return self._warehouse.read("fact_retail") if chosen is None else chosen
+
 
 class SourceStar(Star):
     """The source tables seen as a star without loading them: natural ids serve as keys."""
 
-    def __init__(self, source: Source):
-        self._source = source
+    def __init__(self, source: Source, orders: DataFrame | None = None):
+        self._source, self._chosen_orders = source, orders
 
     def items(self) -> DataFrame:
         return self._source.order_items
 
+    def during(self, start: date, end: date) -> Star:
+        moment = F.col("order_timestamp")
+        opening, closing = (F.lit(day).cast("timestamp_ntz") for day in (start, end))
+        inside = (moment >= opening) & (moment < closing)
+        return SourceStar(self._source, self._headers().where(inside))
+
     def lines(self) -> DataFrame:
-        return _ids_as_keys(sale_lines(self._source), *DIMENSIONS)
+        return _ids_as_keys(with_dated_order(self.items(), self._headers()), *DIMENSIONS)
 
     def orders(self) -> DataFrame:
-        return _ids_as_keys(sold_orders(self.items(), self._source.orders), *ORDER_DIMENSIONS)
+        return _ids_as_keys(sold_orders(self.items(), self._headers()), *ORDER_DIMENSIONS)
 
     def takings(self) -> DataFrame:
         return self.orders()
@@ -129,6 +154,9 @@ class SourceStar(Star):
     def known(self, name: str) -> DataFrame:
         return self._source.table(_SOURCE_TABLES[name])
 
+    def _headers(self) -> DataFrame:
+        return self._source.orders if self._chosen_orders is None else self._chosen_orders
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The warehouse published in `folder`, or else a view of the source tables in it."""

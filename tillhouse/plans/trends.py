@@ -1,5 +1,7 @@
 """Sales over time: order totals, gap-free series, growth and the roll-up by place and period."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillhouse.functions.dates import calendar_parts, iso_week_label, month_star
 from tillhouse.functions.money import TOTAL, amount, or_zero, ratio, subtotal, total
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.plans.sales import product_group_sums
-from tillhouse.plans.star import open_star
+from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
 
 # The levels of the roll-up, each with the columns that it keeps.
@@ -33,15 +35,7 @@ def weekly_order_value_trend(spark: SparkSession, folder: str, weeks: int = 52)
 
     Weeks run from Monday to Sunday, and those without orders are listed too.
     """
-    weekly = materialize(
-        open_star(spark, folder)
-        .orders()
-        .groupBy(week_start("order_date").alias("week_start"))
-        .agg(
-            F.count("*").alias("orders"),
-            ratio(total(), F.count("*")).alias("avg_order_value"),
-        )
-    )
+    weekly = _last_weeks(open_star(spark, folder), weeks + 1)
     last = F.max("week_start")
     mondays = F.sequence(F.date_sub(last, 7 * (weeks - 1)), last, F.expr("INTERVAL 7 DAYS"))
     week_before = weekly.select(
@@ -156,3 +150,28 @@ def _over_span(members: DataFrame, dates: DataFrame, column: str, step: str) ->
     """Repeat each member for every `step` from the first to the last `column` of `dates`."""
     span = dates.agg(F.sequence(F.min(column), F.max(column), F.expr(f"INTERVAL {step}")))
     return members.withColumn(column, span.scalar()).withColumn(column, F.explode(column))
+
+
+def _last_weeks(star: Star, weeks: int) -> DataFrame:
+    """The orders and their mean value in the `weeks` that end with the last sale."""
+
+    def up_to(monday: date) -> DataFrame:
+        end = monday + timedelta(weeks=1)
+        return materialize(
+            star.during(end - timedelta(weeks=weeks), end)
+            .orders()
+            .groupBy(week_start("order_date").alias("week_start"))
+            .agg(
+                F.count("*").alias("orders"),
+                ratio(total(), F.count("*")).alias("avg_order_value"),
+            )
+        )
+
+    def last_monday(rows: DataFrame, day: str) -> date | None:
+        return rows.agg(week_start(F.max(day))).first()[0]
+
+    # The last order nearly always has items, and is far cheaper to find than the last sale.
+    ordered = last_monday(star.days(), "full_date") or date(1970, 1, 5)
+    weekly = up_to(ordered)
+    sold = last_monday(weekly, "week_start") or last_monday(star.takings(), "order_date")
+    return weekly if sold in (ordered, None) else up_to(sold)
