@@ -10,11 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tillhouse.operators import cooccurrence, selection
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.conflicts import insert_ignore, last_per_key
-from tillhouse.operators.cooccurrence import Baskets
+from tillhouse.operators.conflicts import insert_ignore, last_per_key, near_ids
+from tillhouse.operators.cooccurrence import frequent_pairs, partner_counts
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.keys import with_new_keys
 from tillhouse.operators.ordered import tile, with_preceding, with_rank
@@ -122,13 +123,31 @@ def as_lines(frame, baskets):
     return frame(lines, "order_id", "product_id")
 
 
-@pytest.mark.parametrize("short_lines", [1, 4, 100])
-def test_pair_counts_do_not_depend_on_which_baskets_count_as_long(frame, short_lines):
+@pytest.mark.parametrize("block", [1, 4, 100])
+def test_pair_counts_do_not_depend_on_which_baskets_count_as_long(frame, block):
     shared = Counter(pair for basket in random_baskets() for pair in combinations(basket, 2))
-    baskets = Baskets(as_lines(frame, random_baskets()), short_lines)
-    assert rows_of(baskets.pairs(3)) == sorted((*pair, n) for pair, n in shared.items() if n >= 3)
+    lines = as_lines(frame, random_baskets())
+    frequent = sorted((*pair, count) for pair, count in shared.items() if count >= 3)
+    assert rows_of(frequent_pairs(lines, 3, block)) == frequent
     partners = Counter(item for pair in shared for item in pair)
-    assert rows_of(baskets.partner_counts()) == sorted(partners.items())
+    assert rows_of(partner_counts(lines, block)) == sorted(partners.items())
+
+
+def test_unevenly_overlapping_giants_cost_few_pairs(frame, monkeypatch):
+    draw, stored_rows, materialize = random.Random(8), [], cooccurrence.materialize
+    baskets = [draw.sample(range(3000), 900) for _ in range(8)]
+    baskets += [draw.sample(range(40), 3) for _ in range(100)]
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+
+    def counted(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(cooccurrence, "materialize", counted)
+    frequent = sorted((*pair, count) for pair, count in shared.items() if count >= 5)
+    assert rows_of(frequent_pairs(as_lines(frame, baskets), 5)) == frequent
+    assert frequent and sum(stored_rows) < len(shared) / 50
 
 
 def test_rank_through_long_baskets_equals_rank_over_all_pairs(frame):
@@ -140,7 +159,7 @@ def test_rank_through_long_baskets_equals_rank_over_all_pairs(frame):
         previous, scores = scores, dict.fromkeys(weight, 0.15 / len(weight))
         for (a, b), count in shared.items():
             scores[b] += 0.85 * previous[a] * count / weight[a]
-    ranked = copurchase_rank(Baskets(as_lines(frame, random_baskets()), 4), iterations=3)
+    ranked = copurchase_rank(as_lines(frame, random_baskets()), iterations=3)
     assert dict(rows_of(ranked, "product_id", "score")) == pytest.approx(scores)
 
 
@@ -148,9 +167,9 @@ def test_giant_baskets_are_not_expanded_into_pairs(spark):
     giants = spark.sql(
         "SELECT explode(array(1L, 2L)) AS order_id, id AS product_id FROM range(200000)"
     )
-    baskets = Baskets(giants.union(spark.sql("VALUES (3L, 0L), (3L, 1L)")))
-    assert rows_of(baskets.pairs(3)) == [(0, 1, 3)]
-    assert rows_of(baskets.partner_counts().groupBy("partners").count()) == [(199_999, 200_000)]
+    lines = giants.union(spark.sql("VALUES (3L, 0L), (3L, 1L)"))
+    assert rows_of(frequent_pairs(lines, 3)) == [(0, 1, 3)]
+    assert rows_of(partner_counts(lines).groupBy("partners").count()) == [(199_999, 200_000)]
 
 
 def test_frequent_sets_of_every_size(frame):
@@ -163,3 +182,19 @@ def test_frequent_sets_of_every_size(frame):
     )
     found = frequent_sets(as_lines(frame, baskets), 3).select(F.sort_array("products"), "baskets")
     assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 3)
+
+
+@pytest.mark.parametrize("value", ["id % 7", "1000000 + id % 50 / 100", "0"])
+def test_the_first_tile_is_exact_among_ties_and_close_values(spark, monkeypatch, value):
+    monkeypatch.setattr(selection, "TOP_K", 2)
+    rows = spark.range(995).selectExpr(
+        f"cast({value} AS decimal(20, 2)) AS value", "9000000000000000000L - id AS id"
+    )
+    order = [-F.col("value"), F.col("id")]
+    assert rows_of(selection.first_tile(rows, order, 10)) == rows_of(rows.orderBy(order).limit(100))
+
+
+def test_late_ids_do_not_stretch_the_range_that_a_batch_reads(spark):
+    batch = spark.range(900_000, 900_100).union(spark.sql("VALUES (7L), (400000L), (NULL)"))
+    assert near_ids(spark.range(1_000_000), batch, "id").count() == 102
+    assert near_ids(spark.range(10), batch.limit(0), "id").isEmpty()

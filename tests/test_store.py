@@ -68,6 +68,18 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, tmp_pat
         assert len(draft.tables["labels"].folders) <= 3
 
 
+def test_many_appends_keep_few_folders_and_leave_a_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LAYERS", 4)
+    draft = Draft(spark, str(tmp_path))
+    draft.append("numbers", spark.range(50_000))
+    [large] = draft.tables["numbers"].folders
+    for size in [0, 1] * 5:
+        draft.append("numbers", spark.range(size))
+        assert len(draft.tables["numbers"].folders) <= 4
+    assert draft.tables["numbers"].folders[0] == large
+    assert draft.read("numbers").count() == 50_005
+
+
 def test_routing_leaves_a_table_without_rows_empty(spark, tmp_path):
     draft = Draft(spark, str(tmp_path))
     rows = values(spark, "(1, 'a')").withColumn("route", F.lit("full"))

@@ -149,6 +149,39 @@ def test_a_line_waits_for_its_header_and_yields_to_a_lower_line_id(spark, tmp_pa
     assert not tables.has_rows("waiting_lines")
 
 
+def test_a_held_back_line_is_written_once_its_customer_is_known(spark, tmp_path):
+    feeds = Feeds(tmp_path, SHOP, [*TILLS, "retail_customers"])
+    feeds.deliver("incoming_orders", [(3, 40, NOON, 10, 20, False, NOON)])
+    feeds.deliver("incoming_order_items", [(8, 3, 30, 8, "4.00", NOON)])
+    assert orders.stream_fact_append(spark, feeds.source, feeds.output).isEmpty()
+    feeds.deliver("retail_customers", SHOP["retail_customers"])
+    assert orders.stream_fact_append(spark, feeds.source, feeds.output).count() == 1
+    tables = Snapshot(spark, feeds.output)
+    assert not tables.has_rows("held_back_lines") and not tables.has_rows("quarantined_lines")
+
+
+def test_a_first_sale_counts_even_if_its_line_comes_before_its_header(spark, tmp_path):
+    feeds = Feeds(tmp_path, SHOP, TILLS)
+    feeds.deliver("incoming_order_items", [(8, 3, 31, 1, "12.50", NOON)])
+    assert reports.stream_first_branch_sales(spark, feeds.source, feeds.output).isEmpty()
+    feeds.deliver("incoming_orders", [(3, 40, NOON, 11, 20, False, NOON)])
+    resumed = reports.stream_first_branch_sales(spark, feeds.source, feeds.output)
+    assert rows_of(resumed, "product_id", "branch_id", "order_id") == [(31, 11, 3)]
+    assert not Snapshot(spark, feeds.output).has_rows("waiting_lines")
+
+
+def test_a_small_batch_skips_old_files_even_with_one_late_id(spark, tmp_path):
+    feeds = Feeds(tmp_path, SHOP, [*TILLS, "retail_order_items"])
+    feeds.deliver("retail_order_items", [(order, 30, 1, "4.00") for order in range(100, 900)])
+    # The rows of this file are damaged on purpose. Only its footer can still be read.
+    [old] = Path(feeds.source, "retail_order_items.parquet").iterdir()
+    old.write_bytes(old.read_bytes()[:4] + b"\xff" * 2000 + old.read_bytes()[2004:])
+    ids = [7, 1000, 1001, 1002]
+    feeds.deliver("incoming_orders", [(order, 40, NOON, 10, 20, False, NOON) for order in ids])
+    feeds.deliver("incoming_order_items", [(order, order, 30, 1, "4.00", NOON) for order in ids])
+    assert orders.stream_fact_append(spark, feeds.source, feeds.output).count() == 4
+
+
 def test_an_alert_is_withdrawn_only_for_a_line_that_was_sent_in_time(spark, tmp_path):
     feeds = Feeds(tmp_path, SHOP, TILLS)
 

@@ -22,7 +22,8 @@ from tillhouse.sources.store import Draft
 
 INSERTED = "inserted"
 
-# The ids of all orders that `order_intake` has stored in a working copy.
+# The ids of all orders that `order_intake` has stored in a working copy, each with the `version`
+# of the copy that first had it.
 ORDERS_TAKEN_IN = "orders_taken_in"
 
 
@@ -65,7 +66,8 @@ def order_intake(spark: SparkSession, source_dir: str, copy_dir: str | None = No
     """Store each incoming order with all its lines, or refuse it whole.
 
     Returns each order's `status` ('present', 'bad_order', 'bad_line' or 'inserted') with the number
-    and amount of the lines stored for it.
+    and amount of the lines stored for it. A refused order is tried again by the next run, and
+    leaves the quarantine once it is stored.
     """
     copy = WorkingCopy(spark, source_dir, copy_dir)
     store = copy.store
@@ -73,13 +75,16 @@ def order_intake(spark: SparkSession, source_dir: str, copy_dir: str | None = No
     orders = materialize(_with_status(screening.screen_headers(copy.incoming_orders, copy), lines))
     accepted = orders.where(F.col("status") == INSERTED)
     items = only_known(new_items(passed(lines), copy.order_items), accepted, "order_id")
-    taken_in_before = store.read_or_empty(ORDERS_TAKEN_IN, like=accepted.select("order_id"))
+    taken_in = accepted.select("order_id", F.lit(store.version + 1).alias("version"))
+    taken_in_before = store.read_or_empty(ORDERS_TAKEN_IN, like=taken_in)
+    for quarantine in ("quarantined_orders", "quarantined_items"):
+        screening.release(store, quarantine, taken_in, "order_id")
     stored_items, *_ = run_together(
         spark,
         [
             lambda: store.append("retail_order_items", items),
             lambda: store.append("retail_orders", accepted),
-            lambda: store.append(ORDERS_TAKEN_IN, accepted.select("order_id")),
+            lambda: store.append(ORDERS_TAKEN_IN, taken_in),
             lambda: _quarantine_refused(store, orders, lines, taken_in_before),
         ],
     )

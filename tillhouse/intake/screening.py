@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_that_applies
-from tillhouse.operators.conflicts import stored_matches
+from tillhouse.operators.conflicts import near_ids, stored_matches
 from tillhouse.operators.references import dangling, known, look_up
 from tillhouse.quality import rules
 from tillhouse.sources.source import Source
+from tillhouse.sources.store import Draft
 
 NO_ORDER = "no_order"
 PRESENT = "present"
@@ -32,9 +33,10 @@ def screen_product_updates(updates: DataFrame, categories: DataFrame) -> DataFra
 
 def screen_headers(headers: DataFrame, source: Source) -> DataFrame:
     """Order headers against the stored tables. The rep and the timestamp may be missing."""
+    orders = near_ids(source.orders, headers, "order_id")
     checked = look_up(
         headers.distinct(),
-        order_id=stored_matches(source.orders, headers, ["order_id"]),
+        order_id=stored_matches(orders, headers, ["order_id"]),
         customer_id=source.customers,
         branch_id=source.branches,
         employee_id=source.employees,
@@ -85,6 +87,13 @@ def failed(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def release(store: Draft, quarantine: str, accepted: DataFrame, key: str) -> None:
+    """Take the rows whose `key` has now been `accepted` out of a quarantine, if it holds any."""
+    if quarantine in store and not stored_matches(store.read(quarantine), accepted, [key]).isEmpty():
+        held = store.read(quarantine)
+        store.replace(quarantine, held.join(accepted, key, "left_anti").select(held.columns))
+
+
 def _missing(columns: Sequence[str]) -> dict[str, Column]:
     return _broken([rules.filled(name) for name in columns])
 

@@ -5,10 +5,14 @@ tasks that read them, before the shuffle.
 """
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_ID_RANGES = 32
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per `key`, the row that comes first in `order`."""
@@ -74,13 +78,30 @@ def added_to_stored(
     return additions.unionByName(before).groupBy(*key).agg(*combined)
 
 
-def within_id_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of `stored` from the lowest to the highest `column` in `batch`.
+def id_ranges(batch: DataFrame, column: str) -> Column:
+    """A filter of at most `MAX_ID_RANGES` ranges that hold every `column` of `batch`.
 
-    New rows tend to have recent ids, so Parquet statistics let the scan skip most older files.
+    Tables grow in the order of their ids, so with it Parquet statistics let a scan skip most of
+    what is older than the batch. Ids are bucketed by their distance from the batch's median, so a
+    late one gets a narrow range of its own instead of stretching the others.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
+    value, ids = F.col(column), batch.select(column).dropna()
+    distance = value.cast("double") - ids.agg(F.percentile_approx(column, 0.5, 100)).scalar()
+    bucket = F.floor(16 * F.signum(distance) * F.log1p(F.abs(distance)))
+    buckets = ids.withColumn("bucket", bucket).groupBy("bucket").agg(F.min(value), F.max(value))
+    spans = sorted((low, high) for _, low, high in buckets.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    bounds = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    ranges = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in batched(bounds, 2))
+    return F.expr(" OR ".join(ranges))
+
+
+def near_ids(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of `stored` within the `id_ranges` of `batch`."""
+    return stored.where(id_ranges(batch, column))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

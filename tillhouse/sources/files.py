@@ -21,8 +21,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, file: str) -> int:
-        return self._system.getFileStatus(self._path(file)).getLen()
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names_in(self, folder: str) -> list[str]:
         """Names of the entries of `folder`; none if it does not exist."""

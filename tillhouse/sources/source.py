@@ -1,11 +1,16 @@
 """The source tables and feeds of one folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources.schemas import FEED_SCHEMAS, SCHEMAS
 from tillhouse.sources.store import Draft, Snapshot, StoredTable
 
+# The note that tells a working copy from one that is later started afresh in the same folder.
+COPY_ID = "copy_id"
+
 
 def _table_property(name: str) -> property:
     return property(lambda source: source.table(name), doc=f"The table {name}.")
@@ -60,6 +65,7 @@ class WorkingCopy(Source):
 
     def __init__(self, spark: SparkSession, source_dir: str, copy_dir: str | None = None):
         super().__init__(spark, copy_dir or scratch_folder(spark, "source"))
+        self.store.notes.setdefault(COPY_ID, uuid.uuid4().hex)
         original = Source(spark, source_dir)
         for name in SCHEMAS:
             if name in FEED_SCHEMAS or name not in self.store:

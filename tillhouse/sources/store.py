@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.conflicts import not_yet_stored
+from tillhouse.operators.conflicts import near_ids, not_yet_stored
 from tillhouse.operators.stack import stack
 from tillhouse.sources.files import FileSystem
 
 MANIFEST_FOLDER = "_manifests"
 WRITE_PREFIX = "write-"
 
-# Upserts are kept as layers of changed rows; beyond this many, they are folded into one.
+# Each append or upsert adds a layer. At this many, the newest are folded into one.
 MAX_LAYERS = 16
 
 
@@ -79,12 +79,7 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"no table {name} is published in {self.root}")
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        if table.key and len(table.folders) > 1:
-            layers = [self._scan(schema, [folder]) for folder in table.folders]
-            return _newest_layer_per_key(layers, list(table.key))
-        return self._scan(schema, table.folders)
+        return self._read_layers(self.tables[name])
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it was never written."""
@@ -96,6 +91,13 @@ class Snapshot:
         used |= {folder.rpartition("/")[0] for folder in used}
         return sorted(set(self._files.matching(f"{self.root}/*/{WRITE_PREFIX}*")) - used)
 
+    def _read_layers(self, table: StoredTable, first: int = 0) -> DataFrame:
+        schema, folders = StructType.fromJson(table.schema), table.folders[first:]
+        if table.key and len(folders) > 1:
+            layers = [self._scan(schema, [folder]) for folder in folders]
+            return _newest_layer_per_key(layers, list(table.key))
+        return self._scan(schema, folders)
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
@@ -118,14 +120,12 @@ class Draft(Snapshot):
     def append_new(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
         """Append only the rows whose `key` is not stored yet, so that a repeated run adds none."""
         if name in self:
-            rows = not_yet_stored(rows, self.read(name), key)
+            rows = not_yet_stored(rows, near_ids(self.read(name), rows, key[0]), key)
         return self.append(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let `rows` take the place of the stored rows of equal `key`, writing only the change."""
         rows = self._conform(name, rows)
-        if name in self and len(self.tables[name].folders) >= MAX_LAYERS:
-            self.compact(name)
         return self._extend(name, rows.schema, [self._write(name, rows)], key)
 
     def replace_routed(
@@ -148,7 +148,7 @@ class Draft(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that grew by many small writes as a single folder."""
-        self.replace(name, self.read(name).hint("rebalance"))
+        self._fold(name, first=0)
 
     def publish(self, only: Collection[str] | None = None) -> None:
         """Make the draft, or `only` these of its tables, visible in one step."""
@@ -187,10 +187,25 @@ class Draft(Snapshot):
     def _extend(
         self, name: str, schema: StructType, folders: Sequence[str], key: Sequence[str] = ()
     ) -> DataFrame:
+        if name in self and len(self.tables[name].folders) >= MAX_LAYERS:
+            self._fold(name, self._first_small_layer(name))
         table = self.tables.get(name) or StoredTable(schema.jsonValue(), [])
         self.tables[name] = StoredTable(table.schema, [*table.folders, *folders], key or table.key)
         return self._scan(schema, folders)
 
+    def _first_small_layer(self, name: str) -> int:
+        """The first layer that the later ones outweigh. So a row is rewritten only log n times."""
+        sizes = [FileSystem(self.spark, path).size(path) for path in self.tables[name].folders]
+        outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        return next(outweighed, len(sizes) - 2)
+
+    def _fold(self, name: str, first: int) -> None:
+        """Rewrite the layers from `first` on as one, in the order of its ids to let scans skip."""
+        table = self.tables[name]
+        rows = self._read_layers(table, first)
+        folded = self._write(name, rows.orderBy(*table.key or rows.columns[:1]))
+        self.tables[name] = replace(table, folders=[*table.folders[:first], folded])
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.intake.products import UPDATE_ORDER
 from tillhouse.intake.screening import failed, passed, screen_product_updates
-from tillhouse.operators.conflicts import stored_matches
+from tillhouse.operators.conflicts import id_ranges, stored_matches
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.references import only_known
 from tillhouse.scratch import materialize, scratch_folder
@@ -41,9 +41,10 @@ def stream_product_scd2(
         tables.append_new("quarantined_product_updates", failed(updates), "update_id")
         assigned = passed(updates).select("product_id", "category_id", *UPDATE_ORDER).dropna()
         new = tables.append_new(ASSIGNMENTS, assigned, "update_id")
-        first_versions = tables.read(HISTORY).where("version = 1")
+        nearby = id_ranges(new, "product_id")
+        first_versions = tables.read(HISTORY).where(nearby).where("version = 1")
         touched = materialize(stored_matches(first_versions, new, ["product_id"]))
-        assignments = only_known(tables.read(ASSIGNMENTS), touched, "product_id")
+        assignments = only_known(tables.read(ASSIGNMENTS).where(nearby), touched, "product_id")
         # One more update never makes a history shorter, so no stored version is left over.
         versions = category_versions(touched, assignments, load_date)
         tables.upsert(HISTORY, versions, ["product_id", "version"])
@@ -83,5 +84,5 @@ def _start_history(tables: Draft, source: Source, load_date: date) -> None:
     if HISTORY not in tables:
         products = only_known(source.products, source.categories, "category_id")
         first = products.select("product_id", F.lit(1).alias("version"), "category_id")
-        tables.replace(HISTORY, as_current_versions(first, load_date))
+        tables.replace(HISTORY, as_current_versions(first, load_date).orderBy("product_id"))
         tables.publish()

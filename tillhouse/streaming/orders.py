@@ -1,18 +1,25 @@
 """Streams from the tills: order intake, fact lines, and alerts for orders without lines.
 
 These jobs keep their state in the tables that they publish in `output_dir` (scratch space by
-default), where it can be queried, and where a late row can revise an earlier decision.
+default), where it can be queried, and where a late row can revise an earlier decision. A batch
+reads of the growing tables only the ranges of order ids that it holds itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_start, seconds
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.screening import NO_ORDER, failed, passed, screen_headers, screen_sale_lines
-from tillhouse.operators.conflicts import ahead_of_stored, not_yet_stored, stored_matches
-from tillhouse.operators.references import known, look_up, null_if_unknown
+from tillhouse.operators.conflicts import (
+    ahead_of_stored,
+    id_ranges,
+    near_ids,
+    not_yet_stored,
+    stored_matches,
+)
+from tillhouse.operators.references import known, look_up, null_if_unknown, only_known
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import ITEM_KEY
@@ -29,6 +36,7 @@ from tillhouse.streaming.runner import (
 from tillhouse.warehouse.fact import SALE_COLUMNS, with_measures
 
 _HOUR = 3600
+_STRANGERS = ("bad_customer", "bad_branch")
 
 
 def stream_order_intake(
@@ -41,7 +49,8 @@ def stream_order_intake(
 
     def route(tables: Draft, headers: DataFrame) -> None:
         if "accepted_orders" in tables:
-            headers = not_yet_stored(headers.distinct(), _judged_orders(tables), ["order_id"])
+            earlier = near_ids(_judged_orders(tables), headers, "order_id")
+            headers = materialize(not_yet_stored(headers.distinct(), earlier, ["order_id"]))
         judged = materialize(screen_headers(headers, Source(spark, source_dir)))
         tables.append("accepted_orders", passed(judged))
         tables.append("quarantined_orders", failed(judged).withColumnRenamed("reason", "status"))
@@ -56,34 +65,47 @@ def stream_fact_append(
 ) -> DataFrame:
     """Write a row to `fact_lines` once a valid line and its header have both arrived.
 
-    Lines wait in `waiting_lines` for as long as their header takes; faulty ones, and those of an
-    unknown customer or branch, go to `quarantined_lines`. Of several lines for one product of an
-    order the lowest line_id counts, even if it comes last. Returns the fact lines so far.
+    Lines wait in `waiting_lines` for as long as their header takes, and in `held_back_lines` until
+    their customer and branch are known. Faulty ones go to `quarantined_lines`. Of several lines for
+    one product of an order the lowest line_id counts, even if it comes last. Returns the fact lines
+    so far.
     """
 
     def meet(tables: Draft, batch: DataFrame) -> None:
         source = Source(spark, source_dir)
         headers, lines = headers_and_lines(batch)
-        tables.append_new("order_headers", headers.distinct(), "order_id")
-        lines = lines.unionByName(tables.read_or_empty("waiting_lines", like=lines))
-        their_headers = stored_matches(tables.read("order_headers"), lines, ["order_id"])
+        headers = tables.append_new("order_headers", headers.distinct(), "order_id")
+        waiting = tables.read_or_empty("waiting_lines", like=lines)
+        lines = lines.unionByName(only_known(waiting, headers, "order_id"))
+        if "held_back_lines" in tables:
+            held = tables.read("held_back_lines").withColumn("reason", F.lit(None).cast("string"))
+            lines = lines.union(passed(_hold_back_strangers(held, source)).select(lines.columns))
+        lines = materialize(lines)
+        nearby = id_ranges(lines, "order_id")
+        headers = stored_matches(tables.read("order_headers").where(nearby), lines, ["order_id"])
         screened = materialize(
-            _hold_back_strangers(screen_sale_lines(lines, their_headers, source.products), source)
+            _hold_back_strangers(screen_sale_lines(lines, headers, source.products), source)
         )
-        waits = F.col("reason") == NO_ORDER
-        waiting, faulty = screened.where(waits).select(lines.columns), screened.where(~waits)
-        sales = _new_sales(passed(screened), source, tables)
+        sales = _new_sales(passed(screened), source, tables, nearby)
+        waits, is_held = F.col("reason") == NO_ORDER, F.col("reason").isin(*_STRANGERS)
+        faulty = screened.where(~waits & ~is_held)
+
+        def keep_pending(table: str, pending: DataFrame) -> None:
+            untried = tables.read_or_empty(table, like=pending).join(lines, "line_id", "left_anti")
+            tables.replace(table, pending.unionByName(untried))
+
         run_together(
             spark,
             [
                 lambda: tables.upsert("fact_lines", sales, ITEM_KEY),
-                lambda: tables.replace("waiting_lines", waiting),
+                lambda: keep_pending("waiting_lines", screened.where(waits).select(lines.columns)),
+                lambda: keep_pending("held_back_lines", screened.where(is_held)),
                 lambda: tables.append_new("quarantined_lines", faulty, "line_id"),
             ],
         )
 
     stream = read_till_streams(spark, source_dir, pace)
-    tables = run_stream(stream, output_dir, "fact_append", meet, pace)
+    tables = run_stream(stream, output_dir, "fact_append", meet, pace, retries=True)
     return tables.read("fact_lines").drop("line_id")
 
 
@@ -93,32 +115,47 @@ def stream_orders_without_items(
     """Keep `alerts` for the orders that have no line sent within an hour of their header.
 
     An order stays in `waiting_orders` until the line feed has passed the end of its hour, or the
-    job has caught up. An alert is withdrawn if a line sent in time is delivered after all.
+    job has caught up. An alert is marked `withdrawn` if a line sent in time is delivered after all.
+    Only alerts that change are written. Returns those that stand.
     """
 
+    def set_alerts(tables: Draft, orders: DataFrame, withdrawn: Column) -> None:
+        changed = orders.select("order_id", "branch_id", "sent_at", withdrawn.alias("withdrawn"))
+        tables.upsert("alerts", changed, ["order_id"])
+
     def judge(tables: Draft, batch: DataFrame) -> None:
         headers, lines = headers_and_lines(batch)
-        tables.append("line_times", _line_times(lines))
-        line_times = tables.read("line_times")
+        new_times = tables.append("line_times", _line_times(lines))
+        latest = new_times.select("last")
+        latest = latest.union(tables.read_or_empty("latest_line", like=latest))
+        latest = tables.replace("latest_line", latest.agg(F.max("last").alias("last")))
+
         orders = headers.select("order_id", "branch_id", "sent_at")
-        for table in ("alerts", "waiting_orders"):
-            orders = orders.unionByName(tables.read_or_empty(table, like=orders))
-        overdue = F.col("sent_at") + seconds(_HOUR) < line_times.agg(F.max("last")).scalar()
-        routed = _without_timely_line(orders.distinct(), line_times).withColumn(
-            "table", F.when(overdue, "alerts").otherwise("waiting_orders")
-        )
-        tables.replace_routed(
-            routed, "table", {"alerts": orders.columns, "waiting_orders": orders.columns}
-        )
+        orders = orders.union(tables.read_or_empty("waiting_orders", like=orders))
+        nearby = id_ranges(orders.select("order_id").union(lines.select("order_id")), "order_id")
+        standing = orders.limit(0)
+        if "alerts" in tables:
+            standing = tables.read("alerts").where(nearby & ~F.col("withdrawn")).drop("withdrawn")
+        orders = orders.union(only_known(standing, new_times, "order_id")).distinct()
+        judged = _with_timeliness(orders, tables.read("line_times").where(nearby))
+        judged = materialize(look_up(judged, order_id=standing))
+
+        timely, alerted = F.col("timely"), known("order_id")
+        overdue = F.coalesce(F.col("sent_at") + seconds(_HOUR) < latest.scalar(), F.lit(False))
+        changes = F.when(alerted, timely).otherwise(~timely & overdue)
+        set_alerts(tables, judged.where(changes), withdrawn=timely)
+        waiting = judged.where(~alerted & ~timely & ~overdue)
+        tables.replace("waiting_orders", waiting.select(orders.columns))
 
     stream = read_till_streams(spark, source_dir, pace)
     caught_up = run_stream(stream, output_dir, "orders_without_items", judge, pace)
     tables = Draft(spark, caught_up.root)
     if tables.has_rows("waiting_orders"):
-        waiting = tables.append("alerts", tables.read("waiting_orders"))
+        waiting = tables.read("waiting_orders")
+        set_alerts(tables, waiting, withdrawn=F.lit(False))
         tables.replace("waiting_orders", waiting.limit(0))
         tables.publish()
-    return tables.read("alerts")
+    return tables.read("alerts").where(~F.col("withdrawn")).drop("withdrawn")
 
 
 def _judged_orders(tables: Snapshot) -> DataFrame:
@@ -127,20 +164,21 @@ def _judged_orders(tables: Snapshot) -> DataFrame:
 
 
 def _hold_back_strangers(screened: DataFrame, source: Source) -> DataFrame:
-    held_back = first_that_applies(
-        {"bad_customer": ~known("customer_id"), "bad_branch": ~known("branch_id")}
-    )
-    checked = look_up(screened, customer_id=source.customers, branch_id=source.branches)
+    unknown = ~known("customer_id"), ~known("branch_id")
+    held_back = first_that_applies(dict(zip(_STRANGERS, unknown)))
+    customers = stored_matches(source.customers, screened, ["customer_id"])
+    checked = look_up(screened, customer_id=customers, branch_id=source.branches)
     return checked.withColumn("reason", F.coalesce("reason", held_back)).select(screened.columns)
 
 
-def _new_sales(valid_lines: DataFrame, source: Source, tables: Snapshot) -> DataFrame:
+def _new_sales(valid: DataFrame, source: Source, tables: Snapshot, nearby: Column) -> DataFrame:
     """Fact lines for new pairs, and for pairs so far written from a higher line_id."""
-    lines = with_measures(new_items(valid_lines, source.order_items))
+    lines = with_measures(new_items(valid, source.order_items.where(nearby)))
     sales = null_if_unknown(lines, source.employees, "employee_id").select(*SALE_COLUMNS, "line_id")
     if "fact_lines" not in tables:
         return sales
-    return ahead_of_stored(materialize(sales), tables.read("fact_lines"), ITEM_KEY, ["line_id"])
+    written = tables.read("fact_lines").where(nearby)
+    return ahead_of_stored(materialize(sales), written, ITEM_KEY, ["line_id"])
 
 
 def _line_times(lines: DataFrame) -> DataFrame:
@@ -155,8 +193,9 @@ def _line_times(lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_timely_line(orders: DataFrame, line_times: DataFrame) -> DataFrame:
-    times = stored_matches(line_times, orders, ["order_id"]).toDF("of_order", "first", "last")
+def _with_timeliness(orders: DataFrame, line_times: DataFrame) -> DataFrame:
+    """Add whether each order has a `timely` line."""
+    times = stored_matches(line_times, orders, ["order_id"])
     span = F.col("sent_at") - seconds(_HOUR), F.col("sent_at") + seconds(_HOUR)
-    timely = F.col("first").between(*span) | F.col("last").between(*span)
-    return orders.join(times, (F.col("order_id") == F.col("of_order")) & timely, "left_anti")
+    timely = F.count_if(F.col("first").between(*span) | F.col("last").between(*span)) > 0
+    return orders.join(times, "order_id", "left").groupBy(orders.columns).agg(timely.alias("timely"))

@@ -16,12 +16,13 @@ from tillhouse.operators.conflicts import (
     added_to_stored,
     ahead_of_stored,
     first_per_key,
+    near_ids,
     not_yet_stored,
-    within_id_range,
+    stored_matches,
 )
 from tillhouse.operators.references import only_known
 from tillhouse.plans.answers import CATEGORY_MONTH, category_months
-from tillhouse.plans.sales import dated, sale_lines, sold_orders, with_category, with_dated_order
+from tillhouse.plans.sales import sale_lines, sold_orders, with_category, with_dated_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft
@@ -38,7 +39,7 @@ def stream_category_sales(
 
     def add(tables: Draft, items: DataFrame) -> None:
         source = Source(spark, source_dir)
-        lines = with_dated_order(items, within_id_range(source.orders, items, "order_id"))
+        lines = with_dated_order(items, near_ids(source.orders, items, "order_id"))
         products = with_category(source.products, source.categories)
         months = materialize(category_months(lines, products, "product_id").drop("lines"))
         stored = tables.read_or_empty(report, like=months)
@@ -55,7 +56,7 @@ def stream_customer_lifetime_value(
     report, key = "customer_lifetime_value", ["customer_id"]
 
     def add(tables: Draft, items: DataFrame) -> None:
-        orders = within_id_range(Source(spark, source_dir).orders, items, "order_id")
+        orders = near_ids(Source(spark, source_dir).orders, items, "order_id")
         buyers = materialize(
             sold_orders(items, orders)
             .groupBy(key)
@@ -85,12 +86,12 @@ def stream_weekly_avg_order_value(
     report, counted, key = "weekly_order_value", "counted_orders", ["year", "week"]
 
     def add(tables: Draft, items: DataFrame) -> None:
-        orders = within_id_range(Source(spark, source_dir).orders, items, "order_id")
+        orders = near_ids(Source(spark, source_dir).orders, items, "order_id")
         week = calendar_parts("order_date", *key)
         sold = materialize(sold_orders(items, orders).select("order_id", *week, "tally"))
         new = sold.drop("tally")
         if counted in tables:
-            seen = within_id_range(tables.read(counted), sold, "order_id")
+            seen = near_ids(tables.read(counted), sold, "order_id")
             new = not_yet_stored(new, seen, ["order_id"])
         first_seen = tables.append(counted, new)
         weeks = materialize(
@@ -140,8 +141,8 @@ def stream_first_branch_sales(
 ) -> DataFrame:
     """The first incoming sale of each product at a branch that never sold it, in `first_sales`.
 
-    A line of an earlier order that arrives late moves the first sale back. A line's header must be
-    in `incoming_orders` by the time that the line arrives.
+    A line of an earlier order that arrives late moves the first sale back. A line whose header is
+    not in `incoming_orders` yet stays in `waiting_lines` until it is.
     """
     report, pair, moment = "first_sales", ["product_id", "branch_id"], ["first_sold_at", "order_id"]
     # Worked out once, so that no batch has to go through all past sales again.
@@ -149,16 +150,16 @@ def stream_first_branch_sales(
 
     def record(tables: Draft, lines: DataFrame) -> None:
         source = Source(spark, source_dir)
-        orders = dated(source.incoming_orders).select(
+        lines = lines.where(F.col("quantity") > 0).select("order_id", "product_id").dropna()
+        waiting = tables.read_or_empty("waiting_lines", like=lines)
+        lines = materialize(lines.union(waiting).distinct())
+        headers = near_ids(source.incoming_orders, lines, "order_id").select(
             "order_id", "branch_id", F.col("order_timestamp").alias("first_sold_at")
         )
-        sales = (
-            lines.where(F.col("quantity") > 0)
-            .select("order_id", "product_id")
-            .distinct()
-            .join(only_known(orders.distinct(), source.branches, "branch_id"), "order_id")
-            .select(*pair, *moment)
-        )
+        headers = materialize(stored_matches(headers, lines, ["order_id"]).distinct())
+        tables.replace("waiting_lines", lines.join(headers, "order_id", "left_anti"))
+        orders = only_known(headers.dropna(), source.branches, "branch_id")
+        sales = lines.join(orders, "order_id").select(*pair, *moment)
         earliest = materialize(
             only_known(first_per_key(sales, pair, moment), source.products, "product_id")
         )
@@ -167,7 +168,7 @@ def stream_first_branch_sales(
         tables.upsert(report, ahead_of_stored(new, recorded, pair, moment), pair)
 
     stream = read_stream(spark, source_dir, "incoming_order_items", pace)
-    return run_stream(stream, output_dir, report, record, pace).read(report)
+    return run_stream(stream, output_dir, report, record, pace, retries=True).read(report)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

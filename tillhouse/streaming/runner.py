@@ -24,11 +24,11 @@ class Pace:
     """How much a micro-batch takes in, and how long the job runs.
 
     By default a job works off what has arrived and stops. With `every`, such as "1 minute", it
-    keeps looking for new files. `max_files` takes the place of `max_bytes`, whose default is large
-    because every batch also has to consult the stored tables.
+    keeps looking for new files. `max_files` takes the place of `max_bytes`, whose default suits
+    a cluster of some hundred cores.
     """
 
-    max_bytes: int = 1 << 40
+    max_bytes: int = 64 << 30
     max_files: int | None = None
     every: str | None = None
 
@@ -72,6 +72,7 @@ def run_stream(
     apply_batch: Callable[[Draft, DataFrame], object],
     pace: Pace,
     stateful: bool = False,
+    retries: bool = False,
 ) -> Snapshot:
     """Let `apply_batch` change the tables in `output_dir` for each batch; return the final tables.
 
@@ -80,10 +81,13 @@ def run_stream(
 
     Spark commits streaming state as a batch is read, so the batch of a `stateful` stream is read
     exactly once, into a scratch table, even if it is then skipped.
+
+    A job that `retries` rows which wait for a stored table gets an empty batch if no file is new.
     """
     spark = stream.sparkSession
     output_dir = output_dir or scratch_folder(spark, "stream")
     tables, checkpoint = Draft(spark, output_dir), f"{output_dir}/_checkpoints/{job}"
+    first_version = tables.version
 
     def apply_once(batch: DataFrame, number: int) -> None:
         progress = {"stream": _stream_id(spark, checkpoint), "batch": number}
@@ -111,8 +115,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if job not in tables.notes:
-        # No file has arrived yet: an empty batch creates the job's tables.
+    # If no file has arrived yet, an empty batch creates the job's tables.
+    if job not in tables.notes or (retries and tables.version == first_version):
         apply_batch(tables, no_rows(spark, stream.schema))
         tables.publish()
     return Snapshot(spark, output_dir)
