@@ -7,12 +7,13 @@ import pytest
 from tests.support import rows_of, write_shop
 from tillhouse.intake.deletes import (
     branch_delete_restrict,
+    delete_by_id,
     employee_delete_set_null,
     order_delete_cascade,
 )
 from tillhouse.intake.inserts import customer_insert_ignore, order_intake, order_items_insert_ignore
 from tillhouse.intake.products import product_updates_apply
-from tillhouse.sources.source import Source
+from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.sources.store import Snapshot
 
 SENT = "2025-01-03 12:00"
@@ -107,3 +108,41 @@ def test_closing_a_branch_detaches_its_staff_who_can_then_be_deleted(spark, tmp_
     orders = employee_delete_set_null(spark, source, copy)
     assert rows_of(orders, "order_id", "employee_id") == [(1, 20), (2, None), (3, None)]
     assert rows_of(Source(spark, copy).employees, "employee_id") == [(20,)]
+
+
+def test_an_order_accepted_on_a_retry_leaves_the_quarantine(spark, tmp_path, copy):
+    source = write_shop(
+        tmp_path / "source",
+        # A sign-up that is made up for the test.
+        incoming_customers=[(1, 42, "Di", "Fenn", "999 0000 003", "di@home.example", None, SENT)],
+        incoming_orders=[(order, 39 + order, SENT, 10, 20, False, SENT) for order in (3, 4)],
+        incoming_order_items=[(order, order, 30, 1, "4.00", SENT) for order in (3, 4)],
+    )
+    for job in (order_intake, customer_insert_ignore, order_intake):
+        job(spark, source, copy)
+    for quarantine in ("quarantined_orders", "quarantined_items"):
+        assert rows_of(Snapshot(spark, copy).read(quarantine), "order_id") == [(4,)]
+
+
+def test_chosen_rows_go_under_their_rules_and_only_once(spark, tmp_path, copy):
+    source = write_shop(tmp_path / "source")
+    expected = [
+        ("retail_branches", 10, "deleted", 1),
+        ("retail_customers", 40, "deleted", 0),
+        ("retail_customers", 41, "refused", 1),
+        ("retail_orders", 1, "deleted", 2),
+        ("retail_orders", 9, "absent", 0),
+    ]
+
+    def delete(rows):
+        requests = spark.createDataFrame([row[:2] for row in rows], "table_name string, id long")
+        return rows_of(delete_by_id(WorkingCopy(spark, source, copy), requests))
+
+    assert delete([*expected, expected[0], ("retail_orders", None)]) == expected
+    left = Source(spark, copy)
+    assert rows_of(left.order_items, "order_id") == rows_of(left.orders, "order_id") == [(2,)]
+    assert rows_of(left.customers, "customer_id") == [(41,)]
+    assert rows_of(left.employees, "employee_id", "branch_id") == [(20, None)]
+    assert {row[2] for row in delete(expected)} == {"absent", "refused"}
+    with pytest.raises(ValueError, match="retail_order_items"):
+        delete([("retail_order_items", 1)])

@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.intake.deletes import delete_by_id
 from tillhouse.quality.audits import table_inventory
 from tillhouse.sources.csv_dump import land_dump, write_dump
 from tillhouse.sources.database import Database, extract_source
@@ -55,6 +56,13 @@ def reclassify(
     return warehouse.read(PRODUCTS).where(F.col("product_id") == product_id).orderBy("product_key")
 
 
+def delete_rows(
+    spark: SparkSession, source_dir: str, requests_path: str, copy_dir: str | None = None
+) -> DataFrame:
+    """Delete the rows that a Parquet table (table_name, id) names, under the reference rules."""
+    return delete_by_id(WorkingCopy(spark, source_dir, copy_dir), spark.read.parquet(requests_path))
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read a published table, such as a report or a quarantine."""
     return Snapshot(spark, folder).read(table)

@@ -11,14 +11,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import count_or_zero, first_that_applies
-from tillhouse.operators.references import cascade, only_known, set_null
+from tillhouse.operators.conflicts import stored_matches
+from tillhouse.operators.references import cascade, known, look_up, only_known, set_null
+from tillhouse.operators.stack import stack
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
+from tillhouse.sources.schemas import PRIMARY_KEYS
 from tillhouse.sources.source import WorkingCopy
 
 KEEP_ORDERS_FROM = date(2023, 7, 1)
 IDLE_SINCE = date(2024, 1, 1)
 
+# The tables in the order in which they are deleted from, and what that does to each child table.
+RESTRICT = None
+ON_DELETE = {
+    "retail_orders": {"retail_order_items": cascade},
+    "retail_employees": {"retail_orders": set_null},
+    "retail_customers": {"retail_orders": RESTRICT},
+    "retail_products": {"retail_order_items": RESTRICT},
+    "retail_branches": {"retail_orders": RESTRICT, "retail_employees": set_null},
+    "retail_categories": {"retail_products": RESTRICT},
+    "retail_regions": {"retail_branches": RESTRICT},
+}
+
+
+def delete_by_id(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
+    """Delete the rows that `requests` (table_name, id) name, children before their parents.
+
+    Null ids are ignored and repeats count once. Returns each request's `outcome`: 'absent',
+    'refused' if a remaining row needs it, or 'deleted'. `referring_rows` counts the rows that
+    blocked the delete, or else those that went with it or lost their reference.
+    """
+    requests = requests.select("table_name", F.col("id").cast("bigint")).dropna(subset="id")
+    requests = materialize(requests.distinct())
+    is_deletable = F.coalesce(F.col("table_name").isin(*ON_DELETE), F.lit(False))
+    if stray := requests.where(~is_deletable).first():
+        raise ValueError(f"cannot delete by id from {stray.table_name}")
+    tables, changed, outcomes = {name: copy.table(name) for name in PRIMARY_KEYS}, set(), []
+    for table, children in ON_DELETE.items():
+        (key,) = PRIMARY_KEYS[table]
+        ids = requests.where(F.col("table_name") == table).withColumnRenamed("id", key)
+        judged = materialize(_judge_deletes(ids, table, tables))
+        outcomes.append(judged.withColumnRenamed(key, "id"))
+        deleted = judged.where(F.col("outcome") == "deleted")
+        if not deleted.isEmpty():
+            for name, rule in {table: cascade, **children}.items():
+                if rule is not RESTRICT:
+                    tables[name] = rule(tables[name], deleted, key)
+                    changed.add(name)
+    _publish(copy, **{name: tables[name] for name in changed})
+    return stack(outcomes)
+
 
 def order_delete_cascade(
     spark: SparkSession,
@@ -85,6 +128,25 @@ def branch_delete_restrict(
     )
 
 
+def _judge_deletes(ids: DataFrame, table: str, tables: dict[str, DataFrame]) -> DataFrame:
+    (key,) = PRIMARY_KEYS[table]
+    references = stack(
+        tables[child].select(key, F.lit(rule is RESTRICT).alias("blocks"))
+        for child, rule in ON_DELETE[table].items()
+    )
+    # Counted first, so that the walk-in customer or the carrier bag meets the requests as one row.
+    counts = references.groupBy(key).agg(
+        F.count_if("blocks").alias("blocking"), F.count("*").alias("referring")
+    )
+    absent, refused = ~known(key), F.col("blocking") > 0
+    outcome = first_that_applies({"absent": absent, "refused": refused}, "deleted")
+    referring = F.when(absent, 0).when(refused, F.col("blocking")).otherwise(F.col("referring"))
+    found = look_up(ids, **{key: stored_matches(tables[table], ids, [key])})
+    return found.join(stored_matches(counts, ids, [key]), key, "left").select(
+        *ids.columns, outcome.alias("outcome"), count_or_zero(referring).alias("referring_rows")
+    )
+
+
 def _publish(copy: WorkingCopy, **tables: DataFrame) -> None:
     run_together(copy.spark, [partial(copy.store.replace, *table) for table in tables.items()])
     copy.store.publish()
