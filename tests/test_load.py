@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SHOP, assert_same_rows, rows_of, run_sql, write_shop, write_source
-from tillhouse.intake.products import product_insert_ignore
 from tillhouse.plans.star import DIMENSIONS
+from tillhouse.plans.trends import order_totals
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft, Snapshot
 from tillhouse.sql_specs import sql_spec
@@ -97,6 +97,24 @@ def test_a_faulty_source_publishes_no_table(spark, tmp_path, warehouse, more_row
     assert problem in published.notes["load_problems"][0]
 
 
+def test_a_refresh_counts_unresolved_lines_but_refuses_a_repeated_key(spark, tmp_path):
+    folder = str(tmp_path / "reports")
+    unresolved = write_shop(tmp_path / "unresolved", retail_order_items=[(1, 99, 1, "1.00")])
+    summary = dashboard_refresh(spark, unresolved, folder).toArrow()
+    assert_same_rows(summary, run_sql(unresolved, sql_spec("dashboard_refresh")))
+    repeated = write_shop(tmp_path / "repeated", retail_orders=SHOP["retail_orders"][:1])
+    with pytest.raises(ValueError, match="retail_orders: repeated key"):
+        dashboard_refresh(spark, repeated, folder)
+    assert Snapshot(spark, folder).version == 1
+
+
+def test_broken_limits_of_a_dimension_are_noted_but_stop_no_load(spark, tmp_path, warehouse):
+    source = write_shop(tmp_path / "source", retail_products=[(32, 1, "x" * 257, "0.00")])
+    assert warehouse_load(spark, source, warehouse).first().status == "loaded"
+    breaches = Snapshot(spark, warehouse).notes["dimension_breaches"]
+    assert breaches["dim_product"] == {"name": 1, "price": 1} and not breaches["dim_customer"]
+
+
 def test_an_aborted_load_names_its_lines_and_can_be_repeated(spark, tmp_path, warehouse):
     faulty = write_shop(tmp_path / "faulty", retail_order_items=[(1, 99, 1, "1.00")])
     warehouse_load(spark, faulty, warehouse)
@@ -168,6 +186,18 @@ def test_an_append_keeps_stored_lines_and_catches_up_on_held_back_ones(spark, tm
     fact = rows_of(Snapshot(spark, warehouse).read("fact_retail"))
     assert fact[:3] == stored
     assert len({line[0] for line in fact}) == 5
+    assert rows_of(Snapshot(spark, warehouse).read("set_aside_feed_lines"), "line_id") == [(1,)]
+
+
+def test_an_order_sent_again_with_another_header_stays_one_order(spark, tmp_path, warehouse):
+    source = write_shop(
+        tmp_path / "source",
+        incoming_orders=[(2, 40, SENT, 10, 20, False, SENT)],
+        incoming_order_items=[(1, 2, 31, 1, "12.50", SENT)],
+    )
+    fact_incremental_append(spark, source, warehouse)
+    totals = rows_of(order_totals(spark, warehouse), "order_id", "year", "lines")
+    assert totals == [(1, 2024, 2), (2, 2024, 2)]
 
 
 def test_a_customer_upsert_keeps_keys_and_is_repeatable(spark, tmp_path, warehouse):
@@ -214,9 +244,9 @@ def test_a_new_product_can_be_sold_once_it_is_in_source_and_dimension(spark, tmp
     )
     copy = str(tmp_path / "copy")
     assert fact_incremental_append(spark, source, warehouse).isEmpty()
-    product_insert_ignore(spark, source, copy)
-    assert rows_of(dim_product_add_new(spark, copy, warehouse), "product_id") == [(32,)]
-    assert dim_product_add_new(spark, copy, warehouse).isEmpty()
+    for added in ([(32,)], []):
+        versions = dim_product_add_new(spark, source, warehouse, copy_dir=copy)
+        assert rows_of(versions, "product_id") == added
     assert rows_of(fact_incremental_append(spark, copy, warehouse), "product_id") == [(32,)]
     assert warehouse_integrity_check(spark, warehouse).where("bad_rows > 0").isEmpty()
 

@@ -34,6 +34,14 @@ UNIQUE_KEYS = [
     ("incoming_order_items", ITEM_KEY),
 ]
 
+# Longest text that the warehouse allows, in characters.
+WAREHOUSE_TEXT_LIMITS = {
+    "dim_employee": TEXT_LIMITS["retail_employees"],
+    "dim_branch": {"city": 256, "region_name": 256},
+    "dim_customer": TEXT_LIMITS["retail_customers"],
+    "dim_product": {"category_name": 256, "name": 256},
+}
+
 _POSITIVE_COLUMNS = ("price", "quantity", "unit_price")
 
 
@@ -86,6 +94,12 @@ def source_rules(table: str) -> TableRules:
     return TableRules(values, [PRIMARY_KEYS[table], *also_unique])
 
 
+def dimension_rules(table: str) -> list[ValueRule]:
+    """The limits on price and text in one table of the warehouse."""
+    lengths = length_limits(WAREHOUSE_TEXT_LIMITS.get(table, {}))
+    return [*lengths, positive("price")] if table == "dim_product" else lengths
+
+
 def customer_rules() -> list[ValueRule]:
     return _text_limits("retail_customers")
 

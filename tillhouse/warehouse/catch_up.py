@@ -10,14 +10,14 @@ from tillhouse.functions.dates import date_key
 from tillhouse.intake.inserts import ORDERS_TAKEN_IN, customer_insert_ignore, order_intake
 from tillhouse.intake.products import product_insert_ignore
 from tillhouse.intake.screening import failed, passed
-from tillhouse.operators.conflicts import not_yet_stored, stored_matches
+from tillhouse.operators.conflicts import id_ranges, not_yet_stored, stored_matches
 from tillhouse.operators.references import only_known
 from tillhouse.operators.stack import stack
 from tillhouse.plans.star import DIMENSIONS, WarehouseStar, dimension_members
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import ITEM_KEY
-from tillhouse.sources.source import Source
+from tillhouse.sources.source import COPY_ID, Source
 from tillhouse.sources.store import Draft
 from tillhouse.warehouse.dimensions import LOAD_DATE, as_current_versions, open_warehouse
 from tillhouse.warehouse.fact import FACT, SET_ASIDE, bind_items
@@ -25,6 +25,9 @@ from tillhouse.warehouse.history import MERGE_DATE
 from tillhouse.warehouse.increments import append_fact_lines, append_members, extend_calendar
 from tillhouse.warehouse.load import fill_with_loadable_rows
 
+# The note of the last version of the working copy whose orders are in the warehouse.
+CAUGHT_UP = "caught_up_with"
+
 
 def warehouse_catch_up(
     spark: SparkSession,
@@ -67,17 +70,21 @@ def warehouse_catch_up(
 
 def _add_sales(warehouse: Draft, copy: Source) -> dict[str, DataFrame]:
     """Items that were set aside are tried again, as their order or customer may have come since."""
-    taken_in = copy.store.read(ORDERS_TAKEN_IN)
-    candidates = materialize(
-        only_known(copy.order_items, taken_in, "order_id")
+    copy_id = copy.store.notes[COPY_ID]
+    loaded = warehouse.notes.get(CAUGHT_UP, {}).get(copy_id, 0)
+    warehouse.notes[CAUGHT_UP] = {copy_id: copy.store.version}
+    taken_in = copy.store.read(ORDERS_TAKEN_IN).where(F.col("version") > loaded)
+    nearby = id_ranges(taken_in, "order_id")
+    arrived = materialize(only_known(copy.order_items.where(nearby), taken_in, "order_id"))
+    missing = materialize(
+        not_yet_stored(arrived, warehouse.read(FACT).where(nearby), ITEM_KEY)
         .unionByName(warehouse.read(SET_ASIDE).drop("reason"))
         .distinct()
     )
-    missing = not_yet_stored(candidates, warehouse.read(FACT), ITEM_KEY)
-    their_orders = stored_matches(copy.orders, candidates, ["order_id"])
+    their_orders = stored_matches(copy.orders, missing, ["order_id"])
     lines = materialize(bind_items(missing, their_orders, WarehouseStar(warehouse)))
-    warehouse.replace(SET_ASIDE, failed(lines).select(*candidates.columns, "reason"))
-    new_orders = only_known(copy.orders, taken_in, "order_id")
+    warehouse.replace(SET_ASIDE, failed(lines).select(*missing.columns, "reason"))
+    new_orders = only_known(copy.orders.where(nearby), taken_in, "order_id")
     days = new_orders.select(date_key("order_timestamp").alias("date_key"))
     return {
         "dim_time": extend_calendar(warehouse, days),

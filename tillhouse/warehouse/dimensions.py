@@ -4,18 +4,27 @@ Each `dim_*_load` publishes its table in `warehouse_dir` (scratch space by defau
 A table that already has rows is left as it is, so stored keys never change.
 """
 
+import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, date_key
+from tillhouse.functions.money import STORED_AMOUNT
 from tillhouse.operators.keys import with_new_keys
+from tillhouse.operators.stack import stack
 from tillhouse.plans.sales import dated
 from tillhouse.plans.star import dimension_members
+from tillhouse.quality.rules import WAREHOUSE_TEXT_LIMITS, ValueRule, dimension_rules
 from tillhouse.scratch import scratch_folder
+from tillhouse.session import run_together
 from tillhouse.sources.source import Source
-from tillhouse.sources.store import Draft
+from tillhouse.sources.store import Draft, Snapshot
+
+log = logging.getLogger(__name__)
 
 # The day on which the warehouse opened, from which first product versions are valid.
 LOAD_DATE = date(2025, 1, 1)
@@ -63,6 +72,25 @@ def dim_product_load(
     return _load(spark, source_dir, warehouse_dir, "dim_product", load_date)
 
 
+def dimension_load_audit(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    load_date: date = LOAD_DATE,
+) -> DataFrame:
+    """Load the dimensions that have price or length rules, and say how their rows meet them.
+
+    Returns, per column with a rule, its non-null `rows_checked`, the `bad_rows`, and the `longest`
+    text or the `lowest_price`. A breach is recorded with the load, but changes and stops nothing.
+    """
+    warehouse, tables = open_warehouse(spark, warehouse_dir), list(WAREHOUSE_TEXT_LIMITS)
+    if empty := [table for table in tables if not warehouse.has_rows(table)]:
+        write_dimensions(warehouse, Source(spark, source_dir), empty, load_date)
+        note_breaches(warehouse, empty)
+        warehouse.publish()
+    return stack(_audit(warehouse, table) for table in tables)
+
+
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Draft:
     """The next state of the warehouse in `warehouse_dir`, or a new one in scratch space."""
     return Draft(spark, warehouse_dir or scratch_folder(spark, "warehouse"))
@@ -73,11 +101,36 @@ def ensure_dimension(
 ) -> DataFrame:
     """The stored dimension, which is first loaded and published if it has no rows."""
     if not warehouse.has_rows(table):
-        warehouse.replace(table, build_dimension(source, table, load_date))
+        write_dimensions(warehouse, source, [table], load_date)
+        note_breaches(warehouse, [table])
         warehouse.publish()
     return warehouse.read(table)
 
 
+def write_dimensions(
+    warehouse: Draft, source: Source, tables: Sequence[str], load_date: date
+) -> None:
+    """Write these dimensions afresh, side by side."""
+
+    def write(table: str) -> None:
+        warehouse.replace(table, build_dimension(source, table, load_date))
+
+    run_together(source.spark, [partial(write, table) for table in tables])
+
+
+def note_breaches(warehouse: Draft, tables: Sequence[str]) -> None:
+    """Log the broken price and length rules of `tables`, and note them as `dimension_breaches`."""
+    found = {table: {} for table in tables if table in WAREHOUSE_TEXT_LIMITS}
+    if not found:
+        return
+    for breach in stack(_audit(warehouse, table) for table in found).collect():
+        if breach.bad_rows:
+            table, column = breach.table_name, breach.column_name
+            log.warning("%s.%s breaks its limit in %d rows", table, column, breach.bad_rows)
+            found[table][column] = breach.bad_rows
+    warehouse.notes["dimension_breaches"] = warehouse.notes.get("dimension_breaches", {}) | found
+
+
 def build_dimension(source: Source, table: str, load_date: date) -> DataFrame:
     """The rows of a first load, ready to be stored."""
     name = table.removeprefix("dim_")
@@ -113,6 +166,22 @@ def as_current_versions(products: DataFrame, valid_from: date) -> DataFrame:
     )
 
 
+def _audit(warehouse: Snapshot, table: str) -> DataFrame:
+    def figures(rule: ValueRule) -> Column:
+        is_text, nothing = rule.rule == "too_long", F.lit(None)
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(rule.column).alias("column_name"),
+            F.count(rule.column).alias("rows_checked"),
+            F.count_if(rule.broken).alias("bad_rows"),
+            (F.max(F.length(rule.column)) if is_text else nothing).cast("int").alias("longest"),
+            (nothing if is_text else F.min(rule.column)).cast(STORED_AMOUNT).alias("lowest_price"),
+        )
+
+    columns = F.array([figures(rule) for rule in dimension_rules(table)])
+    return warehouse.read(table).agg(columns.alias("columns")).select(F.inline("columns"))
+
+
 def _load(
     spark: SparkSession,
     source_dir: str,

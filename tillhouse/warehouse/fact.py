@@ -14,6 +14,9 @@ from tillhouse.sources.store import Draft
 
 FACT = "fact_retail"
 SET_ASIDE = "set_aside_items"
+SET_ASIDE_COLUMNS = [*SOURCE_SCHEMAS["retail_order_items"].names, "reason"]
+# The note that spares an append the search for an unused key.
+HIGHEST_FACT_KEY = "highest_fact_key"
 
 FACT_COLUMNS = [
     "fact_key",
@@ -129,10 +132,8 @@ def write_fact(warehouse: Draft, bound: DataFrame) -> None:
     """
     table = F.when(F.col("reason").isNull(), FACT).otherwise(SET_ASIDE)
     routed = bound.select(*FACT_COLUMNS[1:], "reason", table.alias("table"))
-    columns = {
-        FACT: FACT_COLUMNS,
-        SET_ASIDE: [*SOURCE_SCHEMAS["retail_order_items"].names, "reason"],
-    }
+    columns = {FACT: FACT_COLUMNS, SET_ASIDE: SET_ASIDE_COLUMNS}
+    warehouse.notes.pop(HIGHEST_FACT_KEY, None)
     warehouse.replace_routed(
         with_new_keys(routed, "fact_key", ["table", *ITEM_KEY]), "table", columns
     )

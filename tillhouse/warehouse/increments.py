@@ -9,7 +9,7 @@ from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.products import new_products
-from tillhouse.intake.screening import failed, passed, screen_customers, screen_sale_lines
+from tillhouse.intake.screening import failed, passed, release, screen_customers, screen_sale_lines
 from tillhouse.operators.conflicts import last_per_key, stored_matches
 from tillhouse.operators.keys import highest_key, with_missing_keys, with_new_keys
 from tillhouse.plans.sales import with_category
@@ -17,7 +17,7 @@ from tillhouse.plans.star import DIMENSIONS, WarehouseStar
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import CUSTOMER_DETAILS, ITEM_KEY
-from tillhouse.sources.source import Source
+from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.sources.store import Draft
 from tillhouse.warehouse.dimensions import (
     LOAD_DATE,
@@ -26,7 +26,14 @@ from tillhouse.warehouse.dimensions import (
     ensure_dimension,
     open_warehouse,
 )
-from tillhouse.warehouse.fact import FACT, FACT_COLUMNS, SALE_COLUMNS, as_fact_lines, with_keys
+from tillhouse.warehouse.fact import (
+    FACT,
+    FACT_COLUMNS,
+    HIGHEST_FACT_KEY,
+    SALE_COLUMNS,
+    as_fact_lines,
+    with_keys,
+)
 from tillhouse.warehouse.history import MERGE_DATE, PRODUCTS
 from tillhouse.warehouse.load import fill_with_loadable_rows
 
@@ -42,7 +49,8 @@ def fact_incremental_append(
     """Append the feeds' new sales to the fact, extend the calendar, and return the new lines.
 
     An empty warehouse is first loaded from the source tables. Lines that are faulty, or held back
-    for want of a dimension row, go to `set_aside_feed_lines`; the next run tries the latter again.
+    for want of a dimension row, go to `set_aside_feed_lines`; the next run tries them again,
+    and clears those that have become valid.
     """
     source, warehouse = Source(spark, source_dir), open_warehouse(spark, warehouse_dir)
     feed = screen_sale_lines(source.incoming_order_items, source.incoming_orders, source.products)
@@ -57,6 +65,8 @@ def fact_incremental_append(
     appended = append_fact_lines(warehouse, passed(lines))
     extend_calendar(warehouse, appended)
     left_out = failed(feed).unionByName(failed(lines).select(feed.columns))
+    cleared = feed.join(left_out, "line_id", "left_anti")
+    release(warehouse, "set_aside_feed_lines", cleared, "line_id")
     warehouse.append_new("set_aside_feed_lines", left_out, "line_id")
     warehouse.publish()
     return appended.select("fact_key", *SALE_COLUMNS)
@@ -89,14 +99,19 @@ def dim_product_add_new(
     source_dir: str,
     warehouse_dir: str | None = None,
     valid_from: date = MERGE_DATE,
+    copy_dir: str | None = None,
 ) -> DataFrame:
     """Give a first version to each product that appeared since the load, and return those.
 
     The history merge skips such products, so without this their sales would be held back for good.
+    They are also added to the working copy of the source in `copy_dir`, because a sale needs its
+    product in both places: run `fact_incremental_append` on that copy.
     """
-    source, warehouse = Source(spark, source_dir), open_warehouse(spark, warehouse_dir)
-    ensure_dimension(warehouse, source, PRODUCTS)
-    catalogue = with_category(source.products.unionByName(new_products(source)), source.categories)
+    copy, warehouse = WorkingCopy(spark, source_dir, copy_dir), open_warehouse(spark, warehouse_dir)
+    ensure_dimension(warehouse, copy, PRODUCTS)
+    copy.store.append("retail_products", new_products(copy))
+    copy.store.publish()
+    catalogue = with_category(copy.products, copy.categories)
     added = append_members(warehouse, "product", as_current_versions(catalogue, valid_from))
     warehouse.publish()
     return added
@@ -112,9 +127,11 @@ def append_members(warehouse: Draft, dimension: str, members: DataFrame) -> Data
 
 def append_fact_lines(warehouse: Draft, lines: DataFrame) -> DataFrame:
     """Add bound lines to the fact under unused keys, and return them."""
-    above = highest_key(warehouse.read(FACT), "fact_key")
+    above = warehouse.notes.get(HIGHEST_FACT_KEY) or highest_key(warehouse.read(FACT), "fact_key")
     keyed = with_new_keys(lines.select(FACT_COLUMNS[1:]), "fact_key", ITEM_KEY, above)
-    return warehouse.append(FACT, keyed)
+    added = warehouse.append(FACT, keyed)
+    warehouse.notes[HIGHEST_FACT_KEY] = max(above, highest_key(added, "fact_key"))
+    return added
 
 
 def extend_calendar(warehouse: Draft, rows: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from tillhouse.quality.rules import (
     ForeignKey,
     TableRules,
     ValueRule,
+    dimension_rules,
     filled,
-    length_limits,
     positive,
 )
-from tillhouse.sources.schemas import ITEM_KEY, TEXT_LIMITS
+from tillhouse.sources.schemas import ITEM_KEY
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Snapshot
 from tillhouse.warehouse.dimensions import DIMENSION_TABLES, LOAD_DATE, open_warehouse
@@ -24,19 +24,11 @@ from tillhouse.warehouse.versions import broken_versions
 
 # The only columns that may be null.
 OPTIONAL_COLUMNS = {
-    "dim_product": ["valid_to"],
+    "dim_product": ["valid_to", "is_current"],
     "dim_customer": ["address"],
     FACT: ["employee_key", "employee_id"],
 }
 
-# Longest text that the warehouse allows, in characters.
-WAREHOUSE_TEXT_LIMITS = {
-    "dim_employee": TEXT_LIMITS["retail_employees"],
-    "dim_branch": {"city": 256, "region_name": 256},
-    "dim_customer": TEXT_LIMITS["retail_customers"],
-    "dim_product": {"category_name": 256, "name": 256},
-}
-
 WAREHOUSE_KEYS = {
     "dim_time": [["date_key"]],
     "dim_employee": [["employee_key"], ["employee_id"]],
@@ -58,7 +50,7 @@ def warehouse_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
         fill_with_loadable_rows(warehouse, Source(spark, folder), LOAD_DATE)
     constraints = violation_counts(
         warehouse.read,
-        {table: _rules(table, warehouse.read(table).columns) for table in WAREHOUSE_TABLES},
+        {table: table_rules(table, warehouse.read(table).columns) for table in WAREHOUSE_TABLES},
         [ForeignKey(FACT, WAREHOUSE_KEYS[table][0][0], [table]) for table in DIMENSION_TABLES],
     )
     history = broken_versions(warehouse.read(PRODUCTS)).agg(
@@ -67,16 +59,15 @@ def warehouse_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.union(history)
 
 
-def _rules(table: str, columns: list[str]) -> TableRules:
-    amounts = {
-        PRODUCTS: [positive("price")],
-        FACT: [
+def table_rules(table: str, columns: list[str]) -> TableRules:
+    """The constraints within one warehouse table that has these `columns`."""
+    values = [filled(name) for name in columns if name not in OPTIONAL_COLUMNS.get(table, [])]
+    values += dimension_rules(table)
+    if table == FACT:
+        values += [
             positive("quantity"),
             # Unlike the source, the fact allows an item that was given away.
             ValueRule("unit_price", "negative", F.col("unit_price") < 0),
             ValueRule("line_total", "miscalculated", F.col("line_total") != line_amount()),
-        ],
-    }
-    required = [filled(name) for name in columns if name not in OPTIONAL_COLUMNS.get(table, [])]
-    lengths = length_limits(WAREHOUSE_TEXT_LIMITS.get(table, {}))
-    return TableRules([*required, *lengths, *amounts.get(table, [])], WAREHOUSE_KEYS[table])
+        ]
+    return TableRules(values, WAREHOUSE_KEYS[table])

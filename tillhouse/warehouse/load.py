@@ -19,8 +19,9 @@ from tillhouse.sources.store import Draft, Snapshot
 from tillhouse.warehouse.dimensions import (
     DIMENSION_TABLES,
     LOAD_DATE,
-    build_dimension,
+    note_breaches,
     open_warehouse,
+    write_dimensions,
 )
 from tillhouse.warehouse.fact import FACT, REJECTED, SET_ASIDE, bind_items, write_fact
 
@@ -70,7 +71,7 @@ def fill_empty_tables(warehouse: Draft, source: Source, load_date: date) -> dict
     empty = _empty_tables(warehouse)
     if empty:
         write = partial(_write, warehouse, source, empty, load_date)
-        breaches, _ = run_together(source.spark, [partial(_source_problems, source), write])
+        breaches, _ = run_together(source.spark, [partial(source_problems, source), write])
         problems = [*breaches, *_warehouse_problems(warehouse, empty)]
         warehouse.notes["load_problems"] = problems
         if problems:
@@ -108,17 +109,16 @@ def _empty_tables(warehouse: Snapshot) -> list[str]:
 
 
 def _write(warehouse: Draft, source: Source, tables: Sequence[str], load_date: date) -> None:
-    def write_dimension(table: str) -> None:
-        warehouse.replace(table, build_dimension(source, table, load_date))
-
-    dimensions = [table for table in tables if table != FACT]
-    run_together(source.spark, [partial(write_dimension, table) for table in dimensions])
+    write_dimensions(warehouse, source, [table for table in tables if table != FACT], load_date)
+    steps = [partial(note_breaches, warehouse, tables)]
     if FACT in tables:
         bound = bind_items(source.order_items, source.orders, WarehouseStar(warehouse))
-        write_fact(warehouse, bound)
+        steps.append(partial(write_fact, warehouse, bound))
+    run_together(source.spark, steps)
 
 
-def _source_problems(source: Source) -> list[str]:
+def source_problems(source: Source) -> list[str]:
+    """The repeated keys and missing required values of the source tables, in words."""
     found = schema_breaches(source).collect()
     return [f"{table}: {breach} ({keys} found)" for table, breach, keys in found]
 

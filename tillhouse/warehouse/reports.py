@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import TOTAL, sum_of, with_tally
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.screening import passed, screen_sale_lines
@@ -13,7 +14,7 @@ from tillhouse.operators.stack import stack
 from tillhouse.plans import answers
 from tillhouse.plans.answers import CATEGORY_MONTH, category_months
 from tillhouse.plans.sales import dated, sale_lines, with_category
-from tillhouse.plans.star import SourceStar, Star, WarehouseStar
+from tillhouse.plans.star import DIMENSIONS, SourceStar, Star, WarehouseStar
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import ITEM_KEY
@@ -21,7 +22,7 @@ from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft, Snapshot
 from tillhouse.warehouse.dimensions import LOAD_DATE, open_warehouse
 from tillhouse.warehouse.fact import FACT
-from tillhouse.warehouse.load import ABORTED, fill_empty_tables
+from tillhouse.warehouse.load import ABORTED, fill_empty_tables, source_problems
 
 DASHBOARD_REPORTS = {
     "category_sales_by_month": answers.monthly_category_sales,
@@ -41,7 +42,9 @@ def dashboard_refresh(spark: SparkSession, folder: str, report_dir: str | None =
     """Replace the dashboard's seven reports in `report_dir`, all from one state of the warehouse.
 
     `folder` is the warehouse. If it holds source tables instead, they are loaded into scratch space
-    first, or read directly if that load aborts. Returns each report's rows and revenue, read back.
+    first. If sale lines make that load abort, a state that keeps them is stored for these reports
+    alone. A source with a repeated key or a missing required value is refused, and the earlier
+    reports stay. Returns each report's rows and revenue, read back.
     """
     star = _loaded_star(spark, folder)
     reports = Draft(spark, report_dir or scratch_folder(spark, "reports"))
@@ -93,10 +96,22 @@ def _loaded_star(spark: SparkSession, folder: str) -> Star:
         return WarehouseStar(published)
     source, warehouse = Source(spark, folder), open_warehouse(spark, None)
     if fill_empty_tables(warehouse, source, LOAD_DATE)[FACT] == ABORTED:
-        return SourceStar(source)
+        if problems := source_problems(source):
+            raise ValueError(f"no reports can be made from {folder}: {'; '.join(problems)}")
+        return _reporting_star(source)
     return WarehouseStar(warehouse)
 
 
+def _reporting_star(source: Source) -> Star:
+    """A stored star of all sale lines, sound or not, with ids as keys. It is never published."""
+    view, state = SourceStar(source), open_warehouse(source.spark, None)
+    lines = view.lines().withColumn("date_key", date_key("order_date"))
+    tables = {f"dim_{name}": view.dimension(name) for name in DIMENSIONS}
+    tables[FACT] = lines.drop("order_timestamp", "order_date", "tally")
+    run_together(source.spark, [partial(state.replace, *table) for table in tables.items()])
+    return WarehouseStar(state)
+
+
 def _summary(name: str, report: DataFrame) -> DataFrame:
     amounts = [column for column in report.columns if column in ("revenue", "total_revenue")]
     revenue = sum_of(amounts[0]) if amounts else F.lit(None).cast(TOTAL)

@@ -164,7 +164,8 @@ def broken_versions(history: DataFrame) -> DataFrame:
     """Versions that do not end where the next begins, or that are current without being last."""
     in_order = Window.partitionBy("product_id").orderBy("valid_from", "product_key")
     next_start = F.lead("valid_from").over(in_order)
-    sound = F.col("valid_to").eqNullSafe(next_start) & (F.col("is_current") == next_start.isNull())
+    is_last = next_start.isNull()
+    sound = F.col("valid_to").eqNullSafe(next_start) & F.col("is_current").eqNullSafe(is_last)
     return history.withColumn("sound", sound).where(~F.col("sound")).drop("sound")
 
 
