@@ -58,7 +58,7 @@ def write_shop(folder: Path, **more_rows: Sequence[tuple]) -> str:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of `statement` over the tables of a source folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in [*SCHEMAS, *(path.stem for path in Path(folder).glob("legacy_*.parquet"))]:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
