@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays, crf
@@ -57,10 +57,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`, and from nothing else.
 
-    The sample is bounded: one passage of up to `passage_chars` from each of `passages_per_language`
-    documents per language, `max_passages` in all. Hashes of the texts choose both, so partitioning
-    does not matter. Rows with a null `lang` or without a letter are left out; if none remain, the
-    model knows no language.
+    The sample is bounded: one passage of up to `passage_chars` from each of about
+    `passages_per_language` documents per language, and `max_passages` at most. Hashes of the texts
+    choose both, so partitioning does not matter and copies count once. Rows with a null `lang` or
+    without a letter are left out; if none remain, the model knows no language.
     """
     sample = _sample(labelled, passages_per_language, max_passages, passage_chars)
     words = _split(pa.array([row.passage for row in sample], pa.string()))
@@ -134,16 +134,21 @@ def label_texts(texts: pa.Array, model: LanguageModel) -> pa.Array:
 
 
 def _sample(labelled: DataFrame, per_language: int, most: int, passage_chars: int) -> list[Row]:
-    text, draw = whole_text(), F.xxhash64(whole_text())
-    start = F.pmod(draw, F.greatest(F.length(text) - passage_chars + 1, F.lit(1))).cast("int")
-    passage = F.make_valid_utf8(F.substring(text, start + 1, passage_chars))
-    # Spark applies the limit per language before the shuffle too, so a large one fills no task.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
+    usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    # The sample could not hold more languages than passages, which bounds this broadcast.
+    sizes = F.broadcast(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most))
+    # The place that a text can expect in a shuffled list of its language, found without the list.
+    turn = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * F.col("count")
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))
+    passage = F.make_valid_utf8(F.substring("text", start + 1, passage_chars))
     return (
-        labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-        .select(F.col("lang").cast("string"), draw.alias("draw"), passage.alias("passage"))
-        .withColumn("turn", turn)
-        .where((F.col("turn") <= per_language) & F.col("passage").rlike(r"\p{L}"))
+        usable.join(sizes, "lang")
+        .where(turn < per_language)
+        .select(turn.alias("turn"), "lang", passage.alias("passage"))
+        .where(F.col("passage").rlike(r"\p{L}"))
+        .distinct()
         .orderBy("turn", "lang")
         .take(most)
     )
