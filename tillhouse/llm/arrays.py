@@ -15,6 +15,12 @@ _ALL_BITS = np.uint64(2**64 - 1)
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where things of these `sizes` start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

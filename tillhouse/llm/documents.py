@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import in_slices
+from tillhouse.llm.arrays import in_slices, release_memory
 from tillhouse.scratch import materialize, scratch_folder
 from tillhouse.sources.files import FileSystem
 
@@ -70,7 +70,9 @@ def of_text(
     """`function` of the column `text`. It gets whole texts, about `slice_bytes` at a time."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in in_slices(texts, slice_bytes)])
+        result = pa.concat_arrays([function(part) for part in in_slices(texts, slice_bytes)])
+        release_memory()
+        return result
 
     ship_library(spark)
     return F.arrow_udf(over_slices, returns)(whole_text())

@@ -5,6 +5,7 @@ pieces' squared lengths when attention stays within a document. See Panigrahy, T
 Wieder, "Heuristics for vector bin packing" (2011).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -75,8 +76,12 @@ def pack_documents(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = rows.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_ROW_BYTES)))).first()[0] or 0
     pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // pool_bytes + 1))
-    pools = rows.withColumn("pool", pool).groupBy("pool")
-    return pools.applyInArrow(lambda docs: _pack_pool(docs, tokenizer, end_id, capacity), _PIECES)
+
+    def pack(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pack_pool(docs, tokenizer, end_id, capacity).to_batches(max_chunksize=512)
+        arrays.release_memory()
+
+    return rows.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +113,10 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequences, offsets
 
 
-def _pack_pool(pool: pa.Table, tokenizer: Tokenizer, end_id: int, capacity: Capacity) -> pa.Table:
-    pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def _pack_pool(
+    docs: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, capacity: Capacity
+) -> pa.Table:
+    pool = pa.Table.from_batches(docs).sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, counts = tokenizer.encode(pool["text"])
     ids = np.insert(ids, np.cumsum(counts), end_id)
     rows, starts, lengths = arrays.cut(counts + 1, capacity.tokens)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -69,7 +70,7 @@ class _JsonEncoder:
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def one_by_one(self, texts: pa.Array) -> Encoded:
         rows = self._model.encode_batch_fast(_as_strings(texts), add_special_tokens=False)
@@ -88,18 +89,28 @@ class _JsonEncoder:
         return ids.view("<u4"), np.diff(ends[np.searchsorted(cuts, offsets)]) // 4
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        keys = words.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, keys), object, len(keys))
-        unknown = np.flatnonzero(np.equal(found, None))
-        data, offsets = arrays.flat_bytes(words.take(unknown))
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known_words) + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words)
+        found = pa.concat_arrays([self._known_ids, new_ids]).take(places)
+
+        short = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= _REMEMBERED_BYTES)
+        if len(short := short[: REMEMBERED_WORDS - len(self._known_words)]):
+            self._known_words = pa.concat_arrays([self._known_words, new_words.take(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.take(short)])
+        return found
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, offsets = arrays.flat_bytes(words)
         first, second = (data.take(offsets[:-1] + at, mode="clip") for at in (0, 1))
         is_plain = (np.diff(offsets) > 1) & (first == ord(" ")) & _STARTS_WORD[second]
-        for chosen, encode in ((is_plain, self._as_one_text), (~is_plain, self.one_by_one)):
-            ids, counts = _in_parts(encode, words.take(unknown[chosen]), _ENCODE_BYTES)
-            found[unknown[chosen]] = arrays.binaries(ids, arrays.offsets_of(counts)).to_numpy(False)
-        short = unknown[np.diff(offsets) <= _REMEMBERED_BYTES][: REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(keys[short], found[short]))
-        return pa.array(found, pa.large_binary())
+        encoded = []
+        for chosen, encode in ((~is_plain, self.one_by_one), (is_plain, self._as_one_text)):
+            ids, counts = _in_parts(encode, words.filter(chosen), _ENCODE_BYTES)
+            encoded.append(arrays.binaries(ids, arrays.offsets_of(counts)))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _as_one_text(self, words: pa.Array) -> Encoded:
         """Words that start with a space and a letter can be joined, which halves their cost."""
