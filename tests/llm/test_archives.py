@@ -30,8 +30,8 @@ def record(block, **headers):
 
 def test_every_payload_is_stored_once_and_comes_back(shuffling_spark, tmp_path):
     rows = [(number, f"https://a.example/{number}", "not found") for number in range(700)]
-    rows += [(800, None, None), (801, "https://b.example/", ""), (None, "https://c.example/", TRICKY)]
-    rows += [(802, "https://d.example/\r\nWARC-Type: forged", TRICKY), *[(803, "twice", "same")] * 2]
+    rows += [(800, None, None), (801, "https://b.example/", ""), *[(803, "twice", "same")] * 2]
+    rows += [(802, "https://c.example/\r\nWARC-Type: forged", TRICKY), (None, "no id", TRICKY)]
     records = archive(shuffling_spark, tmp_path / "out", rows, archive_bytes=100_000)
     assert bag(records.where("length(payload) > 0").select("page_id", "payload").collect()) == bag(
         [(699, b"not found"), (802, TRICKY.encode()), (803, b"same")]
@@ -65,7 +65,8 @@ def test_files_are_standard_with_a_gzip_member_per_record(spark, tmp_path):
 
 
 def test_a_record_of_over_sixteen_megabytes_comes_back(spark, tmp_path):
-    pages = spark.range(2).selectExpr("id page_id", "'u' url", "repeat('ab', 9000000 + int(id)) html")
+    html = "repeat('ab', 9000000 + int(id)) AS html"
+    pages = spark.range(2).selectExpr("id AS page_id", "'u' AS url", html)
     write_deduplicated(as_captures(pages, DATE), str(tmp_path / "out"))
     sizes = read_records(spark, str(tmp_path / "out")).selectExpr("length(payload)").collect()
     assert bag(sizes) == bag([(18_000_000,), (18_000_002,)])
@@ -76,7 +77,8 @@ def test_foreign_archives_are_resolved_and_rewritten(spark, tmp_path):
     head, body = b"HTTP/1.1 404 Not Found\r\n\r\n", b"\xff\xfebinary"
 
     def capture(kind, name, block, digest):
-        return record(block, WARC_Type=kind, WARC_Record_ID=name, WARC_Payload_Digest=digest, **http)
+        own = {"WARC_Type": kind, "WARC_Record_ID": name, "WARC_Payload_Digest": digest}
+        return record(block, **own, **http)
 
     responses = [capture("response", name, head + body, "md5:1") for name in ("<a>", "<b>")]
     (tmp_path / "one.warc").write_bytes(record(b"x: y", WARC_Type="warcinfo") + b"".join(responses))
@@ -87,8 +89,10 @@ def test_foreign_archives_are_resolved_and_rewritten(spark, tmp_path):
     payloads = {"<a>": body, "<b>": body, "<c>": body, "<d>": None}
     assert dict(resolved.select("record_id", "payload").collect()) == payloads
     write_deduplicated(resolved.where("payload IS NOT NULL"), str(tmp_path / "out"))
-    rewritten = read_records(spark, str(tmp_path / "out")).select("record_type", "http_head", "payload")
-    assert bag(rewritten.collect()) == bag([("response", head, body), *[("revisit", head, b"")] * 2])
+    rewritten = read_records(spark, str(tmp_path / "out"))
+    assert bag(rewritten.select("record_type", "http_head", "payload").collect()) == bag(
+        [("response", head, body), ("revisit", head, b""), ("revisit", head, b"")]
+    )
 
 
 def test_a_truncated_archive_is_an_error(spark, tmp_path):

@@ -35,7 +35,7 @@ def by_brute_force(rows, items):
 @pytest.fixture(scope="module")
 def corpus():
     draw = random.Random(0)
-    items = [(number, prose(draw, size)) for number, size in enumerate([40, 25, 11, 10, 9, 6, 4, 2])]
+    items = list(enumerate(prose(draw, size) for size in (40, 25, 11, 10, 9, 6, 4, 2)))
     items += [(20, "ONE"), (21, None), (22, "..."), (None, prose(draw, 12)), (0, prose(draw, 15))]
     items += [(30, items[0][1]), (31, "la " * 14), (32, " ".join(draw.choices("ab", k=60)))]
     texts = [f"{prose(draw, 4)} {items[1][1]}" for _ in range(600)]

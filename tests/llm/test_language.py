@@ -29,7 +29,8 @@ def model(spark):
 
 def test_marginals_and_gradients_equal_those_of_enumerating_all_labellings():
     draw = np.random.default_rng(0)
-    lengths, scores, transitions = np.array([2, 0, 5, 1]), draw.normal(size=(8, 3)), draw.normal(size=(3, 3))
+    lengths = np.array([2, 0, 5, 1])
+    scores, transitions = draw.normal(size=(8, 3)), draw.normal(size=(3, 3))
     marginals, expected_pairs = np.zeros((8, 3)), np.zeros((3, 3))
     for chain in np.split(np.arange(8), np.cumsum(lengths)[:-1]):
         paths = [np.array(path, int) for path in product(range(3), repeat=len(chain))]
@@ -89,4 +90,4 @@ def test_held_out_documents_are_right_and_their_labels_unused(spark, medium_data
     misled = judged.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
     misled.select(docs.columns).write.parquet(str(tmp_path / "documents.parquet"))
     again = document_languages(spark, str(tmp_path))
-    assert bag(again["doc_id", "lang_pred"].collect()) == bag(found["doc_id", "lang_pred"].collect())
+    assert bag(again.drop("score").collect()) == bag(found.drop("score").collect())

@@ -39,7 +39,8 @@ def normal(line):
 
 
 def simhashes(lines):
-    return [found[0]["fingerprint"] % 2**64 for found in fingerprint_lines(pa.array(lines)).tolist()]
+    found = fingerprint_lines(pa.array(lines)).tolist()
+    return [line["fingerprint"] % 2**64 for (line,) in found]
 
 
 def by_brute_force(rows, max_distance, min_similarity):
@@ -80,7 +81,8 @@ def test_fingerprints_are_close_for_variants_and_far_for_long_strangers():
     draw = random.Random(1)
     words = prose(draw, 60).split()
     a, b = (" ".join(draw.choices(words, k=150)) for _ in range(2))
-    same, variant, stranger = (x ^ simhashes([a])[0] for x in simhashes([f" {a.upper()}!", edited(draw, a), b]))
+    own, *others = simhashes([a, f" {a.upper()}!", edited(draw, a), b])
+    same, variant, stranger = (own ^ other for other in others)
     assert same == 0 and variant.bit_count() <= 5 < stranger.bit_count()
 
 

@@ -88,7 +88,8 @@ def test_groups_equal_those_of_all_pairs(shuffling_spark, rows):
 
 def test_one_whole_row_of_each_group_stays(spark, rows):
     kept = drop_near_duplicates(with_clashes(table(spark, rows))).collect()
-    firsts = {(first, value) for doc_id, value, first in groups_by_brute_force(rows) if doc_id == first}
+    grouped = groups_by_brute_force(rows)
+    firsts = {(doc_id, value) for doc_id, value, first in grouped if doc_id == first}
     assert bag((row.doc_id, simhash(row.text)) for row in kept) == bag(firsts)
     assert {row[2:] for row in kept} == {("mine",) * len(CLASHING)}
 

@@ -38,8 +38,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
         left, dropped[name] = left & ids, left - ids
         assert name == "best_fit_packing" or docs.dtypes == before.dtypes
     assert list(dropped.values()) == [{30}, {31}, {32}, {33}, set()]
-    shortened = before.where("doc_id = 34").first()
-    assert (shortened.text, shortened.n_chars, shortened.row) == ("Something of its own.", 21, "mine")
+    cut = before.where("doc_id = 34").first()
+    assert (cut.text, cut.n_chars, cut.row) == ("Something of its own.", 21, "mine")
     assert before.where("doc_id = 9006").count() == 1
 
 

@@ -23,7 +23,7 @@ LINES = {
     'The miller said, "The river is high this year."': None,
     "川の水位が高い。": None,
     "Prices rose by 5% & more. Nobody knew why": None,
-    "The terms of use were read aloud, " + "and the council listened at length, " * 6 + "all day.": None,
+    f"The terms of use were read{', and the council listened at length' * 6}.": None,
 }
 
 
@@ -60,7 +60,8 @@ def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, medium_data):
-    judged = document_quality(spark, medium_data).join(read_table(spark, medium_data, "labels"), "doc_id")
+    labels = read_table(spark, medium_data, "labels")
+    judged = document_quality(spark, medium_data).join(labels, "doc_id")
     rows = judged.where("NOT base_failed").select("kept", "quality").collect()
     assert sum(kept == quality for kept, quality in rows) >= 0.98 * len(rows)
 

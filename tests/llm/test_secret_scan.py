@@ -69,12 +69,13 @@ def test_the_forest_removes_false_alarms_that_it_has_not_seen(spark, model):
 def test_odd_rows_and_long_texts_are_scanned_whole_without_python(spark, model):
     line = 'api_key = "qzjxkvbwpfmgyhdcrtln"\n'
     filler = prose(random.Random(2), 50_000) + " "
-    rows = [(*row, None) for row in ODD_ROWS] + [(None, line, "a"), (1, line, None), (1, line, None)]
+    rows = [(*row, None) for row in ODD_ROWS] + [(None, line, "a")] + [(1, line, None)] * 2
     rows += [(2, filler + line * 2000, "deploy/live.env"), (3, "a1" * 50_000, "blob")]
     found = scan_secrets(with_clashes(table(spark, rows, FILES)), model)
     starts = [(2, len(filler) + 11 + len(line) * number) for number in range(2000)]
     findings = found.collect()
-    assert bag((row.doc_id, row.start) for row in findings) == bag([(None, 11), (1, 11), (3, 0), *starts])
+    starts += [(None, 11), (1, 11), (3, 0)]
+    assert bag((row.doc_id, row.start) for row in findings) == bag(starts)
     assert all(row.is_secret for row in findings if row.doc_id == 2)
     assert not re.search("Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
 

@@ -48,7 +48,7 @@ def test_counts_every_row_and_encodes_each_text_once(shuffling_spark, tmp_path):
 
     def expected(rows, cached):
         texts = [(doc_id, text or "") for doc_id, text in rows]
-        return bag((doc_id, len(text.encode()), len(encode(text)), cached) for doc_id, text in texts)
+        return bag((key, len(text.encode()), len(encode(text)), cached) for key, text in texts)
 
     first = count_tokens(with_clashes(table(shuffling_spark, rows)), tokenizer, cache)
     assert bag(first.collect()) == expected(rows, cached=False)
@@ -102,7 +102,8 @@ def test_packing_round_trips_and_wastes_little(shuffling_spark):
     draw, encode = random.Random(2), library_encoder(WORD_BPE)
     rows = [(number, prose(draw, int(draw.expovariate(1 / 25)))) for number in range(900)]
     rows += [*ODD_ROWS, (1000, prose(draw, 5000)), (1001, "a " * 255), (1002, "a " * 256)]
-    docs, tokenizer = with_clashes(table(shuffling_spark, rows)), Tokenizer.load(WORD_BPE, None, True)
+    docs = with_clashes(table(shuffling_spark, rows))
+    tokenizer = Tokenizer.load(WORD_BPE, wordwise=True)
     pieces = pack_documents(docs, tokenizer, 1, Capacity(tokens=256), pool_bytes=200_000).collect()
 
     encoded = [(doc_id, encode(text or "") + [1]) for doc_id, text in rows]

@@ -16,7 +16,7 @@ _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def release_memory() -> None:
-    """Hand freed memory back. A worker outlives its task, and would hold it through later stages."""
+    """Hand freed memory back. A worker outlives its task, and would hold on to it."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
