@@ -143,6 +143,8 @@ def _keep_shared(bundles: pa.Table, length: int) -> pa.Table:
     runs["hot"][order] = np.repeat(hot, counts)
     shared = order[np.repeat(hot | (counts > 1), counts)]
     runs = runs.take(shared)
+    # From here on a key only routes. Anchors that agree in half of it merely share an index.
+    runs["key"] >>= 32
     windows = runs["windows"].astype(np.int64)
     weights = np.where(runs["hot"], windows * length, windows + length)
     return _bundle(runs, senders[shared], weights=weights)
