@@ -3,23 +3,31 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, merge: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """Label each `node` of the undirected `edges` (a, b) with a `component`: one of its members.
 
     In every pass each node merges into the neighbour, or itself, with the lowest hash. That shrinks
     any graph by a constant factor on average, so a chain of n nodes takes about log n passes, and
     finished components drop out. No step lists the neighbours of a node, so hubs need no care.
+
+    `merge` may look further than the neighbours: it maps the edges and the number of the pass to a
+    `component` for each `node`, which must be a node connected to it.
     """
+    merge = merge or _lowest_neighbours
     edges = materialize(edges.select("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(merge(edges, len(merges))))
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges = materialize(
             contracted.where(F.col("a") != F.col("b"))
