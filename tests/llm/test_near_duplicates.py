@@ -1,7 +1,7 @@
 """Fingerprint search and SimHash groups, against comparing all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     with_clashes,
 )
 from tillhouse.llm.hamming import BUCKET_LIMIT, block_masks, spanning_links, wildcard_masks
+from tillhouse.llm.linking import linked_groups
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -81,6 +82,15 @@ def test_links_connect_what_all_close_pairs_do(shuffling_spark, masks, distance,
     assert len(links) < 4 * len(values)
 
 
+def test_chains_and_hubs_are_grouped_across_many_batches(spark):
+    chain, hub = random.Random(3).sample(range(400), 400), range(1000, 1300)
+    links = [*pairwise(chain), *((999, spoke) for spoke in hub), (-1, -2)]
+    edges = spark.createDataFrame(links, "a long, b long")
+    labelled, nodes = linked_groups(edges, batch_links=50).collect(), [*chain, *hub, 999, -1, -2]
+    assert components(nodes, labelled) == components(nodes, links)
+    assert len(labelled) == len(nodes) and len({row.component for row in labelled}) == 3
+
+
 def test_groups_equal_those_of_all_pairs(shuffling_spark, rows):
     found = near_duplicate_groups(with_clashes(table(shuffling_spark, rows)))
     assert bag(found.collect()) == bag(groups_by_brute_force(rows))

@@ -22,8 +22,8 @@ from tillhouse.llm import arrays
 from tillhouse.llm.documents import IDENTITY, identity, let, of_text, stored, whole_text, wrapped
 from tillhouse.llm.edit_distance import are_similar
 from tillhouse.llm.hamming import SIGNATURE, block_masks, spanning_links, with_signatures
+from tillhouse.llm.linking import linked_groups
 from tillhouse.llm.words import character_folding, code_points, split_words
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import join_groups
 
 GRAM = 5
@@ -130,7 +130,7 @@ def _later_variants(
         return stored(_verified(pairs, texts, min_similarity))
 
     verdicts = verify(proposed)
-    groups = stored(connected_components(verdicts.where("similar")))
+    groups = stored(linked_groups(verdicts.where("similar")))
     rejected = verdicts.where(~F.col("similar"))
     if not rejected.isEmpty():
         groups = _bridge_gaps(groups, rejected, lines, max_distance, verify)
@@ -217,7 +217,7 @@ def _bridge_gaps(
         return labelled.withColumn(name, F.coalesce("component", place)).drop("component")
 
     gaps = with_group(with_group(rejected, "a", "a"), "b", "b").where(F.col("a") != F.col("b"))
-    areas = connected_components(gaps).withColumnsRenamed({"node": "group", "component": "area"})
+    areas = linked_groups(gaps).withColumnsRenamed({"node": "group", "component": "area"})
     grouped = with_group(lines.select("place", "fingerprint"), "place", "group")
     suspects = stored(grouped.join(areas, "group"))
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
@@ -237,7 +237,7 @@ def _bridge_gaps(
     bridges = verify(stored(pairs.distinct())).where("similar").select("a", "b")
     if bridges.isEmpty():
         return groups
-    return stored(connected_components(bridges.union(groups.select("node", "component"))))
+    return stored(linked_groups(bridges.union(groups.select("node", "component"))))
 
 
 def _place() -> Column:

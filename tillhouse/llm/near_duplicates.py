@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import IDENTITY, identity, of_text, stored, wrapped
 from tillhouse.llm.hamming import spanning_links, wildcard_masks
+from tillhouse.llm.linking import linked_groups
 from tillhouse.llm.words import byte_folding, split_words
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import join_groups
 
 HASH_SEED = 42
@@ -78,7 +78,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     classes = stored(rows.groupBy("fingerprint").agg(first, members))
 
     links = spanning_links(classes, wildcard_masks(max_distance), max_distance)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    components = linked_groups(links).withColumnRenamed("node", "fingerprint")
     linked = stored(components.join(classes.drop("members"), "fingerprint"))
     groups = stored(linked.groupBy("component").agg(F.min("first").alias("reached"), members))
     reached = join_groups(linked, groups, ["component"], spread_by=["fingerprint"])
