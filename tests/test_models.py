@@ -106,7 +106,7 @@ def test_one_wholesale_order_does_not_derail_the_forecast(spark, medium_data, tm
 def test_a_tenfold_december_is_forecast_as_a_season(spark, tmp_path, seed):
     draw, orders, items = random.Random(seed), [], []
     for order, (branch, month) in enumerate(every_combination(range(8), range(24))):
-        orders.append((order, 1, f"{2023 + month // 12}-{month % 12 + 1:02}-15 10:00", branch, None))
+        orders.append((order, 1, datetime(2023 + month // 12, month % 12 + 1, 15), branch, None))
         for category in range(3):
             usual = 3000 if (category, month % 12) == (0, 11) else 300
             items.append((order, category, round(usual * draw.uniform(0.85, 1.15)), "1.00"))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import SHOP, write_shop, write_table
+from tests.support import SHOP, rows_of, write_shop, write_table
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import branches, customers, questions, trends
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
@@ -55,7 +56,8 @@ def test_the_top_decile_reads_the_fact_once_and_joins_only_sums(
     [plan] = written_plans
     assert not any("fact_retail" in file for file in result.inputFiles())
     assert len(re.findall(r"FileScan parquet \[[^]]*quantity", plan)) == 1
-    assert re.search(r"Join \[customer_key.*\n.*Sort.*\n.*Aggregate\(keys=\[customer_key#\w+\]", plan)
+    join_of_sums = r"Join \[customer_key.*\n.*Sort.*\n.*Aggregate\(keys=\[customer_key#\w+\]"
+    assert re.search(join_of_sums, plan)
 
 
 def test_scans_read_only_the_columns_they_need(spark, small_data):
@@ -127,4 +129,18 @@ def test_the_fact_load_splits_a_hot_customer_order_and_product(spark, tmp_path):
     source = Source(session, str(tmp_path))
     plan = executed_plan(bind_items(source.order_items, source.orders, SourceStar(source)))
     split = set(re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan))
-    assert split >= {"customer_id", "branch_id", "order_id", "product_id"}
+    salted = set(re.findall(r"Join\S* \[([a-z_]+)#\w+, _salt", plan))
+    assert "order_id" in split and salted >= {"customer_id", "branch_id", "product_id"}
+
+
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_a_hot_key_is_dealt_evenly_without_adaptive_execution(shuffling_spark, hot):
+    session = shuffling_spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot}, id) AS key")
+    table = session.range(50_000).selectExpr("id AS key", "-id AS value")
+    joined = join_lookup(rows, table, ["key"], rows)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (6_000,)

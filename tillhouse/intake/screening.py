@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import first_that_applies
 from tillhouse.operators.conflicts import near_ids, stored_matches
-from tillhouse.operators.references import dangling, known, look_up
+from tillhouse.operators.references import dangling, known, look_up, look_up_hot
 from tillhouse.quality import rules
 from tillhouse.sources.source import Source
 from tillhouse.sources.store import Draft
@@ -34,9 +34,9 @@ def screen_product_updates(updates: DataFrame, categories: DataFrame) -> DataFra
 def screen_headers(headers: DataFrame, source: Source) -> DataFrame:
     """Order headers against the stored tables. The rep and the timestamp may be missing."""
     orders = near_ids(source.orders, headers, "order_id")
-    checked = look_up(
-        headers.distinct(),
-        order_id=stored_matches(orders, headers, ["order_id"]),
+    checked = look_up_hot(
+        look_up(headers.distinct(), order_id=stored_matches(orders, headers, ["order_id"])),
+        headers,
         customer_id=source.customers,
         branch_id=source.branches,
         employee_id=source.employees,
@@ -55,7 +55,7 @@ def screen_items(lines: DataFrame, products: DataFrame | None = None) -> DataFra
     checked = lines.distinct()
     faults = _missing(rules.REQUIRED_VALUES["incoming_order_items"]) | _broken(rules.item_rules())
     if products is not None:
-        checked = look_up(checked, product_id=products)
+        checked = look_up_hot(checked, lines, product_id=products)
         faults["unknown_product"] = ~known("product_id")
     return _with_reason(checked, lines.columns, faults)
 
@@ -66,7 +66,7 @@ def screen_sale_lines(lines: DataFrame, headers: DataFrame, products: DataFrame)
     The reason is `NO_ORDER` only if nothing but the header is missing.
     """
     headers = headers.drop("sent_at", "timestamp_omitted").distinct()
-    joined = look_up(lines.distinct(), product_id=products).join(
+    joined = look_up_hot(lines.distinct(), lines, product_id=products).join(
         headers.withColumn("has_header", F.lit(True)), "order_id", "left"
     )
     faults = {
@@ -89,8 +89,8 @@ def failed(screened: DataFrame) -> DataFrame:
 
 def release(store: Draft, quarantine: str, accepted: DataFrame, key: str) -> None:
     """Take the rows whose `key` has now been `accepted` out of a quarantine, if it holds any."""
-    if quarantine in store and not stored_matches(store.read(quarantine), accepted, [key]).isEmpty():
-        held = store.read(quarantine)
+    held = store.read_or_empty(quarantine, like=accepted)
+    if not stored_matches(held, accepted, [key]).isEmpty():
         store.replace(quarantine, held.join(accepted, key, "left_anti").select(held.columns))
 
 

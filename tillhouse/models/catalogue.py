@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
 
@@ -26,7 +27,7 @@ def product_category_suggestion(spark: SparkSession, folder: str) -> DataFrame:
     # One row per category, so this window is small.
     best = F.max("score").over(Window.partitionBy("product_id"))
     suggestions = (
-        uses.join(evidence, ["word", "category_id"])
+        join_lookup(uses, evidence, ["word", "category_id"], uses, "inner")
         .repartition("product_id")
         .select("product_id", F.inline("terms"))
         .groupBy("product_id", "candidate")

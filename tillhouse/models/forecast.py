@@ -1,7 +1,7 @@
 """Next quarter's units per branch and category.
 
 No month is clipped. A season shows in all branches and a one-off order in one, so levels are
-estimated across branches, and every estimate uses Huber weights, under which an outlier counts less.
+estimated across branches, and all estimates use Huber weights, by which an outlier counts less.
 """
 
 from collections.abc import Sequence

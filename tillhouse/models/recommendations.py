@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.customers import CUTOFF
 from tillhouse.operators.ordered import with_rank
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
 
@@ -115,13 +116,14 @@ def first_unbought(
     )
     following = F.posexplode(F.sequence("place", F.col("place") + top)).alias("behind", "place")
     best_first = Window.partitionBy("customer_id").orderBy("place")
-    return (
+    places = materialize(
         taken.select("customer_id", "taste", following)
         .groupBy("customer_id", "taste", "place")
         .agg(F.min("behind").alias("behind"))
         .where(F.col("behind") > 0)
         .withColumn("list_position", F.row_number().over(best_first))
         .where(F.col("list_position") <= top)
-        .join(rankings, ["taste", "place"])
-        .select("customer_id", "list_position", "product_id", "score")
     )
+    # Nearly all customers end up at the first few places of a few tastes.
+    listed = join_lookup(places, rankings, ["taste", "place"], places, "inner")
+    return listed.select("customer_id", "list_position", "product_id", "score")

@@ -7,6 +7,8 @@ left side of the join, where Spark either broadcasts the parent or splits a skew
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import join_lookup
+
 
 def only_known(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """The children whose `column` names a parent."""
@@ -21,6 +23,14 @@ def look_up(children: DataFrame, **parents: DataFrame) -> DataFrame:
     return children
 
 
+def look_up_hot(children: DataFrame, uses: DataFrame, **parents: DataFrame) -> DataFrame:
+    """`look_up` for ids of which one may be in a large share of the `uses`, such as a feed."""
+    for column, parent in parents.items():
+        found = parent.select(column, F.col(column).alias(_found(column)))
+        children = join_lookup(children, found, [column], uses)
+    return children
+
+
 def known(column: str) -> Column:
     """After `look_up`: the id names a parent. A null id does not."""
     return F.col(_found(column)).isNotNull()

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import fits_in_broadcast
+
 # Only so many keys are salted. Any other holds under 1/128 of the rows and is joined as usual.
 HOT_KEYS = 128
 ROWS_PER_SALT = 256
@@ -25,14 +27,39 @@ def join_groups(
     twice, so it should be stored. `spread_by` must tell most rows of a group apart. `how` is
     "inner" or "left".
     """
+    return _salted_join(rows, groups, keys, spread_by, how, counts=groups)
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Look `rows` up in a `table` with unique `keys`, dealing the most used ones over many tasks.
+
+    The keys are counted in `uses`, which has about the keys of `rows` but is cheap to read. A table
+    that is small enough to broadcast needs no count.
+    """
+    if fits_in_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    counts = uses.groupBy(*keys).agg(F.count("*").alias("members"))
+    return _salted_join(rows, table, keys, rows.columns, how, counts)
+
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str,
+    counts: DataFrame,
+) -> DataFrame:
     key_hash = F.xxhash64(*keys)
-    largest = groups.where(F.col("members") > ROWS_PER_SALT).orderBy(F.desc("members"))
+    largest = counts.where(F.col("members") > ROWS_PER_SALT).orderBy(F.desc("members"))
     sizes = dict(largest.select(key_hash, "members").take(HOT_KEYS))
     if not sizes:
-        return rows.join(groups, list(keys), how)
+        return rows.join(table, list(keys), how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (f"{key}L, {min(tasks, size // ROWS_PER_SALT + 1)}" for key, size in sizes.items())
     salts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(entries)})"), key_hash), F.lit(1))
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
-    copies = groups.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)

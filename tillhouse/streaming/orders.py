@@ -198,4 +198,5 @@ def _with_timeliness(orders: DataFrame, line_times: DataFrame) -> DataFrame:
     times = stored_matches(line_times, orders, ["order_id"])
     span = F.col("sent_at") - seconds(_HOUR), F.col("sent_at") + seconds(_HOUR)
     timely = F.count_if(F.col("first").between(*span) | F.col("last").between(*span)) > 0
-    return orders.join(times, "order_id", "left").groupBy(orders.columns).agg(timely.alias("timely"))
+    beside = orders.join(times, "order_id", "left")
+    return beside.groupBy(orders.columns).agg(timely.alias("timely"))

@@ -7,6 +7,7 @@ from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import STORED_AMOUNT, line_amount, or_zero, total, with_tally
 from tillhouse.functions.rules import any_of, count_or_zero, first_that_applies
 from tillhouse.operators.keys import with_new_keys
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.star import ORDER_DIMENSIONS, SourceStar, Star
 from tillhouse.sources.schemas import ITEM_KEY, SOURCE_SCHEMAS
 from tillhouse.sources.source import Source
@@ -84,16 +85,22 @@ def bind_items(items: DataFrame, orders: DataFrame, star: Star) -> DataFrame:
     The order's keys are looked up before the items join, once per order instead of once per line.
     """
     orders = with_keys(orders, star, *ORDER_DIMENSIONS).withColumn("has_order", F.lit(True))
-    lines = with_keys(items.join(orders, "order_id", "left"), star, "product")
+    lines = with_keys(items.join(orders, "order_id", "left"), star, "product", uses=items)
     no_order = F.when(F.col("has_order").isNull(), "no_order")
     return as_fact_lines(lines).withColumn("reason", F.coalesce(no_order, "reason"))
 
 
-def with_keys(rows: DataFrame, star: Star, *dimensions: str) -> DataFrame:
-    """Add the key of each dimension's current row, null where the id has none."""
+def with_keys(
+    rows: DataFrame, star: Star, *dimensions: str, uses: DataFrame | None = None
+) -> DataFrame:
+    """Add the key of each dimension's current row, null where the id has none.
+
+    The walk-in customer and the carrier bag are found in `uses`, by default `rows`, and salted.
+    """
+    uses = rows if uses is None else uses
     for name in dimensions:
         keys = star.current(name).select(f"{name}_id", f"{name}_key")
-        rows = rows.join(keys, f"{name}_id", "left")
+        rows = join_lookup(rows, keys, [f"{name}_id"], uses)
     if "employee" in dimensions:
         # A sale does not need a rep, so an unknown one is simply forgotten.
         rep = F.when(F.col("employee_key").isNotNull(), F.col("employee_id"))

@@ -60,7 +60,8 @@ def fact_incremental_append(
     )
     fact = warehouse.read(FACT)
     stored_pairs = source.order_items.select(ITEM_KEY).unionByName(fact.select(ITEM_KEY))
-    keyed = with_keys(new_items(passed(feed), stored_pairs), WarehouseStar(warehouse), *DIMENSIONS)
+    new = materialize(new_items(passed(feed), stored_pairs))
+    keyed = with_keys(new, WarehouseStar(warehouse), *DIMENSIONS)
     lines = materialize(as_fact_lines(keyed))
     appended = append_fact_lines(warehouse, passed(lines))
     extend_calendar(warehouse, appended)

@@ -171,8 +171,8 @@ def _import_table(warehouse: Draft, stored_dir: str, table: str) -> None:
 
 def _outcomes(published: Snapshot, table: str) -> DataFrame:
     refused = published.read(f"quarantined_{table}")
-    imported = published.read(table).withColumns({"outcome": F.lit(IMPORTED), "row_count": F.lit(1)})
-    rows = F.col("row_count")
+    imported, rows = published.read(table), F.col("row_count")
+    imported = imported.withColumns({"outcome": F.lit(IMPORTED), "row_count": F.lit(1)})
     revenue, without_rep = F.lit(None).cast(TOTAL), F.lit(None).cast("bigint")
     if table == FACT:
         revenue = or_zero(F.sum(rows * F.col("line_total")))
