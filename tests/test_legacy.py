@@ -6,7 +6,7 @@ from tests.support import assert_same_rows, rows_of, run_sql
 from tillhouse.plans.questions import revenue_by_branch
 from tillhouse.sources.store import Snapshot
 from tillhouse.sql_specs import sql_spec
-from tillhouse.warehouse.legacy import product_history_repair, read_stored, warehouse_import
+from tillhouse.warehouse.legacy import product_history_repair, warehouse_import
 from tillhouse.warehouse.load import WAREHOUSE_TABLES
 from tillhouse.warehouse.versions import broken_versions
 
@@ -19,7 +19,8 @@ def test_an_import_keeps_keys_and_answers_questions(spark, medium_data, small_wa
     imported, loaded = Snapshot(spark, folder), Snapshot(spark, small_warehouse)
     for table in WAREHOUSE_TABLES:
         assert imported.read(table).columns == loaded.read(table).columns
-    bound, stored = imported.read("fact_retail"), read_stored(spark, medium_data, "fact_retail")
+    bound = imported.read("fact_retail")
+    stored = spark.read.parquet(f"{medium_data}/legacy_fact_retail.parquet")
     assert bound.join(stored, ["fact_key", "product_key", "line_total"], "left_anti").isEmpty()
     [(revenue,)] = rows_of(report.where("outcome = 'imported' AND revenue > 0"), "revenue")
     assert sum(row.revenue for row in revenue_by_branch(spark, folder).collect()) == revenue

@@ -90,7 +90,7 @@ def product_history_repair(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     is_new = PRODUCTS not in warehouse
-    history = read_stored(spark, stored_dir, PRODUCTS) if is_new else warehouse.read(PRODUCTS)
+    history = _read_stored(spark, stored_dir, PRODUCTS) if is_new else warehouse.read(PRODUCTS)
     faults = {"key_conflict": F.col("conflicts")} | {
         f"{name}_missing": F.col(name).isNull() for name in ("product_id", "valid_from")
     }
@@ -116,7 +116,7 @@ def product_history_repair(
     )
 
 
-def read_stored(spark: SparkSession, stored_dir: str, table: str) -> DataFrame:
+def _read_stored(spark: SparkSession, stored_dir: str, table: str) -> DataFrame:
     """One of the six stored tables, with its key as the first column."""
     key, others = _STORED_COLUMNS[table]
     if table in (PRODUCTS, FACT):
@@ -141,7 +141,7 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def _import_table(warehouse: Draft, stored_dir: str, table: str) -> None:
-    stored = read_stored(warehouse.spark, stored_dir, table)
+    stored = _read_stored(warehouse.spark, stored_dir, table)
     rows, columns = _distinct_rows(stored), stored.columns
     faults = {
         "key_conflict": F.col("conflicts"),
