@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
+from tillhouse.llm.dealing import deal_texts
 from tillhouse.llm.documents import ship_library, whole_text
 from tillhouse.llm.tokenizer import Tokenizer
 
@@ -69,19 +70,20 @@ def pack_documents(
     of lengths and the result does not depend on partitioning. A pool of the default size fills over
     a thousand sequences, and packing it alone costs about one more.
 
-    A null or empty text is the end id alone. Every row is packed, repeated or without id; equal
-    lengths go by id. Other columns are ignored; no rows give no rows.
+    A null or empty text is the end id alone. Every row is packed, repeated or without id, and a
+    row with very many repeats is spread over the pools. Equal lengths go by id. Other columns are
+    ignored; no rows give no rows.
     """
     ship_library(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = rows.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_ROW_BYTES)))).first()[0] or 0
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // pool_bytes + 1))
+    size = F.greatest(F.octet_length("text"), F.lit(_ROW_BYTES))
+    pools, _ = deal_texts(rows, "pool", size, pool_bytes)
 
     def pack(docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _pack_pool(docs, tokenizer, end_id, capacity).to_batches(max_chunksize=512)
         arrays.release_memory()
 
-    return rows.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECES)
+    return pools.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

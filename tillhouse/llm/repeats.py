@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.burrows_wheeler import substring_classes
+from tillhouse.llm.dealing import deal_texts
 from tillhouse.llm.documents import doc_rank, ship_library, stored, whole_text
 
 # From so many runs on, an anchor is hot. These decide where work is done, never its result.
@@ -61,10 +62,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 8 <
     ship_library(docs.sparkSession)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), doc_rank(), whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(tasks, size // block_bytes + 1)
-    block = F.pmod(F.xxhash64("doc_rank", "text"), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block).groupBy("block")
+    size = F.octet_length("text").cast("long") + _ROW_BYTES
+    texts, n_blocks = deal_texts(texts, "block", size, block_bytes, min_parts=tasks)
+    blocks = texts.groupBy("block")
 
     runs = blocks.applyInArrow(
         lambda rows: _list_runs(_Block(rows), min_length, n_blocks), _BUNDLES

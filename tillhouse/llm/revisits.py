@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.dealing import counted_copies, measure, numbered_copies
 from tillhouse.llm.documents import stored
 from tillhouse.llm.warc import HTTP_RESPONSE, sha1_digest, write_records
 from tillhouse.operators.skew import join_groups
@@ -44,7 +45,7 @@ def write_deduplicated(
     and references are made afresh. An archive holds about `archive_bytes` before compression.
 
     Only headers are grouped by digest; payloads move once, by capture, so a payload that a third
-    of all pages have fills no task.
+    of all pages have fills no task. Nor does a whole row that is repeated so often.
 
     A null payload is empty and a null url "about:blank". A null page_id is the smallest, and ties
     go to the latest date, then by url. Of repeated rows one may be the response, and the others
@@ -53,23 +54,27 @@ def write_deduplicated(
     captures = _identified(captures)
     header = F.struct("page_id", "date", "url", "capture").alias("header")
     size = F.length("payload").cast("long").alias("size")
-    headers = stored(captures.select("payload_digest", header, size))
+    headers = stored(counted_copies(captures.select("payload_digest", header, size)))
     originals = stored(
         headers.where(F.col("size") >= min_bytes)
         .groupBy("payload_digest")
-        .agg(F.max("header").alias("original"), F.count("*").alias("members"))
+        .agg(F.max("header").alias("original"), F.sum("copies").alias("members"))
         .where(F.col("members") > 1)
     )
     shared = join_groups(headers, originals, ["payload_digest"], spread_by=["header"])
-    shared = stored(shared.select("header.capture", "original").distinct())
+    shared = stored(shared.select("header.capture", "original"))
 
-    total = headers.agg(F.sum(F.col("size") + _HEADER_BYTES)).first()[0] or 0
+    total, flooded = measure(headers, F.col("size") + _HEADER_BYTES, archive_bytes)
     cores = captures.sparkSession.sparkContext.defaultParallelism
     n_archives = max(total // archive_bytes + 1, min(cores, total >> 20))
-    copy = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
-    dealt = captures.repartition(n_archives, "capture").withColumn("copy", copy)
-    shared = shared.repartition(n_archives, "capture")
-    write_records(_as_records(dealt.join(shared, "capture", "left")), folder)
+    if flooded:
+        dealt = numbered_copies(counted_copies(captures).join(shared, "capture", "left"))
+        dealt = dealt.repartition(n_archives, "capture", "copy")
+    else:
+        copy = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
+        dealt = captures.repartition(n_archives, "capture").withColumn("copy", copy)
+        dealt = dealt.join(shared.repartition(n_archives, "capture"), "capture", "left")
+    write_records(_as_records(dealt), folder)
 
 
 def resolve_revisits(records: DataFrame, restore: Sequence[str] = ("payload",)) -> DataFrame:
