@@ -37,9 +37,12 @@ class FileSystem:
         return [entry.getPath().toString() for entry in entries]
 
     def read_text(self, path: str) -> str:
+        return self.read(path).decode("utf-8")
+
+    def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
