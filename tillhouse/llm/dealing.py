@@ -46,7 +46,7 @@ def counted_copies(rows: DataFrame) -> DataFrame:
 
 
 def numbered_copies(counted: DataFrame) -> DataFrame:
-    """A row for each of the `copies`, numbered from 1 in `copy`. Many tasks share a row's copies."""
+    """A row for each of the `copies`, numbered from 1 in `copy`. Many tasks share the work."""
     tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     firsts = F.sequence(F.lit(1), "copies", F.lit(_COPIES_AT_ONCE))
     batches = counted.withColumn("copy", F.explode(firsts))

@@ -5,6 +5,7 @@ list it. Learned transitions let a text switch language, but not for one doubtfu
 have one label each, so training splices passages of several languages into code-switched chains.
 """
 
+import io
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -39,6 +40,24 @@ class LanguageModel:
     weights: np.ndarray  # By language and feature.
     transitions: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive of plain arrays, so that reading it runs no code."""
+        letters, offsets = arrays.flat_bytes(self.lexicon)
+        plain = {"languages": np.array(self.languages, str), "lexicon": letters, "offsets": offsets}
+        np.savez_compressed(content := io.BytesIO(), **vars(self) | plain)
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "LanguageModel":
+        with np.load(io.BytesIO(content)) as saved:
+            return cls(
+                saved["languages"].tolist(),
+                arrays.binaries(saved["lexicon"], saved["offsets"]),
+                saved["listed"],
+                saved["weights"],
+                saved["transitions"],
+            )
+
 
 class _Words(NamedTuple):
     distinct: pa.Array  # Lower-cased, in UTF-32.

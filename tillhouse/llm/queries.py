@@ -36,16 +36,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
     docs = read_table(spark, folder, "documents")
-    return pack_for_training(docs, tokenizer_dir).drop("token_ids")
+    return pack_for_training(docs, tokenizer_folder).drop("token_ids")
 
 
-def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """`pack_documents` with the production vocabulary, and a checksum of each piece's ids."""
-    tokenizer = Tokenizer.load(PACKING_VOCABULARY, tokenizer_dir, wordwise=True)
+    tokenizer = Tokenizer.load(PACKING_VOCABULARY, tokenizer_folder, wordwise=True)
     return pack_documents(docs, tokenizer, END_ID).select(
         "doc_id",
         "piece",
@@ -136,10 +136,13 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, folder: str, cache_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    cache_dir: str | None = None,
+    tokenizer_folder: str | None = None,
 ) -> DataFrame:
     """Each document's size in bytes and tokens, and whether that is over 512 tokens."""
-    tokenizer = Tokenizer.load(COUNTING_VOCABULARY, tokenizer_dir, wordwise=True)
+    tokenizer = Tokenizer.load(COUNTING_VOCABULARY, tokenizer_folder, wordwise=True)
     return count_tokens(read_table(spark, folder, "documents"), tokenizer, cache_dir).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     )
