@@ -57,6 +57,22 @@ def test_candidates_are_found_with_their_place(spark):
     assert bag((row.start, row.value) for row in found) == bag((text.index(v), v) for v in values)
 
 
+@pytest.mark.parametrize(
+    "setting, shortest",
+    [
+        ("-----BEGIN PRIVATE KEY-----\n{}", "QU\n" + "J" * 37),
+        ("db://admin:{}@h", "abcdef"),
+        ("key={}", "abcdefgh"),
+        ("key: '{}'", "abcdefgh"),
+        ("{}", "abcdefghijklmno1"),
+    ],
+)
+def test_each_kind_is_found_from_its_least_length_on(spark, setting, shortest):
+    rows = [(1, setting.format(shortest), None), (2, setting.format(shortest[1:]), None)]
+    found = find_candidates(table(spark, rows, FILES)).collect()
+    assert [(row.doc_id, row.value) for row in found] == [(1, shortest)]
+
+
 def test_the_forest_removes_false_alarms_that_it_has_not_seen(spark, model):
     restored = SecretFilter(**json.loads(json.dumps(asdict(model))))
     found = scan_secrets(table(spark, list(snippets(1, 400)), FILES), restored).collect()

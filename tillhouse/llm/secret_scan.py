@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.documents import IDENTITY, identity, stored, whole_text
 
 _TOKEN = r"[A-Za-z0-9+/_-]"
-CANDIDATE = "|".join(
+_KINDS = "|".join(
     (
         # The body of a private key.
         r"(?<=PRIVATE KEY-----\n)[A-Za-z0-9+/=\n]{39,}[A-Za-z0-9+/=]",
@@ -25,10 +25,13 @@ CANDIDATE = "|".join(
         # A value that is assigned to a name.
         r"""(?<=[:=] ?["']?)[^\s"'/=:,;<>][^\s"',;<>]{7,}+""",
         # A long token that is no plain word.
-        rf"(?<!{_TOKEN})(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++"
+        rf"(?={_TOKEN}{{16}})(?={_TOKEN}*?(?:[0-9]|[a-z][A-Z])){_TOKEN}++"
         rf"(?:\.{_TOKEN}{{10,}}+){{0,2}}(?:==?(?![^\s\"',;.]))?",
     )
 )
+# Every kind starts a token, with no space in the next eight characters. Asking that first spares
+# most places the look-behinds.
+CANDIDATE = rf"(?<!{_TOKEN})(?=[^ ]{{8}})(?:{_KINDS})"
 CONTEXT_CHARS, NEIGHBOURS = 60, 3
 WORD_LETTERS = range(3, 11)
 
