@@ -43,13 +43,9 @@ def simhashes(lines):
     return [line["fingerprint"] % 2**64 for (line,) in found]
 
 
-def by_brute_force(rows, max_distance, min_similarity):
+def by_brute_force(rows, min_similarity):
     forms = sorted({normal(line) for _, text in rows for line in (text or "").split("\n")} - {""})
-    links = [
-        (a, b)
-        for (a, x), (b, y) in combinations(zip(forms, simhashes(forms)), 2)
-        if (x ^ y).bit_count() <= max_distance and are_similar(a, b, min_similarity)
-    ]
+    links = [(a, b) for a, b in combinations(forms, 2) if are_similar(a, b, min_similarity)]
     groups, seen, results = components(forms, links), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: rank(row[0])):
         lines, removed = (text or "").split("\n"), []
@@ -102,10 +98,44 @@ def test_keeps_the_first_of_every_connected_group(shuffling_spark, min_similarit
     rows = [*enumerate(texts), *ODD_ROWS]
     docs = with_clashes(table(shuffling_spark, rows))
     found = remove_duplicate_lines(docs, 5, min_similarity).collect()
-    expected = by_brute_force(rows, 5, min_similarity)
+    expected = by_brute_force(rows, min_similarity)
     assert bag((row.doc_id, row.text, row.removed_lines) for row in found) == bag(expected)
     assert {row[2:-1] for row in found} == {("mine",) * len(CLASHING)}
 
 
+def reworded(draw, line, changes):
+    words = line.split()
+    for at in draw.sample(range(len(words)), changes):
+        words[at] = prose(draw, 1)
+    return " ".join(words)
+
+
+def test_changed_words_are_found_in_lines_of_any_length(spark):
+    # Made-up lines, each followed by a copy in which some words are replaced.
+    draw = random.Random(3)
+    kinds = [(3, 1), (5, 1), (10, 1), (20, 1), (60, 1), (150, 1), (20, 3), (60, 9)]
+    cases = [(kind, prose(draw, kind[0])) for kind in kinds for _ in range(300)]
+    cases = [(kind, line, reworded(draw, line, kind[1])) for kind, line in cases]
+    docs = table(spark, [(number, f"{a}\n{b}") for number, (_, a, b) in enumerate(cases)])
+    removed = {row.doc_id: row.removed_lines for row in remove_duplicate_lines(docs).collect()}
+    found = {kind: [] for kind in kinds}
+    for number, (kind, a, b) in enumerate(cases):
+        if are_similar(a, b, 0.8):
+            found[kind].append(removed[number] == [1])
+        else:
+            assert removed[number] == []
+    recall = {kind: sum(hits) / len(hits) for kind, hits in found.items()}
+    assert min(recall.values()) >= 0.98, recall
+
+
+def test_variants_are_found_among_strangers_that_share_their_passage(spark):
+    draw = random.Random(4)
+    passage = prose(draw, 20)
+    lines = [f"{passage} {prose(draw, 16)}" for _ in range(30)]
+    rows = [*enumerate([passage, *lines, *(reworded(draw, line, 1) for line in lines * 2)])]
+    found = remove_duplicate_lines(table(spark, rows)).collect()
+    assert bag(found) == bag(by_brute_force(rows, 0.8))
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_duplicate_lines(table(spark, [])).collect() == []

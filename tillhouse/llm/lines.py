@@ -2,14 +2,15 @@
 
 Lines are compared in normal form: lower-cased words of letters, marks and digits, joined by spaces.
 Equal ones are counted as one, named by the *place* where it first occurs. Two distinct lines link
-if their SimHashes are close and their edit similarity is high.
+if they are candidates and their edit similarity is high.
 
-The search joins fingerprints on pigeonhole blocks and proposes only enough pairs to connect what is
-close, so a large family of variants costs a few comparisons per member. Where a proposed pair
-proves dissimilar, the other pairs across that gap are compared too, so no link is lost.
+Candidates meet in *buckets*: those that the pigeonhole blocks of a SimHash connect, and those of
+`gram_samples`, which reach much further. Several independently seeded SimHashes then tell variants
+from lines that merely share a phrase. The likeliest pairs are verified first, and other pairs only
+if they are still apart, so a large family of variants costs a few comparisons per member.
 """
 
-from collections.abc import Callable
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import IDENTITY, identity, let, of_text, stored, whole_text, wrapped
 from tillhouse.llm.edit_distance import are_similar
-from tillhouse.llm.hamming import SIGNATURE, block_masks, spanning_links, with_signatures
+from tillhouse.llm.gram_samples import sample_grams, shared_buckets
+from tillhouse.llm.hamming import block_masks, spanning_links
 from tillhouse.llm.linking import linked_groups
 from tillhouse.llm.words import character_folding, code_points, split_words
 from tillhouse.operators.skew import join_groups
@@ -30,6 +32,10 @@ GRAM = 5
 
 _LINE = ["fingerprint", "digest"]
 _GRAM_BITS = 36
+_SIMHASHES = [f"simhash_{seed}" for seed in range(8)]
+_OUTLINE = ["node", "size", *_SIMHASHES]
+# Up to this length a line has too few grams for SimHashes to rule a pair out.
+_SHORT = 56
 
 
 def remove_duplicate_lines(
@@ -41,23 +47,29 @@ def remove_duplicate_lines(
     """Keep one occurrence of every connected group of similar lines: the first, by id and line.
 
     Returns `docs` with the other occurrences cut from `text`, and their line numbers (from 0) in
-    the column `report_as`. Lines link if their 64-bit SimHashes of character 5-grams differ in at
-    most `max_distance` bits and 1 - edit distance / longer length reaches `min_similarity`. Each
-    further bit finds more variants and makes the search several times dearer.
+    the column `report_as`. Lines link if 1 - edit distance / longer length reaches
+    `min_similarity`. That is always checked if their 64-bit SimHashes of character 5-grams differ
+    in at most `max_distance` bits. Other pairs are found by sampled grams: nearly always if words
+    were changed, less surely if single characters were changed every few words. Lines that share a
+    long passage without being similar are compared pairwise.
 
     Lines end at "\\n". Those without letter or digit always stay, as do null and empty texts; a
     text that loses all its lines becomes empty. Rows equal in id and text count as one and get the
     same result. A null id comes last. Other columns are untouched; no rows give no rows.
     """
-    layout = "array<struct<line: int, fingerprint: long, digest: long>>"
+    layout = "array<struct<line: int, fingerprint: long, digest: long, samples: array<short>>>"
     hashed = of_text(docs.sparkSession, fingerprint_lines, layout, slice_bytes=1 << 16)
     occurrences = stored(docs.select(*identity(), F.inline(hashed)))
     first, members = F.min(_place()).alias("place"), F.count("*").alias("members")
-    lines = stored(occurrences.groupBy(_LINE).agg(first, members))
+    lines = occurrences.groupBy(_LINE).agg(first, members, F.first("samples").alias("samples"))
+    lines = stored(lines.withColumn("node", F.monotonically_increasing_id()))
 
     variants = _later_variants(docs, lines, max_distance, min_similarity)
-    variants = variants.withColumn("is_variant", F.lit(True))
-    repeated = stored(lines.where(F.col("members") > 1).join(variants, lines.columns, "full"))
+    repeated = stored(
+        lines.join(variants.withColumn("is_variant", F.lit(True)), "node", "left")
+        .where(F.col("is_variant") | (F.col("members") > 1))
+        .drop("node", "samples")
+    )
     removed = stored(
         join_groups(occurrences, repeated, _LINE, spread_by=[_place()])
         .where(F.col("is_variant") | (_place() != F.col("place")))
@@ -73,7 +85,7 @@ def remove_duplicate_lines(
 
 
 def fingerprint_lines(texts: pa.Array) -> pa.Array:
-    """For each text, the number, SimHash and digest of each line that has a normal form."""
+    """For each text, the number, SimHash, digest and samples of each line with a normal form."""
     lines = pc.split_pattern(texts, "\n")
     counts = lines.value_lengths().to_numpy()
     symbols, offsets = _normal_forms(lines.flatten())
@@ -83,8 +95,9 @@ def fingerprint_lines(texts: pa.Array) -> pa.Array:
     digests = np.array([xxhash.xxh3_64_intdigest(symbols[a:b]) for a, b in spans], np.uint64)
     found = arrays.structs(
         line=arrays.ranges(0, counts)[filled].astype(np.int32),
-        fingerprint=_simhashes(symbols, sizes[filled]),
+        fingerprint=_simhashes(symbols, sizes[filled], seeds=1)[0],
         digest=digests.view(np.int64),
+        samples=sample_grams(symbols, sizes[filled]),
     )
     return arrays.lists(found, arrays.owners(counts)[filled], len(texts))
 
@@ -95,7 +108,7 @@ def _normal_forms(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.symbols, words.starts[words.firsts]
 
 
-def _simhashes(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _simhashes(symbols: np.ndarray, sizes: np.ndarray, seeds: int) -> list[np.ndarray]:
     """SimHashes of padded lines, in which a gram's second occurrence is a feature of its own.
 
     Weighting grams by their counts would instead make all long lines of a language look alike.
@@ -109,76 +122,142 @@ def _simhashes(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     occurrence = arrays.ranges(1, arrays.runs(grams[again])[1])
     grams <<= 64 - _GRAM_BITS
     grams[again] += occurrence.view(np.uint64)
-    return arrays.simhashes(arrays.mix(grams), sizes)
+    return [arrays.simhashes(grams := arrays.mix(grams), sizes) for _ in range(seeds)]
 
 
 def _later_variants(
     docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float
 ) -> DataFrame:
-    """Those of the distinct `lines` that are connected to an earlier one."""
+    """The `node` of those distinct `lines` that are connected to an earlier one."""
+    buckets = _close_buckets(lines, max_distance).unionByName(shared_buckets(lines, "node"))
+    # Most lines have no other near them, and take no further part.
+    accompanied = buckets.select("node").distinct().hint("shuffle_hash")
+    texts = stored(_texts_of(docs, lines.join(accompanied, "node", "left_semi")))
+    outlines, plausible = texts.select(_OUTLINE), _plausible(max_distance, min_similarity)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        verdicts = stored(_verified(stored(pairs), texts, min_similarity))
+        return verdicts.where("similar").select("a", "b")
+
+    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = similar(pairs)
+        if links.isEmpty():
+            return groups
+        return stored(linked_groups(links.union(groups.select("node", "component"))))
+
+    groups = stored(linked_groups(similar(_proposed_pairs(buckets, outlines, plausible))))
+    pairs = stored(_pairs_across(groups, buckets, outlines, plausible))
+    if not pairs.isEmpty():
+        groups = merged(groups, pairs.groupBy("a").agg(F.min_by("b", "distance").alias("b")))
+        pairs = _with_group(_with_group(pairs, groups, "a", "of_a"), groups, "b", "of_b")
+        groups = merged(groups, pairs.where("of_a != of_b").select("a", "b"))
+    placed = groups.join(texts.select("node", "place"), "node")
+    firsts = placed.groupBy("component").agg(F.min_by("node", "place").alias("node"))
+    return groups.join(firsts, "node", "left_anti").select("node")
+
+
+def _close_buckets(lines: DataFrame, max_distance: int) -> DataFrame:
+    """One `bucket` for the `node`s of all lines that equal or close fingerprints connect."""
     fingerprints = stored(lines.groupBy("fingerprint").count())
     close = stored(spanning_links(fingerprints, block_masks(max_distance), max_distance))
-    # Most lines have no other near them, and take no further part.
-    accompanied = close.select(F.explode(F.array("a", "b")).alias("fingerprint")).union(
-        fingerprints.where(F.col("count") > 1).select("fingerprint")
-    )
-    lines = stored(lines.join(accompanied.hint("shuffle_hash"), "fingerprint", "left_semi"))
-    proposed = stored(_proposed_pairs(lines, close))
-    texts = stored(_texts_of(docs, proposed))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        return stored(_verified(pairs, texts, min_similarity))
-
-    verdicts = verify(proposed)
-    groups = stored(linked_groups(verdicts.where("similar")))
-    rejected = verdicts.where(~F.col("similar"))
-    if not rejected.isEmpty():
-        groups = _bridge_gaps(groups, rejected, lines, max_distance, verify)
-    firsts = groups.groupBy("component").agg(F.min("node").alias("node"))
-    later = groups.join(firsts, "node", "left_anti").select(F.col("node").alias("place"))
-    return lines.join(later, "place", "left_semi")
-
-
-def _proposed_pairs(lines: DataFrame, close: DataFrame) -> DataFrame:
-    """Pairs of places (a, b) that connect the lines of equal and of `close` fingerprints."""
-    leaders = stored(
-        lines.groupBy("fingerprint").agg(F.min("place").alias("a"), F.count("*").alias("members"))
-    )
-    same = join_groups(
-        lines.select("fingerprint", F.col("place").alias("b")),
-        leaders.where(F.col("members") > 1),
-        ["fingerprint"],
-        spread_by=["b"],
-    )
-    for end in "ab":
-        places = leaders.select("fingerprint", F.col("a").alias(end))
-        close = close.withColumnRenamed(end, "fingerprint").join(places, "fingerprint")
-        close = close.select("a", "b")
-    return close.union(same.where(F.col("a") != F.col("b")).select("a", "b"))
+    areas = linked_groups(close).withColumnRenamed("node", "fingerprint")
+    areas = areas.join(fingerprints.where(F.col("count") > 1), "fingerprint", "full")
+    found = lines.join(areas.hint("shuffle_hash"), "fingerprint")
+    return stored(found.select("node", F.coalesce("component", "fingerprint").alias("bucket")))
+
+
+def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `place`, `text` and `_OUTLINE` of each of `lines`."""
 
+    def outline(texts: pa.Array) -> pa.Array:
+        symbols, offsets = _normal_forms(texts)
+        sizes = np.diff(offsets)
+        simhashes = _simhashes(symbols, sizes, len(_SIMHASHES))
+        return arrays.structs(size=sizes - 1, **dict(zip(_SIMHASHES, simhashes)))
 
-def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The `text` at each `place` of `pairs`, and the number of its pairs as `members`."""
     wanted = (
-        pairs.select(F.inline(F.array("a", "b")))
-        .groupBy(*IDENTITY, "line")
-        .agg(F.count("*").alias("members"))
+        lines.select("place.*", "node")
         .groupBy(IDENTITY)
-        .agg(F.collect_list(F.struct("line", "members")).alias("wanted"))
+        .agg(F.collect_list(F.struct("line", "node")).alias("wanted"))
     )
     fetched = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda one: one.withField("text", lines[one["line"]])),
     )
+    layout = ", ".join(f"{name} long" for name in ("size", *_SIMHASHES))
+    outlined = of_text(docs.sparkSession, outline, layout, slice_bytes=1 << 16)
     return (
         docs.select(*identity(), whole_text().alias("text"))
         .join(stored(wanted).hint("shuffle_hash"), IDENTITY)
         .dropDuplicates(IDENTITY)
         .select(*IDENTITY, F.inline(fetched))
-        .select(_place().alias("place"), "members", "text")
+        .select(_place().alias("place"), "text", "node", outlined.alias("outline"))
+        .select("place", "text", "node", "outline.*")
+    )
+
+
+def _distance(simhashes: list[str]) -> Column:
+    return F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in simhashes))
+
+
+def _plausible(max_distance: int, min_similarity: float) -> Column:
+    """Whether the outlines `a` and `b` call for the edit check."""
+    shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    # Changing words until the similarity is 0.8 leaves about two thirds of the grams, so half is
+    # asked for. A bit differs with a chance of acos(share of common grams) / pi.
+    reach = 64 * len(_SIMHASHES) * math.acos(min(0.5, min_similarity**3)) / math.pi
+    close = (_distance(_SIMHASHES[:1]) <= max_distance) | (_distance(_SIMHASHES) <= reach)
+    return (shorter >= min_similarity * longer - 1e-6) & (close | (shorter <= _SHORT))
+
+
+def _proposed_pairs(buckets: DataFrame, outlines: DataFrame, plausible: Column) -> DataFrame:
+    """At most one pair of nodes (a, b) for each line: with the leader of most of its buckets."""
+    # The shortest line of a bucket has the least besides what all its members share.
+    leader, members = F.min_by("node", "size").alias("leader"), F.count("*").alias("members")
+    leaders = stored(buckets.join(outlines, "node").groupBy("bucket").agg(leader, members))
+    return (
+        join_groups(buckets, leaders, ["bucket"], spread_by=["node"])
+        .where("node != leader")
+        .groupBy(F.col("node").alias("follower"), "leader")
+        .count()
+        .groupBy("follower")
+        .agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+        .join(outlines.alias("a"), F.expr("follower = a.node"))
+        .join(outlines.alias("b"), F.expr("leader = b.node") & plausible)
+        .selectExpr("follower AS a", "leader AS b")
     )
 
 
+def _pairs_across(
+    groups: DataFrame, buckets: DataFrame, outlines: DataFrame, plausible: Column
+) -> DataFrame:
+    """All plausible pairs of nodes (a, b) in one bucket but two `groups`, with their `distance`.
+
+    Only lines outside a bucket's largest group look for partners, so the members of that group are
+    never paired.
+    """
+    grouped = stored(_with_group(buckets, groups, "node", "group"))
+    largest, members = F.max_by("group", "count").alias("largest"), F.sum("count").alias("members")
+    sizes = grouped.groupBy("bucket", "group").count()
+    divided = sizes.groupBy("bucket").agg(largest, members, F.count("*").alias("groups"))
+    suspects = join_groups(grouped, stored(divided.where("groups > 1")), ["bucket"], ["node"])
+    suspects = stored(suspects).join(outlines, "node")
+    return (
+        suspects.where("group != largest")
+        .alias("a")
+        .join(suspects.alias("b"), "bucket")
+        .where(F.expr("b.group = b.largest OR a.group < b.group") & plausible)
+        .select("a.node", "b.node", _distance(_SIMHASHES))
+        .toDF("a", "b", "distance")
+        .distinct()
+    )
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    labelled = rows.join(groups.withColumnRenamed("node", node), node, "left")
+    return labelled.withColumn(name, F.coalesce("component", node)).drop("component")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     def normal_forms(lines: pa.Array) -> list[str]:
         forms = []
@@ -192,54 +271,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
         both = zip(normal_forms(left), normal_forms(right))
         return pa.array([are_similar(a, b, min_similarity) for a, b in both], pa.bool_())
 
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = ends.groupBy("node").agg(F.count("*").alias("members"))
+    texts = stored(texts.select("node", "text").join(wanted.hint("shuffle_hash"), "node"))
     for end in "ab":
-        side = texts.withColumnsRenamed({"place": end, "text": f"text_{end}"})
+        side = texts.withColumnsRenamed({"node": end, "text": f"text_{end}"})
         pairs = join_groups(pairs, side, [end], spread_by=["a", "b"]).drop("members")
     verdict = F.arrow_udf(similar, "boolean")("text_a", "text_b")
     return pairs.select("a", "b", verdict.alias("similar"))
 
 
-def _bridge_gaps(
-    groups: DataFrame,
-    rejected: DataFrame,
-    lines: DataFrame,
-    max_distance: int,
-    verify: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge the `groups` that a `rejected` pair failed to join but another close pair does.
-
-    Such groups lie in one *area*: what the proposed pairs would have connected. Only lines outside
-    an area's largest group look for partners, so the members of that group are never paired.
-    """
-
-    def with_group(rows: DataFrame, place: str, name: str) -> DataFrame:
-        labelled = rows.join(groups.withColumnRenamed("node", place), place, "left")
-        return labelled.withColumn(name, F.coalesce("component", place)).drop("component")
-
-    gaps = with_group(with_group(rejected, "a", "a"), "b", "b").where(F.col("a") != F.col("b"))
-    areas = linked_groups(gaps).withColumnsRenamed({"node": "group", "component": "area"})
-    grouped = with_group(lines.select("place", "fingerprint"), "place", "group")
-    suspects = stored(grouped.join(areas, "group"))
-    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-    sizes = suspects.groupBy("area", "group").count()
-    areas = stored(sizes.groupBy("area").agg(largest, F.sum("count").alias("members")))
-    blocks = with_signatures(
-        join_groups(suspects, areas, ["area"], spread_by=["place"]), block_masks(max_distance)
-    )
-    seekers = blocks.where(F.col("group") != F.col("largest"))
-    pairs = (
-        seekers.alias("a")
-        .join(blocks.alias("b"), ["area", *SIGNATURE])
-        .where("b.group = b.largest OR a.group < b.group")
-        .where(F.expr("bit_count(a.fingerprint ^ b.fingerprint)") <= max_distance)
-        .select(F.col("a.place").alias("a"), F.col("b.place").alias("b"))
-    )
-    bridges = verify(stored(pairs.distinct())).where("similar").select("a", "b")
-    if bridges.isEmpty():
-        return groups
-    return stored(linked_groups(bridges.union(groups.select("node", "component"))))
-
-
 def _place() -> Column:
     return F.struct(*IDENTITY, "line")
 
