@@ -82,6 +82,19 @@ def test_no_rows_and_no_or_one_language(spark, model):
     assert [row.lang_pred for row in with_language(docs, single).collect()] == ["only", "und"]
 
 
+def test_a_flood_of_copies_does_not_thin_the_sample_of_its_language(spark):
+    draw = random.Random(5)
+    names = ["north"] * 200 + ["south"] * 40
+    rows = [(number, prose(draw, 40, ALPHABETS[name]), name) for number, name in enumerate(names)]
+    plain, flooded = (
+        fit_language_model(table(spark, some, LABELLED), passages_per_language=50, steps=20)
+        for some in (rows, rows + rows[-1:] * 20_000)
+    )
+    assert flooded.languages == ["north", "south"]
+    assert flooded.lexicon == plain.lexicon
+    assert np.array_equal(flooded.weights, plain.weights)
+
+
 def test_held_out_documents_are_right_and_their_labels_unused(spark, medium_data, tmp_path):
     docs = read_table(spark, medium_data, "documents")
     found = document_languages(spark, medium_data)

@@ -157,8 +157,9 @@ def _sample(labelled: DataFrame, per_language: int, most: int, passage_chars: in
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
+    sizes = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
     # The sample could not hold more languages than passages, which bounds this broadcast.
-    sizes = F.broadcast(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most))
+    sizes = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(most))
     # The place that a text can expect in a shuffled list of its language, found without the list.
     turn = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * F.col("count")
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))
