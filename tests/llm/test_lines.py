@@ -4,6 +4,7 @@ import random
 import unicodedata
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -20,7 +21,8 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
-from tillhouse.llm.edit_distance import are_similar, levenshtein
+from tillhouse.llm import crowds, documents
+from tillhouse.llm.edit_distance import PairScreen, are_similar, levenshtein
 from tillhouse.llm.lines import fingerprint_lines, remove_duplicate_lines
 
 
@@ -137,5 +139,36 @@ def test_variants_are_found_among_strangers_that_share_their_passage(spark):
     assert bag(found) == bag(by_brute_force(rows, 0.8))
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 0.97])
+def test_the_screen_passes_exactly_the_similar_pairs_of_a_small_alphabet(min_similarity):
+    draw = random.Random(5)
+    passage = "".join(draw.choices("abc ", k=128))
+    own = ["".join(draw.choices("abc ", k=draw.randrange(90))) for _ in range(60)]
+    texts = [passage, *own[:20], *(passage + x for x in own[20:40]), *(x + passage for x in own[40:])]
+    pairs = list(combinations(range(len(texts)), 2))
+    passed = PairScreen(texts, min_similarity).passing(*np.array(pairs).T)
+    similar = [(a, b) for a, b in pairs if are_similar(texts[a], texts[b], min_similarity)]
+    assert [tuple(sorted(pair)) for pair in zip(*passed)] == similar
+
+
+def test_a_crowd_that_shares_a_passage_is_linked_without_storing_its_pairs(spark, monkeypatch):
+    draw, pairs, materialize = random.Random(6), [], documents.materialize
+    passage = prose(draw, 20)
+    rows = [(number, f"{prose(draw, draw.randrange(5, 13))} {passage}") for number in range(160)]
+
+    def counted(step):
+        stored = materialize(step)
+        if step.columns[:2] == ["a", "b"]:
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(documents, "materialize", counted)
+    monkeypatch.setattr(crowds, "BLOCK_WEIGHT", 12_000)
+    monkeypatch.setattr(crowds, "PASS_WEIGHT", 2_000_000)
+    found = remove_duplicate_lines(table(spark, rows)).collect()
+    assert bag(found) == bag(by_brute_force(rows, 0.8))
+    assert max(pairs) < 10 * len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_duplicate_lines(table(spark, [])).collect() == []

@@ -1,6 +1,12 @@
 """An exact test of edit similarity that is quick for the usual case of a few edits."""
 
+import numpy as np
+
+from tillhouse.llm.arrays import offsets_of
+
 _ANCHOR = 12
+_LETTERS, _WORD = 61, 64
+_FEWEST_PAIRS, _PAIRS_AT_ONCE, _MOST_EDITS = 16, 2048, 512
 
 
 def are_similar(a: str, b: str, min_similarity: float) -> bool:
@@ -12,6 +18,73 @@ def are_similar(a: str, b: str, min_similarity: float) -> bool:
     return _aligns_within(a, b, allowed) or levenshtein(a, b) <= allowed
 
 
+class PairScreen:
+    """Rules out many pairs of `texts` at once, and never one that `are_similar`.
+
+    It fills a band of the edit table over a small alphabet. Merging letters only lowers a distance,
+    and so does stopping early on the table's last diagonal.
+    """
+
+    def __init__(self, texts: list[str], min_similarity: float):
+        self._min_similarity = min_similarity
+        self._sizes = np.array([len(text) for text in texts])
+        self._first_words = offsets_of(self._sizes // _WORD + 1)
+        padded = "".join(text + "\0" * (_WORD - len(text) % _WORD) for text in texts)
+        letters = (np.frombuffer(padded.encode("utf-32-le"), "<u4") % _LETTERS).astype(np.uint8)
+        places = np.empty((len(letters) // _WORD, _LETTERS), np.uint64)
+        for letter in range(_LETTERS):
+            places[:, letter] = np.packbits(letters == letter, bitorder="little").view("<u8")
+        self._letters, self._places = letters, places.ravel()
+
+    def passing(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those pairs of positions whose texts may be similar, the shorter one first."""
+        a, b = np.where(self._sizes[a] <= self._sizes[b], (a, b), (b, a))
+        allowed = ((1 - self._min_similarity) * self._sizes[b] + 1e-9).astype(np.int64)
+        passed = allowed > _MOST_EDITS
+        order = np.argsort(allowed)[: np.count_nonzero(~passed)]
+        for part in np.array_split(order, len(order) // _PAIRS_AT_ONCE + 1):
+            passed[part] = self._within(a[part], b[part], allowed[part])
+        return a[passed], b[passed]
+
+    def _within(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        surplus = self._sizes[b] - self._sizes[a]
+        passed = surplus <= allowed
+        live, word, first = np.flatnonzero(passed), 0, 0
+        # The last row so far: its value in column `first`, and the steps from there to the right.
+        edge, steps = np.zeros(len(live), np.int64), np.ones((0, len(live)), np.int8)
+        while len(live) >= _FEWEST_PAIRS:
+            slack, row = (allowed[live] - surplus[live]) // 2, (word + 1) * _WORD
+            start = max(first, row - _WORD - slack.max())
+            columns = np.arange(start, row + (surplus[live] + slack).max())[:, None]
+            edge += steps[: start - first].sum(axis=0) + _WORD
+            above = steps[start - first :][: len(columns)]
+            steps = np.ones((len(columns), len(live)), np.int8)
+            steps[: len(above)] = above
+            at = self._first_words[b[live]] * _WORD + np.minimum(columns, self._sizes[b[live]])
+            words = (self._first_words[a[live]] + word) * _LETTERS
+            steps = _steps_below(self._places.take(words + self._letters.take(at)), steps)
+            diagonal = edge + (steps * (columns < row + surplus[live])).sum(axis=0)
+            passed[live] = diagonal <= allowed[live]
+            more = passed[live] & (row < self._sizes[a[live]])
+            live, edge, steps, word, first = live[more], edge[more], steps[:, more], word + 1, start
+        return passed
+
+
+def _steps_below(matches: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The `steps` along a row of many edit tables, 64 rows further down: Myers' block step."""
+    up, down = (steps > 0).astype(np.uint64), (steps < 0).astype(np.uint64)
+    falls = np.zeros(steps.shape[1], np.uint64)
+    rises = ~falls
+    for column, equal in enumerate(matches):
+        vertical, equal = equal | falls, equal | down[column]
+        level = (((equal & rises) + rises) ^ rises) | equal
+        gains, losses = falls | ~(level | rises), rises & level
+        gained, lost = gains << 1 | up[column], losses << 1 | down[column]
+        up[column], down[column] = gains, losses
+        rises, falls = lost | ~(vertical | gained), gained & vertical
+    return (up.view(np.int64) < 0).view(np.int8) - (down.view(np.int64) < 0).view(np.int8)
+
+
 def levenshtein(a: str, b: str) -> int:
     """The edit distance, a column of the table at a time (Myers, JACM 1999)."""
     places: dict[str, int] = {}
