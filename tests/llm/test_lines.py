@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
+from tillhouse import scratch
 from tillhouse.llm import crowds, documents
 from tillhouse.llm.edit_distance import PairScreen, are_similar, levenshtein
 from tillhouse.llm.lines import fingerprint_lines, remove_duplicate_lines
@@ -170,5 +171,14 @@ def test_a_crowd_that_shares_a_passage_is_linked_without_storing_its_pairs(spark
     assert max(pairs) < 10 * len(rows)
 
 
+def test_only_the_numbers_of_removed_lines_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    line = prose(random.Random(7), 30)
+    cut = remove_duplicate_lines(table(spark, [(1, line), (2, f"{line} more")]))
+    (kept,) = {file.parent for file in tmp_path.rglob("*.parquet")}
+    assert [row.removed for row in spark.read.parquet(str(kept)).collect()] == [[0]]
+    assert bag(cut.collect()) == bag([(1, line, []), (2, "", [0])])
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_duplicate_lines(table(spark, [])).collect() == []

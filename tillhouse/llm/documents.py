@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable
+from contextvars import copy_context
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_slices, release_memory
-from tillhouse.scratch import materialize, scratch_folder
+from tillhouse.scratch import materialize, scratch_folder, scratch_scope
 from tillhouse.sources.files import FileSystem
 
 IDENTITY = ["doc_rank", "text_hash"]
@@ -61,6 +62,13 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, and free the steps that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(stored, build())
+
+
 def of_text(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],
