@@ -7,12 +7,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import SHOP, rows_of, write_shop, write_table
+from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import branches, customers, questions, trends
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
+from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source
 from tillhouse.warehouse.fact import bind_items
@@ -144,3 +146,19 @@ def test_a_hot_key_is_dealt_evenly_without_adaptive_execution(shuffling_spark, h
     joined = join_lookup(rows, table, ["key"], rows)
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (6_000,)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        trends.sales_rollup,
+    ],
+)
+def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):
+    items = Source(shuffling_spark, small_data).order_items.inputFiles()
+    size = sum(FileSystem(shuffling_spark, file).size(file) for file in items)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", size // 4)
+    job(shuffling_spark, small_data)
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "".join(written_plans))
+    assert widths and min(map(int, widths)) > 4
+    assert shuffling_spark.conf.get("spark.sql.shuffle.partitions") == "4"

@@ -1,12 +1,20 @@
-"""The size check that stands in front of a broadcast."""
+"""What the size of a job's files decides: broadcasts, and the number of its tasks."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import FileSystem
 
+# Narrow rows take ten to thirty times their compressed size in a hash table or a sort.
+BYTES_PER_TASK = 8 << 20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether all files that `table` reads are within spark.sql.autoBroadcastJoinThreshold.
@@ -18,3 +26,29 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     limit = spark._jconf.autoBroadcastJoinThreshold()
     sizes = (FileSystem(spark, file).size(file) for file in map(unquote, files))
     return bool(files) and all(size <= limit for size in accumulate(sizes))
+
+
+def sized_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Actions in this block get a task for every `BYTES_PER_TASK` of the files `tables` read.
+
+    So larger input brings more tasks, not larger ones. Finer settings of the session are kept.
+    """
+    spark = tables[0].sparkSession
+    files = {unquote(file) for table in tables for file in table.inputFiles()}
+    tasks = sum(FileSystem(spark, file).size(file) for file in files) // BYTES_PER_TASK + 1
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {name: min(BYTES_PER_TASK, in_bytes(spark.conf.get(name))) for name in _TASK_SIZES}
+    return with_settings(spark, sizes | {_PARTITIONS: max(tasks, int(spark.conf.get(_PARTITIONS)))})
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change the session's `settings` until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts, iso_week_label, month_start, week_start
 from tillhouse.functions.money import TOTAL, amount, or_zero, ratio, subtotal, total
 from tillhouse.functions.rules import count_or_zero
+from tillhouse.operators.sizing import sized_tasks
 from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
@@ -118,7 +119,7 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     units, orders = F.sum("units").alias("units"), F.sum("orders").alias("orders")
     levels = [_rollup_level(place, time) for place in PLACE_LEVELS for time in TIME_LEVELS]
     group = ["place_level", "time_level", *_ROLLUP_COLUMNS]
-    return (
+    rollup = (
         star.orders()
         .join(star.known("branch"), "branch_id")
         .groupBy(
@@ -135,6 +136,8 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(group)
         .agg(total().alias("revenue"), units, orders, F.count("*").alias("customers"))
     )
+    with sized_tasks(rollup):
+        return materialize(rollup)
 
 
 def _rollup_level(place: str, time: str) -> Column:
