@@ -163,6 +163,18 @@ def test_rank_through_long_baskets_equals_rank_over_all_pairs(frame):
     assert dict(rows_of(ranked, "product_id", "score")) == pytest.approx(scores)
 
 
+def test_repeated_partner_sums_leave_the_baskets_where_they_are(frame):
+    lines = as_lines(frame, random_baskets())
+    values = lines.selectExpr("product_id", "double(product_id) AS value").distinct()
+    with cooccurrence.partner_sums(lines, values.count()) as received:
+        sums = received(values)
+        assert sorted(sums.collect()) == rows_of(cooccurrence.sum_over_partners(lines, values))
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+    tilings = [step for step in plan.splitlines() if "Exchange hashpartitioning(tile" in step]
+    assert "InMemoryTableScan" in plan
+    assert tilings and not any("ENSURE_REQUIREMENTS" in step for step in tilings)
+
+
 def test_giant_baskets_are_not_expanded_into_pairs(spark):
     giants = spark.sql(
         "SELECT explode(array(1L, 2L)) AS order_id, id AS product_id FROM range(200000)"
