@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import SHOP, rows_of, write_shop, write_table
+from tillhouse.intake.deletes import delete_by_id
 from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
@@ -16,7 +17,7 @@ from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.sources.source import Source
+from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.warehouse.fact import bind_items
 
 
@@ -148,10 +149,16 @@ def test_a_hot_key_is_dealt_evenly_without_adaptive_execution(shuffling_spark, h
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (6_000,)
 
 
+def delete_some_orders(spark, folder):
+    requests = spark.range(100).withColumn("table_name", F.lit("retail_orders"))
+    return delete_by_id(WorkingCopy(spark, folder), requests)
+
+
 @pytest.mark.parametrize(
     "job",
     [
         trends.sales_rollup,
+        delete_some_orders,
     ],
 )
 def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import count_or_zero, first_that_applies
 from tillhouse.operators.conflicts import stored_matches
 from tillhouse.operators.references import cascade, known, look_up, only_known, set_null
+from tillhouse.operators.sizing import sized_tasks
 from tillhouse.operators.stack import stack
 from tillhouse.scratch import materialize
 from tillhouse.session import run_together
@@ -42,6 +43,11 @@ def delete_by_id(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
     'refused' if a remaining row needs it, or 'deleted'. `referring_rows` counts the rows that
     blocked the delete, or else those that went with it or lost their reference.
     """
+    with sized_tasks(copy.orders, copy.order_items, copy.customers):
+        return _delete_in_order(copy, requests)
+
+
+def _delete_in_order(copy: WorkingCopy, requests: DataFrame) -> DataFrame:
     requests = requests.select("table_name", F.col("id").cast("bigint")).dropna(subset="id")
     requests = materialize(requests.distinct())
     is_deletable = F.coalesce(F.col("table_name").isin(*ON_DELETE), F.lit(False))
