@@ -169,3 +169,10 @@ def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plan
     widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "".join(written_plans))
     assert widths and min(map(int, widths)) > 4
     assert shuffling_spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_fact_lines_stay_where_they_met_their_order(shuffling_spark, small_data):
+    source = Source(shuffling_spark, small_data)
+    lines = bind_items(source.order_items, source.orders, SourceStar(source))
+    placed = lines.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.order_id, row.task) for row in placed}) == len({row.order_id for row in placed})

@@ -82,25 +82,23 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def bind_items(items: DataFrame, orders: DataFrame, star: Star) -> DataFrame:
     """Every item with its keys in `star`, and the `reason` if it cannot be a fact line.
 
-    The order's keys are looked up before the items join, once per order instead of once per line.
+    Orders and items each get their keys before they join, so the wide lines are never shuffled and
+    those of one order stay together.
     """
     orders = with_keys(orders, star, *ORDER_DIMENSIONS).withColumn("has_order", F.lit(True))
-    lines = with_keys(items.join(orders, "order_id", "left"), star, "product", uses=items)
+    lines = with_keys(items, star, "product").join(orders, "order_id", "left")
     no_order = F.when(F.col("has_order").isNull(), "no_order")
     return as_fact_lines(lines).withColumn("reason", F.coalesce(no_order, "reason"))
 
 
-def with_keys(
-    rows: DataFrame, star: Star, *dimensions: str, uses: DataFrame | None = None
-) -> DataFrame:
+def with_keys(rows: DataFrame, star: Star, *dimensions: str) -> DataFrame:
     """Add the key of each dimension's current row, null where the id has none.
 
-    The walk-in customer and the carrier bag are found in `uses`, by default `rows`, and salted.
+    The walk-in customer and the carrier bag are found by a count of `rows`, and salted.
     """
-    uses = rows if uses is None else uses
     for name in dimensions:
         keys = star.current(name).select(f"{name}_id", f"{name}_key")
-        rows = join_lookup(rows, keys, [f"{name}_id"], uses)
+        rows = join_lookup(rows, keys, [f"{name}_id"], rows)
     if "employee" in dimensions:
         # A sale does not need a rep, so an unknown one is simply forgotten.
         rep = F.when(F.col("employee_key").isNotNull(), F.col("employee_id"))
