@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SHOP, rows_of, write_shop, write_table
 from tillhouse.intake.deletes import delete_by_id
+from tillhouse.models.recommendations import customer_product_recommendations
 from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
@@ -159,6 +160,7 @@ def delete_some_orders(spark, folder):
     [
         trends.sales_rollup,
         delete_some_orders,
+        customer_product_recommendations,
     ],
 )
 def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.customers import CUTOFF
 from tillhouse.operators.ordered import with_rank
+from tillhouse.operators.sizing import sized_tasks
 from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.star import open_star
 from tillhouse.scratch import materialize
@@ -27,16 +28,14 @@ def customer_product_recommendations(
     Customers are grouped into tastes by what they buy, and a product's score is the share of the
     customer's group who bought it. The list is the exact top of all products that they lack.
     """
-    bought = materialize(
-        open_star(spark, folder)
-        .lines()
-        .where(F.col("order_date") < cutoff)
-        .groupBy("customer_id", "product_id")
-        .agg(F.count("*").alias("lines"))
-    )
-    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    customers = customer_tastes(bought, products)
-    return first_unbought(_rankings(bought, customers, products), bought, customers, top)
+    lines = open_star(spark, folder).lines().where(F.col("order_date") < cutoff)
+    purchases = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
+    with sized_tasks(lines):
+        bought = materialize(purchases)
+        products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+        customers = customer_tastes(bought, products)
+        rankings = _rankings(bought, customers, products)
+        return materialize(first_unbought(rankings, bought, customers, top))
 
 
 def customer_tastes(bought: DataFrame, products: DataFrame) -> DataFrame:
