@@ -20,6 +20,7 @@ from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.warehouse.fact import bind_items
+from tillhouse.warehouse.load import fact_retail_load
 
 
 def executed_plan(result) -> str:
@@ -178,3 +179,9 @@ def test_fact_lines_stay_where_they_met_their_order(shuffling_spark, small_data)
     lines = bind_items(source.order_items, source.orders, SourceStar(source))
     placed = lines.withColumn("task", F.spark_partition_id()).collect()
     assert len({(row.order_id, row.task) for row in placed}) == len({row.order_id for row in placed})
+
+
+def test_reports_find_each_order_in_one_file_of_the_fact(shuffling_spark, small_data, tmp_path):
+    fact = fact_retail_load(shuffling_spark, small_data, str(tmp_path))
+    files = fact.select("order_id", F.input_file_name()).distinct().groupBy("order_id").count()
+    assert len(fact.inputFiles()) > 1 and set(rows_of(files, "count")) == {(1,)}
