@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SHOP, rows_of, write_shop, write_table
 from tillhouse.intake.deletes import delete_by_id
+from tillhouse.intake.inserts import order_intake
 from tillhouse.models.recommendations import customer_product_recommendations
 from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
@@ -185,3 +186,16 @@ def test_reports_find_each_order_in_one_file_of_the_fact(shuffling_spark, small_
     fact = fact_retail_load(shuffling_spark, small_data, str(tmp_path))
     files = fact.select("order_id", F.input_file_name()).distinct().groupBy("order_id").count()
     assert len(fact.inputFiles()) > 1 and set(rows_of(files, "count")) == {(1,)}
+
+
+def scans_of_stored_pairs(plans: list[str]) -> list[str]:
+    return re.findall(r"FileScan parquet \[order_id#\w+,product_id#\w+\].*", "".join(plans))
+
+
+@pytest.mark.parametrize("job", [order_intake])
+def test_new_lines_meet_only_stored_lines_of_nearby_orders(spark, small_data, written_plans, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    job(session, small_data)
+    scans = scans_of_stored_pairs(written_plans)
+    assert scans and all("GreaterThanOrEqual(order_id," in scan for scan in scans)

@@ -11,7 +11,7 @@ from tillhouse.functions.money import STORED_AMOUNT, amount, or_zero
 from tillhouse.functions.rules import count_or_zero, first_that_applies
 from tillhouse.intake import screening
 from tillhouse.intake.screening import failed, passed
-from tillhouse.operators.conflicts import insert_ignore, not_yet_stored
+from tillhouse.operators.conflicts import insert_ignore, near_ids, not_yet_stored
 from tillhouse.operators.references import known, look_up, only_known
 from tillhouse.plans.sales import order_sums
 from tillhouse.scratch import materialize
@@ -74,7 +74,8 @@ def order_intake(spark: SparkSession, source_dir: str, copy_dir: str | None = No
     lines = materialize(screening.screen_items(copy.incoming_order_items, copy.products))
     orders = materialize(_with_status(screening.screen_headers(copy.incoming_orders, copy), lines))
     accepted = orders.where(F.col("status") == INSERTED)
-    items = only_known(new_items(passed(lines), copy.order_items), accepted, "order_id")
+    nearby = near_ids(copy.order_items, accepted, "order_id")
+    items = only_known(new_items(passed(lines), nearby), accepted, "order_id")
     taken_in = accepted.select("order_id", F.lit(store.version + 1).alias("version"))
     taken_in_before = store.read_or_empty(ORDERS_TAKEN_IN, like=taken_in)
     for quarantine in ("quarantined_orders", "quarantined_items"):
