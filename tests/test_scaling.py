@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import SHOP, rows_of, write_shop, write_table
 from tillhouse.intake.deletes import delete_by_id
 from tillhouse.intake.inserts import order_intake
+from tillhouse.models.forecast import category_units_forecast
 from tillhouse.models.recommendations import customer_product_recommendations
 from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
@@ -163,6 +164,7 @@ def delete_some_orders(spark, folder):
         trends.sales_rollup,
         delete_some_orders,
         customer_product_recommendations,
+        category_units_forecast,
     ],
 )
 def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):

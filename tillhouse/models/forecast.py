@@ -15,6 +15,7 @@ from tillhouse.functions.money import ratio
 from tillhouse.functions.rules import count_or_zero
 from tillhouse.models.customers import CUTOFF
 from tillhouse.models.linear import fit_linear
+from tillhouse.operators.sizing import sized_tasks
 from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import Star, open_star
 from tillhouse.scratch import materialize
@@ -35,8 +36,9 @@ def category_units_forecast(spark: SparkSession, folder: str, cutoff: date = CUT
     across the chain and the branch's recent share of trade. The blend is learned by forecasting
     the two quarters before. Real and last year's units are returned for comparison.
     """
-    first_month = cutoff.replace(day=1)
-    cases = materialize(_forecast_cases(_past_months(open_star(spark, folder), first_month)))
+    star, first_month = open_star(spark, folder), cutoff.replace(day=1)
+    with sized_tasks(star.lines()):
+        cases = materialize(_forecast_cases(_past_months(star, first_month)))
     forecast = by_branch = F.col("by_branch_share")
     # The variance of a count grows with its mean.
     variance = by_branch + NOISE_FLOOR_UNITS
