@@ -22,6 +22,7 @@ from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source, WorkingCopy
 from tillhouse.warehouse.fact import bind_items
+from tillhouse.warehouse.increments import fact_incremental_append
 from tillhouse.warehouse.load import fact_retail_load
 
 
@@ -194,7 +195,7 @@ def scans_of_stored_pairs(plans: list[str]) -> list[str]:
     return re.findall(r"FileScan parquet \[order_id#\w+,product_id#\w+\].*", "".join(plans))
 
 
-@pytest.mark.parametrize("job", [order_intake])
+@pytest.mark.parametrize("job", [order_intake, fact_incremental_append])
 def test_new_lines_meet_only_stored_lines_of_nearby_orders(spark, small_data, written_plans, job):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "5000")

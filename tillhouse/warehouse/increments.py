@@ -10,7 +10,7 @@ from tillhouse.functions.rules import first_that_applies
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.products import new_products
 from tillhouse.intake.screening import failed, passed, release, screen_customers, screen_sale_lines
-from tillhouse.operators.conflicts import last_per_key, stored_matches
+from tillhouse.operators.conflicts import last_per_key, near_ids, stored_matches
 from tillhouse.operators.keys import highest_key, with_missing_keys, with_new_keys
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import DIMENSIONS, WarehouseStar
@@ -60,7 +60,7 @@ def fact_incremental_append(
     )
     fact = warehouse.read(FACT)
     stored_pairs = source.order_items.select(ITEM_KEY).unionByName(fact.select(ITEM_KEY))
-    new = materialize(new_items(passed(feed), stored_pairs))
+    new = materialize(new_items(passed(feed), near_ids(stored_pairs, passed(feed), "order_id")))
     keyed = with_keys(new, WarehouseStar(warehouse), *DIMENSIONS)
     lines = materialize(as_fact_lines(keyed))
     appended = append_fact_lines(warehouse, passed(lines))
