@@ -18,6 +18,7 @@ from tillhouse.operators.skew import join_lookup
 from tillhouse.plans import branches, customers, questions, trends
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
+from tillhouse.quality.constraints import duplicate_key_check
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source, WorkingCopy
@@ -166,6 +167,7 @@ def delete_some_orders(spark, folder):
         delete_some_orders,
         customer_product_recommendations,
         category_units_forecast,
+        duplicate_key_check,
     ],
 )
 def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):

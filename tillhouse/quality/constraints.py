@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import any_of, count_or_zero, first_that_applies
+from tillhouse.operators.sizing import sized_tasks
 from tillhouse.operators.stack import stack
 from tillhouse.quality import rules
+from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS, required_columns
 from tillhouse.sources.source import Source
 
@@ -26,9 +28,11 @@ def required_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each key that should be unique repeats, and how often its rows disagree."""
     source = Source(spark, source_dir)
-    return stack(
+    repeats = stack(
         _for_table(table, key_repeats(source.table(table), key)) for table, key in rules.UNIQUE_KEYS
     )
+    with sized_tasks(repeats):
+        return materialize(repeats)
 
 
 def value_limit_check(spark: SparkSession, source_dir: str) -> DataFrame:
