@@ -15,7 +15,7 @@ from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
 from tillhouse.operators.skew import join_lookup
-from tillhouse.plans import branches, customers, questions, trends
+from tillhouse.plans import baskets, branches, customers, questions, trends
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
 from tillhouse.quality.constraints import duplicate_key_check
@@ -168,6 +168,7 @@ def delete_some_orders(spark, folder):
         customer_product_recommendations,
         category_units_forecast,
         duplicate_key_check,
+        baskets.product_pair_affinity,
     ],
 )
 def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):
