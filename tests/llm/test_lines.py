@@ -145,7 +145,8 @@ def test_the_screen_passes_exactly_the_similar_pairs_of_a_small_alphabet(min_sim
     draw = random.Random(5)
     passage = "".join(draw.choices("abc ", k=128))
     own = ["".join(draw.choices("abc ", k=draw.randrange(90))) for _ in range(60)]
-    texts = [passage, *own[:20], *(passage + x for x in own[20:40]), *(x + passage for x in own[40:])]
+    texts = [passage, *own[:20], *(passage + x for x in own[20:40])]
+    texts += [x + passage for x in own[40:]]
     pairs = list(combinations(range(len(texts)), 2))
     passed = PairScreen(texts, min_similarity).passing(*np.array(pairs).T)
     similar = [(a, b) for a, b in pairs if are_similar(texts[a], texts[b], min_similarity)]

@@ -171,7 +171,9 @@ def delete_some_orders(spark, folder):
         baskets.product_pair_affinity,
     ],
 )
-def test_tasks_multiply_with_the_input(shuffling_spark, small_data, written_plans, monkeypatch, job):
+def test_tasks_multiply_with_the_input(
+    shuffling_spark, small_data, written_plans, monkeypatch, job
+):
     items = Source(shuffling_spark, small_data).order_items.inputFiles()
     size = sum(FileSystem(shuffling_spark, file).size(file) for file in items)
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", size // 4)
@@ -185,7 +187,8 @@ def test_fact_lines_stay_where_they_met_their_order(shuffling_spark, small_data)
     source = Source(shuffling_spark, small_data)
     lines = bind_items(source.order_items, source.orders, SourceStar(source))
     placed = lines.withColumn("task", F.spark_partition_id()).collect()
-    assert len({(row.order_id, row.task) for row in placed}) == len({row.order_id for row in placed})
+    orders = {row.order_id for row in placed}
+    assert len({(row.order_id, row.task) for row in placed}) == len(orders)
 
 
 def test_reports_find_each_order_in_one_file_of_the_fact(shuffling_spark, small_data, tmp_path):

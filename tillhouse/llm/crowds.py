@@ -1,7 +1,7 @@
 """Link similar lines in crowded buckets, without shuffling or storing their pairs.
 
-A bucket is cut into blocks, and a task compares two blocks: a *tile*. Every pair lies in a tile, and
-a tile returns fewer links than it has lines.
+A bucket is cut into blocks, and a task compares two blocks: a *tile*. Every pair lies in a tile,
+and a tile returns fewer links than it has lines.
 """
 
 from collections.abc import Callable, Iterator
