@@ -1,12 +1,14 @@
 """Properties of the physical plans that large tables depend on."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import SHOP, rows_of, write_shop, write_table
+from tests.support import SHOP, assert_same_rows, rows_of, run_sql, write_shop, write_table
 from tillhouse.intake.deletes import delete_by_id
 from tillhouse.intake.inserts import order_intake
 from tillhouse.models.forecast import category_units_forecast
@@ -15,16 +17,18 @@ from tillhouse.operators import sizing
 from tillhouse.operators.ordered import with_rank
 from tillhouse.operators.sizing import fits_in_broadcast
 from tillhouse.operators.skew import join_lookup
-from tillhouse.plans import baskets, branches, customers, questions, trends
+from tillhouse.plans import answers, baskets, branches, customers, questions, trends
 from tillhouse.plans.sales import with_category
 from tillhouse.plans.star import SourceStar
 from tillhouse.quality.constraints import duplicate_key_check
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.source import Source, WorkingCopy
+from tillhouse.sql_specs import sql_spec
 from tillhouse.warehouse.fact import bind_items
 from tillhouse.warehouse.increments import fact_incremental_append
 from tillhouse.warehouse.load import fact_retail_load
+from tillhouse.warehouse.reports import dashboard_refresh
 
 
 def executed_plan(result) -> str:
@@ -69,6 +73,33 @@ def test_the_top_decile_reads_the_fact_once_and_joins_only_sums(
     assert re.search(join_of_sums, plan)
 
 
+def test_a_large_refresh_sizes_its_load_and_forms_no_rows_per_customer_and_product(
+    shuffling_spark, small_data, written_plans, monkeypatch
+):
+    items = Path(small_data, "retail_order_items.parquet")
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", items.stat().st_size // 4)
+    monkeypatch.setattr(answers, "SINGLE_READ_BYTES", 0)
+    found = dashboard_refresh(shuffling_spark, small_data).toArrow()
+    assert_same_rows(found, run_sql(small_data, sql_spec("dashboard_refresh")))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", "".join(written_plans))
+    assert shuffles and not any("customer_key" in by and "product_key" in by for by in shuffles)
+    [load] = (plan for plan in written_plans if " AS fact_key" in plan)
+    assert min(map(int, re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", load))) > 4
+
+
+def test_ranking_first_finds_the_same_top_decile_in_awkward_sales(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(answers, "SINGLE_READ_BYTES", 0)
+    found = questions.top_decile_customer_categories(spark, awkward_data).toArrow()
+    expected = run_sql(awkward_data, sql_spec("top_decile_customer_categories"))
+    assert_same_rows(found, expected, ordered=True)
+
+
+def test_fact_keys_take_less_than_a_byte_each(small_warehouse):
+    files = Path(small_warehouse).glob("fact_retail/*/table=fact_retail/*.parquet")
+    keys = [pq.read_metadata(file).row_group(0).column(0) for file in files]
+    assert sum(key.total_compressed_size for key in keys) < sum(key.num_values for key in keys)
+
+
 def test_scans_read_only_the_columns_they_need(spark, small_data):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "500")

@@ -31,14 +31,19 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     return bool(files) and all(size <= limit for size in accumulate(sizes))
 
 
+def size_of_files(*tables: DataFrame) -> int:
+    """The bytes of all files that `tables` read."""
+    files = {unquote(file) for table in tables for file in table.inputFiles()}
+    return sum(FileSystem(tables[0].sparkSession, file).size(file) for file in files)
+
+
 def sized_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
     """Actions in this block get a task for every `BYTES_PER_TASK` of the files `tables` read.
 
     So larger input brings more tasks, not larger ones. Finer settings of the session are kept.
     """
     spark = tables[0].sparkSession
-    files = {unquote(file) for table in tables for file in table.inputFiles()}
-    tasks = sum(FileSystem(spark, file).size(file) for file in files) // BYTES_PER_TASK + 1
+    tasks = size_of_files(*tables) // BYTES_PER_TASK + 1
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     sizes = {name: min(BYTES_PER_TASK, in_bytes(spark.conf.get(name))) for name in _TASK_SIZES}
     return with_settings(spark, sizes | {_PARTITIONS: max(tasks, int(spark.conf.get(_PARTITIONS)))})

@@ -4,19 +4,23 @@ Sales are summed per dimension key before they meet the dimension, so a customer
 that holds much of the trade arrives at the join as a few rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts, week_label
-from tillhouse.functions.money import amount, ratio, subtotal, sum_of, total
+from tillhouse.functions.money import amount, ratio, subtotal, sum_of, total, with_tally
 from tillhouse.operators.complement import missing_pairs
 from tillhouse.operators.ordered import tile, with_rank
 from tillhouse.operators.selection import first_tile
+from tillhouse.operators.sizing import size_of_files
+from tillhouse.operators.skew import join_lookup
 from tillhouse.plans.sales import product_group_sums
 from tillhouse.plans.star import Star
 from tillhouse.scratch import materialize
 
 CATEGORY_MONTH = ["year", "month", "category_name"]
+# Sales up to this size shuffle too little to be worth a second read.
+SINGLE_READ_BYTES = 32 << 20
 
 
 def category_months(lines: DataFrame, products: DataFrame, on: str) -> DataFrame:
@@ -61,19 +65,10 @@ def ranked_customers(star: Star, *details: str) -> DataFrame:
 
 
 def top_decile_categories(star: Star) -> DataFrame:
-    """The sales are read once, into a row per buyer that lists their sums per category."""
-    categories = star.dimension("product").select("product_key", "category_name")
-    spent = product_group_sums(star.lines(), categories, "customer_key", how="left")
-    by_category = F.collect_list(F.struct("category_name", "units", "tally")).alias("categories")
-    buyers = materialize(
-        spent.groupBy("customer_key")
-        .agg(total().alias("total_purchase"), by_category)
-        .join(star.dimension("customer").select("customer_key", "customer_id"), "customer_key")
-    )
+    few_sales = size_of_files(star.lines()) <= SINGLE_READ_BYTES
+    sums = _best_sums_in_one_read(star) if few_sales else _best_sums_after_ranking(star)
     return (
-        first_tile(buyers, [-F.col("total_purchase"), F.col("customer_id")], tiles=10)
-        .select(F.inline("categories"))
-        .where(F.col("category_name").isNotNull())
+        sums.where(F.col("category_name").isNotNull())
         .groupBy("category_name")
         .agg(total().alias("total_revenue"), F.sum("units").alias("total_units"))
         # A row per category needs no range partitioning to be sorted.
@@ -82,6 +77,37 @@ def top_decile_categories(star: Star) -> DataFrame:
     )
 
 
+def _best_sums_in_one_read(star: Star) -> DataFrame:
+    """The sales are read once, into a row per buyer that lists their sums per category."""
+    categories = star.dimension("product").select("product_key", "category_name")
+    spent = product_group_sums(star.lines(), categories, "customer_key", how="left")
+    by_category = F.collect_list(F.struct("category_name", "units", "tally")).alias("categories")
+    return _best_buyers(star, spent, by_category).select(F.inline("categories"))
+
+
+def _best_sums_after_ranking(star: Star) -> DataFrame:
+    """The sales are read twice, which spares shuffling a row per customer and product."""
+    categories = star.dimension("product").select("product_key", "category_name")
+    # As bits in words of 64 keys, the best of many millions of customers can still be broadcast.
+    word = F.shiftright("customer_key", 6).alias("word")
+    bit = F.expr("shiftleft(1L, int(customer_key & 63))")
+    best = _best_buyers(star, star.takings()).groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    lines = star.lines().select(word, "customer_key", "product_key", "quantity", "unit_price")
+    marked = join_lookup(lines, materialize(best), ["word"], lines, how="inner")
+    bought = marked.where(F.col("bits").bitwiseAND(bit) != 0)
+    return product_group_sums(with_tally(bought), categories)
+
+
+def _best_buyers(star: Star, sales: DataFrame, *details: Column) -> DataFrame:
+    """The top tenth of the known buyers in `sales`, with the aggregates `details`."""
+    buyers = materialize(
+        sales.groupBy("customer_key")
+        .agg(total().alias("total_purchase"), *details)
+        .join(star.dimension("customer").select("customer_key", "customer_id"), "customer_key")
+    )
+    return first_tile(buyers, [-F.col("total_purchase"), F.col("customer_id")], tiles=10)
+
+
 def weekly_order_value(star: Star) -> DataFrame:
     mean = ratio(total(), F.count_distinct("order_id"))
     return (

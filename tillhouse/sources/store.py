@@ -28,6 +28,9 @@ WRITE_PREFIX = "write-"
 # Each append or upsert adds a layer. At this many, the newest are folded into one.
 MAX_LAYERS = 16
 
+# Version 2 stores rising keys and ids as their differences, which take next to no space.
+_DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class PublishConflict(RuntimeError):
     """Another run published first. Running again starts from what it published."""
@@ -136,7 +139,7 @@ class Draft(Snapshot):
         `columns` lists the columns of each table.
         """
         folder = self._new_folder(next(iter(columns)))
-        rows.write.partitionBy(route).parquet(folder)
+        rows.write.options(**_DENSE_PARQUET).partitionBy(route).parquet(folder)
         written = self._files.names_in(folder)
         for name, names in columns.items():
             parts = [f"{folder}/{part}" for part in written if part == f"{route}={name}"]

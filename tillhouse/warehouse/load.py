@@ -112,7 +112,9 @@ def _write(warehouse: Draft, source: Source, tables: Sequence[str], load_date: d
     write_dimensions(warehouse, source, [table for table in tables if table != FACT], load_date)
     steps = [partial(note_breaches, warehouse, tables)]
     if FACT in tables:
-        bound = bind_items(source.order_items, source.orders, WarehouseStar(warehouse))
+        # The fact keeps only the day, so the time need not be shuffled.
+        orders = source.orders.withColumn("order_timestamp", F.col("order_timestamp").cast("date"))
+        bound = bind_items(source.order_items, orders, WarehouseStar(warehouse))
         steps.append(partial(write_fact, warehouse, bound))
     run_together(source.spark, steps)
 

@@ -10,6 +10,7 @@ from tillhouse.functions.money import TOTAL, sum_of, with_tally
 from tillhouse.intake.inserts import new_items
 from tillhouse.intake.screening import passed, screen_sale_lines
 from tillhouse.operators.conflicts import added_to_stored
+from tillhouse.operators.sizing import sized_tasks
 from tillhouse.operators.stack import stack
 from tillhouse.plans import answers
 from tillhouse.plans.answers import CATEGORY_MONTH, category_months
@@ -95,7 +96,10 @@ def _loaded_star(spark: SparkSession, folder: str) -> Star:
     if FACT in published:
         return WarehouseStar(published)
     source, warehouse = Source(spark, folder), open_warehouse(spark, None)
-    if fill_empty_tables(warehouse, source, LOAD_DATE)[FACT] == ABORTED:
+    # The load sorts every line, which would spill if tasks grew with the source.
+    with sized_tasks(source.order_items, source.orders):
+        statuses = fill_empty_tables(warehouse, source, LOAD_DATE)
+    if statuses[FACT] == ABORTED:
         if problems := source_problems(source):
             raise ValueError(f"no reports can be made from {folder}: {'; '.join(problems)}")
         return _reporting_star(source)
