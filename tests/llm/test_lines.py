@@ -2,6 +2,7 @@
 
 import random
 import unicodedata
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -22,7 +23,7 @@ from tests.llm.corpus import (
     with_clashes,
 )
 from tillhouse import scratch
-from tillhouse.llm import crowds, documents
+from tillhouse.llm import crowds, documents, gram_samples
 from tillhouse.llm.edit_distance import PairScreen, are_similar, levenshtein
 from tillhouse.llm.lines import fingerprint_lines, remove_duplicate_lines
 
@@ -172,6 +173,44 @@ def test_a_crowd_that_shares_a_passage_is_linked_without_storing_its_pairs(spark
     assert max(pairs) < 10 * len(rows)
 
 
+def test_small_tiles_share_one_screen_but_no_pairs(monkeypatch):
+    draw, screens = random.Random(8), []
+
+    def counted(*arguments):
+        screens.append(PairScreen(*arguments))
+        return screens[-1]
+
+    monkeypatch.setattr(crowds, "PairScreen", counted)
+    line = prose(draw, 20)
+    texts = [text for _ in range(30) for text in (line, edited(draw, line), prose(draw, 20))]
+    numbers, earlier = np.arange(90), pa.array([[]] * 90, pa.list_(pa.int64()))
+    columns = {"text": texts, "group": numbers, "bucket": numbers // 3, "earlier": earlier}
+    lines = pa.record_batch(columns | dict.fromkeys(["block", "low", "high"], [0] * 90))
+    links = crowds._links_in_tiles(lines, pa.Array.to_pylist, lambda _, a, b: a != b, 0.8)
+    assert sorted(map(sorted, links)) == [[first, first + 1] for first in range(0, 90, 3)]
+    assert len(screens) == 1
+
+
+def test_buckets_hold_exactly_the_lines_that_agree_on_two_draws(spark):
+    draw, draws, members = random.Random(9), gram_samples.DRAWS, defaultdict(list)
+    rows = [(node, draw.choices(range(-9, 9), k=draws * draw.randint(1, 4))) for node in range(200)]
+    for node, samples in rows:
+        for at, sample in enumerate(samples):
+            members[at, sample, samples[at - at % draws + (at + 1) % draws]].append(node)
+    lines, found = spark.createDataFrame(rows, "node long, samples array<short>"), defaultdict(list)
+    for bucket, node in sorted(gram_samples.shared_buckets(lines, "node").collect()):
+        found[bucket].append(node)
+    assert bag(found.values()) == bag(nodes for nodes in members.values() if len(nodes) > 1)
+
+
+def test_the_entries_of_a_crowd_travel_in_one_even_parcel_per_shard():
+    samples = pa.array([[7] * gram_samples.DRAWS] * 4000, pa.list_(pa.int16()))
+    lines = pa.record_batch({"name": np.arange(4000), "samples": samples})
+    (parcels,) = gram_samples._parcels(0, 50, iter([lines]))
+    sizes = [len(parcel) for parcel in parcels["entries"].to_pylist()]
+    assert len(sizes) == 50 and max(sizes) < 2 * min(sizes)
+
+
 def test_only_the_numbers_of_removed_lines_stay_on_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
     line = prose(random.Random(7), 30)

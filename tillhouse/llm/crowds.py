@@ -1,7 +1,8 @@
 """Link similar lines in crowded buckets, without shuffling or storing their pairs.
 
 A bucket is cut into blocks, and a task compares two blocks: a *tile*. Every pair lies in a tile,
-and a tile returns fewer links than it has lines.
+and a tile returns fewer links than it has lines. Small tiles are compared in *bundles*, since the
+screen takes about as long for a few pairs as for hundreds.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ BLOCK_WEIGHT = 1 << 21
 PASS_WEIGHT = 1 << 28
 
 _TILE = ["bucket", "low", "high"]
-_CELLS_AT_ONCE = 1 << 18
+_CELLS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 18, 1 << 16
 
 NormalForms = Callable[[pa.Array], list[str]]
 # Whether the rows at the first positions are to be compared with those at the second.
@@ -50,9 +51,10 @@ def links_in_crowds(
     `seated` has each line's `text`, `size`, the columns of `seats_of` and what `plausible` reads.
     """
 
-    def link(tile: pa.Table) -> pa.Table:
-        (lines,) = tile.sort_by("size").sort_by("block").combine_chunks().to_batches()
-        links = _links_in_tile(lines, normal_forms, plausible, min_similarity)
+    def link(bundle: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in (*_TILE, "block", "size")]
+        (lines,) = bundle.sort_by(order).combine_chunks().to_batches()
+        links = _links_in_tiles(lines, normal_forms, plausible, min_similarity)
         ends = np.array(list(links), np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -60,42 +62,65 @@ def links_in_crowds(
     copies = F.expr("aggregate(seats.meets, 0L, (sum, n) -> sum + n)")
     once, in_all = seated.agg(F.sum(weight), F.sum(weight * copies)).first()
     passes = (in_all or 0) // max(once or 0, PASS_WEIGHT) + 1
+    bundles = passes * ((in_all or 0) // passes // BLOCK_WEIGHT + 1)
     dealt = (
         seated.select("*", F.inline("seats"))
         .withColumn("earlier", F.expr("filter(seats.bucket, other -> other < bucket)"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("bundle", F.pmod(F.xxhash64(*_TILE), F.lit(bundles)))
         .drop("node", "seats", "meets", "other")
     )
     # Each pass frees its shuffle files, so about one copy of the lines is on disk at a time.
-    parts = (dealt.where(F.pmod(F.xxhash64(*_TILE), F.lit(passes)) == at) for at in range(passes))
-    return stack(stored(part.groupBy(_TILE).applyInArrow(link, "a long, b long")) for part in parts)
+    parts = (dealt.where(F.col("bundle") % passes == at).groupBy("bundle") for at in range(passes))
+    return stack(stored(part.applyInArrow(link, "a long, b long")) for part in parts)
 
 
-def _links_in_tile(
+def _links_in_tiles(
     lines: pa.RecordBatch, normal_forms: NormalForms, plausible: Plausible, min_similarity: float
 ) -> Iterator[tuple[int, int]]:
-    groups, blocks = lines["group"].to_numpy().copy(), lines["block"].to_numpy()
+    groups = lines["group"].to_numpy().copy()
+    for pairs in _open_pairs(lines, groups, plausible):
+        rows, ends = np.unique(pairs, return_inverse=True)
+        forms = normal_forms(lines["text"].take(rows))
+        for one, other in zip(*PairScreen(forms, min_similarity).passing(*ends.reshape(2, -1))):
+            kept, merged = groups[rows[one]], groups[rows[other]]
+            if kept != merged and are_similar(forms[one], forms[other], min_similarity):
+                groups[groups == merged] = kept
+                yield kept, merged
+
+
+def _open_pairs(
+    lines: pa.RecordBatch, groups: np.ndarray, plausible: Plausible
+) -> Iterator[np.ndarray]:
+    """Batches of the plausible pairs of rows in each tile whose `groups` have not merged by now."""
+    waiting, count = [], 0
+    for start, size in zip(*arrays.runs(*(lines[name].to_numpy() for name in _TILE))):
+        tile = slice(start, start + size)
+        for pairs in _pairs_in_tile(lines[tile], groups[tile], plausible):
+            waiting.append(pairs + start)
+            count += pairs.shape[1]
+            if count >= _PAIRS_AT_ONCE:
+                yield np.hstack(waiting)
+                waiting, count = [], 0
+    if count:
+        yield np.hstack(waiting)
+
+
+def _pairs_in_tile(
+    lines: pa.RecordBatch, groups: np.ndarray, plausible: Plausible
+) -> Iterator[np.ndarray]:
+    blocks = lines["block"].to_numpy()
     low_end = np.searchsorted(blocks, lines["low"][0].as_py(), "right")
     high_start = np.searchsorted(blocks, lines["high"][0].as_py())
     met, step = _earlier_meetings(lines["earlier"]), _CELLS_AT_ONCE // len(lines) + 1
-    forms = screen = None
     for first in range(0, low_end, step):
         rows, start = slice(first, min(first + step, low_end)), max(first + 1, high_start)
         apart = groups[rows, None] != groups[start:]
         a, b = np.nonzero(apart & (met[rows, None] & met[start:] == 0))
         a, b = a + first, b + start
         wanted = (a < b) & plausible(lines, a, b)
-        if not wanted.any():
-            continue
-        if screen is None:
-            forms = normal_forms(lines["text"])
-            screen = PairScreen(forms, min_similarity)
-        for one, other in zip(*screen.passing(a[wanted], b[wanted])):
-            kept, merged = groups[one], groups[other]
-            if kept != merged and are_similar(forms[one], forms[other], min_similarity):
-                groups[groups == merged] = kept
-                yield kept, merged
+        yield np.stack([a[wanted], b[wanted]])
 
 
 def _earlier_meetings(earlier: pa.Array) -> np.ndarray:

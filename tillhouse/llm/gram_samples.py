@@ -5,7 +5,8 @@ grams. So each line draws its lowest gram under several seeded hashes (min-hashi
 if they agree on two consecutive draws.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.documents import stored
+from tillhouse.llm.documents import ship_library, stored
 
 DRAWS = 24
 # Each gram size, and the longest line that uses it. Long grams keep strangers apart, but one edit
 # would spoil most of them in a short line.
 LONGEST_LINE_BY_GRAM = {12: np.inf, 8: 56, 5: 28, 3: 14}
+# A task sorts about this many entries at a time.
+SHARD_ENTRIES = 1 << 19
 
+# A divisor of `DRAWS`.
 _PASSES = 3
+# The key holds the number of a draw, its sample and the following one.
+_ENTRY = np.dtype([("key", "<i8"), ("name", "<i8"), ("shared", "?")])
 _SEEDS = arrays.mix(np.arange(1, DRAWS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
@@ -47,15 +53,62 @@ def sample_grams(symbols: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def shared_buckets(lines: DataFrame, name: str) -> DataFrame:
-    """The column `name` of `lines` with each `bucket` that their `samples` share with another."""
-    found = []
+    """The long `name` of `lines` with each `bucket` that their `samples` share with another.
+
+    A line has dozens of entries and nearly all stay alone, so they are not shuffled as rows: a
+    batch of lines sends one parcel to each shard, where a sort finds the entries that meet.
+    """
+    ship_library(lines.sparkSession)
+    lines = lines.select(F.col(name).alias("name"), "samples")
+    entries = lines.agg(F.sum(F.size("samples"))).first()[0] or 0
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(tasks, entries // _PASSES // SHARD_ENTRIES + 1)
+    bucket, found = F.xxhash64("draw", "sample", "following").alias("bucket"), []
     # Each pass frees its shuffle files, so only a part of the entries is on disk at a time.
     for first in range(_PASSES):
-        draws = F.sequence(F.lit(first), F.size("samples") - 1, F.lit(_PASSES))
-        draw, samples = F.col("draw"), F.col("samples")
-        following = draw - draw % DRAWS + (draw + 1) % DRAWS
-        bucket = F.xxhash64(draw, samples[draw], samples[following]).alias("bucket")
-        entries = lines.select(name, "samples", F.explode(draws).alias("draw")).select(name, bucket)
-        shared = stored(entries.groupBy("bucket").count().where(F.col("count") > 1))
-        found.append(stored(entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")))
+        parcels = lines.mapInArrow(partial(_parcels, first, shards), "shard long, entries binary")
+        met = parcels.groupBy("shard").applyInArrow(
+            _shared_entries, "name long, draw int, sample short, following short"
+        )
+        found.append(stored(met.select(bucket, F.col("name").alias(name))))
     return reduce(lambda some, more: some.union(more), found)
+
+
+def _parcels(
+    first: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The entries of every `_PASSES`th draw from `first`, packed by shard."""
+    for lines in batches:
+        samples = lines["samples"].flatten().to_numpy().view(np.uint16).reshape(-1, DRAWS)
+        counts = lines["samples"].value_lengths().to_numpy() // _PASSES
+        pairs = samples.astype(np.uint32) << 16 | np.roll(samples, -1, axis=1)
+        keys = (arrays.ranges(0, counts) * _PASSES + first) << 32 | pairs[:, first::_PASSES].ravel()
+        order = np.argsort(keys)
+        keys, names = keys[order], np.repeat(lines["name"].to_numpy(), counts)[order]
+        entries = np.rec.fromarrays([keys, names, _repeated(keys)], dtype=_ENTRY)
+        # One entry speaks for its key in this batch. The others can go anywhere, so crowds spread.
+        routes = np.where(np.diff(keys, prepend=-1) == 0, keys + names, keys).view(np.uint64)
+        shard = (arrays.mix(routes) % shards).astype(np.min_scalar_type(shards))
+        order = np.argsort(shard, kind="stable")
+        starts, sizes = arrays.runs(shard[order])
+        packed = arrays.binaries(entries.take(order), arrays.offsets_of(sizes)).cast(pa.binary())
+        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int64), "entries": packed})
+
+
+def _shared_entries(parcels: pa.Table) -> pa.Table:
+    entries = arrays.flat_bytes(parcels["entries"])[0].view(_ENTRY)
+    entries = entries.take(np.argsort(entries["key"]))
+    shared = entries[entries["shared"] | _repeated(entries["key"])]
+    return pa.table(
+        {
+            "name": shared["name"].copy(),
+            "draw": (shared["key"] >> 32).astype(np.int32),
+            "sample": (shared["key"] >> 16).astype(np.int16),
+            "following": shared["key"].astype(np.int16),
+        }
+    )
+
+
+def _repeated(sorted_keys: np.ndarray) -> np.ndarray:
+    _, sizes = arrays.runs(sorted_keys)
+    return np.repeat(sizes > 1, sizes)
