@@ -21,6 +21,14 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def reuse_memory() -> None:
+    """Let freed arrays serve the next ones, whose pages would otherwise be faulted in anew.
+
+    The C allocator keeps up to twice as much free memory as the largest block freed so far.
+    """
+    np.empty(1 << 24, np.uint8)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where things of these `sizes` start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -84,6 +92,15 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def parcels(rows: np.ndarray, keys: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+    """Deal `rows` by their 64-bit `keys`: the shards that get some, and the bytes for each."""
+    shard = ((mix(keys) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    starts, sizes = runs(shard.take(order))
+    packed = binaries(rows.take(order, axis=0).ravel(), offsets_of(sizes) * rows[:1].size)
+    return shard[order[starts]].astype(np.int64), packed.cast(pa.binary())
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
@@ -117,6 +134,20 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
+def gram_hashes_by_size(values: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
+    """`gram_hashes` for ascending `sizes` above one, which share their first passes."""
+    hashes, covered = values.astype(np.uint64), 1
+    while covered < sizes[-1]:
+        left = hashes * _GOLDEN
+        left ^= left >> 29
+        left *= _MIXERS[0] + np.uint64(2 * covered)
+        for step in (size - covered for size in sizes if covered < size <= 2 * covered):
+            yield mix(left[:-step] + hashes[step:])
+        left = left[:-covered]
+        left += hashes[covered:]
+        hashes, covered = left, 2 * covered
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each non-empty span of the bytes `data`, which it reads eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -1,12 +1,20 @@
 """An exact test of edit similarity that is quick for the usual case of a few edits."""
 
+import math
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm import arrays
 
 _ANCHOR = 12
-_LETTERS, _WORD = 61, 64
-_FEWEST_PAIRS, _PAIRS_AT_ONCE, _MOST_EDITS = 16, 2048, 512
+_MOST_LETTERS, _WORD = 127, 64
+# In this many steps a band moves down by one word, as each lags a column behind the one above.
+_PHASE = _WORD + 1
+_FEWEST_PAIRS, _PAIRS_AT_ONCE, _WORDS_AT_ONCE, _MOST_EDITS = 16, 1 << 15, 4096, 512
+_ONE, _TOP_BIT = np.array(1, np.uint64), np.array(_WORD - 1, np.uint64)
+# The rises, falls, gains and losses of a word that has seen no column yet.
+_UNTOUCHED = np.array([[2**64 - 1], [0], [0], [0]], np.uint64)
 
 
 def are_similar(a: str, b: str, min_similarity: float) -> bool:
@@ -19,70 +27,137 @@ def are_similar(a: str, b: str, min_similarity: float) -> bool:
 
 
 class PairScreen:
-    """Rules out many pairs of `texts` at once, and never one that `are_similar`.
+    """Tells for many pairs of `texts` at once whether they `are_similar`.
 
-    It fills a band of the edit table over a small alphabet. Merging letters only lowers a distance,
-    and so does stopping early on the table's last diagonal.
+    It fills a band of each edit table, in *words* of 64 rows. A word lags one column behind the one
+    above it, so all words of all pairs can step together. Values never fall along the table's last
+    diagonal, and rise by one at most, which settles most pairs before their end.
     """
 
     def __init__(self, texts: list[str], min_similarity: float):
         self._min_similarity = min_similarity
         self._sizes = np.array([len(text) for text in texts])
-        self._first_words = offsets_of(self._sizes // _WORD + 1)
-        padded = "".join(text + "\0" * (_WORD - len(text) % _WORD) for text in texts)
-        letters = (np.frombuffer(padded.encode("utf-32-le"), "<u4") % _LETTERS).astype(np.uint8)
-        places = np.empty((len(letters) // _WORD, _LETTERS), np.uint64)
-        for letter in range(_LETTERS):
-            places[:, letter] = np.packbits(letters == letter, bitorder="little").view("<u8")
-        self._letters, self._places = letters, places.ravel()
+        self._first_words = arrays.offsets_of(self._sizes // _WORD + 2) + 1
+        # A common suffix leaves a distance as it is, so a table may run on into the padding.
+        padded = (text + "\0" * (2 * _WORD - len(text) % _WORD) for text in texts)
+        codes = np.frombuffer("".join(["\0" * _WORD, *padded]).encode("utf-32-le"), "<u4")
+        self._base, digits = _as_digits(codes)
+        self._windows = [sliding_window_view(letters, _PHASE) for letters in digits]
+        self._places = [_places(letters, self._base + 1) for letters in digits]
 
     def passing(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those pairs of positions whose texts may be similar, the shorter one first."""
+        """Those pairs of positions whose texts may be similar."""
+        passed = np.logical_or(*self.verdicts(a, b))
+        return a[passed], b[passed]
+
+    def verdicts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs of positions are similar, and which are better checked one by one."""
         a, b = np.where(self._sizes[a] <= self._sizes[b], (a, b), (b, a))
         allowed = ((1 - self._min_similarity) * self._sizes[b] + 1e-9).astype(np.int64)
-        passed = allowed > _MOST_EDITS
-        order = np.argsort(allowed)[: np.count_nonzero(~passed)]
+        possible = self._sizes[b] - self._sizes[a] <= allowed
+        similar, undecided = np.zeros(len(a), bool), possible & (allowed > _MOST_EDITS)
+        order = np.flatnonzero(possible & ~undecided)
+        order = order[np.lexsort([a[order], self._sizes[a[order]]])]
         for part in np.array_split(order, len(order) // _PAIRS_AT_ONCE + 1):
-            passed[part] = self._within(a[part], b[part], allowed[part])
-        return a[passed], b[passed]
+            similar[part], undecided[part] = self._within(a[part], b[part], allowed[part])
+        return similar, undecided
 
-    def _within(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    def _within(
+        self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        similar, undecided = np.zeros(len(a), bool), np.ones(len(a), bool)
         surplus = self._sizes[b] - self._sizes[a]
-        passed = surplus <= allowed
-        live, word, first = np.flatnonzero(passed), 0, 0
-        # The last row so far: its value in column `first`, and the steps from there to the right.
-        edge, steps = np.zeros(len(live), np.int64), np.ones((0, len(live)), np.int8)
+        slack = np.maximum((allowed - surplus) // 2, 1)
+        above, below = -(-(surplus + slack) // _PHASE), -(-slack // _PHASE)
+        # `edge` is the value over the first word of each live band.
+        live, edge, phase = np.arange(len(a)), np.zeros(len(a), np.int64), 0
+        first, counts = np.zeros(len(a), np.int64), below + 1
+        state = _UNTOUCHED.repeat(counts.sum(), axis=1)
         while len(live) >= _FEWEST_PAIRS:
-            slack, row = (allowed[live] - surplus[live]) // 2, (word + 1) * _WORD
-            start = max(first, row - _WORD - slack.max())
-            columns = np.arange(start, row + (surplus[live] + slack).max())[:, None]
-            edge += steps[: start - first].sum(axis=0) + _WORD
-            above = steps[start - first :][: len(columns)]
-            steps = np.ones((len(columns), len(live)), np.int8)
-            steps[: len(above)] = above
-            at = self._first_words[b[live]] * _WORD + np.minimum(columns, self._sizes[b[live]])
-            words = (self._first_words[a[live]] + word) * _LETTERS
-            steps = _steps_below(self._places.take(words + self._letters.take(at)), steps)
-            diagonal = edge + (steps * (columns < row + surplus[live])).sum(axis=0)
-            passed[live] = diagonal <= allowed[live]
-            more = passed[live] & (row < self._sizes[a[live]])
-            live, edge, steps, word, first = live[more], edge[more], steps[:, more], word + 1, start
-        return passed
-
-
-def _steps_below(matches: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The `steps` along a row of many edit tables, 64 rows further down: Myers' block step."""
-    up, down = (steps > 0).astype(np.uint64), (steps < 0).astype(np.uint64)
-    falls = np.zeros(steps.shape[1], np.uint64)
-    rises = ~falls
-    for column, equal in enumerate(matches):
-        vertical, equal = equal | falls, equal | down[column]
-        level = (((equal & rises) + rises) ^ rises) | equal
-        gains, losses = falls | ~(level | rises), rises & level
-        gained, lost = gains << 1 | up[column], losses << 1 | down[column]
-        up[column], down[column] = gains, losses
-        rises, falls = lost | ~(vertical | gained), gained & vertical
-    return (up.view(np.int64) < 0).view(np.int8) - (down.view(np.int64) < 0).view(np.int8)
+            offsets = arrays.offsets_of(counts)
+            for start, end in arrays.batches(counts, _WORDS_AT_ONCE):
+                pairs, words = live[start:end], state[:, offsets[start] : offsets[end]]
+                self._advance(words, a[pairs], b[pairs], first[start:end], counts[start:end], phase)
+            phase, starts = phase + 1, offsets[:-1]
+            sums = arrays.offsets_of(_balance(state[:2]) - _balance(state[2:] >> _TOP_BIT))
+            edge += _PHASE - sums[starts]
+            word, rows = np.divmod(phase * _PHASE - surplus[live], _PHASE)
+            at, upper = starts + word - first, (_ONE << rows.view(np.uint64)) - _ONE
+            spare = allowed[live] - (edge + sums[at] + _balance(state[:2, at] & upper))
+            similar[live] = spare >= np.maximum(self._sizes[a[live]] - word * _WORD - rows, 0)
+            undecided[live] = more = (spare >= 0) & ~similar[live]
+            live = live[more]
+            leaving = phase > above[live]
+            starts, first = starts[more] + leaving, first[more] + leaving
+            edge, counts = edge[more] + sums[starts], counts[more] + 1 - leaving
+            state = state.take(arrays.ranges(starts, counts), axis=1, mode="clip")
+            state[:, np.cumsum(counts) - 1] = _UNTOUCHED
+        return similar, undecided
+
+    def _advance(
+        self,
+        state: np.ndarray,
+        a: np.ndarray,
+        b: np.ndarray,
+        first: np.ndarray,
+        counts: np.ndarray,
+        phase: int,
+    ) -> None:
+        """Take `counts` words of each pair, from its `first`, through the columns of a phase."""
+        words = arrays.ranges(first, counts)
+        columns = phase * _PHASE - words
+        rows = (self._first_words[a].repeat(counts) + words) * (self._base + 1)
+        at = (self._first_words[b] * _WORD).repeat(counts) + columns
+        early = np.arange(-columns.min())[:, None] < -columns
+        digits = [windows[np.minimum(at, len(windows) - 1)].T.copy() for windows in self._windows]
+        for letters in digits:
+            # Before its first column a word matches nothing, which leaves it untouched.
+            letters[: len(early)][early] = self._base
+        topmost = (words == first.repeat(counts)).astype(np.uint64)
+        lower, up, down = topmost ^ _ONE, topmost.copy(), topmost.copy()
+        rises, falls, gains, losses = state
+        for column in zip(*digits):
+            equal = self._places[0].take(rows + column[0], mode="clip")
+            for places, letters in zip(self._places[1:], column[1:]):
+                equal &= places.take(rows + letters, mode="clip")
+            np.right_shift(gains[:-1], _TOP_BIT, out=up[1:])
+            np.right_shift(losses[:-1], _TOP_BIT, out=down[1:])
+            up |= topmost
+            down &= lower
+            # Myers' block step.
+            vertical, equal = equal | falls, equal | down
+            level = (((equal & rises) + rises) ^ rises) | equal
+            gains, losses = falls | ~(level | rises), rises & level
+            gained, lost = gains + gains | up, losses + losses | down
+            rises, falls = lost | ~(vertical | gained), gained & vertical
+        state[:] = rises, falls, gains, losses
+
+
+def _as_digits(codes: np.ndarray) -> tuple[int, list[np.ndarray]]:
+    """A small base, and the digits in it that tell the distinct `codes` apart."""
+    used = np.zeros(codes.max() + 1, bool)
+    used[codes] = True
+    numbers, count = np.cumsum(used) - 1, np.count_nonzero(used)
+    length = 1 + (count > _MOST_LETTERS) + (count > _MOST_LETTERS**2)
+    base = math.floor(count ** (1 / length)) + 1
+    return base, [(numbers // base**at % base).astype(np.uint8)[codes] for at in range(length)]
+
+
+def _places(letters: np.ndarray, alphabet: int) -> np.ndarray:
+    """For each word and each letter of the alphabet, a bit for every row that has the letter."""
+    words = letters.reshape(-1, _WORD)
+    places = np.zeros(len(words) * alphabet, np.uint64)
+    rows = np.arange(min(len(words), 512)).repeat(_WORD) * alphabet
+    bits = _ONE << np.arange(len(rows), dtype=np.uint64) % _WORD
+    for at in range(0, len(letters), len(rows)):
+        block = letters[at : at + len(rows)]
+        np.add.at(places[at // _WORD * alphabet :], rows[: len(block)] + block, bits[: len(block)])
+    return places
+
+
+def _balance(bits: np.ndarray) -> np.ndarray:
+    """How many more bits are set in the first row than in the second."""
+    return np.subtract(*np.bitwise_count(bits), dtype=np.int64)
 
 
 def levenshtein(a: str, b: str) -> int:

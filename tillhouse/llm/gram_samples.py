@@ -5,8 +5,9 @@ grams. So each line draws its lowest gram under several seeded hashes (min-hashi
 if they agree on two consecutive draws.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,100 +16,154 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import ship_library, stored
+from tillhouse.llm.line_grams import BLANKS, LONG_GRAM, Slots, hash_grams, in_slots
+from tillhouse.operators.stack import stack
 
 DRAWS = 24
 # Each gram size, and the longest line that uses it. Long grams keep strangers apart, but one edit
 # would spoil most of them in a short line.
-LONGEST_LINE_BY_GRAM = {12: np.inf, 8: 56, 5: 28, 3: 14}
+LONGEST_LINE_BY_GRAM = {LONG_GRAM: np.inf, 8: 56, 5: 28, 3: 14}
 # A task sorts about this many entries at a time.
 SHARD_ENTRIES = 1 << 19
 
 # A divisor of `DRAWS`.
-_PASSES = 3
-# The key holds the number of a draw, its sample and the following one.
-_ENTRY = np.dtype([("key", "<i8"), ("name", "<i8"), ("shared", "?")])
+_PASSES = 2
+# An entry is a key and a name. From the top, the key holds the bucket (the number of a draw, its
+# sample and the following one), whether that is scattered, and the size of the line.
+_SCATTERED, _BUCKET_SHIFT = 1 << 23, 24
+# A bucket is scattered if one batch has more entries of it.
+_TOGETHER = 16
+_GRAMS_AT_ONCE = 1 << 16
 _SEEDS = arrays.mix(np.arange(1, DRAWS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
-def sample_grams(symbols: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """For non-empty lines laid end to end, `DRAWS` short hashes for each gram size they use."""
-    starts, samples, owners = arrays.offsets_of(sizes)[:-1], [], []
-    for gram, longest in LONGEST_LINE_BY_GRAM.items():
-        used = sizes <= longest
-        lengths = sizes[used]
-        # A line is read as a ring, so that its ends lie in as many grams as its middle.
-        heads = symbols[starts[used, None] + np.arange(gram - 1) % lengths[:, None]]
-        ends = np.repeat(np.cumsum(lengths), gram - 1)
-        rings = np.insert(symbols[np.repeat(used, sizes)], ends, heads.ravel())
-        grams = np.append(arrays.gram_hashes(rings, gram).astype(np.uint32), np.uint32(0))
-        firsts = arrays.offsets_of(lengths + gram - 1)[:-1]
-        bounds = np.stack([firsts, firsts + lengths], axis=1).ravel()
-        lowest = [np.minimum.reduceat(grams * seed, bounds)[::2] for seed in _SEEDS]
-        samples.append(np.stack(lowest, axis=1))
-        owners.append(np.flatnonzero(used))
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    values = np.concatenate(samples)[order].ravel().astype(np.int16)
-    return arrays.lists(pa.array(values), np.repeat(owner[order], DRAWS), len(sizes))
-
-
-def shared_buckets(lines: DataFrame, name: str) -> DataFrame:
+class Entries(NamedTuple):
+    """The lines of a shard that share a bucket, in the order of bucket, size and name."""
+
+    buckets: np.ndarray
+    names: np.ndarray
+    sizes: np.ndarray  # Those of millions are not told apart.
+    scattered: np.ndarray  # Set for some entry of every bucket that other shards have a part of.
+
+
+def sample_grams(slots: Slots, long_grams: np.ndarray) -> pa.Array:
+    """For each line, the bytes of `DRAWS` short hashes for each gram size that it uses."""
+    used = slots.sizes[:, None] <= np.array(list(LONGEST_LINE_BY_GRAM.values()))
+    offsets = arrays.offsets_of(used.sum(axis=1))
+    samples = np.empty((offsets[-1], DRAWS), "<u2")
+    for number, gram in enumerate(LONGEST_LINE_BY_GRAM):
+        lines, own, grams = np.flatnonzero(used[:, number]), slots, long_grams
+        if not len(lines):
+            break
+        if gram != LONG_GRAM:
+            starts, sizes = slots.offsets[lines] + BLANKS, slots.sizes[lines]
+            own = in_slots(slots.symbols[arrays.ranges(starts, sizes)], sizes)
+            (grams,) = hash_grams(own, {gram: np.uint32})
+        samples[offsets[lines] + number] = _lowest(own, grams[BLANKS:]).T
+    return arrays.binaries(samples.ravel(), offsets * DRAWS).cast(pa.binary())
+
+
+def _lowest(slots: Slots, grams: np.ndarray) -> np.ndarray:
+    """For each seed and each slot, the lowest of its line's `grams`."""
+    # A line is read as a ring, so that its ends lie in as many grams as its middle. Its first gram
+    # fills the rest of the slot.
+    starts, widths = slots.offsets[:-1], np.diff(slots.offsets)
+    grams[slots.beyond(slots.sizes)] = np.repeat(grams[starts], widths - slots.sizes)
+    lowest = np.empty((DRAWS, len(starts)), np.uint32)
+    for first, end in arrays.batches(widths, _GRAMS_AT_ONCE):
+        block, bounds = grams[starts[first] : slots.offsets[end]], starts[first:end] - starts[first]
+        drawn = np.empty_like(block)
+        for seed, row in zip(_SEEDS, lowest[:, first:end]):
+            np.minimum.reduceat(np.multiply(block, seed, out=drawn), bounds, out=row)
+    return lowest
+
+
+def _list_entries(entries: Entries) -> pa.Table:
+    return pa.table({"bucket": entries.buckets, "name": entries.names})
+
+
+def shared_buckets(
+    lines: DataFrame,
+    name: str,
+    listing: Callable[[Entries], pa.Table] = _list_entries,
+    layout: str = "bucket long, name long",
+) -> DataFrame:
     """The long `name` of `lines` with each `bucket` that their `samples` share with another.
 
+    `samples` are shorts or their bytes. Another `listing` makes rows of its own `layout` instead,
+    and gets the `size` of the lines if they have that column.
+
     A line has dozens of entries and nearly all stay alone, so they are not shuffled as rows: a
     batch of lines sends one parcel to each shard, where a sort finds the entries that meet.
     """
+
+    def meet(parcels: pa.Table) -> pa.Table:
+        return listing(_shared_entries(parcels))
+
+    def part(first: int) -> DataFrame:
+        parcels = lines.mapInArrow(partial(_parcels, first, shards), "shard long, entries binary")
+        return parcels.groupBy("shard").applyInArrow(meet, layout).withColumnRenamed("name", name)
+
     ship_library(lines.sparkSession)
-    lines = lines.select(F.col(name).alias("name"), "samples")
-    entries = lines.agg(F.sum(F.size("samples"))).first()[0] or 0
+    lines = lines.select(F.col(name).alias("name"), "samples", *{"size"} & {*lines.columns})
+    packed = dict(lines.dtypes)["samples"] == "binary"
+    entries = lines.agg(F.sum(F.length("samples") / 2 if packed else F.size("samples"))).first()[0]
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(tasks, entries // _PASSES // SHARD_ENTRIES + 1)
-    bucket, found = F.xxhash64("draw", "sample", "following").alias("bucket"), []
+    shards = max(tasks, int(entries or 0) // _PASSES // SHARD_ENTRIES + 1)
     # Each pass frees its shuffle files, so only a part of the entries is on disk at a time.
-    for first in range(_PASSES):
-        parcels = lines.mapInArrow(partial(_parcels, first, shards), "shard long, entries binary")
-        met = parcels.groupBy("shard").applyInArrow(
-            _shared_entries, "name long, draw int, sample short, following short"
-        )
-        found.append(stored(met.select(bucket, F.col("name").alias(name))))
-    return reduce(lambda some, more: some.union(more), found)
+    return stack(stored(part(first)) for first in range(_PASSES))
 
 
 def _parcels(
     first: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The entries of every `_PASSES`th draw from `first`, packed by shard."""
+    draws = np.arange(first, DRAWS, _PASSES)
     for lines in batches:
-        samples = lines["samples"].flatten().to_numpy().view(np.uint16).reshape(-1, DRAWS)
-        counts = lines["samples"].value_lengths().to_numpy() // _PASSES
-        pairs = samples.astype(np.uint32) << 16 | np.roll(samples, -1, axis=1)
-        keys = (arrays.ranges(0, counts) * _PASSES + first) << 32 | pairs[:, first::_PASSES].ravel()
-        order = np.argsort(keys)
-        keys, names = keys[order], np.repeat(lines["name"].to_numpy(), counts)[order]
-        entries = np.rec.fromarrays([keys, names, _repeated(keys)], dtype=_ENTRY)
-        # One entry speaks for its key in this batch. The others can go anywhere, so crowds spread.
-        routes = np.where(np.diff(keys, prepend=-1) == 0, keys + names, keys).view(np.uint64)
-        shard = (arrays.mix(routes) % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard, kind="stable")
-        starts, sizes = arrays.runs(shard[order])
-        packed = arrays.binaries(entries.take(order), arrays.offsets_of(sizes)).cast(pa.binary())
-        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int64), "entries": packed})
-
-
-def _shared_entries(parcels: pa.Table) -> pa.Table:
-    entries = arrays.flat_bytes(parcels["entries"])[0].view(_ENTRY)
-    entries = entries.take(np.argsort(entries["key"]))
-    shared = entries[entries["shared"] | _repeated(entries["key"])]
-    return pa.table(
-        {
-            "name": shared["name"].copy(),
-            "draw": (shared["key"] >> 32).astype(np.int32),
-            "sample": (shared["key"] >> 16).astype(np.int16),
-            "following": shared["key"].astype(np.int16),
-        }
-    )
-
-
-def _repeated(sorted_keys: np.ndarray) -> np.ndarray:
-    _, sizes = arrays.runs(sorted_keys)
-    return np.repeat(sizes > 1, sizes)
+        samples, counts = _sample_rows(lines["samples"])
+        keys = (arrays.ranges(0, counts)[:, None] * DRAWS + draws) << 16 | samples[:, draws]
+        keys = (keys << 16 | samples[:, (draws + 1) % DRAWS]).ravel()
+        names = lines["name"].to_numpy().repeat(counts * len(draws))
+        entries = np.stack([keys << _BUCKET_SHIFT, names], axis=1)
+        if "size" in lines.column_names:
+            sizes = np.minimum(lines["size"].to_numpy(), _SCATTERED - 1)
+            entries[:, 0] |= sizes.repeat(counts * len(draws))
+        # One entry speaks for a crowd in this batch. The others can go anywhere, so crowds spread.
+        crowds = _frequent(keys, _TOGETHER)
+        entries[crowds, 0] |= _SCATTERED
+        others = crowds[np.diff(keys[crowds], prepend=-1) == 0]
+        keys[others] += names[others]
+        shard, packed = arrays.parcels(entries, keys.view(np.uint64), shards)
+        yield pa.record_batch({"shard": shard, "entries": packed})
+
+
+def _sample_rows(samples: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The samples in rows of `DRAWS`, and how many rows each line has."""
+    if pa.types.is_list(samples.type):
+        values, counts = samples.flatten().to_numpy(), samples.value_lengths().to_numpy()
+    else:
+        values, offsets = arrays.flat_bytes(samples)
+        counts = np.diff(offsets) // 2
+    return values.view("<u2").reshape(-1, DRAWS), counts // DRAWS
+
+
+def _shared_entries(parcels: pa.Table) -> Entries:
+    keys, names = arrays.flat_bytes(parcels["entries"])[0].view(np.int64).reshape(-1, 2).T
+    shared = keys & _SCATTERED != 0
+    shared[_frequent(keys >> _BUCKET_SHIFT, 1)] = True
+    keys, names = keys[shared], names[shared]
+    order = np.lexsort([names, keys & ~_SCATTERED])
+    keys, names = keys[order], names[order]
+    return Entries(keys >> _BUCKET_SHIFT, names, keys & _SCATTERED - 1, keys & _SCATTERED != 0)
+
+
+def _frequent(keys: np.ndarray, times: int) -> np.ndarray:
+    """The positions of the `keys` that occur more than so many `times`, ordered by key."""
+    ordered, low_bits = np.sort(keys), (1 << len(keys).bit_length()) - 1
+    # Sorting values is far quicker than sorting positions, which is left for the few suspects.
+    suspected = np.zeros(low_bits + 1, bool)
+    suspected[ordered[times:][ordered[times:] == ordered[:-times]] & low_bits] = True
+    suspects = np.flatnonzero(suspected.take(keys & low_bits))
+    suspects = suspects[np.argsort(keys[suspects])]
+    _, counts = arrays.runs(keys[suspects])
+    return suspects[np.repeat(counts > times, counts)]

@@ -6,6 +6,7 @@ chosen so that two fingerprints within the distance have a signature in common.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.documents import ship_library, stored
 from tillhouse.operators.skew import join_groups
+from tillhouse.operators.stack import stack
 
 SIGNATURE = ["mask", "signature"]
 # No task gathers more fingerprints of one signature. A fuller bucket is split by further bits.
 BUCKET_LIMIT = 1 << 16
+# The same for a shard of many buckets.
+SHARD_LIMIT = 1 << 18
 
 _FEW, _AT_ONCE = 32, 1 << 17
 
@@ -88,6 +92,61 @@ def spanning_links(
         entries = with_signatures(entries, F.col("longer")).drop("longer")
 
 
+def block_links(fingerprints: DataFrame, max_distance: int, limit: int = SHARD_LIMIT) -> DataFrame:
+    """`spanning_links` under `block_masks`. A `fingerprint` that is repeated also links to itself.
+
+    Blocks are so short that every signature is shared. So fingerprints are not joined as rows, but
+    travel in parcels to the shard of their signature. Those of a shard above `limit` go round again
+    with longer masks.
+    """
+    if not 0 <= max_distance < BUCKET_LIMIT.bit_length():
+        raise ValueError(f"max_distance must be from 0 to {BUCKET_LIMIT.bit_length() - 1}")
+    ship_library(fingerprints.sparkSession)
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(tasks // (max_distance + 1), 4 * fingerprints.count() // limit) + 1
+
+    def deal(values: np.ndarray, fixed: int) -> Iterator[pa.RecordBatch]:
+        values = np.sort(values)
+        # Two copies are enough to show that a fingerprint is repeated.
+        values = np.delete(values, np.flatnonzero(values[2:] == values[:-2]))
+        for mask in np.array(block_masks(max_distance, fixed), np.uint64):
+            shard, packed = arrays.parcels(values, values & mask, shards)
+            masks = np.full(len(shard), mask).view(np.int64)
+            yield pa.record_batch({"mask": masks, "shard": shard, "packed": packed})
+
+    def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched((batch["fingerprint"].to_numpy() for batch in batches), 16):
+            yield from deal(np.concatenate(some).view(np.uint64), 0)
+
+    def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks = batch["mask"].to_numpy().view(np.uint64)
+            for mask in np.unique(masks).tolist():
+                yield from deal(_unpacked(batch["packed"].filter(masks == mask)), mask)
+
+    def link(shard: pa.Table) -> pa.Table:
+        values, counts = np.unique(_unpacked(shard["packed"]), return_counts=True)
+        links = _forest(_links_under_mask(values, shard["mask"][0].as_py() % 2**64, max_distance))
+        repeated = values[counts > 1].view(np.int64)
+        return pa.Table.from_batches([links, pa.record_batch({"a": repeated, "b": repeated})])
+
+    key, layout, found = ["mask", "shard"], "mask long, shard long, packed binary", []
+    parcels = fingerprints.select("fingerprint").mapInArrow(deal_rows, layout)
+    while True:
+        parcels = stored(parcels.withColumn("members", F.length("packed") / 8))
+        sizes = parcels.groupBy(key).agg(F.sum("members").alias("members"))
+        full = stored(sizes.where(F.col("members") > limit))
+        gathered = parcels.join(full, key, "left_anti").groupBy(key)
+        found.append(gathered.applyInArrow(link, "a long, b long"))
+        if full.isEmpty():
+            return stack(found).distinct()
+        parcels = parcels.join(full, key, "left_semi").mapInArrow(deal_again, layout)
+
+
+def _unpacked(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return arrays.flat_bytes(parcels)[0].view(np.uint64)
+
+
 def _links_of_buckets(buckets: pa.RecordBatch, max_distance: int) -> Links:
     masks = buckets["mask"].to_numpy().view(np.uint64)
     for mask in np.unique(masks).tolist():

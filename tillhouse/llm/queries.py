@@ -124,7 +124,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines each document loses as copies or variants of earlier ones, and what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    n_lines = F.when(whole_text() == "", 0).otherwise(F.size(F.split("text", "\n")))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    n_lines = F.when(whole_text() == "", 0).otherwise(breaks + 1)
     return remove_duplicate_lines(docs.withColumn("n_lines", n_lines.cast("long"))).select(
         "doc_id",
         "n_lines",
