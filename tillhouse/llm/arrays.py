@@ -1,6 +1,8 @@
 """NumPy helpers with which a task works on many texts at once."""
 
+import gc
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_CACHE_LINE = 64
 _ALL_BITS = np.uint64(2**64 - 1)
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -29,6 +32,24 @@ def reuse_memory() -> None:
     np.empty(1 << 24, np.uint8)
 
 
+@cache
+def settle_worker() -> None:
+    """Spare the garbage collection after each task its walk through all imported modules.
+
+    This acts once in a process, so the garbage of later tasks is collected as usual.
+    """
+    gc.collect()
+    gc.freeze()
+
+
+def aligned_rows(count: int, size: int, width: type = np.uint64) -> np.ndarray:
+    """`count` empty rows of `size`. Each starts a cache line, so no vector store straddles two."""
+    row = -(-size * np.dtype(width).itemsize // _CACHE_LINE) * _CACHE_LINE
+    memory = np.empty(count * row + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + count * row].reshape(count, row).view(width)[:, :size]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where things of these `sizes` start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -113,12 +134,17 @@ def lists(values: pa.Array, owner: np.ndarray, count: int) -> pa.Array:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit depends on all of them."""
-    mixed = values ^ (values >> 30)
-    mixed *= _MIXERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MIXERS[1]
-    mixed ^= mixed >> 31
-    return mixed
+    return mix_in_place(values.copy(), np.empty_like(values))
+
+
+def mix_in_place(values: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """`mix` that overwrites `values`, and the `spare` array of their shape."""
+    values ^= np.right_shift(values, 30, out=spare)
+    values *= _MIXERS[0]
+    values ^= np.right_shift(values, 27, out=spare)
+    values *= _MIXERS[1]
+    values ^= np.right_shift(values, 31, out=spare)
+    return values
 
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -134,18 +160,25 @@ def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mix(hashes)
 
 
-def gram_hashes_by_size(values: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
-    """`gram_hashes` for ascending `sizes` above one, which share their first passes."""
-    hashes, covered = values.astype(np.uint64), 1
+def gram_hashes_by_size(
+    values: np.ndarray, sizes: list[int], room: np.ndarray
+) -> Iterator[np.ndarray]:
+    """`gram_hashes` for ascending `sizes` above one, which share their first passes.
+
+    All work is done in the four rows of `room`, so each result overwrites the one before.
+    """
+    hashes, left, grams, spare = room[:, : len(values)]
+    hashes[:], covered = values, 1
     while covered < sizes[-1]:
-        left = hashes * _GOLDEN
-        left ^= left >> 29
+        np.multiply(hashes, _GOLDEN, out=left)
+        left ^= np.right_shift(left, 29, out=spare)
         left *= _MIXERS[0] + np.uint64(2 * covered)
-        for step in (size - covered for size in sizes if covered < size <= 2 * covered):
-            yield mix(left[:-step] + hashes[step:])
-        left = left[:-covered]
-        left += hashes[covered:]
-        hashes, covered = left, 2 * covered
+        for size in (size for size in sizes if covered < size <= 2 * covered):
+            step = size - covered
+            np.add(left[:-step], hashes[step:], out=grams[:-step])
+            yield mix_in_place(grams[: 1 - size], spare[: 1 - size])
+        left[:-covered] += hashes[covered:]
+        hashes, left, covered = left, hashes, 2 * covered
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tillhouse.llm import arrays
 
-_ANCHOR = 12
+_ANCHOR, _COLUMNS_AT_ONCE = 12, 64
 _MOST_LETTERS, _WORD = 127, 64
 # In this many steps a band moves down by one word, as each lags a column behind the one above.
 _PHASE = _WORD + 1
@@ -23,7 +23,7 @@ def are_similar(a: str, b: str, min_similarity: float) -> bool:
     if abs(len(a) - len(b)) > allowed:
         return False
     a, b = _without_common_ends(a, b)
-    return _aligns_within(a, b, allowed) or levenshtein(a, b) <= allowed
+    return _aligns_within(a, b, allowed) or levenshtein(a, b, allowed) <= allowed
 
 
 class PairScreen:
@@ -113,24 +113,38 @@ class PairScreen:
         for letters in digits:
             # Before its first column a word matches nothing, which leaves it untouched.
             letters[: len(early)][early] = self._base
-        topmost = (words == first.repeat(counts)).astype(np.uint64)
-        lower, up, down = topmost ^ _ONE, topmost.copy(), topmost.copy()
-        rises, falls, gains, losses = state
+        room = arrays.aligned_rows(11, len(words))
+        rises, falls, gains, losses, topmost, up, down, lower, equal, vertical, level = room
+        room[:4], room[4:7] = state, words == first.repeat(counts)
+        np.bitwise_xor(topmost, _ONE, out=lower)
+        carries = (gains[:-1], up[1:]), (losses[:-1], down[1:])
         for column in zip(*digits):
-            equal = self._places[0].take(rows + column[0], mode="clip")
+            self._places[0].take(rows + column[0], mode="clip", out=equal)
             for places, letters in zip(self._places[1:], column[1:]):
                 equal &= places.take(rows + letters, mode="clip")
-            np.right_shift(gains[:-1], _TOP_BIT, out=up[1:])
-            np.right_shift(losses[:-1], _TOP_BIT, out=down[1:])
+            for above, carry in carries:
+                np.right_shift(above, _TOP_BIT, out=carry)
             up |= topmost
             down &= lower
-            # Myers' block step.
-            vertical, equal = equal | falls, equal | down
-            level = (((equal & rises) + rises) ^ rises) | equal
-            gains, losses = falls | ~(level | rises), rises & level
-            gained, lost = gains + gains | up, losses + losses | down
-            rises, falls = lost | ~(vertical | gained), gained & vertical
-        state[:] = rises, falls, gains, losses
+            # Myers' block step, in place. `up` and `down` become the shifted gains and losses.
+            np.bitwise_or(equal, falls, out=vertical)
+            equal |= down
+            np.bitwise_and(equal, rises, out=level)
+            level += rises
+            level ^= rises
+            level |= equal
+            np.bitwise_and(level, rises, out=losses)
+            level |= rises
+            np.invert(level, out=gains)
+            gains |= falls
+            up |= np.add(gains, gains, out=level)
+            down |= np.add(losses, losses, out=level)
+            np.bitwise_and(up, vertical, out=falls)
+            vertical |= up
+            np.invert(vertical, out=rises)
+            rises |= down
+            up[0] = 1
+        state[:] = room[:4]
 
 
 def _as_digits(codes: np.ndarray) -> tuple[int, list[np.ndarray]]:
@@ -160,21 +174,55 @@ def _balance(bits: np.ndarray) -> np.ndarray:
     return np.subtract(*np.bitwise_count(bits), dtype=np.int64)
 
 
-def levenshtein(a: str, b: str) -> int:
-    """The edit distance, a column of the table at a time (Myers, JACM 1999)."""
+def levenshtein(a: str, b: str, limit: int | None = None) -> int:
+    """The edit distance, or some number above `limit` if the distance is above it.
+
+    Only the band of the table that `limit` edits can reach is filled, and only until the last
+    diagonal, along which values never fall, has passed the limit.
+    """
+    b, a = sorted((a, b), key=len)
+    limit = len(a) if limit is None else limit
+    distance = surplus = len(a) - len(b)
+    slack = (limit - surplus) // 2 + 1
     places: dict[str, int] = {}
-    for place, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << place
-    everywhere = (1 << len(a)) - 1
-    rises, falls = everywhere, 0
-    for character in b:
-        matches = places.get(character, 0) | falls
+    # The band has the rows from `top` to `bottom`, and `edge` is the value over it.
+    top = bottom = edge = rises = falls = 0
+    for start in range(0, len(b), _COLUMNS_AT_ONCE):
+        if distance > limit:
+            break
+        columns, gone = b[start : start + _COLUMNS_AT_ONCE], max(start - slack - top, 0)
+        edge += _balance_of_rows(rises, falls, gone) + len(columns)
+        top, diagonal = top + gone, start + len(columns) + surplus
+        entering = a[bottom : diagonal + slack]
+        for place, character in enumerate(entering, bottom):
+            places[character] = places.get(character, 0) | 1 << place
+        rises = rises >> gone | ((1 << len(entering)) - 1) << (bottom - top)
+        bottom += len(entering)
+        band = {character: places.get(character, 0) >> top for character in set(columns)}
+        rises, falls = _through_columns(columns, band, rises, falls >> gone, bottom - top)
+        distance = edge + _balance_of_rows(rises, falls, diagonal - top)
+    return distance
+
+
+def _through_columns(
+    columns: str, places: dict[str, int], rises: int, falls: int, rows: int
+) -> tuple[int, int]:
+    """The `rises` and `falls` down so many `rows`, some `columns` later (Myers, JACM 1999)."""
+    everywhere = (1 << rows) - 1
+    for character in columns:
+        matches = places[character] | falls
         level = (((matches & rises) + rises) ^ rises) | matches
         gains = (falls | everywhere ^ (level | rises)) << 1 | 1
         losses = (rises & level) << 1
         rises = (losses | everywhere ^ (level | gains)) & everywhere
         falls = gains & level & everywhere
-    return len(b) + rises.bit_count() - falls.bit_count()
+    return rises, falls
+
+
+def _balance_of_rows(rises: int, falls: int, rows: int) -> int:
+    """By how much the value grows down the first so many `rows`."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
 
 
 def _aligns_within(a: str, b: str, allowed: int) -> bool:

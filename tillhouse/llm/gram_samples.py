@@ -35,6 +35,8 @@ _SCATTERED, _BUCKET_SHIFT = 1 << 23, 24
 _TOGETHER = 16
 _GRAMS_AT_ONCE = 1 << 16
 _SEEDS = arrays.mix(np.arange(1, DRAWS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+# Seeds are odd, so some factor turns the product with one seed into that with the next.
+_STEPS = _SEEDS * np.array([pow(seed, -1, 2**32) for seed in [1, *_SEEDS[:-1].tolist()]], np.uint32)
 
 
 class Entries(NamedTuple):
@@ -72,9 +74,11 @@ def _lowest(slots: Slots, grams: np.ndarray) -> np.ndarray:
     lowest = np.empty((DRAWS, len(starts)), np.uint32)
     for first, end in arrays.batches(widths, _GRAMS_AT_ONCE):
         block, bounds = grams[starts[first] : slots.offsets[end]], starts[first:end] - starts[first]
-        drawn = np.empty_like(block)
-        for seed, row in zip(_SEEDS, lowest[:, first:end]):
-            np.minimum.reduceat(np.multiply(block, seed, out=drawn), bounds, out=row)
+        (drawn,) = arrays.aligned_rows(1, len(block), np.uint32)
+        drawn[:] = block
+        for step, row in zip(_STEPS, lowest[:, first:end]):
+            drawn *= step
+            np.minimum.reduceat(drawn, bounds, out=row)
     return lowest
 
 

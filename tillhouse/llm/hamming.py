@@ -180,12 +180,18 @@ def _links_under_mask(values: np.ndarray, mask: int, max_distance: int) -> Links
 def _compare_directly(
     values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, max_distance: int
 ) -> Links:
-    for size in np.flatnonzero(np.bincount(sizes)[2:]) + 2:
-        members = values[np.arange(size)[:, None] + starts[sizes == size]]
-        for step in range(1, size):
-            close = np.bitwise_count(members[:-step] ^ members[step:]) <= max_distance
-            if close.any():
-                yield members[:-step][close], members[step:][close]
+    """Compare the nth members of all buckets with their earlier ones at once."""
+    starts, sizes = starts[sizes > 1], sizes[sizes > 1]
+    # With the largest buckets first, those that have an nth member are the first so many.
+    starts = starts[np.argsort(sizes.astype(np.min_scalar_type(_FEW)), kind="stable")[::-1]]
+    counts = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+    members = np.empty((len(counts), len(sizes)), np.uint64)
+    for nth, count in enumerate(counts.tolist()):
+        members[nth, :count] = values[nth:].take(starts[:count])
+        close = np.bitwise_count(members[:nth, :count] ^ members[nth, :count]) <= max_distance
+        if close.any():
+            earlier, buckets = np.divmod(np.flatnonzero(close), count)
+            yield members[earlier, buckets], members[nth, buckets]
 
 
 def _flood(unreached: np.ndarray, max_distance: int) -> Links:

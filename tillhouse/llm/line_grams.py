@@ -5,6 +5,7 @@ line between blanks and the long grams of the line read as a ring. Steps that pa
 many times work in blocks that fit the processor's cache.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,9 @@ BLANKS = GRAM - 1
 _GRAM_BITS = 36
 # Slots are filled up to whole stacks: so many votes can be counted in four bits.
 _STACK = 15
-_AT_ONCE, _STACKS_AT_ONCE = 15_000, 2000
+_AT_ONCE, _STACKS_AT_ONCE, _SORTED_AT_ONCE = 24_000, 2048, 1000
+# With this bit on top, keys are ordinary floats in the same order, and those are sorted faster.
+_AS_FLOAT = 1 << 62
 
 
 class Slots(NamedTuple):
@@ -70,10 +73,11 @@ def hash_grams(slots: Slots, widths: dict[int, type]) -> list[np.ndarray]:
     """For each gram size in `widths`, the hash at every position, cut to that type."""
     count = len(slots.symbols) - LONG_GRAM + 1
     found = [np.empty(count, width) for width in widths.values()]
+    room = arrays.aligned_rows(4, _AT_ONCE + LONG_GRAM)
     for at in range(0, count, _AT_ONCE):
         end = min(at + _AT_ONCE, count)
         block = slots.symbols[at : end + LONG_GRAM - 1]
-        for grams, hashes in zip(found, arrays.gram_hashes_by_size(block, list(widths))):
+        for grams, hashes in zip(found, arrays.gram_hashes_by_size(block, list(widths), room)):
             grams[at:end] = hashes[: end - at]
     return found
 
@@ -85,13 +89,16 @@ def simhashes(slots: Slots, grams: np.ndarray, seeds: int) -> list[np.ndarray]:
     """
     stacks = _features(slots, grams).reshape(-1, _STACK)
     votes = np.empty((seeds, 2, 2, len(stacks)), np.uint64)
+    room = arrays.aligned_rows(3, _STACK * _STACKS_AT_ONCE)
     for at in range(0, len(stacks), _STACKS_AT_ONCE):
         block = slice(at, at + _STACKS_AT_ONCE)
-        hashes = stacks[block].T.copy().reshape(3, 5, -1)
+        hashes, spare, sums = (row.reshape(3, 5, -1) for row in room[:, : stacks[block].size])
+        hashes.reshape(_STACK, -1)[:] = stacks[block].T
         for seed in range(seeds):
             # The zeros that fill a slot stay zeros, and so have no vote.
-            hashes = arrays.mix(hashes)
-            votes[seed, ..., block] = _sum_lanes(_sum_lanes(hashes, 1, axis=0), 2, axis=1)
+            _sum_lanes(arrays.mix_in_place(hashes, spare), 1, spare, *sums[:2])
+            for half in range(2):
+                _sum_lanes(sums[half], 2, spare[0], *votes[seed, :, half, block])
     line, offset, _ = arrays.cut(np.diff(slots.offsets), 255)
     starts, firsts = (slots.offsets[line] + offset) // _STACK, np.flatnonzero(offset == 0)
     return [_majorities(counted, starts, firsts, slots.sizes + BLANKS) for counted in votes]
@@ -105,37 +112,57 @@ def _features(slots: Slots, grams: np.ndarray) -> np.ndarray:
     unused = slots.beyond(slots.sizes + BLANKS)
     # Used and unused parts are numbered in turn, so that sorting leaves each in its place.
     parts = np.stack([slots.sizes + BLANKS, widths - slots.sizes - BLANKS], axis=1).ravel()
-    numbers = np.arange(len(parts), dtype=np.uint64) << _GRAM_BITS
-    repeats = np.zeros(len(grams), bool)
+    numbers = np.arange(2 * (_AT_ONCE // _STACK + 1), dtype=np.uint64) << _GRAM_BITS | _AS_FLOAT
+    repeats, keys = np.zeros(len(grams), bool), grams.view(np.float64)
+    cuts = slots.offsets[arrays.runs(slots.offsets // _SORTED_AT_ONCE)[0]]
     for first, end in arrays.batches(widths, _AT_ONCE):
-        span, own = slice(slots.offsets[first], slots.offsets[end]), slice(2 * first, 2 * end)
-        block = grams[span]
+        start, stop = slots.offsets[first], slots.offsets[end]
+        block, own = grams[start:stop], parts[2 * first : 2 * end]
         block >>= 64 - _GRAM_BITS
-        block |= numbers[own].repeat(parts[own])
-        block.sort()
-        np.equal(block[1:], block[:-1], out=repeats[span][1:])
+        block |= numbers[: len(own)].repeat(own)
+        for low, high in pairwise([start, *cuts[(start < cuts) & (cuts < stop)].tolist(), stop]):
+            keys[low:high].sort()
+        np.equal(block[1:], block[:-1], out=repeats[start + 1 : stop])
         block <<= 64 - _GRAM_BITS
-    again = np.flatnonzero(repeats)
-    grams[again] += arrays.ranges(1, arrays.runs(again - np.arange(len(again)))[1]).view(np.uint64)
+    grams += _streaks(repeats)
     grams[unused] = 0
     return grams
 
 
-def _sum_lanes(words: np.ndarray, bits: int, axis: int) -> np.ndarray:
-    """Sums of the even and of the odd lanes of `bits` in `words`, in lanes twice as wide."""
-    odd = words >> bits
-    odd &= (2**64 - 1) // (2**bits + 1)
-    odd = odd.sum(axis)
-    return np.array([words.sum(axis) - (odd << bits), odd])
+def _streaks(flags: np.ndarray) -> np.ndarray:
+    """How many `flags` in a row are set up to each one."""
+    counts, known = flags.astype(np.uint8), 1
+    while (longer := counts[known:] == known).any():
+        counts = counts.astype(np.min_scalar_type(2 * known), copy=False)
+        counts[known:] += counts[:-known] * longer.view(np.uint8)
+        known *= 2
+    return counts
+
+
+def _sum_lanes(
+    words: np.ndarray, bits: int, spare: np.ndarray, even: np.ndarray, odd: np.ndarray
+) -> None:
+    """Sum the `even` and the `odd` lanes of `bits` over rows of `words`, in lanes twice as wide."""
+    np.right_shift(words, bits, out=spare)
+    spare &= (2**64 - 1) // (2**bits + 1)
+    for (first, second, *others), total in (words, even), (spare, odd):
+        np.add(first, second, out=total)
+        for other in others:
+            total += other
+    even -= np.left_shift(odd, bits, out=spare[0])
 
 
 def _majorities(
     votes: np.ndarray, starts: np.ndarray, firsts: np.ndarray, voters: np.ndarray
 ) -> np.ndarray:
     """Add the `votes` of stacks in bytes from each of `starts`, and those from each of `firsts`."""
-    lanes = np.array([votes, votes >> 4]) & 0x0F0F0F0F0F0F0F0F
-    sums = np.add.reduceat(lanes, starts, axis=-1).view(np.uint8).reshape(8, len(starts), 8)
+    lanes = votes >> np.array([0, 4], np.uint64).reshape(2, 1, 1, 1)
+    lanes &= 0x0F0F0F0F0F0F0F0F
+    sums = np.add.reduceat(lanes.reshape(8, -1), starts, axis=1).T.copy().view(np.uint8)
     wide = np.min_scalar_type(voters.max(initial=0))
-    totals = np.add.reduceat(sums.astype(wide).view(np.uint64), firsts, axis=1).view(wide)
-    won = (totals > (voters // 2).astype(wide)[:, None]).view(np.uint64)[..., 0]
-    return (won << np.arange(8, dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+    # Running sums overflow into their neighbours, which their differences undo.
+    running = np.zeros((len(starts) + 1, 64), wide).view(np.uint64)
+    np.cumsum(sums.astype(wide).view(np.uint64), axis=0, out=running[1:])
+    totals = np.diff(running.take(np.append(firsts, len(starts)), axis=0), axis=0).view(wide)
+    won = (totals > (voters // 2).astype(wide)[:, None]).view(np.uint64)
+    return (won @ (1 << np.arange(8, dtype=np.uint64))).view(np.int64)

@@ -25,9 +25,9 @@ from tillhouse.llm import arrays
 from tillhouse.llm.crowds import LINE_WEIGHT, links_in_crowds, seats_of
 from tillhouse.llm.documents import (
     IDENTITY,
+    configured,
     identity,
     let,
-    of_text,
     ship_library,
     stored,
     stored_alone,
@@ -59,6 +59,13 @@ _OUTLINE = ["node", "size", *_SIMHASHES]
 # Up to this length a line has too few grams for SimHashes to rule a pair out.
 _SHORT = 56
 _SLICE_BYTES = 1 << 19
+_SEARCH_SETTINGS = {
+    # The stored steps are mostly hashes, for which a dictionary is built only to be given up.
+    "parquet.enable.dictionary": "false",
+    # Small batches reuse their memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2000000",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 def remove_duplicate_lines(
@@ -81,7 +88,8 @@ def remove_duplicate_lines(
     same result. A null id comes last. Other columns are untouched; no rows give no rows.
     """
     find = partial(_removed_lines, docs, max_distance, min_similarity)
-    removed = stored_alone(docs.sparkSession, find)
+    with configured(docs.sparkSession, _SEARCH_SETTINGS):
+        removed = stored_alone(docs.sparkSession, find)
     text, numbers = F.col("row.text"), F.col("removed")
     text = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
     row = F.col("row").withField("text", text).withField(report_as, F.coalesce(numbers, F.array()))
@@ -127,6 +135,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flags[np.delete(order, arrays.runs(*(key[order] for key in equal))[0])] = True
         yield pa.record_batch(columns | {"is_copy": is_copy}).filter(pa.array(~same_place))
     arrays.release_memory()
+    arrays.settle_worker()
 
 
 def _removed_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
@@ -228,10 +237,17 @@ def _outlines(lines: pa.Array) -> pa.Array:
     return arrays.structs(text=forms, size=slots.sizes - 1, **dict(zip(_SIMHASHES, hashes)))
 
 
+def _outlined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    arrays.reuse_memory()
+    for lines in batches:
+        yield pa.concat_arrays([_outlines(some) for some in arrays.in_slices(lines, _SLICE_BYTES)])
+    arrays.release_memory()
+
+
 def _texts_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """`lines`, stored with their `place`, normal `text` and `_OUTLINE`."""
     layout = ", ".join(["text string", *(f"{name} long" for name in ("size", *_SIMHASHES))])
-    outlined = of_text(docs.sparkSession, _outlines, layout, _SLICE_BYTES)
+    outlined = F.arrow_udf(_outlined, layout)(whole_text())
 
     def fetch() -> DataFrame:
         return (
